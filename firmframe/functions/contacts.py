@@ -23,7 +23,7 @@ _WORD = r"[\p{L}\p{N}_]"
 _BOUNDARY = rf"(?:(?<!{_WORD})(?={_WORD})|(?<={_WORD})(?!{_WORD}))"
 
 # The shape of an email address.
-EMAIL = _BOUNDARY + r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}" + _BOUNDARY
+EMAIL_SHAPE = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}"
 
 # Shapes of a phone number, best first: international, national, any nine digits.
 _GAP = f"[{SPACE}-]?"
@@ -37,8 +37,8 @@ PHONE_FORMS = (
 def email_candidates(text: Column) -> Column:
     """Every email address in the text, in order, repeats included."""
     # No address spans white space, so the costly pattern only has to see the words with an '@'.
-    words = all_matches(text, r"(?<!\S)[^\s@]*+@\S++")
-    return all_matches(F.array_join(words, " "), EMAIL)
+    words = all_matches(text, r"(?:[^@]*\s)?+(\S*+)", 1)
+    return all_matches(F.array_join(words, " "), _BOUNDARY + EMAIL_SHAPE + _BOUNDARY)
 
 
 def is_denied(email: Column, denied_words: Sequence[str]) -> Column:

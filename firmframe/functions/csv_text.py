@@ -32,9 +32,9 @@ def ends_inside_quotes(record: Column, delimiter: Column | str = ",") -> Column:
 
 
 def raw_cells(record: Column, delimiter: Column | str = ",") -> Column:
-    """The cells of a record as written, quotes included."""
+    """The cells of a record as written, quotes included; an open quote takes all the rest."""
     mark = F.lit(delimiter)
-    cell = F.format_string(f'((?:"{QUOTED_TEXT}")?+[^%1$s]*+)[%1$s]', mark)
+    cell = F.format_string(f'((?:"{QUOTED_TEXT}"|"(?s:.*)(?=.))?+[^%1$s]*+)[%1$s]', mark)
     return F.when(
         record.contains('"'), F.regexp_extract_all(F.concat(record, mark), cell, 1)
     ).otherwise(F.split(record, F.concat(F.lit("\\"), mark)))

@@ -36,7 +36,7 @@ def name_heading(headings: Column, rules: SiteRules) -> Column:
 
 def labelled_activity_code(text: Column) -> Column:
     """The four digits after the first 'KD' label that has any."""
-    return first_match(text, f"(?iu:KD)[:{SPACE}]*+({DIGIT}{{4}})", 1)
+    return first_match(text, rf"[Kk\u212a][Dd][:{SPACE}]*+({DIGIT}{{4}})", 1)
 
 
 def guessed_activity_code(text: Column) -> Column:

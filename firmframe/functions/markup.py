@@ -9,23 +9,24 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from html import unescape
 from html.entities import html5
+from itertools import compress, count
 
 import pyarrow as pa
 
-_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
-_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) )*+"""
+_FLAGS = re.ASCII | re.DOTALL | re.VERBOSE
+_ATTRIBUTES = r"""[^>=]*+ (?: =\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) [^>=]*+ )*+"""
 _MARKUP = re.compile(
-    rf"""<(?: !-- (?: -?> | .*?--!?> | .* )
-            | script(?=[\s/>]) {_ATTRIBUTES} (?: .*?</script(?=[\s/>])[^>]*+>? | .* )
-            | style(?=[\s/>]) {_ATTRIBUTES} (?: .*?</style(?=[\s/>])[^>]*+>? | .* )
-            | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >
-            | /?[a-z].*         # a tag cut off by the end of the page
-            | [!?/][^>]*+>?     # the doctype and its like
+    rf"""<(?: [sS](?i:cript)(?=[\s/>]) {_ATTRIBUTES} (?: .*?</(?i:script)(?=[\s/>])[^>]*+>? | .* )
+            | [sS](?i:tyle)(?=[\s/>]) {_ATTRIBUTES} (?: .*?</(?i:style)(?=[\s/>])[^>]*+>? | .* )
+            | (/?[a-zA-Z][^\s/>]*+) (?: > | ({_ATTRIBUTES}) > )
+            | /?[a-zA-Z].*                  # a tag cut off by the end of the page
+            | !-- (?: -?> | .*?--!?> | .* )
+            | [!?/][^>]*+>?                 # the doctype and its like
         )""",
     _FLAGS,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++) (?:\s*+=\s*+ (?:"([^"]*)"|'([^']*)'|(\S*)) )?""", _FLAGS)
-_ATTRIBUTE_ENTITY = re.compile(r"&(\#x?[0-9a-f]+;? | [a-z0-9]++(?:;|(?!=)))", _FLAGS)
+_ATTRIBUTE_ENTITY = re.compile(r"&(\#\w+;? | [a-zA-Z0-9]++(?:;|(?!=)))", _FLAGS)
 _PADDED_NUMBER = re.compile(r"&\#0*([0-9]{1,8})[0-9]*", _FLAGS)
 
 # Elements that never have content.
@@ -56,13 +57,13 @@ class Page:
 
     def find(self, *names: str) -> list[int]:
         """Positions of the start tags with one of these names."""
-        return [at for at, tag in enumerate(self.tags) if tag in names]
+        return list(compress(count(), map(set(names).__contains__, self.tags)))
 
     def attribute(self, at: int, name: str) -> str:
         """A decoded attribute value; as in browsers, the ``&copy=`` of a query is no entity."""
-        for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self._attributes[at]):
+        for found, double, single, bare in _ATTRIBUTE.findall(self._attributes[at] or ""):
             if found.lower() == name:
-                value = double_quoted or single_quoted or bare
+                value = double or single or bare
                 return _ATTRIBUTE_ENTITY.sub(_decode_entity, value) if "&" in value else value
         return ""
 
@@ -71,6 +72,12 @@ class Page:
 
     def end(self, at: int) -> int:
         """Where an element ends: at its end tag, an enclosing one's, or the end of the page."""
+        # Most elements hold only text or a single child, and then the rest of the page is no matter.
+        own, *following = self.tags[at : at + 4]
+        if following[:1] == [f"/{own}"]:
+            return at + 1
+        if following and following[1:] == [f"/{following[0]}", f"/{own}"]:
+            return at + 3
         if self._ends is None:
             self._ends = self._match_tags()
         return self._ends[at]
@@ -123,17 +130,19 @@ def blocks(page: Page, block_class: str, value_class: str) -> list[tuple[str, st
 
 
 def snippets(page: Page) -> list[tuple[str, str, str]]:
-    """Each piece of text, after a selector for its two nearest elements and the piece before it."""
+    """Each piece of text, after a selector for its two nearest elements and the text before it."""
     enclosing: list[tuple[int, str]] = []
-    found = []
-    for at, tag in enumerate(page.tags):
+    found, lead = [], ""
+    for at, (tag, piece) in enumerate(zip(page.tags, page.pieces[1:])):
         while enclosing and enclosing[-1][0] <= at:
             enclosing.pop()
         if tag and tag[0] != "/" and tag not in _VOID:
             enclosing.append((page.end(at), ".".join([tag, *page.attribute(at, "class").split()])))
-        if page.pieces[at + 1].strip():
-            selector = " > ".join(step for _, step in enclosing[-2:])
-            found.append((selector, page.pieces[at], page.pieces[at + 1]))
+        if piece.strip():
+            found.append((" > ".join(step for _, step in enclosing[-2:]), lead, piece))
+        # White space parts a text from the next, unless the markup says that it is a caption.
+        if piece and tag not in ("/dt", "/th", "/label"):
+            lead = piece
     return found
 
 

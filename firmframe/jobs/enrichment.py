@@ -53,7 +53,7 @@ def enrich_companies(
     if run_name in result_csv.run_names(spark, output_path):
         log.info("Run %s is already in %s", run_name, output_path)
         return None
-    keys = clean_keys(read_key_lines(spark, keys_path).select("line_id", "value"))
+    keys = materialize(clean_keys(read_key_lines(spark, keys_path).select("line_id", "value")))
     counts = Observation()
     answered = lookup.enrich_keys(keys, read_pages(spark, captures_path), rules).observe(
         counts, F.count_if(lookup.is_saved()).alias("n_saved"), F.count("*").alias("n_keys")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmframe.functions.cleaning import fold_letters
 from firmframe.learning.word_model import WordModel, words_of
-from firmframe.sources.workspace import materialize, materialize_step
+from firmframe.sources.workspace import materialize, materialize_measured
 
 # Sectors and cities are hashed into this many weights, so dirty city names cannot grow the model.
 _REVENUE_FEATURES = 512
@@ -104,7 +104,7 @@ def segment_companies(companies: DataFrame, segments: int = 6) -> tuple[DataFram
     from 1 by rising mean log revenue.
     """
     sized = companies.where((companies.revenue > 0) & companies.employees.isNotNull())
-    points, n_points = materialize_step(
+    points, n_points = materialize_measured(
         sized.select("pib", F.log("revenue"), F.log1p("employees")).toDF("pib", *_POINT), F.count("*")
     )
     if n_points:

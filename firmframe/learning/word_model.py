@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.functions.text import all_matches, null_to_empty
-from firmframe.sources.workspace import materialize_step
+from firmframe.sources.workspace import materialize_measured
 
 _VOCABULARY_SIZE = 20_000
 _FEWEST_OCCURRENCES = 3
@@ -34,7 +34,7 @@ class WordModel:
     def fit(cls, examples: DataFrame) -> "WordModel":
         """Learn from rows of ``words`` and the right ``answer``."""
         summary = F.struct(F.count("*"), F.sort_array(F.collect_set("answer")))
-        examples, (n_examples, answers) = materialize_step(examples.select("words", "answer"), summary)
+        examples, (n_examples, answers) = materialize_measured(examples.select("words", "answer"), summary)
         if not n_examples:
             return cls(None)
         stages = [

@@ -1,6 +1,7 @@
 """Auditing and cleaning stored result records. Cleaning keeps every row and needs no shuffle."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,11 +124,15 @@ def cleaning_changes(results: DataFrame) -> DataFrame:
         )
         return F.when((old != "") & (changed | flagged), entry)
 
-    repaired = results.withColumns({f"new_{name}": fix(F.col(name)) for name, fix in REPAIRS.items()})
+    repaired = results.withColumns({f"new_{name}": _repaired(name) for name in REPAIRS})
     cells = repaired.select("row_id", F.inline(F.array(*map(cell, REPAIRS))))
     return cells.where(F.isnotnull("field"))
 
 
 def _repair(results: DataFrame, *names: str) -> DataFrame:
-    present = (name for name in names if name in results.columns)
-    return results.withColumns({name: REPAIRS[name](F.col(name)) for name in present})
+    return results.withColumns({name: _repaired(name) for name in names if name in results.columns})
+
+
+@cache
+def _repaired(name: str) -> Column:
+    return REPAIRS[name](F.col(name))

@@ -4,6 +4,8 @@ Captures with the same ``page_id`` are copies. They are merged after extraction,
 carries the extracted values and never the HTML.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from firmframe.rules import DEFAULT_RULES, SiteRules
 PROFILE_PARTS = ("text", "headings", "blocks")
 
 
+@cache
 def profile_columns(rules: SiteRules = DEFAULT_RULES) -> dict[str, Column]:
     """The seven company fields, null where not found, from the parts in ``PROFILE_PARTS``."""
     text = F.col("text")
@@ -30,8 +33,7 @@ def with_profile_fields(pages: DataFrame, rules: SiteRules = DEFAULT_RULES) -> D
 
 def with_profile_urls(pages: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Replace ``html`` with ``profile_urls``, the page's resolved profile links in order."""
-    urls = fields.profile_urls(F.col("hrefs"), landing_url(), rules)
-    return parse_pages(pages, "hrefs").withColumn("profile_urls", urls).drop("hrefs")
+    return parse_pages(pages, "hrefs").withColumn("profile_urls", _link_column(rules)).drop("hrefs")
 
 
 def with_contact_lists(pages: DataFrame) -> DataFrame:
@@ -163,6 +165,12 @@ def _block_values(captures: DataFrame, name: str, value: Column, rules: SiteRule
     return blocks.select("page_id", "pos", value.alias(name)).dropna(subset=name).distinct()
 
 
+@cache
+def _link_column(rules: SiteRules) -> Column:
+    return fields.profile_urls(F.col("hrefs"), landing_url(), rules)
+
+
+@cache
 def _contact_columns(rules: SiteRules) -> dict[str, Column]:
     emails = contacts.email_candidates(F.col("text"))
     return {
@@ -172,6 +180,7 @@ def _contact_columns(rules: SiteRules) -> dict[str, Column]:
     }
 
 
+@cache
 def _block_columns(rules: SiteRules) -> dict[str, Column]:
     blocks = F.col("blocks")
     return {

@@ -4,15 +4,18 @@ Every step is materialized in the shared folder, which keeps plans short and mea
 executor costs one step at most. Loops run until they are done, not for a set number of steps.
 """
 
+import math
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.operators.joins import salted_join
-from firmframe.sources.workspace import cached, materialize, materialize_step
+from firmframe.sources.workspace import cached, materialize, materialize_measured
 
 # How many links are followed in one plan, between two materializations.
 _SEARCH_HOPS = 4
-_RANK_HOPS = 6
+_RANK_HOPS = 12
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """
     ended, onward = F.col("ended"), F.col("onward")
     start = pointers.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)})
-    state, n_open = materialize_step(start, F.count("*"))
+    state, n_open = materialize_measured(start, F.count("*"))
     n_open_before = None
     while n_open not in (0, n_open_before):
         jumps = state.select("node", F.struct("target", "hops", "ended")).toDF("target", "onward")
@@ -35,61 +38,63 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             F.coalesce(onward.ended, F.lit(True)).alias("ended"),
         )
         n_open_before = n_open
-        state, n_open = materialize_step(state.where(ended).unionByName(advanced), F.count_if(~ended))
+        state, n_open = materialize_measured(state.where(ended).unionByName(advanced), F.count_if(~ended))
     outcome = (F.when(ended, F.col(name)).alias(name) for name in ("target", "hops"))
     return state.select("node", *outcome, (~ended).alias("looped"))
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
-    """For undirected ``source`` - ``target`` edges, each ``node`` with the smallest node it reaches.
+    """For undirected ``source`` - ``target`` edges, each ``node`` with the smallest that it reaches.
 
-    Those smallest nodes, the ``root`` values, get no row of their own. This is the alternating
-    large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and
-    Beyond": the edges never multiply, and even a long chain takes only a logarithmic number of steps.
+    Those smallest nodes, the ``root`` values, get no row of their own. This is the alternating star
+    method of Kiveris et al., "Connected Components in MapReduce and Beyond": the edges never
+    multiply, and even a long chain takes only a logarithmic number of steps.
     """
-    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    n_moved = F.count_if("moved")
+    ends = ("source", "target")
+    proper = edges.where(edges.source != edges.target)
+    links = materialize(proper.select(F.greatest(*ends), F.least(*ends)).toDF("high", "low"))
+    steps, quiet_steps = cycle([_large_star, _small_star]), 0
+    while quiet_steps < 2:
+        rewired = next(steps)(links).toDF("high", "low", "moved")
+        distinct = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        links, n_moved = materialize_measured(distinct, F.count_if("moved"))
+        quiet_steps = 0 if n_moved else quiet_steps + 1
+    return links.select("high", "low").toDF("node", "root")
 
-    def with_lowest_below(links: DataFrame, end: str) -> DataFrame:
-        parents = links.groupBy(high.alias(end)).agg(F.min(low).alias("lowest"))
-        return salted_join(links.select(high, low), parents, end, ["high", "low"], "left")
 
-    def merged(links: DataFrame) -> DataFrame:
-        return links.toDF("high", "low", "moved").groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours on to its smallest neighbour."""
+    joined = _with_lowest_neighbour(links, "low")
+    return joined.select("high", F.coalesce("lowest", "low"), F.isnotnull("lowest"))
 
-    proper = edges.where(edges.source != edges.target)
-    ends = ("source", "target")
-    links, changes = materialize_step(
-        merged(proper.select(F.greatest(*ends), F.least(*ends), F.lit(True))), n_moved
-    )
-    while changes:
-        # Large star: a node hands its larger neighbours on to its smallest neighbour.
-        large = with_lowest_below(links, "low").select(high, F.coalesce(lowest, low), lowest.isNotNull())
-        links, large_changes = materialize_step(merged(large), n_moved)
-        # Small star: a node keeps its smallest neighbour and hands it the other smaller ones.
-        small = with_lowest_below(links, "high").select(
-            F.when(low == lowest, high).otherwise(low), lowest, low != lowest
-        )
-        links, small_changes = materialize_step(merged(small), n_moved)
-        changes = large_changes + small_changes
-    return links.select(high.alias("node"), low.alias("root"))
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node keeps its smallest neighbour and hands it the other smaller ones."""
+    moved = F.col("low") != F.col("lowest")
+    joined = _with_lowest_neighbour(links, "high")
+    return joined.select(F.when(moved, F.col("low")).otherwise(F.col("high")), "lowest", moved)
+
+
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    lowest = links.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    return salted_join(links, lowest, end, spread_by=["high", "low"], how="left")
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that ``source`` -> ``target`` edges lead to from the starts, with ``hops``."""
-    hops = F.col("hops")
-    reached, n_frontier = materialize_step(starts.distinct().withColumn("hops", F.lit(0)), F.count("*"))
-    depth = 0
-    with cached(_by_source(edges)) as links:
+    hops, depth = F.col("hops"), 0
+    reached = starts.distinct().withColumn("hops", F.lit(depth))
+    reached, n_frontier = materialize_measured(reached, F.count("*"))
+    with cached(_by_source(materialize(edges))) as links:
         while n_frontier:
             frontier = reached.where(hops == depth)
             for _ in range(_SEARCH_HOPS):
-                followed = links.join(frontier.toDF("source", "hops"), "source")
+                followed = links.join(_as_sources(frontier, "hops"), "source")
                 frontier = followed.groupBy("target").agg(F.min(hops) + 1)
                 reached = reached.union(frontier)
             depth += _SEARCH_HOPS
             nearest = reached.groupBy("node").agg(F.min(hops).alias("hops"))
-            reached, n_frontier = materialize_step(nearest, F.count_if(hops == depth))
+            reached, n_frontier = materialize_measured(nearest, F.count_if(hops == depth))
     return reached
 
 
@@ -97,39 +102,63 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     """``n_in``, ``n_out`` and PageRank ``score`` of each ``node`` of distinct directed edges.
 
     The errors of all scores add up to at most ``tolerance``. A node without links shares its score
-    among all nodes, which only scales the solution. So the loop lets that part drain away, solves
-    weight = 1 + damping * inflow, and scales the weights to a sum of one at the end.
+    among all nodes, which only scales the solution. So that part is left to drain away: each node
+    weighs 1 plus what it receives, and the weights are scaled to a sum of one at the end.
     """
     edges = materialize(edges)
     ends = edges.unpivot([], ["source", "target"], "end", "node")
     degrees = ends.groupBy("node").agg(
-        F.count_if(ends.end == "target").alias("n_in"), F.count_if(ends.end == "source").alias("n_out")
+        F.count_if(ends.end == "target").alias("n_in"),
+        F.count_if(ends.end == "source").alias("n_out"),
     )
-    nodes, n_nodes = materialize_step(degrees, F.count("*"))
-    shares = nodes.where(nodes.n_out > 0).select("node", damping / nodes.n_out).toDF("source", "share")
-    weight = 1 + F.coalesce("received", F.lit(0.0))
-
-    # Weights only grow, and each step adds at most this fraction of what the one before added.
+    nodes, n_nodes = materialize_measured(degrees, F.count("*"))
+    if not n_nodes:
+        return nodes.withColumn("score", F.lit(0.0))
+    shares = nodes.where(nodes.n_out > 0).select("node", damping / nodes.n_out)
+    with cached(_by_source(edges).join(_as_sources(shares, "share"), "source")) as links:
+        inflow, total = _settled_inflow(links, damping, tolerance * n_nodes / 2)
+    score = (1 + F.coalesce("inflow", F.lit(0.0))) / (n_nodes + total)
+    return nodes.join(inflow, "node", "left").select(*nodes.columns, score.alias("score"))
+
+
+def _settled_inflow(links: DataFrame, damping: float, error: float) -> tuple[DataFrame, float]:
+    """What each node receives once the flow has settled to within ``error``, and the sum of it."""
+    passed_on = F.sum((1 + F.coalesce("inflow", F.lit(0.0))) * F.col("share")).alias("inflow")
+    # Each pass changes the flow by at most this fraction of what the pass before changed.
     decay = damping**_RANK_HOPS
-    received, total = nodes.limit(0).select("node", F.lit(0.0).alias("received")), 0.0
-    with cached(_by_source(edges).join(shares, "source")) as links:
-        while n_nodes:
-            for _ in range(_RANK_HOPS):
-                received = (
-                    links.join(received.toDF("source", "received"), "source", "left")
-                    .groupBy(F.col("target").alias("node"))
-                    .agg(F.sum(weight * F.col("share")).alias("received"))
-                )
-            before = total
-            received, total = materialize_step(received, F.sum("received"))
-            still_to_come = (total - before) * decay / (1 - decay)
-            if 2 * still_to_come <= tolerance * (n_nodes + total):
-                break
-    score = F.try_divide(weight, F.lit(n_nodes + total))
-    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+    still_to_come = decay / (1 - decay)
+    inflow = materialize(links.groupBy("target").agg(F.sum("share")).toDF("node", "inflow"))
+    last_change = math.inf
+    while True:
+        before = inflow.toDF("node", "before")
+        for _ in range(_RANK_HOPS):
+            sent = links.join(_as_sources(inflow, "inflow"), "source", "left")
+            inflow = sent.groupBy("target").agg(passed_on)
+        compared = inflow.toDF("node", "inflow").join(before, "node")
+        growth = F.col("inflow") - F.col("before")
+        measures = F.struct(F.sum("inflow"), F.sum(F.abs(growth)))
+        compared, (total, change) = materialize_measured(compared, measures)
+        inflow = compared.select("node", "inflow")
+        if change * still_to_come <= error:
+            return inflow, total
+        if change > 0.9 * decay * last_change:
+            # Only flow caught in closed cycles decays this slowly, and its limit is known (Haveliwala
+            # et al., "Computing PageRank using Power Extrapolation").
+            inflow = compared.select("node", F.col("inflow") + growth * still_to_come)
+            change = math.inf
+        last_change = change
 
 
 def _by_source(edges: DataFrame) -> DataFrame:
-    """Edges laid out so that, once cached, no join on ``source`` shuffles them again."""
+    """Edges laid out so that, once cached, no join on ``source`` shuffles or sorts them again.
+
+    A node's outgoing edges come from one page, so no source is hot. Hot targets are only ever
+    aggregated.
+    """
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.select("source", "target").repartition(partitions, "source")
+    return edges.repartition(partitions, "source").sortWithinPartitions("source")
+
+
+def _as_sources(nodes: DataFrame, value: str) -> DataFrame:
+    """Nodes with one value each, to be merged with :func:`_by_source` instead of broadcast."""
+    return nodes.toDF("source", value).hint("merge")

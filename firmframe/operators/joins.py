@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmframe.operators.frames import is_small
+
 # A key outside the heaviest 10,000 holds at most a ten-thousandth of the rows and needs no help.
 _HOT_KEYS = 10_000
 _MAX_SHARDS = 10_000
@@ -27,6 +29,8 @@ def salted_join(
     of ``right`` are copied to each shard. The result equals that of a plain join. ``left`` is read
     twice, so it should be a scan or materialized.
     """
+    if is_small(left):
+        return left.join(right, key, how)
     shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(_MAX_SHARDS))
     heavy = F.broadcast(
         left.groupBy(F.xxhash64(key).alias("_key_hash"))

@@ -140,12 +140,17 @@ def revenue_quantiles(
     typed: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 2_000
 ) -> DataFrame:
     """Per sector, actual revenues whose rank is within ``1 / accuracy`` of each percentile."""
-    known = typed.select("sector", "revenue").dropna()
-    quantiles = F.percentile_approx("revenue", [percent / 100 for percent in percents], accuracy)
+    known = materialize(typed.select("sector", "revenue").dropna())
+    known = known.withColumn("rounded", known.revenue.cast("double"))
+    quantiles = F.percentile_approx("rounded", [percent / 100 for percent in percents], accuracy)
     sketched = known.groupBy("sector").agg(
         F.count("*").alias("n_companies"),
         F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"),
     )
-    return sketched.select("*", F.explode("quantiles").alias("percent", "revenue")).select(
-        "sector", "percent", "n_companies", "revenue"
+    picked = sketched.select("sector", "n_companies", F.explode("quantiles").alias("percent", "rounded"))
+    # The sketch holds doubles, which lose the cents of a huge revenue, so the original is looked up.
+    return (
+        known.join(materialize(picked), ["sector", "rounded"])
+        .groupBy("sector", "percent", "n_companies")
+        .agg(F.min("revenue").alias("revenue"))
     )

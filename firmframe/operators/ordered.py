@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from firmframe.operators.frames import is_small
 from firmframe.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -25,18 +26,23 @@ class GroupOrder:
     order: Sequence[str]
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for the other methods. Materializing fixes the sampled borders for good."""
+        """Prepare rows for the other methods; they are read twice, first to sample the borders."""
+        if is_small(rows):
+            return rows
+        # Materializing fixes the borders, so that every later reader sees the same slices.
         ranged = rows.repartitionByRange(self.group, *self.order)
         return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
     def with_running_totals(self, sliced: DataFrame, **amounts: Column) -> DataFrame:
         """Add each amount's sum over the group's rows up to and including this one."""
         sums = {name: F.sum(amount) for name, amount in amounts.items()}
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self._within_slice(sliced).rowsBetween(Window.unboundedPreceding, 0)
         local = sliced.withColumns({name: total.over(so_far) for name, total in sums.items()})
+        if _SLICE not in sliced.columns:
+            return local
         totals = {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in sums}
-        carried = self._carried(sliced, sums, F.sum)
-        return local.join(carried, [_SLICE, self.group], "left").withColumns(totals).drop("_carried")
+        joined = local.join(self._carried(sliced, sums, F.sum), [_SLICE, self.group], "left")
+        return joined.withColumns(totals).drop("_carried")
 
     def with_previous(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null ``value`` among the group's rows before this one."""
@@ -44,18 +50,18 @@ class GroupOrder:
         def last_known(column: Column) -> Column:
             return F.last(column, ignorenulls=True)
 
-        before = self._within_slice().rowsBetween(Window.unboundedPreceding, -1)
+        before = self._within_slice(sliced).rowsBetween(Window.unboundedPreceding, -1)
         local = sliced.withColumn(name, last_known(value).over(before))
+        if _SLICE not in sliced.columns:
+            return local
         last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
         carried = self._carried(sliced, {name: last_in_slice}, last_known)
-        return (
-            local.join(carried, [_SLICE, self.group], "left")
-            .withColumn(name, F.coalesce(name, f"_carried.{name}"))
-            .drop("_carried")
-        )
+        joined = local.join(carried, [_SLICE, self.group], "left")
+        return joined.withColumn(name, F.coalesce(name, f"_carried.{name}")).drop("_carried")
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, self.group).orderBy(*self.order)
+    def _within_slice(self, sliced: DataFrame) -> WindowSpec:
+        keys = [name for name in (_SLICE, self.group) if name in sliced.columns]
+        return Window.partitionBy(*keys).orderBy(*self.order)
 
     def _carried(
         self,

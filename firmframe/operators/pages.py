@@ -75,11 +75,12 @@ def current_pages(captures: DataFrame, read: PageReader, urls: DataFrame | None
 
     The current captures are found from addresses and ids alone, so most others are never parsed,
     and only the output of ``read`` is shuffled. ``read`` works row by row and keeps ``url`` and
-    ``page_id``. ``urls`` optionally names the wanted addresses, each once, in a column ``url``.
-    """
-
-    def only_wanted(rows: DataFrame) -> DataFrame:
-        return rows if urls is None else rows.join(urls, "url")
+    ``page_id``.
 
-    newest = only_wanted(captures.groupBy("url").agg(F.max("page_id").alias("page_id")))
-    return only_wanted(latest_per(read(prefilter(captures, newest, "page_id")), "url", ["page_id"]))
+    ``urls`` may name the wanted addresses, each once, in a column ``url``. A few others can still
+    come back, possibly from older captures, so the caller must join the result to those it wants.
+    """
+    newest = captures.groupBy("url").agg(F.max("page_id").alias("page_id"))
+    if urls is not None:
+        newest = newest.join(urls, "url", "left_semi")
+    return latest_per(read(prefilter(captures, newest, "page_id")), "url", ["page_id"])

@@ -20,41 +20,41 @@ def upsert_company_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_known_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per company with the latest known value of every field."""
-    return companies.best_known_record(company_records(spark, data_dir))
+    return companies.best_known_record(_records(spark, data_dir))
 
 
 def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of each company's record, without the repeats that reruns append."""
-    return publishing.publish_history(company_records(spark, data_dir), new_folder(spark, "history"))
+    return publishing.publish_history(_records(spark, data_dir), new_folder(spark, "history"))
 
 
 def check_activity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's activity code checked against the code list."""
-    latest = companies.latest_records(company_records(spark, data_dir), "kd")
+    latest = companies.latest_records(_records(spark, data_dir), "kd")
     return market.check_activity_codes(latest, _codes(spark, data_dir))
 
 
 def publish_typed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published companies, with numeric revenue and head count and their sector."""
-    records, codes = company_records(spark, data_dir), _codes(spark, data_dir)
+    records, codes = _records(spark, data_dir), _codes(spark, data_dir)
     return publishing.publish_typed_companies(records, codes, new_folder(spark, "typed"))
 
 
 def export_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported CSV of companies that can be reached."""
     path = new_folder(spark, "contacts")
-    publishing.export_contact_list(company_records(spark, data_dir), path)
+    publishing.export_contact_list(_records(spark, data_dir), path)
     return read_results_csv(spark, path)
 
 
 def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts saved for several companies: owners, bookkeepers, footers and adverts."""
-    return contact_book.shared_contacts(company_records(spark, data_dir))
+    return contact_book.shared_contacts(_records(spark, data_dir))
 
 
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of companies that are connected by shared contacts, directly or through others."""
-    return contact_book.company_groups(company_records(spark, data_dir))
+    return contact_book.company_groups(_records(spark, data_dir))
 
 
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,22 +64,22 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_sector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the market by city and sector, with subtotals."""
-    return market.city_sector_totals(typed_companies(spark, data_dir))
+    return market.city_sector_totals(_typed(spark, data_dir))
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest companies of each city and sector, with their market shares."""
-    return market.top_companies(typed_companies(spark, data_dir))
+    return market.top_companies(_typed(spark, data_dir))
 
 
 def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenues that were probably misread, such as a year or a lost decimal mark."""
-    return market.revenue_outliers(typed_companies(spark, data_dir))
+    return market.revenue_outliers(_typed(spark, data_dir))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of revenue in each sector, as a yardstick for single companies."""
-    return market.revenue_quantiles(typed_companies(spark, data_dir))
+    return market.revenue_quantiles(_typed(spark, data_dir))
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +87,12 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.distinct_coverage(_rows(spark, data_dir))
 
 
-def company_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned records with a valid tax ID."""
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.company_records(_rows(spark, data_dir))
 
 
-def typed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed companies, computed on the fly rather than published."""
-    return market.typed_companies(company_records(spark, data_dir), _codes(spark, data_dir))
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.typed_companies(_records(spark, data_dir), _codes(spark, data_dir))
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

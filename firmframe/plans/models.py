@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firmframe.jobs import training
 from firmframe.learning import rule_induction
 from firmframe.operators.cleaning import clean_results
-from firmframe.operators.companies import latest_records
-from firmframe.operators.market import with_numbers
-from firmframe.plans.companies import company_records, typed_companies
+from firmframe.operators.companies import company_records, latest_records
+from firmframe.operators.market import typed_companies, with_numbers
 from firmframe.sources.tables import read_table
 from firmframe.sources.workspace import new_folder
 
@@ -21,19 +20,19 @@ def classify_page_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's sector as its name suggests, for missing or wrong activity codes."""
-    typed = typed_companies(spark, data_dir)
+    typed = _typed(spark, data_dir)
     return training.predict_sector(typed, new_folder(spark, "sector")).predictions
 
 
 def estimate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's revenue as its head count, sector and city suggest."""
-    typed = typed_companies(spark, data_dir)
+    typed = _typed(spark, data_dir)
     return training.estimate_revenue(typed, new_folder(spark, "revenue")).predictions
 
 
 def segment_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six size segments of companies, for choosing whom to contact."""
-    latest = latest_records(company_records(spark, data_dir), "prihod", "broj_zaposlenih")
+    latest = latest_records(_records(spark, data_dir), "prihod", "broj_zaposlenih")
     return training.segment_companies(with_numbers(latest), new_folder(spark, "segments"))
 
 
@@ -46,4 +45,12 @@ def link_unkeyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_extraction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where on the pages each field stands, and which of those places the present rules miss."""
     captures = read_table(spark, data_dir, "page_captures")
-    return rule_induction.learn_extraction_rules(captures, company_records(spark, data_dir))
+    return rule_induction.learn_extraction_rules(captures, _records(spark, data_dir))
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return company_records(read_table(spark, data_dir, "result_rows"))
+
+
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_companies(_records(spark, data_dir), read_table(spark, data_dir, "activity_codes"))

@@ -9,8 +9,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # A megabyte of compressed HTML is far more work than opening a file, so split small inputs too.
     "spark.sql.files.openCostInBytes": "512k",
-    # Iterative jobs checkpoint as they go; let Spark reclaim the steps that are no longer used.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One look-up generates more than the default 100 classes; loops and streams reuse them all.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every expression makes building the larger plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,21 +32,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, keep them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows now, as a table in the shared folder, which cuts their lineage.
 
+    Spark then knows their true size. A ``checkpoint()`` would keep the estimate of the plan behind
+    it, which in a loop every self-join squares until planning grinds to a halt.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def materialize_step(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize one step of a loop, and take an aggregate of it in the same pass.
 
-    The step is written as a table, whose true size Spark then knows. A checkpoint would keep the
-    estimate of the plan behind it, which every self-join squares until planning grinds to a halt.
-    """
-    spark, observation = rows.sparkSession, Observation()
-    path = new_folder(spark, "step")
-    rows.observe(observation, measure.alias("value")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["value"]
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize the rows and take an aggregate of them in the same pass."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, measure.alias("value")))
+    return table, observation.get["value"]
 
 
 @contextmanager

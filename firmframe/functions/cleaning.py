@@ -52,7 +52,8 @@ def fold_letters(text: Column) -> Column:
     folded = text
     for letter, plain in FOLDED_LETTERS.items():
         folded = F.replace(folded, F.lit(letter), F.lit(plain))
-    return F.when(text != "", folded)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(~is_ascii, folded).when(text != "", text)
 
 
 def name_key(name: Column) -> Column:

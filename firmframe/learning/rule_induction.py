@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmframe.functions import cleaning, fields
 from firmframe.functions.contacts import uniform_email, uniform_phone
-from firmframe.functions.text import all_matches, empty_to_null, first_match
+from firmframe.functions.text import all_matches, empty_to_null, first_match, null_to_empty
 from firmframe.functions.times import utc_day
 from firmframe.operators.extraction import PROFILE_PARTS, profile_columns
 from firmframe.operators.frames import with_columns_once
@@ -31,16 +31,17 @@ _COMPARABLE = {
     "grad": cleaning.name_key,
 }
 
-# Per field, which part of a piece of text would be its value.
+# Per field, what a piece of text must contain to be worth reading, and which part is then the value.
 _READERS = {
-    "naziv": lambda text: text,
-    "email": lambda text: F.when(text.contains("@"), first_match(text, r"(?<!\S)[^\s@]++@\S++")),
-    "telefon": lambda text: first_match(text, r"[0-9][^\p{L}]{7,}+"),
-    "kd": fields.guessed_activity_code,
-    "prihod": fields.first_amount,
-    "broj_zaposlenih": fields.first_head_count,
-    "grad": lambda text: F.substring_index(text, ",", -1),
+    "naziv": ("letter", lambda text: text),
+    "email": ("at_sign", lambda text: first_match(text, r"(?<!\S)[^\s@]++@\S++")),
+    "telefon": ("digit", lambda text: first_match(text, r"[0-9][^\p{L}]{7,}+")),
+    "kd": ("digit", fields.guessed_activity_code),
+    "prihod": ("digit", fields.first_amount),
+    "broj_zaposlenih": ("digit", fields.first_head_count),
+    "grad": ("letter", lambda text: F.substring_index(text, ",", -1)),
 }
+_SIGNS = {"letter": r"\p{L}", "at_sign": "@", "digit": "[0-9]"}
 
 _PLACE = ("field", "selector", "label")
 
@@ -50,19 +51,21 @@ def learn_extraction_rules(
     records: DataFrame,
     rules: SiteRules = DEFAULT_RULES,
     min_companies: int = 3,
-    min_precision: float = 0.5,
+    min_precision: float = 0.3,
 ) -> DataFrame:
     """One row per place at which a field's known value usually stands.
 
-    ``n_companies`` counts the companies with a known value whose pages have text of that kind at the
-    place, ``n_matched`` those for which it is a known value, and ``n_missed`` the matched ones for
-    which the present rules extract something else or nothing. A place is ``proposed`` as a new rule
-    if most matches are missed; ``first_day`` and ``last_day`` tell when it was in use.
+    ``n_companies`` counts the companies with a known value whose pages have text of that kind at
+    the place, ``n_matched`` those for which it is a known value, and ``n_missed`` the matched ones
+    for which the present rules extract something else or nothing. A place is ``proposed`` as a new
+    rule if most matches are missed; ``first_day`` and ``last_day`` tell when it was in use.
+
+    Stored values go out of date, revenues every year, so even a right place matches only in part.
     """
     known = materialize(_known_values(records))
     matched = F.isnotnull("is_known")
     per_company = (
-        _readings(captures, rules)
+        _readings(_company_snippets(captures, rules))
         .join(known.withColumn("is_known", F.lit(True)), ["pib", "field", "value"], "left")
         .groupBy("pib", *_PLACE)
         .agg(
@@ -70,7 +73,7 @@ def learn_extraction_rules(
             F.bool_or(matched & ~F.col("extracted")).alias("missed"),
             *_days_in_use(),
         )
-        .join(known.select("pib", "field").distinct(), ["pib", "field"], "left_semi")
+        .join(known.select("pib", "field").distinct(), ["pib", "field"])
     )
     n_matched = F.col("n_matched")
     return (
@@ -91,51 +94,54 @@ def _days_in_use() -> list[Column]:
     return [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
 
 
-def _comparable(values: dict[str, Column]) -> Column:
-    """A map from field name to the comparable form of its value."""
-    forms = (empty_to_null(_COMPARABLE[name](value)) for name, value in values.items())
-    return F.map_from_arrays(F.lit(list(values)), F.array(*forms))
+def _fingerprints() -> Column:
+    """An array with a hash of the comparable form of each field's column, or null if it has none."""
+    forms = (_COMPARABLE[name](F.col(name)) for name in PROFILE_FIELDS)
+    nothing = F.xxhash64(F.lit(""))
+    return F.array(*(F.nullif(F.xxhash64(null_to_empty(form)), nothing) for form in forms))
+
+
+def _field_values(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per field with a value: its position ``at``, its name and its fingerprint."""
+    values = rows.select(*kept, F.posexplode(_fingerprints()).alias("at", "value"))
+    return values.dropna(subset="value").withColumn("field", F.lit(list(PROFILE_FIELDS))[values.at])
 
 
 def _known_values(records: DataFrame) -> DataFrame:
-    stored = _comparable({name: F.col(name) for name in PROFILE_FIELDS})
-    return records.select("pib", F.explode(stored).alias("field", "value")).dropna().distinct()
+    return _field_values(records, "pib").drop("at").distinct()
 
 
-def _readings(captures: DataFrame, rules: SiteRules) -> DataFrame:
-    """Per company, place and value read there: when it was seen, and if today's rules extract it."""
+def _company_snippets(captures: DataFrame, rules: SiteRules) -> DataFrame:
+    """Each company's distinct pieces of text, with what the ``present`` rules make of their page."""
     pages = usable_profiles(captures, rules).select("captured_at", "html")
-    shown_ids = F.array_distinct(all_matches(F.col("text"), r"(?<![0-9])[0-9]{8}(?![0-9])"))
-    owned = with_columns_once(
-        parse_pages(pages, *PROFILE_PARTS, "snippets", rules=rules).withColumns(profile_columns(rules)),
-        pib=F.get(shown_ids, 0),
-        present=_comparable({name: F.col(name) for name in PROFILE_FIELDS}),
-    ).dropna(subset="pib")
-    snippets = owned.select(
-        "pib", "present", utc_day(F.col("captured_at")).alias("day"), F.inline("snippets")
+    parsed = parse_pages(pages, *PROFILE_PARTS, "snippets", rules=rules)
+    shown_id = first_match(parsed.text, "(?<![0-9])[0-9]{8}(?![0-9])")
+    owned = with_columns_once(parsed, pib=shown_id, **profile_columns(rules)).dropna(subset="pib")
+    day = utc_day(owned.captured_at)
+    return (
+        owned.withColumns({"present": _fingerprints(), "first_day": day, "last_day": day})
+        .select("pib", "present", "first_day", "last_day", F.inline("snippets"))
+        .groupBy("pib", "present", "selector", "lead", "text")
+        .agg(*_days_in_use())
     )
 
+
+def _readings(snippets: DataFrame) -> DataFrame:
+    """Every value that each piece of text could be, and whether the present rules extract it."""
     # In 'Tel: 067 111 222' the label is part of the text; otherwise it ends the text before.
     own_label = F.regexp_extract("text", r"\A[\p{L}\s-]++:", 0)
-    lead = F.lower(F.concat("lead", F.lit(" "), "own_label"))
-    label_words = F.slice(F.reverse(all_matches(lead, r"[\p{L}-]+")), 1, 2)
-    labelled = snippets.withColumn("own_label", own_label).select(
-        "pib",
-        "present",
-        "day",
-        "selector",
-        F.array_join(F.reverse(label_words), " ").alias("label"),
-        F.substr("text", F.length("own_label") + 1).alias("text"),
-    )
-    read = with_columns_once(labelled, **{name: read(labelled.text) for name, read in _READERS.items()})
-    values = _comparable({name: F.col(name) for name in PROFILE_FIELDS})
-    return (
-        read.select("*", F.explode(values).alias("field", "value"))
-        .dropna(subset="value")
-        .groupBy("pib", *_PLACE, "value")
-        .agg(
-            F.bool_or(F.col("value").eqNullSafe(F.col("present")[F.col("field")])).alias("extracted"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
+    caption = F.coalesce(empty_to_null(F.col("own_label")), "lead")
+    label_words = all_matches(F.lower(caption), r"[\p{L}-]+")
+    rest = F.substr("text", F.length("own_label") + 1)
+    labelled = with_columns_once(
+        snippets.withColumn("own_label", own_label),
+        label=F.substring_index(F.array_join(label_words, " "), " ", -2),
+        rest=rest,
+        **{name: rest.rlike(pattern) for name, pattern in _SIGNS.items()},
     )
+    values = {
+        name: F.when(F.col(sign), read(labelled.rest)) for name, (sign, read) in _READERS.items()
+    }
+    kept = ("pib", "present", "selector", "label", "first_day", "last_day")
+    readings = _field_values(with_columns_once(labelled, **values), *kept)
+    return readings.withColumn("extracted", readings.value.eqNullSafe(readings.present[readings.at]))

@@ -103,9 +103,9 @@ def validate_phone(results: DataFrame) -> DataFrame:
 
 def preview(results: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first records by ``row_id``, cleaned and numbered."""
-    first = clean_results(results.orderBy("row_id").limit(rows))
-    position = F.row_number().over(Window.orderBy("row_id")).alias("position")
-    return first.select(position, "row_id", *PREVIEW_COLUMNS)
+    position = F.row_number().over(Window.orderBy("row_id"))
+    first = results.orderBy("row_id").limit(rows).withColumn("position", position)
+    return clean_results(first).select("position", "row_id", *PREVIEW_COLUMNS)
 
 
 def cleaning_changes(results: DataFrame) -> DataFrame:

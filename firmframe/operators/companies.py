@@ -1,6 +1,6 @@
 """From the many stored records of a company to its latest, its best and its past versions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.functions.cleaning import is_valid_pib
@@ -47,8 +47,11 @@ def latest_records(records: DataFrame, *fields: str) -> DataFrame:
 
 def best_known_record(records: DataFrame) -> DataFrame:
     """Per company, the latest known value of every field; an emptier record erases nothing."""
-    age = F.struct(*_SAVING_ORDER)
-    known = (F.max_by(name, F.when(F.isnotnull(name), age)).alias(name) for name in STORED_FIELDS)
+
+    def latest_known(name: str) -> Column:
+        return F.max(F.when(F.isnotnull(name), F.struct(*_SAVING_ORDER, name)))[name].alias(name)
+
+    known = map(latest_known, STORED_FIELDS)
     return (
         records.where(~records.naziv.eqNullSafe(WALL_NAME))
         .groupBy("pib")
@@ -61,10 +64,10 @@ def company_history(records: DataFrame) -> DataFrame:
     by_age = GroupOrder("pib", _SAVING_ORDER)
     values = F.struct(*PROFILE_FIELDS)
     sliced = by_age.slice(records.select("pib", *_SAVING_ORDER, *PROFILE_FIELDS))
-    starts_version = ~values.eqNullSafe(F.col("previous"))
+    compared = by_age.with_previous(sliced, "previous", values)
+    marked = compared.withColumn("differs", ~values.eqNullSafe(compared.previous)).drop("previous")
     versions = materialize(
-        by_age.with_previous(sliced, "previous", values)
-        .transform(by_age.with_running_totals, version=starts_version.cast("int"))
+        by_age.with_running_totals(materialize(marked), version=F.col("differs").cast("int"))
         .groupBy("pib", "version", *PROFILE_FIELDS)
         .agg(F.min("saved_at").alias("valid_from"), F.count("*").alias("n_rows"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firmframe.functions import contacts, fields
 from firmframe.functions.text import null_to_empty
+from firmframe.operators.frames import with_columns_once
 from firmframe.operators.pages import landing_url, parse_pages
 from firmframe.rules import DEFAULT_RULES, SiteRules
 
@@ -45,7 +46,7 @@ def with_contact_lists(pages: DataFrame) -> DataFrame:
         F.lit("phone"),
         F.array_distinct(contacts.phone_candidates(text)),
     )
-    return parse_pages(pages, "text").withColumn("contacts", lists).drop("text")
+    return with_columns_once(parse_pages(pages, "text"), contacts=lists).drop("text")
 
 
 def explode_contacts(listed: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:

@@ -19,6 +19,10 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= limit
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def latest_per(rows: DataFrame, key: str, order: Sequence[str | Column], *also: Column) -> DataFrame:
     """For each key its last row in the given order, whole, and any further aggregates.
 
@@ -34,8 +38,8 @@ def latest_per(rows: DataFrame, key: str, order: Sequence[str | Column], *also:
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
-    Spark copies a plain column's expression into every later filter that mentions it. It does not
-    do so for the output of a generator.
+    Spark copies a plain column's expression into every later filter or lambda that mentions it. It
+    does not do so for the output of a generator.
     """
     named = (column.alias(name) for name, column in columns.items())
     return rows.select("*", F.inline(F.array(F.struct(*named))))

@@ -10,6 +10,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmframe.operators.frames import shuffle_partitions
 from firmframe.operators.joins import salted_join
 from firmframe.sources.workspace import cached, materialize, materialize_measured
 
@@ -85,7 +86,7 @@ def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     hops, depth = F.col("hops"), 0
     reached = starts.distinct().withColumn("hops", F.lit(depth))
     reached, n_frontier = materialize_measured(reached, F.count("*"))
-    with cached(_by_source(materialize(edges))) as links:
+    with cached(_by_source(edges)) as links:
         while n_frontier:
             frontier = reached.where(hops == depth)
             for _ in range(_SEARCH_HOPS):
@@ -111,14 +112,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         F.count_if(ends.end == "target").alias("n_in"),
         F.count_if(ends.end == "source").alias("n_out"),
     )
-    nodes, n_nodes = materialize_measured(degrees, F.count("*"))
+    # The loop shuffles numbers, which are far smaller than addresses and quicker to compare.
+    numbered = degrees.withColumn("id", F.monotonically_increasing_id())
+    nodes, n_nodes = materialize_measured(numbered, F.count("*"))
     if not n_nodes:
-        return nodes.withColumn("score", F.lit(0.0))
-    shares = nodes.where(nodes.n_out > 0).select("node", damping / nodes.n_out)
-    with cached(_by_source(edges).join(_as_sources(shares, "share"), "source")) as links:
+        return nodes.drop("id").withColumn("score", F.lit(0.0))
+    senders = nodes.where(nodes.n_out > 0).select("node", "id", damping / nodes.n_out)
+    links = (
+        salted_join(edges, nodes.select("node", "id").toDF("target", "to"), "target", ["source"])
+        .join(senders.toDF("source", "from", "share"), "source")
+        .select("from", "to", "share")
+        .toDF("source", "target", "share")
+    )
+    with cached(_by_source(links)) as links:
         inflow, total = _settled_inflow(links, damping, tolerance * n_nodes / 2)
     score = (1 + F.coalesce("inflow", F.lit(0.0))) / (n_nodes + total)
-    return nodes.join(inflow, "node", "left").select(*nodes.columns, score.alias("score"))
+    scored = nodes.join(inflow.toDF("id", "inflow"), "id", "left")
+    return scored.select(*degrees.columns, score.alias("score"))
 
 
 def _settled_inflow(links: DataFrame, damping: float, error: float) -> tuple[DataFrame, float]:
@@ -155,8 +165,8 @@ def _by_source(edges: DataFrame) -> DataFrame:
     A node's outgoing edges come from one page, so no source is hot. Hot targets are only ever
     aggregated.
     """
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.repartition(partitions, "source").sortWithinPartitions("source")
+    partitioned = materialize(edges).repartition(shuffle_partitions(edges), "source")
+    return partitioned.sortWithinPartitions("source")
 
 
 def _as_sources(nodes: DataFrame, value: str) -> DataFrame:

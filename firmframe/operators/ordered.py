@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmframe.operators.frames import is_small
+from firmframe.operators.frames import is_small, shuffle_partitions
 from firmframe.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -36,8 +36,7 @@ class GroupOrder:
     def with_running_totals(self, sliced: DataFrame, **amounts: Column) -> DataFrame:
         """Add each amount's sum over the group's rows up to and including this one."""
         sums = {name: F.sum(amount) for name, amount in amounts.items()}
-        so_far = self._within_slice(sliced).rowsBetween(Window.unboundedPreceding, 0)
-        local = sliced.withColumns({name: total.over(so_far) for name, total in sums.items()})
+        local = self._within_slices(sliced, sums, last_row=0)
         if _SLICE not in sliced.columns:
             return local
         totals = {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in sums}
@@ -50,8 +49,7 @@ class GroupOrder:
         def last_known(column: Column) -> Column:
             return F.last(column, ignorenulls=True)
 
-        before = self._within_slice(sliced).rowsBetween(Window.unboundedPreceding, -1)
-        local = sliced.withColumn(name, last_known(value).over(before))
+        local = self._within_slices(sliced, {name: last_known(value)}, last_row=-1)
         if _SLICE not in sliced.columns:
             return local
         last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
@@ -59,9 +57,18 @@ class GroupOrder:
         joined = local.join(carried, [_SLICE, self.group], "left")
         return joined.withColumn(name, F.coalesce(name, f"_carried.{name}")).drop("_carried")
 
-    def _within_slice(self, sliced: DataFrame) -> WindowSpec:
-        keys = [name for name in (_SLICE, self.group) if name in sliced.columns]
-        return Window.partitionBy(*keys).orderBy(*self.order)
+    def _within_slices(
+        self, sliced: DataFrame, aggregates: Mapping[str, Column], last_row: int
+    ) -> DataFrame:
+        """Add aggregates over the group's rows in this slice, up to an offset from this row."""
+        keys = [self.group]
+        if _SLICE in sliced.columns:
+            # One task per slice; hashing could bring several slices of a large group together.
+            sliced = sliced.repartitionById(shuffle_partitions(sliced), F.col(_SLICE))
+            keys.append(_SLICE)
+        ordered = Window.partitionBy(*keys).orderBy(*self.order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, last_row)
+        return sliced.withColumns({name: value.over(so_far) for name, value in aggregates.items()})
 
     def _carried(
         self,

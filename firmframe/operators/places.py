@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firmframe.functions.text import mentions, substrings
+from firmframe.operators.frames import with_columns_once
 from firmframe.operators.joins import prefilter, salted_join
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.sources.workspace import materialize
@@ -20,9 +21,9 @@ def match_city(
     A place fits if its name occurs anywhere in the upper-cased text. Up to ``max_listed`` places are
     tried one by one in place; a larger table is joined instead, with the same result.
     """
-    addresses = blocks.where(mentions(blocks.text, rules.address_keyword)).select(
-        "page_id", "pos", F.upper("text").alias("address")
-    )
+    addresses = with_columns_once(
+        blocks.where(mentions(blocks.text, rules.address_keyword)), address=F.upper("text")
+    ).select("page_id", "pos", "address")
     listed = cities.take(max_listed + 1)
     if len(listed) <= max_listed:
         fits = _try_each(addresses, listed)

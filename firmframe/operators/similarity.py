@@ -28,9 +28,22 @@ _SLACK = 1e-9
 def similar_company_names(results: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Every pair of different names with a trigram similarity of at least ``threshold``."""
     names = results.select(name_key(results.naziv).alias("name")).distinct()
-    sets = materialize(_rarest_first(names.where(F.length("name") >= 3)))
-    size = F.size("grams")
+    sets = materialize(_rarest_first(names).withColumn("id", F.monotonically_increasing_id()))
+    pairs = salted_join(
+        materialize(_candidates(sets, threshold)), sets.toDF("name_a", "grams_a", "a"), "a", ["b"]
+    ).join(sets.toDF("name_b", "grams_b", "b"), "b")
+    counted = with_columns_once(pairs, shared=F.size(F.array_intersect("grams_a", "grams_b")))
+    similarity = counted.shared / (F.size("grams_a") + F.size("grams_b") - counted.shared)
+    return counted.where(similarity >= threshold).select(
+        F.least("name_a", "name_b").alias("name_a"),
+        F.greatest("name_a", "name_b").alias("name_b"),
+        similarity.alias("similarity"),
+    )
 
+
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The ids ``a`` and ``b`` of the pairs that share a signature and could still be similar."""
+    size = F.size("grams")
     # The smaller set of a pair must share a greater part of itself, so its front is shorter.
     smaller = _signatures(sets, size * (2 * threshold / (1 + threshold)), smallest_partner=size)
     larger = _signatures(sets, size * threshold, smallest_partner=size * threshold - _SLACK)
@@ -42,15 +55,12 @@ def similar_company_names(results: DataFrame, threshold: float = 0.75) -> DataFr
         rows_per_shard=500,
     )
     needed = (met.size_a + met.size_b) * (threshold / (1 + threshold)) - _SLACK
-    candidates = (
+    return (
         met.where((met.size_a > met.size_b) | ((met.size_a == met.size_b) & (met.a > met.b)))
         .where(F.least("bound_a", "bound_b") >= needed)
-        .select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
+        .select("a", "b")
         .distinct()
     )
-    a, b = substrings(candidates.name_a, 3), substrings(candidates.name_b, 3)
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return with_columns_once(candidates, similarity=similarity).where(F.col("similarity") >= threshold)
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
@@ -66,7 +76,7 @@ def _rarest_first(names: DataFrame) -> DataFrame:
 def _signatures(sets: DataFrame, overlap: Column, smallest_partner: Column) -> DataFrame:
     """One row per set and choice of trigrams from its front.
 
-    The columns are the signature, the name, its size, and the most that it can share with a set
+    The columns are the signature, the set's id and size, and the most that it can share with a set
     whose first shared trigrams are the chosen ones.
     """
     size = F.size("grams")
@@ -79,4 +89,4 @@ def _signatures(sets: DataFrame, overlap: Column, smallest_partner: Column) -> D
         places = F.when(F.col("width") > chosen, F.sequence(at + 1, spare + chosen)).otherwise(F.array(at))
         rows = rows.withColumn("at", F.explode(places))
         rows = rows.withColumn("signature", F.xxhash64("signature", F.get("grams", at)))
-    return rows.select("signature", "name", size, F.col("width") + size - at - 1)
+    return rows.select("signature", "id", size, F.col("width") + size - at - 1)

@@ -72,7 +72,8 @@ def estimate_revenue(typed: DataFrame, model: PipelineModel | None) -> DataFrame
     rows, estimate = _with_revenue_inputs(typed), F.lit(None).cast("double")
     if model is not None:
         least, greatest = map(F.lit, _LOG_REVENUE_RANGE)
-        rows, estimate = model.transform(rows), F.exp(F.least(F.greatest("prediction", least), greatest))
+        estimate = F.round(F.exp(F.least(F.greatest("prediction", least), greatest)), 2)
+        rows = model.transform(rows)
     return rows.select(
         "pib", is_held_out().alias("held_out"), "revenue", estimate.alias("estimated_revenue")
     )

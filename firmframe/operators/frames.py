@@ -5,23 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark would hand this little data to a task or two anyway.
-_SMALL_BYTES = 2 << 20
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, from the files behind the rows, is too small for skew to hurt.
-
-    Nothing counts as small in a session that has automatic broadcasts turned off.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    limit = min(_SMALL_BYTES, plan.conf().autoBroadcastJoinThreshold())
-    return int(str(plan.stats().sizeInBytes())) <= limit
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
 
 def latest_per(rows: DataFrame, key: str, order: Sequence[str | Column], *also: Column) -> DataFrame:
     """For each key its last row in the given order, whole, and any further aggregates.

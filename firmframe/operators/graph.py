@@ -5,19 +5,24 @@ executor costs one step at most. Loops run until they are done, not for a set nu
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.operators.frames import shuffle_partitions
 from firmframe.operators.joins import salted_join
+from firmframe.operators.sizing import fitting_partitions
 from firmframe.sources.workspace import cached, materialize, materialize_measured
 
 # How many links are followed in one plan, between two materializations.
 _SEARCH_HOPS = 4
 _RANK_HOPS = 12
 
+# Takes rows of a node and a number, and a join type; gives the edges with their source's ``value``.
+_Sender = Callable[[DataFrame, str], DataFrame]
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``node`` -> ``target``, one pointer per node, to a target that points nowhere.
@@ -86,12 +91,11 @@ def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     hops, depth = F.col("hops"), 0
     reached = starts.distinct().withColumn("hops", F.lit(depth))
     reached, n_frontier = materialize_measured(reached, F.count("*"))
-    with cached(_by_source(edges)) as links:
+    with _sender(materialize(edges)) as send:
         while n_frontier:
             frontier = reached.where(hops == depth)
             for _ in range(_SEARCH_HOPS):
-                followed = links.join(_as_sources(frontier, "hops"), "source")
-                frontier = followed.groupBy("target").agg(F.min(hops) + 1)
+                frontier = send(frontier, "inner").groupBy("target").agg(F.min("value") + 1)
                 reached = reached.union(frontier)
             depth += _SEARCH_HOPS
             nearest = reached.groupBy("node").agg(F.min(hops).alias("hops"))
@@ -118,57 +122,63 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     if not n_nodes:
         return nodes.drop("id").withColumn("score", F.lit(0.0))
     senders = nodes.where(nodes.n_out > 0).select("node", "id", damping / nodes.n_out)
-    links = (
+    links = materialize(
         salted_join(edges, nodes.select("node", "id").toDF("target", "to"), "target", ["source"])
         .join(senders.toDF("source", "from", "share"), "source")
         .select("from", "to", "share")
         .toDF("source", "target", "share")
     )
-    with cached(_by_source(links)) as links:
-        inflow, total = _settled_inflow(links, damping, tolerance * n_nodes / 2)
+    first = links.groupBy("target").agg(F.sum("share"))
+    with _sender(links) as send:
+        inflow, total = _settle(first, send, damping, error=tolerance * n_nodes / 2)
     score = (1 + F.coalesce("inflow", F.lit(0.0))) / (n_nodes + total)
     scored = nodes.join(inflow.toDF("id", "inflow"), "id", "left")
     return scored.select(*degrees.columns, score.alias("score"))
 
 
-def _settled_inflow(links: DataFrame, damping: float, error: float) -> tuple[DataFrame, float]:
+def _settle(
+    inflow: DataFrame, send: _Sender, damping: float, error: float
+) -> tuple[DataFrame, float]:
     """What each node receives once the flow has settled to within ``error``, and the sum of it."""
-    passed_on = F.sum((1 + F.coalesce("inflow", F.lit(0.0))) * F.col("share")).alias("inflow")
-    # Each pass changes the flow by at most this fraction of what the pass before changed.
+    passed_on = F.sum((1 + F.coalesce("value", F.lit(0.0))) * F.col("share"))
+    growth = F.col("inflow") - F.col("before")
+    measures = F.struct(F.sum("inflow"), F.sum(F.abs(growth)))
+    # Each step changes the flow by at most this fraction of what the step before changed.
     decay = damping**_RANK_HOPS
     still_to_come = decay / (1 - decay)
-    inflow = materialize(links.groupBy("target").agg(F.sum("share")).toDF("node", "inflow"))
     last_change = math.inf
     while True:
         before = inflow.toDF("node", "before")
         for _ in range(_RANK_HOPS):
-            sent = links.join(_as_sources(inflow, "inflow"), "source", "left")
-            inflow = sent.groupBy("target").agg(passed_on)
+            inflow = send(inflow, "left").groupBy("target").agg(passed_on)
         compared = inflow.toDF("node", "inflow").join(before, "node")
-        growth = F.col("inflow") - F.col("before")
-        measures = F.struct(F.sum("inflow"), F.sum(F.abs(growth)))
         compared, (total, change) = materialize_measured(compared, measures)
         inflow = compared.select("node", "inflow")
         if change * still_to_come <= error:
             return inflow, total
         if change > 0.9 * decay * last_change:
-            # Only flow caught in closed cycles decays this slowly, and its limit is known (Haveliwala
-            # et al., "Computing PageRank using Power Extrapolation").
+            # Only flow caught in closed cycles decays this slowly, and its limit is known
+            # (Haveliwala et al., "Computing PageRank using Power Extrapolation").
             inflow = compared.select("node", F.col("inflow") + growth * still_to_come)
             change = math.inf
         last_change = change
 
 
-def _by_source(edges: DataFrame) -> DataFrame:
-    """Edges laid out so that, once cached, no join on ``source`` shuffles or sorts them again.
+@contextmanager
+def _sender(edges: DataFrame) -> Iterator[_Sender]:
+    """Keep materialized edges laid out by ``source``, so that no hop shuffles or sorts them again.
 
     A node's outgoing edges come from one page, so no source is hot. Hot targets are only ever
     aggregated.
     """
-    partitioned = materialize(edges).repartition(shuffle_partitions(edges), "source")
-    return partitioned.sortWithinPartitions("source")
+    partitions = fitting_partitions(edges)
+
+    def laid_out(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions, "source")
+
+    with cached(laid_out(edges).sortWithinPartitions("source")) as links:
 
+        def send(values: DataFrame, how: str) -> DataFrame:
+            return links.join(laid_out(values.toDF("source", "value")).hint("merge"), "source", how)
 
-def _as_sources(nodes: DataFrame, value: str) -> DataFrame:
-    """Nodes with one value each, to be merged with :func:`_by_source` instead of broadcast."""
-    return nodes.toDF("source", value).hint("merge")
+        yield send

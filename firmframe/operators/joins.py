@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.operators.frames import is_small
+from firmframe.operators.sizing import is_small
 
 # A key outside the heaviest 10,000 holds at most a ten-thousandth of the rows and needs no help.
 _HOT_KEYS = 10_000
@@ -51,15 +51,15 @@ def salted_join(
     return dealt.join(copied, [key, "_shard"], how).drop("_shard")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """Drop most rows whose key is not wanted, without shuffling ``rows``; wanted rows all stay.
 
     The wanted keys are hashed into a bitmap of bounded size, which is broadcast. Up to millions of
     keys it lets few others through. Far beyond that it fills up and lets everything through, so
     this only saves work, and an exact join must follow.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
+    word = F.pmod(F.xxhash64(*key), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*key), F.lit(64)))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")

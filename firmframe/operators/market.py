@@ -9,6 +9,7 @@ from firmframe.functions.cleaning import padded_activity_code, parse_employees,
 from firmframe.functions.text import matches_whole
 from firmframe.operators.companies import latest_records
 from firmframe.operators.ordered import GroupOrder
+from firmframe.operators.sizing import broadcast_if_fits
 from firmframe.sources.workspace import materialize
 
 TYPED_COLUMNS = ("pib", "naziv", "grad", "kd", "sector", "revenue", "employees", "unreadable")
@@ -31,7 +32,7 @@ def with_numbers(companies: DataFrame) -> DataFrame:
 
 def with_activity(companies: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``listed_kd``, ``sector`` and ``title`` from the code list, allowing for a lost zero."""
-    listed = codes.select(codes.kd.alias("listed_kd"), "sector", "title")
+    listed = broadcast_if_fits(codes.select(codes.kd.alias("listed_kd"), "sector", "title"))
     return companies.join(listed, padded_activity_code(companies.kd) == listed.listed_kd, "left")
 
 
@@ -53,15 +54,16 @@ def check_activity_codes(companies: DataFrame, codes: DataFrame) -> DataFrame:
     verdict = (
         F.when(kd.isNull(), "missing")
         .when(padded_activity_code(kd) == F.left("pib", F.lit(4)), "tax_id_prefix")
-        .when(listed_kd == kd, "listed")
+        .when(F.col("as_written"), "listed")
         .when(listed_kd.isNotNull(), "lost_zero")
         .when(matches_whole(kd, "(?:19|20)[0-9]{2}"), "year")
         .otherwise("unknown")
     )
     trusted = F.col("verdict").isin("listed", "lost_zero")
     listing = (F.when(trusted, F.col(name)).alias(name) for name in ("listed_kd", "title"))
-    judged = with_activity(companies, codes).withColumn("verdict", verdict)
-    return judged.select("pib", "kd", "verdict", *listing)
+    written = broadcast_if_fits(codes.select("kd", F.lit(True).alias("as_written")))
+    judged = with_activity(companies.join(written, "kd", "left"), codes)
+    return judged.withColumn("verdict", verdict).select("pib", "kd", "verdict", *listing)
 
 
 def city_sector_totals(typed: DataFrame) -> DataFrame:
@@ -108,11 +110,11 @@ def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Each group's ``median``. Unlike the built-in aggregate, no task holds a group's values."""
     ascending = GroupOrder(group, [value])
     counts = ascending.slice(rows.groupBy(group, value).agg(F.count("*").alias("n")))
-    half = counts.groupBy(group).agg((F.sum("n") / 2).alias("half"))
+    half = materialize(rows.groupBy(group).agg((F.count("*") / 2).alias("half")))
     # One value covers the halfway point, or two meet at it.
     return (
         ascending.with_running_totals(counts, up_to=F.col("n"))
-        .join(half, group)
+        .join(broadcast_if_fits(half), group)
         .where(F.col("half").between(F.col("up_to") - F.col("n"), F.col("up_to")))
         .groupBy(group)
         .agg(F.avg(value).alias("median"))
@@ -130,7 +132,7 @@ def revenue_outliers(typed: DataFrame, factor: float = 20) -> DataFrame:
     rate, median = F.col("per_employee"), F.col("median")
     direction = F.when(rate > median * factor, "high").when(rate < median / factor, "low")
     return (
-        rated.join(medians, "sector")
+        rated.join(broadcast_if_fits(medians), "sector")
         .select(*rated.columns, median.alias("sector_median"), direction.alias("direction"))
         .dropna(subset="direction")
     )
@@ -150,7 +152,7 @@ def revenue_quantiles(
     picked = sketched.select("sector", "n_companies", F.explode("quantiles").alias("percent", "rounded"))
     # The sketch holds doubles, which lose the cents of a huge revenue, so the original is looked up.
     return (
-        known.join(materialize(picked), ["sector", "rounded"])
+        known.join(broadcast_if_fits(materialize(picked)), ["sector", "rounded"])
         .groupBy("sector", "percent", "n_companies")
         .agg(F.min("revenue").alias("revenue"))
     )

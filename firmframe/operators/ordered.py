@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmframe.operators.frames import is_small, shuffle_partitions
+from firmframe.operators.sizing import is_small, shuffle_partitions
 from firmframe.sources.workspace import materialize
 
 _SLICE = "_slice"

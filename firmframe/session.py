@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # A megabyte of compressed HTML is far more work than opening a file, so split small inputs too.
     "spark.sql.files.openCostInBytes": "512k",
+    # The legacy INT96 timestamps have no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One look-up generates more than the default 100 classes; loops and streams reuse them all.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every expression makes building the larger plans slow.

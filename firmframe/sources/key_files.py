@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Columns that order the lines of one file; a large file is read in blocks by many tasks.
+# Where a line was read. A large file is read in blocks, by many tasks.
+ORIGIN = "key_file string, block_start bigint"
+
+# The columns that order the lines of one file.
 LINE_ORDER = ("block_start", "line_id")
 
 
 def read_key_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a key file, or of a folder of them, as typed.
+    """The lines of a key file, or of a folder of them: their origin, ``value`` and ``line_id``.
 
-    Columns: ``key_file``, ``block_start``, ``line_id`` and ``value``. A byte-order mark at the start
-    of a file is dropped. Bytes that are not UTF-8 fail the job rather than turn into a wrong key.
+    A byte-order mark at the start of a file is dropped. Bytes that are not UTF-8 fail the job rather
+    than turn into a wrong key.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("key_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.validate_utf8("value").alias("value"),
-    )
+    return _located(spark.read.text(path)).withColumn("line_id", F.monotonically_increasing_id())
+
+
+def stream_key_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the key files in a folder, and of those added later: origin and ``value``."""
+    return _located(spark.readStream.text(folder))
 
 
 def write_key_lines(lines: DataFrame, path: str) -> None:
     """Write the ``value`` column as a new folder of key files."""
     # U+FEFF would be read as a byte-order mark if its line came first; a space before it is not.
     lines.select(F.regexp_replace("value", r"\A\ufeff", " $0")).write.text(path)
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("key_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.validate_utf8("value").alias("value"),
+    )

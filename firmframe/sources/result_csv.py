@@ -11,11 +11,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from firmframe.functions.csv_text import raw_cells
+from firmframe.functions.text import empty_to_null
 from firmframe.sources.folders import Location
 
 # Quotes are doubled rather than escaped, and no cell is trimmed. A file with quoted line breaks is
@@ -63,8 +64,10 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     uneven = F.col(_UNEVEN)
     fits = uneven.isNull() | (F.size(raw_cells(uneven)) <= len(names))
-    problem = F.format_string("Record %s has more cells than the header: %s", records[0], uneven)
-    return records.where(F.assert_true(fits, problem).isNull()).drop(_UNEVEN)
+    complaint = "Record %s has more cells than the header: %s"
+    problem = F.format_string(complaint, _cell(names[0]), uneven)
+    checked = records.where(F.assert_true(fits, problem).isNull()).drop(_UNEVEN)
+    return _without_stray_returns(checked) if line_ending == "\n" and source.is_file() else checked
 
 
 def first_records(
@@ -147,6 +150,20 @@ def _layout(source: Location) -> tuple[list[str], str]:
     raise FileNotFoundError(f"No CSV with a header at {source.path}")
 
 
+def _cell(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _without_stray_returns(records: DataFrame) -> DataFrame:
+    """Drop the CR that is left where another tool appended CRLF records to a file with LF."""
+    cells = (
+        empty_to_null(F.regexp_replace(_cell(name), r"\r\z", "")).alias(name)
+        for name in records.columns
+    )
+    return records.select(*cells)
+
+
 def _distinct_names(header: list[str]) -> list[str]:
     """The header with a position added to empty and repeated names, which Spark cannot hold."""
     names: list[str] = []
@@ -160,6 +177,6 @@ def _under_header(records: DataFrame, header: list[str]) -> DataFrame:
     unknown = [name for name in records.columns if name not in header]
     if unknown:
         raise ValueError(f"The result CSV has no column for: {', '.join(unknown)}")
-    given = {name: records[position] for position, name in enumerate(records.columns)}
+    given = {name: _cell(name) for name in records.columns}
     absent = F.lit(None).cast("string")
     return records.select(*(given.get(name, absent).alias(name) for name in header))

@@ -66,6 +66,10 @@ class BatchLog:
         paths = [self._folder.path] if self._folder.exists() else []
         return self._folder.spark.read.schema(self._schema).parquet(*paths).drop("batch")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        reader = self._folder.spark.read.schema(self._schema)
+        return reader.parquet(f"{self._folder.path}/batch={batch_id}")
+
 
 def aggregate_arrivals(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """A running aggregate for update mode, with ``is_new`` true in a key's first batch only.

@@ -4,12 +4,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from firmframe.functions.times import period_number
 from firmframe.operators import lookup
 from firmframe.operators.frames import latest_per
 from firmframe.operators.joins import prefilter
 from firmframe.operators.keys import clean_keys
-from firmframe.operators.timeline import first_capture_after
+from firmframe.operators.timeline import LONGEST_WAIT, first_capture_after
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import RESULT_COLUMNS, text_columns
 from firmframe.sources.merge_table import MergeTable
@@ -18,13 +20,23 @@ from firmframe.streaming.batches import BatchLog, StreamJob, aggregate_arrivals
 
 
 class IncrementalEnrichment(StreamJob):
-    """Looks up key lines as they arrive, in a fixed table of captures, and saves each batch."""
+    """Looks up key lines as they arrive, in a fixed table of captures, and saves each batch.
 
-    def __init__(self, captures: DataFrame, folder: str, rules: SiteRules = DEFAULT_RULES):
+    ``origin`` declares the columns of the stream that say where a line came from; records keep them.
+    """
+
+    def __init__(
+        self,
+        captures: DataFrame,
+        folder: str,
+        origin: str = "line_id bigint",
+        rules: SiteRules = DEFAULT_RULES,
+    ):
         super().__init__(captures.sparkSession, folder)
         self._captures = captures
+        self._origin = StructType.fromDDL(origin).names
         self._rules = rules
-        schema = f"line_id bigint, {text_columns(RESULT_COLUMNS)}"
+        schema = f"{origin}, {text_columns(RESULT_COLUMNS)}"
         self.records = BatchLog(self.spark, f"{folder}/records", schema)
 
     @cached_property
@@ -35,11 +47,11 @@ class IncrementalEnrichment(StreamJob):
         return materialize(lookup.to_result_record(answers))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return clean_keys(lines.select("line_id", "value"))
+        return clean_keys(lines.select(*self._origin, "value"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         answers = prefilter(self._answers, batch, "pib")
-        records = lookup.answer_lines(batch, answers).select("line_id", *RESULT_COLUMNS)
+        records = lookup.answer_lines(batch, answers).select(*self._origin, *RESULT_COLUMNS)
         self.records.append(records, batch_id)
 
     def read(self) -> DataFrame:
@@ -83,42 +95,53 @@ class KeyRegister(StreamJob):
 class KeyCaptureDelay(StreamJob):
     """Matches arriving key lines with arriving search captures, whichever comes first.
 
-    A match is never final, since an earlier capture may still arrive. So each batch matches its new
-    lines against all searches, and all lines against its new searches, and the best match is kept.
+    A match is never final, since an earlier capture may still arrive. So all events are logged, each
+    batch matches those near its own arrivals again, and every line keeps its best match so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: SiteRules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self._rules = rules
-        capture = "page_id bigint, captured_at timestamp"
-        self.searches = BatchLog(spark, f"{folder}/searches", f"pib string, {capture}")
+        self.events = BatchLog(
+            spark, f"{folder}/events", "pib string, at timestamp, line_id bigint, page_id bigint"
+        )
         self.matches = MergeTable(
             spark,
             f"{folder}/matches",
-            f"line_id bigint, pib string, queued_at timestamp, {capture}",
+            "line_id bigint, pib string, queued_at timestamp, page_id bigint, captured_at timestamp",
             _earliest_matches,
         )
 
     def prepare(self, lines: DataFrame, captures: DataFrame) -> DataFrame:
-        keys = clean_keys(lines.select("line_id", "queued_at", "value"))
-        searches = lookup.searched_keys(captures, self._rules).select("pib", "page_id", "captured_at")
+        keys = clean_keys(lines).select("pib", lines.queued_at.alias("at"), "line_id")
+        searches = lookup.searched_keys(captures, self._rules).select(
+            "pib", captures.captured_at.alias("at"), "page_id"
+        )
         return keys.unionByName(searches, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(batch.distinct())
-        new_keys = arrivals.dropna(subset="line_id").select("line_id", "pib", "queued_at")
-        new_searches = arrivals.dropna(subset="page_id").select("pib", "page_id", "captured_at")
-        old_keys = prefilter(self.matches.read().select(*new_keys.columns), new_searches, "pib")
-        old_searches = prefilter(self.searches.read(), new_keys, "pib")
-        found = first_capture_after(new_keys.union(old_keys), new_searches.union(old_searches))
-        self.searches.append(new_searches, batch_id)
-        self.matches.merge(found, batch_id)
+        self.events.append(batch, batch_id)
+        events = materialize(_near(self.events.read(), self.events.read_batch(batch_id)))
+        keys = events.dropna(subset="line_id").withColumnRenamed("at", "queued_at")
+        searches = events.dropna(subset="page_id").withColumnRenamed("at", "captured_at")
+        self.matches.merge(first_capture_after(keys, searches), batch_id)
 
     def read(self) -> DataFrame:
         waited = F.unix_micros("captured_at") - F.unix_micros("queued_at")
         return self.matches.read().withColumn("delay_ms", F.floor(waited / 1000)).drop("captured_at")
 
 
+def _near(events: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """At least the events that lie within the longest wait of an arrival with the same key."""
+    seconds = int(LONGEST_WAIT.total_seconds())
+    period = period_number(F.col("at"), seconds)
+    first, last = (bound or 0 for bound in arrivals.agg(F.min(period), F.max(period)).first())
+    since, until = (F.timestamp_seconds(F.lit(n * seconds)) for n in (first - 1, last + 2))
+    around = arrivals.select("pib", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    recent = events.where(events.at.between(since, until)).withColumn("period", period)
+    return prefilter(recent, around, "pib", "period").drop("period")
+
+
 def _earliest_matches(matches: DataFrame) -> DataFrame:
     capture = F.when(F.isnotnull("page_id"), F.struct("captured_at", "page_id"))
     best = matches.groupBy("line_id", "pib", "queued_at").agg(F.min(capture).alias("best"))

@@ -1,5 +1,7 @@
 """The look-up and the jobs around it, on a small made-up directory."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -8,7 +10,9 @@ from firmframe.jobs import enrichment
 from firmframe.jobs.enrichment import RunReport
 from firmframe.operators import lookup, run_reports
 from firmframe.operators.keys import clean_keys
+from firmframe.sources import key_files
 from firmframe.sources.result_csv import read_results_csv
+from firmframe.streaming.keys import IncrementalEnrichment
 from tests.support import SITE, captures, frame, key_lines, profile, rows, search
 
 WALL = {"html": "<h1>Registracija</h1>", "final_url": f"{SITE}/registracija"}
@@ -139,6 +143,17 @@ def test_each_upload_is_a_run_of_its_own(spark, directory, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/rejected"), "upload_id") == [(1,)]
 
 
+def test_key_files_are_looked_up_as_they_are_dropped_into_a_folder(spark, directory, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = IncrementalEnrichment(directory, f"{tmp_path}/job", key_files.ORIGIN)
+    for name, text in (("first.txt", "1\n3\n"), ("second.txt", "2\r\n1")):
+        (inbox / name).write_text(text)
+        saved = job.catch_up(key_files.stream_key_lines(spark, str(inbox)))
+    found = [(Path(file).name, pib) for file, pib in rows(saved, "key_file", "pib")]
+    assert found == [("first.txt", "1"), ("second.txt", "1"), ("second.txt", "2")]
+
+
 def test_the_command_line_enriches_and_cleans(spark, keys_path, captures_path, tmp_path, caplog):
     output = f"{tmp_path}/results"
     paths = ["--input", keys_path, "--captures", captures_path, "--output", output]

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmframe.operators import joins
-from firmframe.operators.frames import is_small, split_by_range
+from firmframe.operators.frames import split_by_range
 from firmframe.operators.ordered import GroupOrder
+from firmframe.operators.sizing import is_small
 from firmframe.operators.timeline import as_sessions, combine_sessions, first_capture_after
 from tests.support import at, frame, result_rows, rows
 

@@ -75,6 +75,17 @@ def test_a_failed_append_adds_nothing(spark, path):
     assert read_results_csv(spark, path).count() == 4
 
 
+def test_crlf_records_appended_to_an_lf_file(spark, path):
+    write(path, 'pib,a.b,web\n1,a,b\n2,"c\r\nd",e\r\n3,\r\n')
+    append_results_csv(frame(spark, "`a.b` string", [("f",)]), path)
+    assert rows(read_results_csv(spark, path)) == [
+        (None, "f", None),
+        ("1", "a", "b"),
+        ("2", "c\r\nd", "e"),
+        ("3", None, None),
+    ]
+
+
 def test_repeated_and_empty_header_names_keep_their_cells(spark, path):
     write(path, "pib,PIB,,\n1,2,3,4\n")
     assert rows(read_results_csv(spark, path)) == [("1", "2", "3", "4")]

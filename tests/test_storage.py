@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from firmframe.sources import raw_files
 from firmframe.sources.merge_table import MergeTable
 from firmframe.sources.tables import read_pages
 from firmframe.sources.workspace import materialize, shared_folder
@@ -34,6 +35,17 @@ def test_pages_without_a_landing_column_landed_where_they_were_asked_for(spark,
     assert rows(read_pages(spark, f"{tmp_path}/pages"), "url", "final_url") == [("u", "u")]
 
 
+def test_raw_files_take_the_shape_of_their_tables(spark, tmp_path):
+    (tmp_path / "a").write_bytes("ž\r\n".encode())
+    (tmp_path / "b").write_bytes(b"\xff")
+    uploads = raw_files.read_key_uploads(spark, str(tmp_path))
+    results = raw_files.read_result_files(spark, str(tmp_path))
+    assert uploads.dtypes == frame(spark, "key_uploads", []).dtypes
+    assert results.dtypes == frame(spark, "result_files", []).dtypes
+    assert rows(uploads, "content") == [("ž\r\n".encode(),), (b"\xff",)]
+    assert rows(results, "content") == [(None,), ("ž\r\n",)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
@@ -46,5 +58,4 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
-    shared_folder(cluster)
-    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert shared_folder(cluster).startswith("hdfs:///shared/")

@@ -5,7 +5,7 @@ executor costs one step at most. Loops run until they are done, not for a set nu
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import cycle
 
@@ -13,16 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.operators.joins import salted_join
-from firmframe.operators.sizing import fitting_partitions
+from firmframe.operators.sizing import BROADCAST_BYTES, is_small, shuffle_partitions
 from firmframe.sources.workspace import cached, materialize, materialize_measured
 
 # How many links are followed in one plan, between two materializations.
 _SEARCH_HOPS = 4
 _RANK_HOPS = 12
 
-# Takes rows of a node and a number, and a join type; gives the edges with their source's ``value``.
-_Sender = Callable[[DataFrame, str], DataFrame]
-
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``node`` -> ``target``, one pointer per node, to a target that points nowhere.
@@ -91,14 +88,17 @@ def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     hops, depth = F.col("hops"), 0
     reached = starts.distinct().withColumn("hops", F.lit(depth))
     reached, n_frontier = materialize_measured(reached, F.count("*"))
-    with _sender(materialize(edges)) as send:
+    edges = materialize(edges)
+    # An edge of length zero to itself keeps a node in the frontier for the rest of a step.
+    stays = edges.select("target").distinct().select("target", "target", F.lit(0))
+    with _kept_for_joins(edges.withColumn("length", F.lit(1)).union(stays)) as links:
         while n_frontier:
             frontier = reached.where(hops == depth)
             for _ in range(_SEARCH_HOPS):
-                frontier = send(frontier, "inner").groupBy("target").agg(F.min("value") + 1)
-                reached = reached.union(frontier)
+                followed = frontier.toDF("source", "hops").join(links, "source")
+                frontier = followed.groupBy("target").agg(F.min(hops + F.col("length")))
             depth += _SEARCH_HOPS
-            nearest = reached.groupBy("node").agg(F.min(hops).alias("hops"))
+            nearest = reached.union(frontier).groupBy("node").agg(F.min(hops).alias("hops"))
             reached, n_frontier = materialize_measured(nearest, F.count_if(hops == depth))
     return reached
 
@@ -119,66 +119,66 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     # The loop shuffles numbers, which are far smaller than addresses and quicker to compare.
     numbered = degrees.withColumn("id", F.monotonically_increasing_id())
     nodes, n_nodes = materialize_measured(numbered, F.count("*"))
-    if not n_nodes:
-        return nodes.drop("id").withColumn("score", F.lit(0.0))
+    weights, total = nodes.select("id", F.lit(1.0).alias("weight")), 1.0
+    if n_nodes:
+        with _kept_for_joins(_shares(edges, nodes, damping)) as links:
+            weights, total = _settle(weights, links, damping, tolerance)
+    return nodes.join(weights, "id").select(*degrees.columns, (F.col("weight") / total).alias("score"))
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The edges between node ids, with the ``share`` of its source's weight that each passes on."""
     senders = nodes.where(nodes.n_out > 0).select("node", "id", damping / nodes.n_out)
-    links = materialize(
+    shares = (
         salted_join(edges, nodes.select("node", "id").toDF("target", "to"), "target", ["source"])
         .join(senders.toDF("source", "from", "share"), "source")
         .select("from", "to", "share")
-        .toDF("source", "target", "share")
     )
-    first = links.groupBy("target").agg(F.sum("share"))
-    with _sender(links) as send:
-        inflow, total = _settle(first, send, damping, error=tolerance * n_nodes / 2)
-    score = (1 + F.coalesce("inflow", F.lit(0.0))) / (n_nodes + total)
-    scored = nodes.join(inflow.toDF("id", "inflow"), "id", "left")
-    return scored.select(*degrees.columns, score.alias("score"))
+    # A node that nothing links to would drop out after one hop, so it sends itself nothing.
+    stays = nodes.where(nodes.n_in == 0).select("id", "id", F.lit(0.0))
+    return shares.union(stays).toDF("source", "target", "share")
 
 
 def _settle(
-    inflow: DataFrame, send: _Sender, damping: float, error: float
+    weights: DataFrame, links: DataFrame, damping: float, tolerance: float
 ) -> tuple[DataFrame, float]:
-    """What each node receives once the flow has settled to within ``error``, and the sum of it."""
-    passed_on = F.sum((1 + F.coalesce("value", F.lit(0.0))) * F.col("share"))
-    growth = F.col("inflow") - F.col("before")
-    measures = F.struct(F.sum("inflow"), F.sum(F.abs(growth)))
-    # Each step changes the flow by at most this fraction of what the step before changed.
+    """Pass the weights along the links until they have settled; returns them and their sum."""
+    new_weight = 1 + F.sum(F.col("weight") * F.col("share"))
+    growth = F.col("weight") - F.col("before")
+    measures = F.struct(F.sum("weight"), F.sum(F.abs(growth)))
+    # Each step changes the weights by at most this fraction of what the step before changed.
     decay = damping**_RANK_HOPS
     still_to_come = decay / (1 - decay)
     last_change = math.inf
     while True:
-        before = inflow.toDF("node", "before")
+        before = weights.toDF("id", "before")
         for _ in range(_RANK_HOPS):
-            inflow = send(inflow, "left").groupBy("target").agg(passed_on)
-        compared = inflow.toDF("node", "inflow").join(before, "node")
+            sent = weights.toDF("source", "weight").join(links, "source")
+            weights = sent.groupBy("target").agg(new_weight)
+        compared = weights.toDF("id", "weight").join(before, "id")
         compared, (total, change) = materialize_measured(compared, measures)
-        inflow = compared.select("node", "inflow")
-        if change * still_to_come <= error:
-            return inflow, total
+        weights = compared.select("id", "weight")
+        if 2 * change * still_to_come <= tolerance * total:
+            return weights, total
         if change > 0.9 * decay * last_change:
-            # Only flow caught in closed cycles decays this slowly, and its limit is known
+            # Only weight caught in closed cycles settles this slowly, and its limit is known
             # (Haveliwala et al., "Computing PageRank using Power Extrapolation").
-            inflow = compared.select("node", F.col("inflow") + growth * still_to_come)
+            weights = compared.select("id", F.col("weight") + growth * still_to_come)
             change = math.inf
         last_change = change
 
 
 @contextmanager
-def _sender(edges: DataFrame) -> Iterator[_Sender]:
-    """Keep materialized edges laid out by ``source``, so that no hop shuffles or sorts them again.
+def _kept_for_joins(edges: DataFrame) -> Iterator[DataFrame]:
+    """Keep edges so that no join on ``source`` has to shuffle or sort them again.
 
     A node's outgoing edges come from one page, so no source is hot. Hot targets are only ever
     aggregated.
     """
-    partitions = fitting_partitions(edges)
-
-    def laid_out(rows: DataFrame) -> DataFrame:
-        return rows.repartition(partitions, "source")
-
-    with cached(laid_out(edges).sortWithinPartitions("source")) as links:
-
-        def send(values: DataFrame, how: str) -> DataFrame:
-            return links.join(laid_out(values.toDF("source", "value")).hint("merge"), "source", how)
-
-        yield send
+    edges = materialize(edges)
+    if is_small(edges, BROADCAST_BYTES):
+        yield F.broadcast(edges)
+    else:
+        partitioned = edges.repartition(shuffle_partitions(edges), "source")
+        with cached(partitioned.sortWithinPartitions("source")) as links:
+            yield links.hint("merge")

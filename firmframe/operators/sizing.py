@@ -3,38 +3,29 @@
 They use Spark's own estimate, which comes from the files behind a DataFrame and runs no job.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Spark would hand this little data to a task or two anyway.
 _SMALL_BYTES = 2 << 20
 
-_BROADCAST_BYTES = 10 << 20
-_PARTITION_BYTES = 512 << 10
+BROADCAST_BYTES = 10 << 20
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, limit: int = _SMALL_BYTES) -> bool:
     """Whether there is too little data for skew to hurt; never so if broadcasts are turned off."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= min(_SMALL_BYTES, threshold)
+    return _estimated_bytes(rows) <= min(limit, threshold)
 
 
 def broadcast_if_fits(rows: DataFrame) -> DataFrame:
     """The rows, marked for broadcast if they are few enough and otherwise left to be shuffled."""
-    return F.broadcast(rows) if _estimated_bytes(rows) <= _BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fitting_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if they would be nearly empty."""
-    needed = math.ceil(_estimated_bytes(rows) / _PARTITION_BYTES)
-    return max(1, min(needed, shuffle_partitions(rows)))
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

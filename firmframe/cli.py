@@ -1,19 +1,19 @@
-"""The command line: look up keys, clean a result CSV, or store the result of a named query."""
+"""The command line: look up keys, clean a result CSV, or run a named query."""
 
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from firmframe.jobs import cleaning, enrichment
 from firmframe.plans.catalog import named_queries
-from firmframe.rules import DEFAULT_RULES
+from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.session import build_session
+from firmframe.sources import key_files
 from firmframe.sources.folders import replace_table
-from firmframe.sources.key_files import read_key_lines
 from firmframe.sources.tables import read_pages
+from firmframe.streaming.keys import IncrementalEnrichment
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,19 +28,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
-    rules = replace(
-        DEFAULT_RULES, search_prefix=options.search_prefix, denied_email_words=tuple(options.deny)
-    )
     if options.resume:
-        lines, captures = read_key_lines(spark, options.input), read_pages(spark, options.captures)
-        enrichment.resume_enrichment(lines, captures, options.output, rules)
+        lines = key_files.read_key_lines(spark, options.input)
+        captures = read_pages(spark, options.captures)
+        enrichment.resume_enrichment(lines, captures, options.output, _rules(options))
     else:
         paths = (options.input, options.captures, options.output)
-        enrichment.enrich_companies(spark, *paths, options.run_name, rules)
+        enrichment.enrich_companies(spark, *paths, options.run_name, _rules(options))
     if options.clean:
         cleaning.clean_results(spark, options.output)
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    captures = read_pages(spark, options.captures)
+    job = IncrementalEnrichment(captures, options.output, key_files.ORIGIN, _rules(options))
+    job.start(key_files.stream_key_lines(spark, options.input), every=options.every).awaitTermination()
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     cleaning.clean_results(spark, options.path)
 
@@ -53,26 +57,38 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _rules(options: argparse.Namespace) -> SiteRules:
+    denied = tuple(word.lower() for word in options.deny)
+    return SiteRules(search_prefix=options.search_prefix, denied_email_words=denied)
+
+
 def _parser() -> argparse.ArgumentParser:
+    lookup = argparse.ArgumentParser(add_help=False)
+    lookup.add_argument("--input", required=True, help="key file, or a folder of them")
+    lookup.add_argument("--captures", required=True, help="Parquet table of captured pages")
+    lookup.add_argument(
+        "--search-prefix", default=DEFAULT_RULES.search_prefix, help="search address up to the key"
+    )
+    lookup.add_argument(
+        "--deny", nargs="*", default=DEFAULT_RULES.denied_email_words, help="words that bar an email"
+    )
+
     parser = argparse.ArgumentParser(prog="firmframe")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    enrich = commands.add_parser("enrich", help="look up tax IDs and append their records")
-    enrich.add_argument("--input", required=True, help="key file, or a folder of them")
-    enrich.add_argument("--captures", required=True, help="Parquet table of captured pages")
+    enrich = commands.add_parser("enrich", parents=[lookup], help="look up keys and append their records")
     enrich.add_argument("--output", required=True, help="result CSV to append to")
     once = enrich.add_mutually_exclusive_group()
     once.add_argument("--run-name", help="a run with a name is never appended twice")
     once.add_argument("--resume", action="store_true", help="skip keys that have a record")
     enrich.add_argument("--clean", action="store_true", help="clean the result CSV afterwards")
-    enrich.add_argument(
-        "--search-prefix", default=DEFAULT_RULES.search_prefix, help="search address up to the key"
-    )
-    enrich.add_argument(
-        "--deny", nargs="*", default=DEFAULT_RULES.denied_email_words, help="words that bar an email"
-    )
     enrich.set_defaults(run=_enrich)
 
+    watch = commands.add_parser("watch", parents=[lookup], help="look up the key files not seen before")
+    watch.add_argument("--output", required=True, help="folder for the records and the checkpoint")
+    watch.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
+    watch.set_defaults(run=_watch)
+
     clean = commands.add_parser("clean", help="audit and clean a result CSV in place")
     clean.add_argument("path")
     clean.set_defaults(run=_clean)

@@ -55,7 +55,8 @@ def enrich_companies(
         return None
     keys = materialize(clean_keys(read_key_lines(spark, keys_path).select("line_id", "value")))
     counts = Observation()
-    answered = lookup.enrich_keys(keys, read_pages(spark, captures_path), rules).observe(
+    answered = lookup.enrich_keys(keys, read_pages(spark, captures_path), rules)
+    answered = answered.sortWithinPartitions("line_id").observe(
         counts, F.count_if(lookup.is_saved()).alias("n_saved"), F.count("*").alias("n_keys")
     )
     result_csv.append_results_csv(lookup.to_result_record(answered), output_path, run_name)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmframe.operators import extraction, keys, result_files
-from firmframe.operators.frames import latest_per
-from firmframe.operators.pages import landing_url
+from firmframe.operators.pages import current_captures, landing_url
 from firmframe.operators.salvage import salvage_records
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import TABLES
@@ -56,7 +55,7 @@ def page_store(spark: SparkSession, path: str) -> MergeTable:
 
     def current(captures: DataFrame) -> DataFrame:
         landed = captures.withColumn("final_url", landing_url())
-        return latest_per(landed, "url", ["page_id"]).select(*captures.columns)
+        return current_captures(landed).select(*captures.columns)
 
     # Look-ups read the store far more often than it is loaded, so no changes are left waiting.
     return MergeTable(spark, path, TABLES["page_captures"], current, max_changes=0)

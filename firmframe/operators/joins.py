@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.operators.sizing import is_small
+from firmframe.operators.sizing import estimated_bytes, is_small
 
 # A key outside the heaviest 10,000 holds at most a ten-thousandth of the rows and needs no help.
 _HOT_KEYS = 10_000
@@ -14,6 +14,9 @@ _MAX_SHARDS = 10_000
 # The prefilter's bitmap has at most this many 64-bit words, whatever the size of the data.
 _BITMAP_WORDS = 1 << 20
 
+# About 25 million keys in compressed files, which set a third of the bitmap's bits.
+_BITMAP_INPUT_BYTES = 256 << 20
+
 
 def salted_join(
     left: DataFrame,
@@ -51,6 +54,11 @@ def salted_join(
     return dealt.join(copied, [key, "_shard"], how).drop("_shard")
 
 
+def fits_prefilter(wanted: DataFrame) -> bool:
+    """Whether the wanted keys seem few enough for :func:`prefilter` to drop most other rows."""
+    return estimated_bytes(wanted) <= _BITMAP_INPUT_BYTES
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """Drop most rows whose key is not wanted, without shuffling ``rows``; wanted rows all stay.
 

@@ -9,7 +9,7 @@ from firmframe.operators.extraction import with_profile_urls
 from firmframe.operators.frames import latest_per
 from firmframe.operators.joins import salted_join
 from firmframe.operators.lookup import distinct_keys, join_search_pages
-from firmframe.operators.pages import current_pages, is_usable, usable_profiles
+from firmframe.operators.pages import is_usable, read_current, usable_profiles
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.sources.workspace import materialize
 
@@ -66,7 +66,7 @@ def _profile_targets(captures: DataFrame, rules: SiteRules) -> DataFrame:
         targets = F.array_remove("profile_urls", F.col("url")).alias("targets")
         return with_profile_urls(pages, rules).select("url", "page_id", targets)
 
-    return current_pages(usable_profiles(captures, rules), read)
+    return read_current(usable_profiles(captures, rules), read)
 
 
 def _edges(captures: DataFrame, rules: SiteRules) -> DataFrame:

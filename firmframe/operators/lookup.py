@@ -14,7 +14,7 @@ from firmframe.functions.text import is_true, null_to_empty
 from firmframe.operators.extraction import with_profile_fields, with_profile_urls
 from firmframe.operators.joins import salted_join
 from firmframe.operators.keys import with_search_url
-from firmframe.operators.pages import PageReader, current_pages, is_blocked, is_usable
+from firmframe.operators.pages import PageReader, current_captures, is_blocked, is_usable, read_current
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import PROFILE_FIELDS
 from firmframe.sources.workspace import materialize
@@ -42,7 +42,7 @@ def join_search_pages(
 
     asked = with_search_url(keys, rules)
     searches = captures.where(F.col("url").startswith(rules.search_prefix))
-    pages = current_pages(searches, read, asked.select(F.col("search_url").alias("url")))
+    pages = read_current(searches, read, asked.select(F.col("search_url").alias("url")))
     names = {name: f"search_{name}" for name in ("url", "page_id", "blocked", "loaded")}
     return asked.join(pages.withColumnsRenamed(names), "search_url", "left")
 
@@ -58,16 +58,11 @@ def join_profile_pages(
     The new columns are ``profile_page_id``, ``captured_at``, ``blocked``, ``loaded`` and whatever
     ``read`` puts in the place of ``html``. Many keys may lead to one profile, so the join is salted.
     """
-
-    def read_flagged(pages: DataFrame) -> DataFrame:
-        flagged = _with_load_flags(pages, rules).drop("final_url")
-        return read(flagged) if read else flagged.drop("html")
-
     links = materialize(links)
-    wanted = links.select(F.col("profile_url").alias("url")).distinct()
-    pages = current_pages(captures, read_flagged, wanted).withColumnsRenamed(
-        {"url": "profile_url", "page_id": "profile_page_id"}
-    )
+    wanted = links.select(links.profile_url.alias("url")).distinct()
+    flagged = _with_load_flags(captures, rules).drop("final_url")
+    pages = read_current(flagged, read, wanted) if read else current_captures(flagged.drop("html"), wanted)
+    pages = pages.withColumnsRenamed({"url": "profile_url", "page_id": "profile_page_id"})
     return salted_join(links, pages, "profile_url", spread_by=["pib"], how="left")
 
 

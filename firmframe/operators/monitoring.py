@@ -7,7 +7,7 @@ from firmframe.functions.times import utc_day, utc_month
 from firmframe.operators.cleaning import clean_results
 from firmframe.operators.extraction import explode_contacts, with_contact_lists, with_profile_fields
 from firmframe.operators.ordered import GroupOrder
-from firmframe.operators.pages import current_pages, usable_profiles
+from firmframe.operators.pages import read_current, usable_profiles
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import PROFILE_FIELDS
 from firmframe.sources.workspace import materialize
@@ -94,7 +94,7 @@ def frequent_page_contacts(
 
     n_urls = captures.agg(F.count_distinct("url")).scalar()
     return (
-        explode_contacts(current_pages(captures, read), rules)
+        explode_contacts(read_current(captures, read), rules)
         .groupBy("kind", "contact")
         .agg(F.count("*").alias("approx_urls"), F.bool_or("denied").alias("denied"))
         .where(F.col("approx_urls") * 100 >= n_urls * min_percent)

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from firmframe.functions import markup
 from firmframe.operators.frames import latest_per
-from firmframe.operators.joins import prefilter
+from firmframe.operators.joins import fits_prefilter, prefilter
+from firmframe.operators.sizing import BROADCAST_BYTES, is_small
 from firmframe.rules import DEFAULT_RULES, SiteRules
 
 # Executors then need no copy of the package.
@@ -70,17 +71,24 @@ def parse_pages(pages: DataFrame, *parts: str, rules: SiteRules = DEFAULT_RULES)
     return pages.mapInArrow(split, StructType([*kept, *added]))
 
 
-def current_pages(captures: DataFrame, read: PageReader, urls: DataFrame | None = None) -> DataFrame:
-    """One row per address: what ``read`` makes of its capture with the highest ``page_id``.
+def current_captures(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Each address's capture with the highest ``page_id``; ``urls`` may list the wanted ones, once."""
+    current = latest_per(captures, "url", ["page_id"])
+    return current if urls is None else current.join(urls, "url", "left_semi")
 
-    The current captures are found from addresses and ids alone, so most others are never parsed,
-    and only the output of ``read`` is shuffled. ``read`` works row by row and keeps ``url`` and
-    ``page_id``.
 
-    ``urls`` may name the wanted addresses, each once, in a column ``url``. A few others can still
-    come back, possibly from older captures, so the caller must join the result to those it wants.
+def read_current(captures: DataFrame, read: PageReader, urls: DataFrame | None = None) -> DataFrame:
+    """What ``read`` makes of the current captures; it works row by row and keeps the address and id.
+
+    Parsing is the main cost, so only wanted, current captures should be parsed. As long as their ids
+    fit the prefilter, they are picked out during the scan and no HTML is shuffled; a few unwanted
+    addresses may then come back too. Beyond that, shuffling the HTML once is far cheaper than
+    parsing all of it. A small table is shuffled as well, which takes fewer stages.
     """
-    newest = captures.groupBy("url").agg(F.max("page_id").alias("page_id"))
+    wanted = captures.select("url") if urls is None else urls
+    if is_small(captures, BROADCAST_BYTES) or not fits_prefilter(wanted):
+        return read(current_captures(captures, urls))
+    ids = captures.groupBy("url").agg(F.max("page_id").alias("page_id"))
     if urls is not None:
-        newest = newest.join(urls, "url", "left_semi")
-    return latest_per(read(prefilter(captures, newest, "page_id")), "url", ["page_id"])
+        ids = ids.join(urls, "url", "left_semi")
+    return current_captures(read(prefilter(captures, ids, "page_id")))

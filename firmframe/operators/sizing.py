@@ -15,17 +15,17 @@ BROADCAST_BYTES = 10 << 20
 def is_small(rows: DataFrame, limit: int = _SMALL_BYTES) -> bool:
     """Whether there is too little data for skew to hurt; never so if broadcasts are turned off."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= min(limit, threshold)
+    return estimated_bytes(rows) <= min(limit, threshold)
 
 
 def broadcast_if_fits(rows: DataFrame) -> DataFrame:
     """The rows, marked for broadcast if they are few enough and otherwise left to be shuffled."""
-    return F.broadcast(rows) if _estimated_bytes(rows) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -36,8 +36,9 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers skip."""
-        listing = self._files.listStatus(self._hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in listing)
+        if not self._files.isDirectory(self._hadoop_path):
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_bytes(self, size: int) -> bytes:

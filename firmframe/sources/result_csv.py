@@ -1,7 +1,7 @@
 """The result CSV that runs append to and that cleaning replaces.
 
-It is a folder with one numbered subfolder of part files per run, each file with its own header. A
-plain CSV file is accepted too, and becomes such a folder when it is first written to. Every cell is
+It is a folder with one numbered subfolder of part files per run, each file with its own header. CSV
+from other tools is accepted too, and becomes such a folder when it is first written to. Every cell is
 text: inferring types is what strips the zeros and plus signs that cleaning has to put back.
 """
 
@@ -92,7 +92,7 @@ def append_results_csv(records: DataFrame, path: str, run_name: str | None = Non
     run_name = _checked(run_name or uuid.uuid4().hex)
     target = Location(spark, path)
     target.finish_replacement()
-    if target.is_file():
+    if not run_names(spark, path) and any(_data_files(target)):
         overwrite_results_csv(read_results_csv(spark, path), path, "imported")
     runs = run_names(spark, path)
     if run_name in runs:

@@ -86,6 +86,13 @@ def test_crlf_records_appended_to_an_lf_file(spark, path):
     ]
 
 
+def test_a_dated_file_name_is_not_taken_for_a_run(spark, tmp_path):
+    path = f"{tmp_path}/20250301-results.csv"
+    write(path, "pib\r\n1\r\n")
+    assert append_results_csv(frame(spark, "pib string", [("2",)]), path, "results.csv")
+    assert rows(read_results_csv(spark, path)) == [("1",), ("2",)]
+
+
 def test_repeated_and_empty_header_names_keep_their_cells(spark, path):
     write(path, "pib,PIB,,\n1,2,3,4\n")
     assert rows(read_results_csv(spark, path)) == [("1", "2", "3", "4")]

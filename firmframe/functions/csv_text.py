@@ -6,8 +6,6 @@ to its closing quote; other quotes and all backslashes are ordinary characters.
 possessive, so they take linear time and no stack however long a cell is.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -15,6 +15,7 @@ from firmframe.functions.text import all_matches, empty_to_null, first_match, nu
 from firmframe.functions.times import utc_day
 from firmframe.operators.extraction import PROFILE_PARTS, profile_columns
 from firmframe.operators.frames import with_columns_once
+from firmframe.operators.joins import salted_join
 from firmframe.operators.pages import parse_pages, usable_profiles
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import PROFILE_FIELDS
@@ -51,33 +52,33 @@ def learn_extraction_rules(
     records: DataFrame,
     rules: SiteRules = DEFAULT_RULES,
     min_companies: int = 3,
-    min_precision: float = 0.3,
+    min_precision: float = 0.5,
 ) -> DataFrame:
     """One row per place at which a field's known value usually stands.
 
-    ``n_companies`` counts the companies with a known value whose pages have text of that kind at
-    the place, ``n_matched`` those for which it is a known value, and ``n_missed`` the matched ones
-    for which the present rules extract something else or nothing. A place is ``proposed`` as a new
-    rule if most matches are missed; ``first_day`` and ``last_day`` tell when it was in use.
-
-    Stored values go out of date, revenues every year, so even a right place matches only in part.
+    ``n_companies`` counts the companies whose pages have text of that kind at the place, ``n_matched``
+    those for which it is a known value, and ``n_missed`` the matched ones for which the present rules
+    extract something else or nothing. A place is ``proposed`` as a new rule if most matches are missed;
+    ``first_day`` and ``last_day`` tell when it was in use.
     """
-    known = materialize(_known_values(records))
+    known = _known_values(records).withColumn("is_known", F.lit(True))
     matched = F.isnotnull("is_known")
-    per_company = (
+    per_company = materialize(
         _readings(_company_snippets(captures, rules))
-        .join(known.withColumn("is_known", F.lit(True)), ["pib", "field", "value"], "left")
-        .groupBy("pib", *_PLACE)
+        .join(known, ["pib", "field", "value"], "left")
+        .groupBy(F.struct("pib", "field").alias("subject"), *_PLACE)
         .agg(
             F.bool_or(matched).alias("matched"),
             F.bool_or(matched & ~F.col("extracted")).alias("missed"),
             *_days_in_use(),
         )
-        .join(known.select("pib", "field").distinct(), ["pib", "field"])
     )
+    # A stored value that stands nowhere on the pages is out of date, and counts against no place.
+    located = per_company.where("matched").select("subject").distinct()
     n_matched = F.col("n_matched")
     return (
-        per_company.groupBy(*_PLACE)
+        salted_join(per_company, located, "subject", spread_by=_PLACE)
+        .groupBy(*_PLACE)
         .agg(
             F.count("*").alias("n_companies"),
             F.count_if("matched").alias("n_matched"),

@@ -54,6 +54,11 @@ def salted_join(
     return dealt.join(copied, [key, "_shard"], how).drop("_shard")
 
 
+def hashed_bit(*values: Column | str) -> Column:
+    """A 64-bit word with one bit set, chosen by a hash of the values."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*values), F.lit(64)))
+
+
 def fits_prefilter(wanted: DataFrame) -> bool:
     """Whether the wanted keys seem few enough for :func:`prefilter` to drop most other rows."""
     return estimated_bytes(wanted) <= _BITMAP_INPUT_BYTES
@@ -67,7 +72,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     this only saves work, and an exact join must follow.
     """
     word = F.pmod(F.xxhash64(*key), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*key), F.lit(64)))
+    bit = hashed_bit(*key)
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -37,9 +37,9 @@ def salvage_records(rejected: DataFrame) -> DataFrame:
             csv_text.ends_inside_quotes(line, delimiter).alias("cut"),
         ),
     )
-    pieces = F.flatten(F.transform(records, lambda record: _pieces(record, header)))
-    cells = F.col("piece.cells")
-    surplus = F.slice(cells, F.col("width") + 1, F.size(cells))
+    width, positions, cells = F.col("width"), F.col("positions"), F.col("piece.cells")
+    pieces = F.flatten(F.transform(records, lambda record: _pieces(record, width, positions.pib)))
+    surplus = F.slice(cells, width + 1, F.size(cells))
     return (
         files.where(F.arrays_overlap(header, F.lit(list(STORED_COLUMNS))))
         .withColumns({"positions": column_positions(header), "width": F.size(header)})
@@ -47,7 +47,7 @@ def salvage_records(rejected: DataFrame) -> DataFrame:
         .select(
             "export_id",
             (F.col("pos") + 1).cast("long").alias("record_no"),
-            *named_cells(cells, F.col("positions")),
+            *named_cells(cells, positions),
             F.col("reason").alias("rejected_as"),
             "delimiter",
             "piece.repair",
@@ -81,30 +81,30 @@ def _lenient_records(content: Column, delimiter: Column) -> Column:
     return F.regexp_extract_all(content, record, 0)
 
 
-def _pieces(record: Column, header: Column) -> Column:
+def _pieces(record: Column, width: Column, pib_at: Column) -> Column:
     """The one or two records on a line, each as a struct of ``cells`` and ``repair``.
 
     An appended record is whole, so it makes up the line's last cells. The first of those, the seam,
     may begin with the end of the record that was cut off.
     """
 
-    def piece(cells: Column, repair: Column | str) -> Column:
+    def piece(cells: Column, repair: str) -> Column:
         return F.struct(cells.alias("cells"), F.lit(repair).alias("repair"))
 
-    cells, width = record.cells, F.size(header)
+    cells = record.cells
     n_extra = F.size(cells) - width
-    seam = F.get(cells, n_extra)
-    pib_at = column_positions(header).pib
+    has_surplus = F.array_join(F.slice(cells, width + 1, F.size(cells)), "") != ""
+
+    # Where the second record would have its tax ID there is one, or at least no other value.
     pib_cell = F.get(cells, n_extra + pib_at)
-    is_glued = (pib_at >= 0) & ((pib_cell == "") | pib_cell.rlike(_TRAILING_PIB))
+    is_glued = (pib_at >= 0) & (pib_cell.rlike(_TRAILING_PIB) | (has_surplus & (pib_cell == "")))
+    seam = F.get(cells, n_extra)
     cut_end = F.when(pib_at == 0, F.regexp_replace(seam, _TRAILING_PIB, "")).otherwise("")
     first = F.array_append(F.slice(cells, 1, n_extra), cut_end)
     second = F.array_prepend(F.slice(cells, n_extra + 2, width), F.substr(seam, F.length(cut_end) + 1))
-    nothing_extra = F.array_join(F.slice(cells, width + 1, F.size(cells)), "") == ""
-    whole = F.when(record.cut | (n_extra < 0), "cut_short").otherwise("intact")
     return (
-        F.when(n_extra <= 0, F.array(piece(cells, whole)))
-        .when(is_glued & ~(nothing_extra & (pib_cell == "")), F.array(piece(first, "cut_short"), piece(second, "unglued")))
-        .when(nothing_extra, F.array(piece(F.slice(cells, 1, width), whole)))
-        .otherwise(F.array(piece(cells, "overlong")))
+        F.when((n_extra > 0) & is_glued, F.array(piece(first, "cut_short"), piece(second, "unglued")))
+        .when(has_surplus, F.array(piece(cells, "overlong")))
+        .when(record.cut | (n_extra < 0), F.array(piece(cells, "cut_short")))
+        .otherwise(F.array(piece(F.slice(cells, 1, width), "intact")))
     )

@@ -8,23 +8,32 @@ one to be selective in a large register, so names meet only if they share severa
 the back and bring no names together.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.functions.cleaning import name_key
 from firmframe.functions.text import substrings
 from firmframe.operators.frames import with_columns_once
-from firmframe.operators.joins import salted_join
+from firmframe.operators.joins import hashed_bit, salted_join
 from firmframe.sources.workspace import materialize
 
-# Trigrams per signature, and the sizes of a pair's smaller set for which that many are used.
-# Longer names get shorter signatures, because their fronts have too many combinations.
-_SCHEMES = ((1, 1, 2), (3, 3, 32), (2, 33, 128), (1, 129, 36**3))
+_N_TRIGRAMS = 36**3
 
 # Keeps a product that is a whole number from being rounded up by floating-point error.
 _SLACK = 1e-9
 
 
+class _Scheme(NamedTuple):
+    """How many trigrams make a signature when the smaller set of a pair has one of these sizes."""
+
+    width: int
+    smallest: int
+    largest: int
+
+
 def similar_company_names(results: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Every pair of different names with a trigram similarity of at least ``threshold``."""
     names = results.select(name_key(results.naziv).alias("name")).distinct()
@@ -41,52 +50,70 @@ def similar_company_names(results: DataFrame, threshold: float = 0.75) -> DataFr
     )
 
 
+def _rarest_first(names: DataFrame) -> DataFrame:
+    """Each name with ``grams``: its trigrams as numbers that sort by frequency, in that order."""
+    code = F.conv("gram", 36, 10).cast("long").alias("code")
+    grams = names.withColumn("gram", F.explode(substrings(names.name, 3))).select("name", code)
+    # The number of possible trigrams bounds both the broadcast and each name's list.
+    counted = grams.join(F.broadcast(grams.groupBy("code").count()), "code")
+    rank = F.col("count") * _N_TRIGRAMS + F.col("code")
+    return counted.groupBy("name").agg(F.sort_array(F.collect_list(rank)).alias("grams"))
+
+
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """The ids ``a`` and ``b`` of the pairs that share a signature and could still be similar."""
     size = F.size("grams")
-    # The smaller set of a pair must share a greater part of itself, so its front is shorter.
-    smaller = _signatures(sets, size * (2 * threshold / (1 + threshold)), smallest_partner=size)
-    larger = _signatures(sets, size * threshold, smallest_partner=size * threshold - _SLACK)
+    # The part of itself that the smaller set of a pair must share; for the larger it is the threshold.
+    part = 2 * threshold / (1 + threshold)
+    # Tiny sets need not share three trigrams, and long fronts have too many choices of three.
+    tiny = math.floor(2 / part + _SLACK)
+    schemes = [
+        _Scheme(1, 1, tiny),
+        _Scheme(3, tiny + 1, 32),
+        _Scheme(2, 33, 128),
+        _Scheme(1, 129, _N_TRIGRAMS),
+    ]
+    smaller = _signatures(sets, schemes, overlap=size * part, smallest_partner=size)
+    larger = _signatures(sets, schemes, overlap=size * threshold, smallest_partner=size * threshold)
     met = salted_join(
-        larger.toDF("signature", "a", "size_a", "bound_a"),
-        smaller.toDF("signature", "b", "size_b", "bound_b"),
+        larger.toDF("signature", "a", "size_a", "bits_a"),
+        smaller.toDF("signature", "b", "size_b", "bits_b"),
         "signature",
         spread_by=["a"],
         rows_per_shard=500,
     )
-    needed = (met.size_a + met.size_b) * (threshold / (1 + threshold)) - _SLACK
+    # Each differing bit proves a trigram that only one set has, which rules out most pairs at once.
+    fewest_unshared = F.bit_count(met.bits_a.bitwiseXOR(met.bits_b))
     return (
         met.where((met.size_a > met.size_b) | ((met.size_a == met.size_b) & (met.a > met.b)))
-        .where(F.least("bound_a", "bound_b") >= needed)
+        .where(fewest_unshared <= (met.size_a + met.size_b) * (1 - part) + _SLACK)
         .select("a", "b")
         .distinct()
     )
 
 
-def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name with ``grams``: its trigrams as numbers that sort by frequency, in that order."""
-    code = F.conv("gram", 36, 10).cast("long").alias("code")
-    grams = names.withColumn("gram", F.explode(substrings(names.name, 3))).select("name", code)
-    # There are at most 36 ** 3 trigrams, which bounds both the broadcast and each name's list.
-    counted = grams.join(F.broadcast(grams.groupBy("code").count()), "code")
-    rank = F.col("count") * 36**3 + F.col("code")
-    return counted.groupBy("name").agg(F.sort_array(F.collect_list(rank)).alias("grams"))
-
-
-def _signatures(sets: DataFrame, overlap: Column, smallest_partner: Column) -> DataFrame:
+def _signatures(
+    sets: DataFrame, schemes: list[_Scheme], overlap: Column, smallest_partner: Column
+) -> DataFrame:
     """One row per set and choice of trigrams from its front.
 
-    The columns are the signature, the set's id and size, and the most that it can share with a set
-    whose first shared trigrams are the chosen ones.
+    The columns are the choice's hash, and the set's id, size and trigrams hashed onto 64 bits.
     """
-    size = F.size("grams")
-    widths = (F.when((size >= low) & (smallest_partner <= high), n) for n, low, high in _SCHEMES)
-    rows = sets.withColumn("width", F.explode(F.array_distinct(F.array_compact(F.array(*widths)))))
+    size, at = F.size("grams"), F.col("at")
+    widths = (
+        F.when((size >= smallest) & (smallest_partner <= largest + _SLACK), width)
+        for width, smallest, largest in schemes
+    )
+    bits = F.aggregate("grams", F.lit(0).cast("long"), lambda bits, gram: bits.bitwiseXOR(hashed_bit(gram)))
+    rows = (
+        sets.withColumn("bits", bits)
+        .withColumn("width", F.explode(F.array_compact(F.array(*widths))))
+        .withColumns({"at": F.lit(-1), "signature": F.xxhash64("width")})
+    )
+    # The n-th shared trigram has at most this many unshared ones before it.
     spare = size - F.ceil(overlap - _SLACK).cast("int")
-    rows = rows.withColumns({"at": F.lit(-1), "signature": F.xxhash64("width")})
-    at = F.col("at")
-    for chosen in range(max(n for n, _, _ in _SCHEMES)):
-        places = F.when(F.col("width") > chosen, F.sequence(at + 1, spare + chosen)).otherwise(F.array(at))
+    for n in range(max(scheme.width for scheme in schemes)):
+        places = F.when(F.col("width") > n, F.sequence(at + 1, spare + n)).otherwise(F.array(at))
         rows = rows.withColumn("at", F.explode(places))
         rows = rows.withColumn("signature", F.xxhash64("signature", F.get("grams", at)))
-    return rows.select("signature", "id", size, F.col("width") + size - at - 1)
+    return rows.select("signature", "id", size, "bits")

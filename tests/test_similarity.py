@@ -10,7 +10,7 @@ from tests.support import frame, rows
 def made_up_names():
     """Families of misspelled names, with lengths on both sides of every change of signature."""
     generator = random.Random(1)
-    names = {"AAA", "AAAA", "ABA", "ABAB", "BABA", "ABCDE", "ABCDEF", "ABCD"}
+    names = {"AAA", "AAAA", "ABA", "ABAB", "BABA", "ABCDE", "ABCDEF", "ABCD", "BCDEF"}
     for length in (5, 8, 14, 22, 30, 34, 37, 44, 110, 130, 140, 600):
         stem = "".join(generator.choices("ABCDEFGHIJKL01", k=length))
         for _ in range(12):

@@ -38,7 +38,10 @@ def email_candidates(text: Column) -> Column:
     """Every email address in the text, in order, repeats included."""
     # No address spans white space, so the costly pattern only has to see the words with an '@'.
     words = all_matches(text, r"(?:[^@]*\s)?+(\S*+)", 1)
-    return all_matches(F.array_join(words, " "), _BOUNDARY + EMAIL_SHAPE + _BOUNDARY)
+    # Where no address starts, none starts later in the same run of characters; skipping the run keeps
+    # a long one from taking quadratic time.
+    address_or_run = f"{_BOUNDARY}(?:({EMAIL_SHAPE}){_BOUNDARY}|[A-Za-z0-9._%+-]++)"
+    return F.array_remove(all_matches(F.array_join(words, " "), address_or_run, 1), "")
 
 
 def is_denied(email: Column, denied_words: Sequence[str]) -> Column:

@@ -33,9 +33,7 @@ def raw_cells(record: Column, delimiter: Column | str = ",") -> Column:
     """The cells of a record as written, quotes included; an open quote takes all the rest."""
     mark = F.lit(delimiter)
     cell = F.format_string(f'((?:"{QUOTED_TEXT}"|"(?s:.*)(?=.))?+[^%1$s]*+)[%1$s]', mark)
-    return F.when(
-        record.contains('"'), F.regexp_extract_all(F.concat(record, mark), cell, 1)
-    ).otherwise(F.split(record, F.concat(F.lit("\\"), mark)))
+    return F.regexp_extract_all(F.concat(record, mark), cell, 1)
 
 
 def unquote(cell: Column) -> Column:
@@ -47,7 +45,9 @@ def unquote(cell: Column) -> Column:
 
 def split_cells(record: Column, delimiter: Column | str = ",") -> Column:
     """The values of a record's cells."""
-    return F.transform(raw_cells(record, delimiter), unquote)
+    unquoted = F.transform(raw_cells(record, delimiter), unquote)
+    plain = F.split(record, F.concat(F.lit("\\"), F.lit(delimiter)))
+    return F.when(record.contains('"'), unquoted).otherwise(plain)
 
 
 def join_cells(values: Column) -> Column:

@@ -32,6 +32,9 @@ _PADDED_NUMBER = re.compile(r"&\#0*([0-9]{1,8})[0-9]*", _FLAGS)
 # Elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Small output batches bound the memory, and let Spark apply the rules while the next ones are cut.
+_PAGES_AT_ONCE = 500
+
 
 def _decode(text: str) -> str:
     try:
@@ -153,12 +156,13 @@ def split_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Replace the ``html`` column of each batch with one column per reader."""
     for batch in batches:
-        columns = [(read, []) for read in readers.values()]
-        for html in batch["html"].cast(pa.large_binary()).to_pylist():
-            page = None if html is None else Page(html.decode(errors="replace"))
-            for read, values in columns:
-                values.append(page and read(page))
-        batch = batch.drop_columns("html")
-        for name, (_, values) in zip(readers, columns):
-            batch = batch.append_column(name, pa.array(values, types.field(name).type))
-        yield batch
+        for start in range(0, len(batch), _PAGES_AT_ONCE):
+            rows = batch.slice(start, _PAGES_AT_ONCE)
+            parts: dict[str, list] = {name: [] for name in readers}
+            for html in rows["html"].cast(pa.large_binary()).to_pylist():
+                page = None if html is None else Page(html.decode(errors="replace"))
+                for name, read in readers.items():
+                    parts[name].append(page and read(page))
+            for name, values in parts.items():
+                rows = rows.append_column(name, pa.array(values, types.field(name).type))
+            yield rows.drop_columns("html")

@@ -115,6 +115,7 @@ def segment_companies(companies: DataFrame, segments: int = 6) -> tuple[DataFram
     else:
         clustered = points.withColumn("cluster", F.lit(0))
     means = [f"mean_{name}" for name in _POINT]
+    # One row per segment, which bounds the window and the broadcast.
     summary = materialize(
         clustered.groupBy("cluster")
         .agg(*map(F.avg, _POINT), F.count("*"))

@@ -48,6 +48,7 @@ def train(cleaned: DataFrame) -> DataFrame:
     reliability = (F.coalesce(F.sum("agreement"), F.lit(0)) + 1) / (F.count("agreement") + 2)
     kinds = owners.groupBy("kind").agg(F.round(reliability, 9).alias("reliability"))
     trust = F.col("share") * F.col("reliability")
+    # There is one row per kind of clue, and the kinds are fixed below.
     return owners.join(F.broadcast(kinds), "kind").select("clue", "owner", trust.alias("trust"))
 
 

@@ -6,8 +6,8 @@ The address check misses walls that keep the requested address, and knows nothin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.functions.text import is_true
 from firmframe.learning.word_model import WordModel, words_of
+from firmframe.operators.frames import sum_where
 from firmframe.operators.joins import prefilter
 
 
@@ -35,7 +35,7 @@ def classify(captures: DataFrame, model: WordModel) -> DataFrame:
 
 def agreement(predicted: DataFrame, labels: DataFrame) -> DataFrame:
     """Per kind, how many held-out labels there are and what share of them the model agrees with."""
-    agreed = F.sum(F.col("n_labels") * is_true(F.col("kind") == F.col("predicted_kind")).cast("int"))
+    agreed = sum_where("n_labels", F.col("kind") == F.col("predicted_kind"))
     return (
         _votes(labels)
         .join(predicted.where("held_out"), "page_id")

@@ -18,6 +18,11 @@ def latest_per(rows: DataFrame, key: str, order: Sequence[str | Column], *also:
     return grouped.select(key, "_last.*", *grouped.columns[2:])
 
 
+def sum_where(amount: str, condition: Column) -> Column:
+    """An aggregate: the total of a column over the rows that meet the condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

@@ -1,12 +1,14 @@
 """Keys: the tax IDs that users ask for, one per line of a key file."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.functions.cleaning import is_valid_pib, repair_pib
 from firmframe.functions.text import strip
+from firmframe.operators.frames import sum_where
 from firmframe.operators.ordered import GroupOrder
 from firmframe.rules import DEFAULT_RULES, SiteRules
 
@@ -77,10 +79,7 @@ def key_list_quality(lines: DataFrame) -> DataFrame:
     )
     pib = F.col("pib")
     malformed = (pib != "") & ~is_valid_pib(pib)
-
-    def lines_where(condition):
-        return F.sum(F.when(condition, F.col("n_lines")).otherwise(0))
-
+    lines_where = partial(sum_where, "n_lines")
     per_file = per_key.groupBy("file_id").agg(
         lines_where(pib == "").alias("n_blank"),
         lines_where(pib != "").alias("n_keys"),

@@ -35,6 +35,7 @@ def extraction_drift(
         .agg(F.count("*").alias("n_pages"), *(F.count_if(name).alias(name) for name in PROFILE_FIELDS))
         .unpivot(["day", "n_pages"], list(PROFILE_FIELDS), "field", "n_filled")
     )
+    # The window sees one row per day.
     before = Window.partitionBy("field").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     filled_before, pages_before = (F.sum(name).over(before) for name in ("n_filled", "n_pages"))
 
@@ -116,6 +117,7 @@ def distinct_coverage(results: DataFrame) -> DataFrame:
             *(F.theta_sketch_agg(column, _SKETCH_BITS).alias(column) for column in counted),
         )
     )
+    # The window sees one row per month.
     to_date = F.theta_union_agg("pib", _SKETCH_BITS).over(Window.orderBy("month"))
     return monthly.select(
         "month",

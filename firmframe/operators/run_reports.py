@@ -1,9 +1,12 @@
 """Reports on a look-up run: what became of each key, and why some got no good answer."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.operators import lookup
+from firmframe.operators.frames import sum_where
 from firmframe.operators.joins import salted_join
 from firmframe.operators.keys import clean_keys, key_demand, strip_keys
 from firmframe.operators.ordered import GroupOrder
@@ -27,10 +30,7 @@ def run_summary(lines: DataFrame, captures: DataFrame, rules: SiteRules = DEFAUL
     demand = strip_keys(lines).groupBy("file_id", "pib").agg(F.count("*").alias("n_lines"))
     answers = lookup.look_up(lookup.distinct_keys(clean_keys(lines)), captures, rules=rules)
     status = F.col("status")
-
-    def lines_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_lines")).otherwise(0))
-
+    lines_where = partial(sum_where, "n_lines")
     return (
         salted_join(demand, answers, "pib", spread_by=["file_id"], how="left")
         .groupBy("file_id")

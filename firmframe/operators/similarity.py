@@ -37,27 +37,34 @@ class _Scheme(NamedTuple):
 def similar_company_names(results: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Every pair of different names with a trigram similarity of at least ``threshold``."""
     names = results.select(name_key(results.naziv).alias("name")).distinct()
-    sets = materialize(_rarest_first(names).withColumn("id", F.monotonically_increasing_id()))
-    pairs = salted_join(
-        materialize(_candidates(sets, threshold)), sets.toDF("name_a", "grams_a", "a"), "a", ["b"]
-    ).join(sets.toDF("name_b", "grams_b", "b"), "b")
-    counted = with_columns_once(pairs, shared=F.size(F.array_intersect("grams_a", "grams_b")))
-    similarity = counted.shared / (F.size("grams_a") + F.size("grams_b") - counted.shared)
+    names = materialize(names.select(F.monotonically_increasing_id().alias("id"), "name"))
+    sets = materialize(_rarest_first(names))
+    pairs = _with_both(materialize(_candidates(sets, threshold)), sets.join(names, "id"))
+    a, b = pairs.of_a, pairs.of_b
+    counted = with_columns_once(pairs, shared=F.size(F.array_intersect(a.grams, b.grams)))
+    similarity = counted.shared / (F.size(a.grams) + F.size(b.grams) - counted.shared)
     return counted.where(similarity >= threshold).select(
-        F.least("name_a", "name_b").alias("name_a"),
-        F.greatest("name_a", "name_b").alias("name_b"),
+        F.least(a["name"], b["name"]).alias("name_a"),
+        F.greatest(a["name"], b["name"]).alias("name_b"),
         similarity.alias("similarity"),
     )
 
 
+def _with_both(pairs: DataFrame, named_sets: DataFrame) -> DataFrame:
+    """Add ``of_a`` and ``of_b``, the name and trigrams behind each id of a pair."""
+    details = named_sets.select("id", F.struct("name", "grams"))
+    with_a = salted_join(pairs, details.toDF("a", "of_a"), "a", spread_by=["b"])
+    return with_a.join(details.toDF("b", "of_b"), "b")
+
+
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name with ``grams``: its trigrams as numbers that sort by frequency, in that order."""
+    """Each name's ``grams``: its trigrams as numbers that sort by frequency, in that order."""
     code = F.conv("gram", 36, 10).cast("long").alias("code")
-    grams = names.withColumn("gram", F.explode(substrings(names.name, 3))).select("name", code)
+    grams = names.select("id", F.explode(substrings(names.name, 3)).alias("gram")).select("id", code)
     # The number of possible trigrams bounds both the broadcast and each name's list.
     counted = grams.join(F.broadcast(grams.groupBy("code").count()), "code")
     rank = F.col("count") * _N_TRIGRAMS + F.col("code")
-    return counted.groupBy("name").agg(F.sort_array(F.collect_list(rank)).alias("grams"))
+    return counted.groupBy("id").agg(F.sort_array(F.collect_list(rank)).alias("grams"))
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:

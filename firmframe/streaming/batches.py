@@ -1,12 +1,15 @@
 """What the streaming jobs share: how they start, how they store a batch, and first arrivals."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmframe.sources.folders import Location
+from firmframe.sources.workspace import cached
 
 
 class StreamJob(ABC):
@@ -80,3 +83,11 @@ def aggregate_arrivals(stream: DataFrame, keys: list[str], *aggregates: Column)
     is_new = F.min("_batch_time") == F.max("_batch_time")
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     return stamped.groupBy(*keys).agg(*aggregates, is_new.alias("is_new"))
+
+
+@contextmanager
+def state_advanced(batch: DataFrame) -> Iterator[DataFrame]:
+    """Run a stateful batch once and keep its rows; the state must move on even if no table takes them."""
+    with cached(batch) as rows:
+        rows.count()
+        yield rows

@@ -10,8 +10,7 @@ from firmframe.operators.pages import is_blocked
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import PROFILE_FIELDS, text_columns
 from firmframe.sources.merge_table import MergeTable
-from firmframe.sources.workspace import materialize
-from firmframe.streaming.batches import StreamJob, aggregate_arrivals
+from firmframe.streaming.batches import StreamJob, aggregate_arrivals, state_advanced
 
 _HEALTH_COUNTS = ("n_captures", "n_blocked", "n_failed")
 
@@ -65,8 +64,8 @@ class CaptureHealth(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         added = _by_hour(batch.where("is_new").withColumn("n_captures", F.lit(1)))
-        # The stateful aggregate must run even if the table skips the batch.
-        self.hours.merge(materialize(added), batch_id)
+        with state_advanced(added) as counts:
+            self.hours.merge(counts, batch_id)
 
     def read(self) -> DataFrame:
         unusable = F.col("n_blocked") + F.col("n_failed")

@@ -16,7 +16,7 @@ from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import RESULT_COLUMNS, text_columns
 from firmframe.sources.merge_table import MergeTable
 from firmframe.sources.workspace import materialize
-from firmframe.streaming.batches import BatchLog, StreamJob, aggregate_arrivals
+from firmframe.streaming.batches import BatchLog, StreamJob, aggregate_arrivals, state_advanced
 
 
 class IncrementalEnrichment(StreamJob):
@@ -83,10 +83,9 @@ class KeyRegister(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # This runs the stateful aggregate exactly once, even if both tables skip the batch.
-        totals = materialize(batch)
-        self.work_list.append(totals.where("is_new").select("pib"), batch_id)
-        self.register.merge(totals.drop("is_new"), batch_id)
+        with state_advanced(batch) as totals:
+            self.work_list.append(totals.where("is_new").select("pib").hint("rebalance"), batch_id)
+            self.register.merge(totals.drop("is_new"), batch_id)
 
     def read(self) -> DataFrame:
         return self.register.read()

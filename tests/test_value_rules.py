@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,6 +171,13 @@ def test_email_candidates_agree_with_python_word_boundaries(spark):
     assert evaluate(spark, contacts.email_candidates, texts) == list(map(shape.findall, texts))
 
 
+def test_long_runs_of_address_characters_take_linear_time(spark):
+    texts = ["a." * 200_000 + "@b c@d.invalid", "x@" + "a.1" * 100_000]
+    started = time.monotonic()
+    assert evaluate(spark, contacts.email_candidates, texts) == [["c@d.invalid"], []]
+    assert time.monotonic() - started < 30
+
+
 @pytest.mark.parametrize("repair", [cleaning.repair_pib, cleaning.fold_letters])
 def test_repeating_these_repairs_changes_nothing(spark, repair):
     once = evaluate(spark, repair, scrambled(list("01.-+ đĐša"), 500))

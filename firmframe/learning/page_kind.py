@@ -23,7 +23,7 @@ def train(captures: DataFrame, labels: DataFrame) -> WordModel:
         .groupBy("page_id")
         .agg(F.max_by("kind", F.struct("n_labels", "kind")).alias("answer"))
     )
-    pages = _with_words(prefilter(captures, answers, "page_id")).distinct()
+    pages = _with_words(prefilter(captures, answers, "page_id")).dropDuplicates(["page_id"])
     return WordModel.fit(pages.join(answers, "page_id"))
 
 

@@ -9,6 +9,8 @@ from firmframe.operators.sizing import estimated_bytes, is_small
 
 # A key outside the heaviest 10,000 holds at most a ten-thousandth of the rows and needs no help.
 _HOT_KEYS = 10_000
+
+# Shards per key, which is also how often a matching row of the other side is copied.
 _MAX_SHARDS = 10_000
 
 # The prefilter's bitmap has at most this many 64-bit words, whatever the size of the data.

@@ -30,7 +30,8 @@ SELECT pib, version, {FIELDS}, min(saved_at) AS valid_from,
 FROM numbered GROUP BY pib, version, {FIELDS}"""
 
 _CODED_MASTER = f"""
-SELECT master.*, codes.kd AS found_kd, sector, title
+SELECT master.*, codes.kd AS found_kd, sector, title,
+       master.kd IN (SELECT kd FROM activity_codes) AS as_written
 FROM (SELECT *, CASE WHEN regexp_full_match(kd, '[0-9]{{3}}') THEN '0' || kd ELSE kd END AS code
       FROM ({UPSERT_COMPANY_MASTER})) AS master
 LEFT JOIN activity_codes AS codes ON codes.kd = master.code"""
@@ -38,7 +39,7 @@ LEFT JOIN activity_codes AS codes ON codes.kd = master.code"""
 CHECK_ACTIVITY_CODES = f"""
 SELECT pib, kd,
        CASE WHEN kd IS NULL THEN 'missing' WHEN code = pib[:4] THEN 'tax_id_prefix'
-            WHEN found_kd = kd THEN 'listed' WHEN found_kd IS NOT NULL THEN 'lost_zero'
+            WHEN as_written THEN 'listed' WHEN found_kd IS NOT NULL THEN 'lost_zero'
             WHEN regexp_full_match(code, '[0-9]{{4}}') AND code BETWEEN '1900' AND '2099' THEN 'year'
             ELSE 'unknown' END AS verdict,
        CASE WHEN verdict IN ('listed', 'lost_zero') THEN found_kd END AS listed_kd,

@@ -4,7 +4,8 @@ import pytest
 
 from firmframe.plans import companies_sql, lookups_sql, pages_sql, results_sql, streams_sql
 from firmframe.plans.catalog import named_queries
-from tests.support import assert_matches_sql
+from tests.hostile_tables import HostileTables
+from tests.support import assert_matches_sql, settings
 
 STATED = [
     pytest.param(query, getattr(module, name.upper()), id=name)
@@ -14,6 +15,19 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def hostile_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hostile")
+    HostileTables(seed=1).write(spark, folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql(spark, at_scale, data_dir, query, sql):
+def test_on_the_tables_with_the_plans_for_large_data(spark, at_scale, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), STATED)
+def test_on_hostile_rows_in_another_time_zone(spark, hostile_dir, query, sql):
+    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        assert_matches_sql(query(spark, hostile_dir), hostile_dir, sql)

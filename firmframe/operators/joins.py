@@ -36,6 +36,8 @@ def salted_join(
     """
     if is_small(left):
         return left.join(right, key, how)
+    if is_small(right):
+        return left.join(F.broadcast(right), key, how)
     shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(_MAX_SHARDS))
     heavy = F.broadcast(
         left.groupBy(F.xxhash64(key).alias("_key_hash"))
@@ -53,7 +55,8 @@ def salted_join(
     n_shards = F.coalesce("_shards", F.lit(1))
     dealt = with_shard(left, F.pmod(F.xxhash64(*spread_by), n_shards))
     copied = with_shard(right, F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    return dealt.join(copied, [key, "_shard"], how).drop("_shard")
+    # Were Spark to broadcast the left side, all shards of a key would meet in one task again.
+    return dealt.join(copied.hint("merge"), [key, "_shard"], how).drop("_shard")
 
 
 def hashed_bit(*values: Column | str) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmframe.operators.sizing import is_small, shuffle_partitions
+from firmframe.operators.sizing import fitting_partitions, is_small, shuffle_partitions
 from firmframe.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -29,8 +29,9 @@ class GroupOrder:
         """Prepare rows for the other methods; they are read twice, first to sample the borders."""
         if is_small(rows):
             return rows
+        # Left to itself, Spark would merge the slices of a hot group again, as they compress so well.
+        ranged = rows.repartitionByRange(fitting_partitions(rows), self.group, *self.order)
         # Materializing fixes the borders, so that every later reader sees the same slices.
-        ranged = rows.repartitionByRange(self.group, *self.order)
         return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
     def with_running_totals(self, sliced: DataFrame, **amounts: Column) -> DataFrame:

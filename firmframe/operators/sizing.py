@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _SMALL_BYTES = 2 << 20
 
 BROADCAST_BYTES = 10 << 20
+_PARTITION_BYTES = 4 << 20
 
 
 def is_small(rows: DataFrame, limit: int = _SMALL_BYTES) -> bool:
@@ -27,5 +28,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fitting_partitions(rows: DataFrame) -> int:
+    """Enough partitions to occupy every core and keep each one small, up to the session's number."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(rows), max(cores, estimated_bytes(rows) // _PARTITION_BYTES))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

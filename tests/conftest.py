@@ -13,7 +13,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

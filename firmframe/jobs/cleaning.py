@@ -36,7 +36,10 @@ def clean_results(spark: SparkSession, path: str) -> CleaningReport | None:
     run the job again after a stop at any point.
     """
     Location(spark, path).finish_replacement()
-    if result_csv.run_names(spark, path)[-1:] == [_CLEANED]:
+    runs = result_csv.run_names(spark, path)
+    if not runs:
+        result_csv.require_utf8(spark, path)
+    elif runs[-1] == _CLEANED:
         log.info("%s is already clean", path)
         return None
     stored = result_csv.read_results_csv(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from firmframe.functions.csv_text import raw_cells
+from firmframe.functions.csv_text import ends_inside_quotes, raw_cells
 from firmframe.functions.text import empty_to_null
 from firmframe.sources.folders import Location
 
@@ -49,8 +49,8 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     """All records under their header's names, as text; empty and absent cells are null.
 
-    A record with more cells than the header, or a file with another header than the first, fails
-    the job, because going on would drop or misplace values.
+    A record with more cells than the header or with a quote that swallows the following ones, and a
+    file with another header than the first, fail the job: going on would drop or misplace values.
     """
     source = Location(spark, path).current()
     header, line_ending = _layout(source)
@@ -63,13 +63,20 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
         columnNameOfCorruptRecord=_UNEVEN,
     )
     uneven = F.col(_UNEVEN)
-    fits = uneven.isNull() | (F.size(raw_cells(uneven)) <= len(names))
-    complaint = "Record %s has more cells than the header: %s"
+    merely_short = (F.size(raw_cells(uneven)) <= len(names)) & ~ends_inside_quotes(uneven)
+    complaint = "Record %s has more cells than the header or an open quote: %.200s"
     problem = F.format_string(complaint, _cell(names[0]), uneven)
-    checked = records.where(F.assert_true(fits, problem).isNull()).drop(_UNEVEN)
+    checked = records.where(F.assert_true(uneven.isNull() | merely_short, problem).isNull()).drop(_UNEVEN)
     return _without_stray_returns(checked) if line_ending == "\n" and source.is_file() else checked
 
 
+def require_utf8(spark: SparkSession, path: str) -> None:
+    """Check CSV from another tool before rewriting it, as the reader would garble a legacy encoding."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    if not lines.where(~F.is_valid_utf8("value")).isEmpty():
+        raise ValueError(f"{path} is not UTF-8")
+
+
 def first_records(
     spark: SparkSession, path: str, count: int, show: Callable[[DataFrame], DataFrame]
 ) -> list[Row]:
@@ -93,6 +100,7 @@ def append_results_csv(records: DataFrame, path: str, run_name: str | None = Non
     target = Location(spark, path)
     target.finish_replacement()
     if not run_names(spark, path) and any(_data_files(target)):
+        require_utf8(spark, path)
         overwrite_results_csv(read_results_csv(spark, path), path, "imported")
     runs = run_names(spark, path)
     if run_name in runs:

@@ -111,17 +111,19 @@ def test_cleaning_audits_previews_replaces_and_keeps_the_original(spark, path, t
 
 
 @pytest.mark.parametrize(
-    ("text", "complaint"),
+    ("content", "complaint"),
     [
-        ("pib,naziv,kd\n1,a,2\n", "lack these columns: telefon"),
-        ("pib,naziv,telefon,kd\n" + "1,a,2,3\n" * 9 + "1,a,2,3,4\n", "more cells than the header"),
+        (b"pib,naziv,kd\n1,a,2\n", "lack these columns: telefon"),
+        (b"pib,naziv,telefon,kd\n" + b"1,a,2,3\n" * 9 + b"1,a,2,3,4\n", "more cells than the header"),
+        (b'pib,naziv,telefon,kd\n1,"a\n2,b,3,4\n', "open quote"),
+        ("pib,naziv,telefon,kd\n1,Čelik,2,3\n".encode("cp1250"), "not UTF-8"),
     ],
 )
-def test_cleaning_stops_rather_than_lose_values(spark, path, tmp_path, text, complaint):
-    write(path, text)
+def test_cleaning_stops_rather_than_lose_values(spark, path, tmp_path, content, complaint):
+    (tmp_path / "results.csv").write_bytes(content)
     with pytest.raises(Exception, match=complaint):
         clean_results(spark, path)
-    assert (tmp_path / "results.csv").read_text() == text
+    assert (tmp_path / "results.csv").read_bytes() == content
 
 
 @pytest.mark.parametrize("renames_before_stop", [0, 1, 2])

@@ -3,7 +3,8 @@
 Spark's CSV reader needs one schema for all files, and ``from_csv`` reads a single record. These
 expressions cut any text into records and cells. A cell that starts with a double quote is quoted up
 to its closing quote; other quotes and all backslashes are ordinary characters. The patterns are
-possessive, so they take linear time and no stack however long a cell is.
+possessive, so they take linear time and no stack however long a cell is. In a pattern, ``%1$s`` stands
+for the delimiter, which may differ from row to row.
 """
 
 from pyspark.sql import Column
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from firmframe.functions.text import all_matches, null_to_empty
 
+# What stands between the quotes of a cell.
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 

@@ -9,12 +9,13 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from html import unescape
 from html.entities import html5
-from itertools import compress, count
 
 import pyarrow as pa
 
 _FLAGS = re.ASCII | re.DOTALL | re.VERBOSE
 _ATTRIBUTES = r"""[^>=]*+ (?: =\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) [^>=]*+ )*+"""
+
+# Everything that is not text. Only an ordinary tag fills the two groups: its name and its attributes.
 _MARKUP = re.compile(
     rf"""<(?: [sS](?i:cript)(?=[\s/>]) {_ATTRIBUTES} (?: .*?</(?i:script)(?=[\s/>])[^>]*+>? | .* )
             | [sS](?i:tyle)(?=[\s/>]) {_ATTRIBUTES} (?: .*?</(?i:style)(?=[\s/>])[^>]*+>? | .* )
@@ -60,7 +61,7 @@ class Page:
 
     def find(self, *names: str) -> list[int]:
         """Positions of the start tags with one of these names."""
-        return list(compress(count(), map(set(names).__contains__, self.tags)))
+        return [at for at, tag in enumerate(self.tags) if tag in names]
 
     def attribute(self, at: int, name: str) -> str:
         """A decoded attribute value; as in browsers, the ``&copy=`` of a query is no entity."""
@@ -75,7 +76,7 @@ class Page:
 
     def end(self, at: int) -> int:
         """Where an element ends: at its end tag, an enclosing one's, or the end of the page."""
-        # Most elements hold only text or a single child, and then the rest of the page is no matter.
+        # Most elements hold only text or a single child, which spares matching all tags of the page.
         own, *following = self.tags[at : at + 4]
         if following[:1] == [f"/{own}"]:
             return at + 1

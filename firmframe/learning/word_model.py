@@ -14,6 +14,9 @@ from firmframe.sources.workspace import materialize_measured
 _VOCABULARY_SIZE = 20_000
 _FEWEST_OCCURRENCES = 3
 
+# With the usual smoothing of 1, the thousands of absent words would outvote a rare answer's own.
+_SMOOTHING = 0.1
+
 
 def words_of(text: Column) -> Column:
     """The distinct lower-cased words, after an empty one that keeps any vocabulary non-empty."""
@@ -45,7 +48,7 @@ class WordModel:
                 vocabSize=_VOCABULARY_SIZE,
                 minDF=min(_FEWEST_OCCURRENCES, n_examples),
             ),
-            NaiveBayes(modelType="bernoulli"),
+            NaiveBayes(modelType="bernoulli", smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=answers),
         ]
         label = F.array_position(F.lit(answers), examples.answer) - 1

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 # Spark would hand this little data to a task or two anyway.
 _SMALL_BYTES = 2 << 20
 
+# The most that is ever broadcast on the strength of an estimate; Spark's own default.
 BROADCAST_BYTES = 10 << 20
+
 _PARTITION_BYTES = 4 << 20
 
 

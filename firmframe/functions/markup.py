@@ -2,6 +2,8 @@
 
 Nested and unclosed tags need a stack, which Spark's built-in functions do not offer. This step only
 cuts a page into text and elements; every rule about companies is a Spark expression on those parts.
+No page is an error here: broken markup gives text or nothing, and bytes that are not UTF-8 give U+FFFD.
+
 The module is sent to executors by value, so it must import nothing else from the package.
 """
 

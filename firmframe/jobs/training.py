@@ -24,12 +24,14 @@ class TrainingResult:
 
 
 def classify_page_kind(captures: DataFrame, labels: DataFrame, output_dir: str) -> TrainingResult:
+    """``WordModel.load`` reads the saved model for ``page_kind.classify``."""
     model = page_kind.train(captures, labels)
     predictions = page_kind.classify(captures, model)
     return _store(output_dir, model.model, predictions, lambda rows: page_kind.agreement(rows, labels))
 
 
 def predict_sector(typed: DataFrame, output_dir: str) -> TrainingResult:
+    """``WordModel.load`` reads the saved model for ``company_models.predict_sector``."""
     typed = materialize(typed.select("pib", "naziv", "sector"))
     model = company_models.train_sector(typed)
     predictions = company_models.predict_sector(typed, model)
@@ -37,6 +39,7 @@ def predict_sector(typed: DataFrame, output_dir: str) -> TrainingResult:
 
 
 def estimate_revenue(typed: DataFrame, output_dir: str) -> TrainingResult:
+    """``PipelineModel.load`` reads the saved model for ``company_models.estimate_revenue``."""
     typed = materialize(typed.select("pib", "employees", "sector", "grad", "revenue"))
     model = company_models.train_revenue(typed)
     predictions = company_models.estimate_revenue(typed, model)

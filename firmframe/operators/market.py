@@ -143,16 +143,16 @@ def revenue_quantiles(
 ) -> DataFrame:
     """Per sector, actual revenues whose rank is within ``1 / accuracy`` of each percentile."""
     known = materialize(typed.select("sector", "revenue").dropna())
-    known = known.withColumn("rounded", known.revenue.cast("double"))
-    quantiles = F.percentile_approx("rounded", [percent / 100 for percent in percents], accuracy)
+    known = known.withColumn("as_double", known.revenue.cast("double"))
+    quantiles = F.percentile_approx("as_double", [percent / 100 for percent in percents], accuracy)
     sketched = known.groupBy("sector").agg(
         F.count("*").alias("n_companies"),
         F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"),
     )
-    picked = sketched.select("sector", "n_companies", F.explode("quantiles").alias("percent", "rounded"))
+    picked = sketched.select("sector", "n_companies", F.explode("quantiles").alias("percent", "as_double"))
     # The sketch holds doubles, which lose the cents of a huge revenue, so the original is looked up.
     return (
-        known.join(broadcast_if_fits(materialize(picked)), ["sector", "rounded"])
+        known.join(broadcast_if_fits(materialize(picked)), ["sector", "as_double"])
         .groupBy("sector", "percent", "n_companies")
         .agg(F.min("revenue").alias("revenue"))
     )

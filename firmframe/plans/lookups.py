@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmframe.functions.cleaning import is_valid_pib
 from firmframe.jobs import enrichment, loading
 from firmframe.operators import cleaning, companies, keys, links, lookup, run_reports
-from firmframe.schemas import PROFILE_FIELDS, RESULT_COLUMNS
+from firmframe.schemas import PROFILE_FIELDS, RESULT_COLUMNS, STORED_COLUMNS
 from firmframe.sources import key_files
 from firmframe.sources.result_csv import append_results_csv, read_results_csv
 from firmframe.sources.tables import read_table, table_path
@@ -78,7 +78,7 @@ def enrich_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after a new run was appended to them and the whole was cleaned."""
-    results = _as_result_csv(spark, data_dir)
+    results = _as_result_csv(spark, data_dir, RESULT_COLUMNS)
     captures = table_path(data_dir, "page_captures")
     enrichment.enrich_and_clean(spark, _as_key_files(spark, data_dir), captures, results, "queued")
     return read_results_csv(spark, results)
@@ -87,7 +87,8 @@ def enrich_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the keys that had no stored record yet, when the run was resumed."""
     lines, captures = _lines(spark, data_dir), _captures(spark, data_dir)
-    return enrichment.resume_enrichment(lines, captures, _as_result_csv(spark, data_dir)).attempts
+    results = _as_result_csv(spark, data_dir, STORED_COLUMNS)
+    return enrichment.resume_enrichment(lines, captures, results).attempts
 
 
 def enrich_key_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +156,8 @@ def _as_key_files(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _as_result_csv(spark: SparkSession, data_dir: str) -> str:
+def _as_result_csv(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> str:
     """Export the stored records unchanged, so that a job can add to a copy of them."""
     path = new_folder(spark, "results")
-    append_results_csv(read_table(spark, data_dir, "result_rows").select(*RESULT_COLUMNS), path)
+    append_results_csv(read_table(spark, data_dir, "result_rows").select(*columns), path)
     return path

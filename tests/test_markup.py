@@ -116,6 +116,16 @@ def test_outline_agrees_with_a_naive_tree(html):
     ]
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text("<>/!?=&#;x9'\" -a") | st.text()).map("".join))
+def test_no_text_is_an_error(html):
+    page = Page(html)
+    assert len(markup.whole_text(page)) <= len(html)
+    assert all(text in markup.whole_text(page) for _, text in markup.headings(page))
+    assert all(text in markup.whole_text(page) for *_, text in markup.snippets(page))
+    assert len(markup.hrefs(page)) + len(blocks(html)) <= html.count("<")
+
+
 @pytest.mark.parametrize("unit", ["<p></i>", "<a b='", "<!--", "<script>", "<a ", "&a", "<b><i></b>"])
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()

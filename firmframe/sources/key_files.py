@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmframe.sources.tables import file_stream
+
 # Where a line was read. A large file is read in blocks, by many tasks.
 ORIGIN = "key_file string, block_start bigint"
 
@@ -21,7 +23,7 @@ def read_key_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_key_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the key files in a folder, and of those added later: origin and ``value``."""
-    return _located(spark.readStream.text(folder))
+    return _located(file_stream(spark).text(folder))
 
 
 def write_key_lines(lines: DataFrame, path: str) -> None:

@@ -4,10 +4,13 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from firmframe.schemas import TABLES
 from firmframe.sources.folders import Location
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -24,15 +27,19 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return captures.withColumn("final_url", F.coalesce("final_url", "url"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in batches, so that a stop never costs more than one.
+
+    By default a batch is large enough to keep every core busy; it always has at least one file.
+    """
+    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """The table as a stream: its present files first, then files as they are added."""
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so match the single file with a pattern.
         path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, batch_bytes).schema(TABLES[name]).parquet(path)

@@ -28,7 +28,7 @@ def run_with_restarts(spark, data_dir, tmp_path):
 
     def run(new_job, *names):
         def streams():
-            return [stream_table(spark, str(inbox), name, files_per_batch=1) for name in names]
+            return [stream_table(spark, str(inbox), name, batch_bytes=1) for name in names]
 
         for name in names:
             deliver(name, 0)

@@ -3,27 +3,31 @@
 Every executor can read it and it outlives any of them, so losing an executor loses nothing here.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# The folder that ``materialize`` made for each table. Nothing else is ever removed.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session that runs in a single process may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="firmframe-"))
-        root = context.getCheckpointDir()
+        root = tempfile.gettempdir()
     return f"{root.rstrip('/')}/firmframe-{context.applicationId}"
 
 
@@ -40,7 +44,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _OWN_FOLDERS[table] = path
+    return table
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -50,6 +56,18 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return table, observation.get["value"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other DataFrame, including one derived from such a table, is left alone.
+    """
+    for table in tables:
+        if path := _OWN_FOLDERS.pop(table, None):
+            spark = table.sparkSession
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written; lost blocks are recomputed."""

@@ -76,8 +76,22 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     keys it lets few others through. Far beyond that it fills up and lets everything through, so
     this only saves work, and an exact join must follow.
     """
+    return _against_bitmap(rows, wanted, key, "left_semi")
+
+
+def sparse_left_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """A left join of wide rows, most of which have no match and can then stay where they are.
+
+    Only rows that pass :func:`prefilter` are shuffled, and they are not sorted. Both sides are read
+    twice, so they should be scans or materialized.
+    """
+    joined = prefilter(rows, few, key).join(few.hint("shuffle_hash"), key, "left")
+    return joined.unionByName(_against_bitmap(rows, few, [key], "left_anti"), allowMissingColumns=True)
+
+
+def _against_bitmap(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     word = F.pmod(F.xxhash64(*key), F.lit(_BITMAP_WORDS))
     bit = hashed_bit(*key)
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)

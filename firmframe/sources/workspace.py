@@ -6,8 +6,9 @@ Every executor can read it and it outlives any of them, so losing an executor lo
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 # The folder that ``materialize`` made for each table. Nothing else is ever removed.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The tables made so far in the innermost ``scratch_tables`` block.
+_SCRATCH: ContextVar[list[DataFrame]] = ContextVar("scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -46,6 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _OWN_FOLDERS[table] = path
+    _SCRATCH.get([]).append(table)
     return table
 
 
@@ -68,6 +73,24 @@ def release(*tables: DataFrame) -> None:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all tables materialized in this block, but for those passed to the function it yields."""
+    outer, made = _SCRATCH.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        outer.append(table)
+        return table
+
+    token = _SCRATCH.set(made)
+    try:
+        yield keep
+    finally:
+        _SCRATCH.reset(token)
+        release(*made)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written; lost blocks are recomputed."""

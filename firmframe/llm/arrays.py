@@ -1,6 +1,6 @@
 """Small NumPy and Arrow steps that the tasks of several operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Buffer, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return hashes[encoded.indices.to_numpy()]
 
 
+def digest_columns(contents: Iterable[Buffer]) -> dict[str, np.ndarray]:
+    """A 128-bit hash of each content, as the columns ``high`` and ``low``."""
+    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<i8")
+    return {"high": halves[::2], "low": halves[1::2]}
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values; the constants are those of SplitMix64."""
     values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -84,3 +90,15 @@ def count_up(lengths: np.ndarray) -> np.ndarray:
 def as_lists(starts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """The values cut into lists that begin at the given places."""
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``key``, cut again so that no group is split. Groups must be of bounded size."""
+    rest = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*rest, batch])
+        last = runs(joined[key].to_numpy())[0][-1]
+        rest = [joined[last:]]
+        if last:
+            yield joined[:last]
+    yield from rest

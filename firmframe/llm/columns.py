@@ -18,5 +18,6 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Unpack documents held in the struct ``document``, with a new text and ``n_chars`` to match."""
     document = F.col("document").withField("text", text)
     if "n_chars" in docs.schema["document"].dataType.names:
-        document = document.withField("n_chars", F.length(text).cast("long"))
+        n_chars = F.when(text != F.col("document.text"), F.length(text)).otherwise(F.col("document.n_chars"))
+        document = document.withField("n_chars", n_chars)
     return docs.select(F.inline(F.array(document)))

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmframe.llm import mixing, packing, token_counts, warc
+from firmframe.llm import (
+    jaccard_join,
+    language_id,
+    mixing,
+    packing,
+    posting_index,
+    quality,
+    repeated_text,
+    threshold_search,
+    token_counts,
+    warc,
+)
 from firmframe.llm.tokenizing import tokenizer_path
 from firmframe.sources.tables import table_path
 from firmframe.sources.workspace import new_folder
@@ -14,6 +25,54 @@ SOURCE_WEIGHTS = (5, 2, 1)
 _CONTEXT_TOKENS = 4096
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from heuristics alone, and whether to keep it."""
+    docs = _table(spark, data_dir, "documents")
+    return quality.with_quality(docs, quality.fit_quality(docs)).select("doc_id", "quality_score", "keep")
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    join = jaccard_join.JaccardJoin(_table(spark, data_dir, "documents"), n_words=3, percent=90)
+    components = join.components()
+    join.release_candidates()
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
+def measure_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every 400-byte string that occurs twice takes from each document, and leaves."""
+    found = repeated_text.find_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), 400)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return found.select(
+        "document.doc_id",
+        F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(repeated_text.kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that never saw the held-out fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language_id.fit_languages(docs.where(~docs.held_out))
+    return language_id.with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    index, queries = posting_index.build_index(vectors), _query_vectors(vectors)
+    return index.search(queries, index.tune(queries))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth vector."""
+    vectors = threshold_search.quantize(_table(spark, data_dir, "embeddings"))
+    return threshold_search.top_k(vectors, _query_vectors(vectors))
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as deduplicated WARC archives, and report each record as it reads back."""
     folder = new_folder(spark, "archives")
@@ -46,5 +105,9 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def _query_vectors(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % 20 == 0)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

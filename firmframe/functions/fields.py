@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmframe.functions.markup import Cue
 from firmframe.functions.text import (
     DIGIT,
     SPACE,
@@ -44,6 +45,11 @@ def guessed_activity_code(text: Column) -> Column:
     return first_match(text, f"{DIGIT}{{4}}")
 
 
+def stated_pib(text: Column) -> Column:
+    """The tax ID after the first 'PIB' label that has exactly eight digits."""
+    return first_match(text, rf"PIB[:{SPACE}]*+([0-9]{{8}})(?![0-9])", 1)
+
+
 def first_amount(text: Column) -> Column:
     """The first number in local notation, with '1.234,56' rewritten as '1234.56'."""
     return empty_to_null(F.translate(F.regexp_extract(text, f"[{DIGIT}.,]+", 0), ",.", "."))
@@ -54,6 +60,14 @@ def first_head_count(text: Column) -> Column:
     return first_match(text, rf"\A[^{DIGIT}]*+({DIGIT}{{1,5}}+)(?!{DIGIT})", 1)
 
 
+def block_cues(rules: SiteRules) -> list[Cue]:
+    """When :func:`block_revenue` and :func:`block_employees` find a value, for choosing among nested blocks."""
+    return [
+        (rules.revenue_keyword, r"[\d,]|\.(?![\d.,])", r"[\d,]"),
+        (rules.employees_keyword, r"\d", r"\d{1,5}+(?!\d)"),
+    ]
+
+
 def block_revenue(block: Column, rules: SiteRules) -> Column:
     return F.when(mentions(block.text, rules.revenue_keyword), first_amount(block.bold))
 

@@ -4,13 +4,19 @@ Nested and unclosed tags need a stack, which Spark's built-in functions do not o
 cuts a page into text and elements; every rule about companies is a Spark expression on those parts.
 No page is an error here: broken markup gives text or nothing, and bytes that are not UTF-8 give U+FFFD.
 
+Unclosed elements all reach to the end of the page, so copying each one's text would take quadratic time
+and memory. Where elements nest, only those that a rule could pick are cut out.
+
 The module is sent to executors by value, so it must import nothing else from the package.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from html import unescape
 from html.entities import html5
+from itertools import accumulate
 
 import pyarrow as pa
 
@@ -37,6 +43,11 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 
 # Small output batches bound the memory, and let Spark apply the rules while the next ones are cut.
 _PAGES_AT_ONCE = 500
+_CHARACTERS_AT_ONCE = 4 << 20
+
+# What makes a block state a value: a keyword in it, a pattern that finds the deciding place in its
+# highlighted text, and a pattern that has to match there.
+Cue = tuple[str, str, str]
 
 
 def _decode(text: str) -> str:
@@ -111,27 +122,86 @@ class Page:
         return ends
 
 
+class _TextIndex:
+    """Looks into the text of a page's elements without copying it."""
+
+    def __init__(self, page: Page, fold: Callable[[str], str] = str):
+        self._page, self._fold = page, fold
+        self._places: dict[str, list[int]] = {}
+
+    @cached_property
+    def _text_and_ends(self) -> tuple[str, list[int]]:
+        pieces = list(map(self._fold, self._page.pieces))
+        return "".join(pieces), list(accumulate(map(len, pieces)))
+
+    def matches(self, at: int, locate: str, accept: str) -> bool:
+        """Whether ``accept`` matches inside the element, at the first place where ``locate`` does."""
+        text, ends = self._text_and_ends
+        if locate not in self._places:
+            self._places[locate] = [*(match.start() for match in re.finditer(f"(?={locate})", text)), len(text)]
+        place = self._places[locate][bisect_left(self._places[locate], ends[at])]
+        return bool(re.compile(accept).match(text, place, ends[self._page.end(at)]))
+
+    def contains(self, at: int, word: str) -> bool:
+        return self.matches(at, re.escape(word), re.escape(word))
+
+
+def _outermost(page: Page, elements: Iterable[int]) -> list[int]:
+    found, end = [], -1
+    for at in elements:
+        if at > end:
+            found.append(at)
+            end = page.end(at)
+    return found
+
+
 def whole_text(page: Page) -> str:
     return "".join(page.pieces)
 
 
-def headings(page: Page) -> list[tuple[int, str]]:
-    return [(int(page.tags[at][1]), page.text(at)) for at in page.find("h1", "h2", "h3")]
+def headings(page: Page, barred_word: str) -> list[tuple[int, str]]:
+    """Level and text of some headings, among them the first of any least length without the word."""
+    found = page.find("h1", "h2", "h3")
+    if _outermost(page, found) != found:
+        lowered = _TextIndex(page, str.lower)
+        found = _outermost(page, (at for at in found if not lowered.contains(at, barred_word)))
+    return [(int(page.tags[at][1]), page.text(at)) for at in found]
 
 
 def hrefs(page: Page) -> list[str]:
     return [page.attribute(at, "href") for at in page.find("a")]
 
 
-def blocks(page: Page, block_class: str, value_class: str) -> list[tuple[str, str | None]]:
+def blocks(page: Page, block_class: str, value_class: str) -> Iterator[tuple[str, str | None]]:
     """The text of each div of one class, with that of its first span of another class."""
+    for at, value in _block_places(page, block_class, value_class).items():
+        yield page.text(at), value and page.text(value)
+
+
+def deciding_blocks(
+    page: Page, block_class: str, value_class: str, cues: Sequence[Cue]
+) -> list[tuple[str, str | None]]:
+    """Of :func:`blocks`, the outermost ones, which hold all the text, and the first to fit each cue."""
+    values = _block_places(page, block_class, value_class)
+    chosen = set(_outermost(page, values))
+    if len(chosen) < len(values):
+        plain, lowered = _TextIndex(page), _TextIndex(page, str.lower)
+        for keyword, locate, accept in cues:
+            for at, value in values.items():
+                if value and lowered.contains(at, keyword) and plain.matches(value, locate, accept):
+                    chosen.add(at)
+                    break
+    return [(page.text(at), values[at] and page.text(values[at])) for at in sorted(chosen)]
+
+
+def _block_places(page: Page, block_class: str, value_class: str) -> dict[int, int | None]:
     values = (at for at in page.find("span") if page.has_class(at, value_class))
-    value, found = -1, []
+    value, found = -1, {}
     for at in page.find("div"):
         if page.has_class(at, block_class):
             while value < at:
                 value = next(values, len(page.tags))
-            found.append((page.text(at), page.text(value) if value < page.end(at) else None))
+            found[at] = value if value < page.end(at) else None
     return found
 
 
@@ -162,10 +232,30 @@ def split_batches(
         for start in range(0, len(batch), _PAGES_AT_ONCE):
             rows = batch.slice(start, _PAGES_AT_ONCE)
             parts: dict[str, list] = {name: [] for name in readers}
-            for html in rows["html"].cast(pa.large_binary()).to_pylist():
-                page = None if html is None else Page(html.decode(errors="replace"))
+            for page in _pages(rows):
                 for name, read in readers.items():
                     parts[name].append(page and read(page))
             for name, values in parts.items():
                 rows = rows.append_column(name, pa.array(values, types.field(name).type))
             yield rows.drop_columns("html")
+
+
+def block_batches(
+    block_class: str, value_class: str, types: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rows of ``page_id``, position, text and highlighted text, in batches of bounded size."""
+    rows, size = [], 0
+    for batch in batches:
+        for page_id, page in zip(batch["page_id"].to_pylist(), _pages(batch)):
+            for position, (text, value) in enumerate(blocks(page, block_class, value_class) if page else ()):
+                rows.append((page_id, position, text, value))
+                size += len(text) + 100
+                if size > _CHARACTERS_AT_ONCE:
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(types)))
+                    rows, size = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(types)))
+
+
+def _pages(rows: pa.RecordBatch) -> Iterator[Page | None]:
+    for html in rows["html"].cast(pa.large_binary()).to_pylist():
+        yield None if html is None else Page(html.decode(errors="replace"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmframe.functions import contacts, fields
 from firmframe.functions.text import null_to_empty
 from firmframe.operators.frames import with_columns_once
-from firmframe.operators.pages import landing_url, parse_pages
+from firmframe.operators.pages import all_blocks, landing_url, parse_pages
 from firmframe.rules import DEFAULT_RULES, SiteRules
 
 PROFILE_PARTS = ("text", "headings", "blocks")
@@ -73,7 +73,7 @@ def extract_name_and_contacts(pages: DataFrame, rules: SiteRules = DEFAULT_RULES
 
 def page_text(captures: DataFrame) -> DataFrame:
     """All text of each capture, with entities decoded and nothing put between the pieces."""
-    return _part(captures, "text").distinct()
+    return _part(captures, "text").dropDuplicates(["page_id"])
 
 
 def first_profile_link(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
@@ -89,18 +89,17 @@ def first_profile_link(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) ->
 
 def faq_blocks(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """One row per question-and-answer block: its place, its text and its highlighted value."""
-    blocks = _part(captures, "blocks", rules).select("page_id", F.posexplode("blocks"))
-    return blocks.select("page_id", "pos", "col.*").distinct()
+    return all_blocks(captures, rules).dropDuplicates(["page_id", "pos"])
 
 
 def extract_revenue(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """The revenue of every block that states one, not only of a page's first."""
-    return _block_values(captures, "prihod", fields.block_revenue(F.col("col"), rules), rules)
+    return _block_values(captures, "prihod", fields.block_revenue(F.struct("text", "bold"), rules), rules)
 
 
 def extract_employees(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """The head count of every block that states one, not only of a page's first."""
-    count = fields.block_employees(F.col("col"), rules)
+    count = fields.block_employees(F.struct("text", "bold"), rules)
     return _block_values(captures, "broj_zaposlenih", count, rules)
 
 
@@ -113,7 +112,7 @@ def first_faq_values(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> D
 def extract_name(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """The company name of each capture and the level of the heading it came from."""
     heading = fields.name_heading(F.col("headings"), rules).alias("heading")
-    named = _part(captures, "headings").select("page_id", heading)
+    named = _part(captures, "headings", rules).select("page_id", heading)
     return named.select("page_id", F.col("heading.text").alias("naziv"), "heading.level").distinct()
 
 
@@ -162,8 +161,8 @@ def _part(captures: DataFrame, part: str, rules: SiteRules = DEFAULT_RULES) -> D
 
 
 def _block_values(captures: DataFrame, name: str, value: Column, rules: SiteRules) -> DataFrame:
-    blocks = _part(captures, "blocks", rules).select("page_id", F.posexplode("blocks"))
-    return blocks.select("page_id", "pos", value.alias(name)).dropna(subset=name).distinct()
+    values = all_blocks(captures, rules).select("page_id", "pos", value.alias(name))
+    return values.dropna(subset=name).distinct()
 
 
 @cache

@@ -1,6 +1,7 @@
 """General steps that several operators share."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,20 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
-def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """All rows, divided into consecutive ranges of an integer column that is never null."""
+def ranges_between(column: str, borders: Sequence[int]) -> list[Column]:
+    """Conditions that divide a column that is never null before each of some rising values."""
+    before = [F.lit(False), *(F.col(column) < border for border in borders), F.lit(True)]
+    return [~earlier & so_far for earlier, so_far in pairwise(before)]
+
+
+def id_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
+    """Conditions that divide an integer column that is never null into equally wide ranges."""
+    if parts == 1:
+        return [F.lit(True)]
     low, high = (bound or 0 for bound in rows.agg(F.min(column), F.max(column)).first())
-    starts = [low + (high - low + 1) * part // parts for part in range(parts + 1)]
-    return [rows.where(F.col(column).between(a, b - 1)) for a, b in zip(starts, starts[1:])]
+    return ranges_between(column, [low + (high - low + 1) * part // parts for part in range(1, parts)])
+
+
+def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """All rows, divided by :func:`id_ranges`."""
+    return [rows.where(inside) for inside in id_ranges(rows, column, parts)]

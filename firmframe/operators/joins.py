@@ -16,8 +16,9 @@ _MAX_SHARDS = 10_000
 # The prefilter's bitmap has at most this many 64-bit words, whatever the size of the data.
 _BITMAP_WORDS = 1 << 20
 
-# About 25 million keys in compressed files, which set a third of the bitmap's bits.
-_BITMAP_INPUT_BYTES = 256 << 20
+# About six million keys in compressed files, which set a tenth of a bitmap's bits.
+_BITMAP_INPUT_BYTES = 64 << 20
+_MAX_BITMAPS = 16
 
 
 def salted_join(
@@ -64,9 +65,9 @@ def hashed_bit(*values: Column | str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*values), F.lit(64)))
 
 
-def fits_prefilter(wanted: DataFrame) -> bool:
-    """Whether the wanted keys seem few enough for :func:`prefilter` to drop most other rows."""
-    return estimated_bytes(wanted) <= _BITMAP_INPUT_BYTES
+def bitmaps_needed(wanted: DataFrame) -> int:
+    """Into how many parts to divide the wanted keys for :func:`prefilter` to drop most other rows."""
+    return min(_MAX_BITMAPS, 1 + estimated_bytes(wanted) // _BITMAP_INPUT_BYTES)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
@@ -79,6 +80,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     return _against_bitmap(rows, wanted, key, "left_semi")
 
 
+def ruled_out(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Exactly the rows that :func:`prefilter` drops."""
+    return _against_bitmap(rows, wanted, key, "left_anti")
+
+
 def sparse_left_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """A left join of wide rows, most of which have no match and can then stay where they are.
 
@@ -86,7 +92,7 @@ def sparse_left_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     twice, so they should be scans or materialized.
     """
     joined = prefilter(rows, few, key).join(few.hint("shuffle_hash"), key, "left")
-    return joined.unionByName(_against_bitmap(rows, few, [key], "left_anti"), allowMissingColumns=True)
+    return joined.unionByName(ruled_out(rows, few, key), allowMissingColumns=True)
 
 
 def _against_bitmap(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:

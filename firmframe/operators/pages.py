@@ -1,7 +1,7 @@
 """Captured pages: which are fit for use, which are current, and what parts they consist of."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmframe.functions import markup
-from firmframe.operators.frames import latest_per
-from firmframe.operators.joins import fits_prefilter, prefilter
-from firmframe.operators.sizing import BROADCAST_BYTES, is_small
+from firmframe.functions.fields import block_cues
+from firmframe.operators.frames import latest_per, id_ranges
+from firmframe.operators.joins import bitmaps_needed, prefilter
 from firmframe.rules import DEFAULT_RULES, SiteRules
 
 # Executors then need no copy of the package.
@@ -53,13 +53,16 @@ def usable_profiles(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> Da
 def parse_pages(pages: DataFrame, *parts: str, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Replace ``html`` with the named parts, which are null where it is null.
 
-    The parts are ``text``, ``headings``, ``hrefs``, ``blocks`` and ``snippets``. Pages are parsed
-    where they are read, with no shuffle. Filter first: Spark cannot move a filter through this step.
+    The parts are ``text``, ``hrefs``, ``snippets``, and those ``headings`` and ``blocks`` that can
+    decide a field. Pages are parsed where they are read, with no shuffle. Filter first: Spark cannot
+    move a filter through this step.
     """
-    blocks = partial(markup.blocks, block_class=rules.block_class, value_class=rules.value_class)
+    classes = {"block_class": rules.block_class, "value_class": rules.value_class}
+    blocks = partial(markup.deciding_blocks, **classes, cues=block_cues(rules))
+    headings = partial(markup.headings, barred_word=rules.results_keyword)
     known = {
         "text": (markup.whole_text, "string"),
-        "headings": (markup.headings, "array<struct<level: int, text: string>>"),
+        "headings": (headings, "array<struct<level: int, text: string>>"),
         "hrefs": (markup.hrefs, "array<string>"),
         "blocks": (blocks, "array<struct<text: string, bold: string>>"),
         "snippets": (markup.snippets, "array<struct<selector: string, lead: string, text: string>>"),
@@ -71,6 +74,13 @@ def parse_pages(pages: DataFrame, *parts: str, rules: SiteRules = DEFAULT_RULES)
     return pages.mapInArrow(split, StructType([*kept, *added]))
 
 
+def all_blocks(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """``page_id``, ``pos``, ``text`` and ``bold`` of every question-and-answer block."""
+    schema = StructType.fromDDL("page_id bigint, pos int, text string, bold string")
+    split = partial(markup.block_batches, rules.block_class, rules.value_class, to_arrow_schema(schema))
+    return captures.select("page_id", "html").mapInArrow(split, schema)
+
+
 def current_captures(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """Each address's capture with the highest ``page_id``; ``urls`` may list the wanted ones, once."""
     current = latest_per(captures, "url", ["page_id"])
@@ -80,15 +90,13 @@ def current_captures(captures: DataFrame, urls: DataFrame | None = None) -> Data
 def read_current(captures: DataFrame, read: PageReader, urls: DataFrame | None = None) -> DataFrame:
     """What ``read`` makes of the current captures; it works row by row and keeps the address and id.
 
-    Parsing is the main cost, so only wanted, current captures should be parsed. As long as their ids
-    fit the prefilter, they are picked out during the scan and no HTML is shuffled; a few unwanted
-    addresses may then come back too. Beyond that, shuffling the HTML once is far cheaper than
-    parsing all of it. A small table is shuffled as well, which takes fewer stages.
+    HTML is never shuffled or sorted. The wanted ids are chosen from addresses and ids alone, and picked
+    out during the scan by one bounded bitmap per range of ids. A few other pages get through and are
+    parsed in vain, more of them beyond a hundred million ids, and are dropped afterwards.
     """
-    wanted = captures.select("url") if urls is None else urls
-    if is_small(captures, BROADCAST_BYTES) or not fits_prefilter(wanted):
-        return read(current_captures(captures, urls))
     ids = captures.groupBy("url").agg(F.max("page_id").alias("page_id"))
     if urls is not None:
         ids = ids.join(urls, "url", "left_semi")
-    return current_captures(read(prefilter(captures, ids, "page_id")))
+    ranges = id_ranges(captures, "page_id", bitmaps_needed(captures.select("url") if urls is None else urls))
+    picked = (prefilter(captures.where(inside), ids.where(inside), "page_id") for inside in ranges)
+    return current_captures(read(reduce(DataFrame.union, picked)), urls)

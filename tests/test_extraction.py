@@ -1,12 +1,18 @@
+import random
+import time
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmframe import DEFAULT_RULES
 from firmframe.jobs import loading
 from firmframe.operators import extraction, monitoring, pages, places
 from tests.support import SITE, at, captures, frame, profile, rows, settings
+from tests.test_markup import blocks, headings
+
+BLOCK, BOLD = "<div class=qanda-body>", "<span class=text-bold>"
 
 # A made-up company.
 FULL_PAGE = """<h2>REZULTATI pretrage</h2><h3> DOO </h3><h1>\n Đuro "Čelik" </h1><h1>Other</h1>
@@ -25,6 +31,41 @@ def test_every_loaded_capture_gives_one_record_and_failed_ones_are_counted(spark
     assert n_failed == 1
 
 
+def test_a_megabyte_of_unclosed_elements_takes_seconds(spark):
+    # Pages broken on purpose; in each, only an element near the end fits.
+    table = captures(
+        spark,
+        profile("a", FULL_PAGE),
+        profile("b", "<h2>Firma d.o.o. " * 60_000 + "Rezultati <h3>Alfa"),
+        profile("c", f"{BLOCK}{BOLD}1" * 22_000 + " zaposlenih, adresa Kotor"),
+        profile("d", f"{BLOCK}{BOLD}cca.</span>" * 18_000 + f"{BLOCK}Prihod {BOLD}1.234,5"),
+    )
+    started = time.monotonic()
+    assert rows(extraction.extract_profiles(table), "page_id", "naziv", "prihod", "broj_zaposlenih", "grad")[1:] == [
+        (2, "Alfa", None, None, None),
+        (3, None, None, "11111", "KOTOR"),
+        (4, None, "1234.5", None, None),
+    ]
+    assert time.monotonic() - started < 30
+
+
+def test_nested_elements_give_the_fields_that_cutting_out_all_of_them_gives(spark):
+    chance = random.Random(1)
+    tags = [BLOCK, BLOCK, BOLD, BOLD, "</span>", "</div>", "<h1>", "<h2>", "</h2>"]
+    texts = ["pri", "PRIHOD", "hod", "zaposlenih", "adresa Bar", "Rezultati", "İ", ".", ".", ",", "123", "４５６", " "]
+    htmls = ["".join(chance.choices(tags + texts, k=40)) for _ in range(3000)]
+    table = captures(spark, *(profile("a", html) for html in htmls))
+    whole = frame(
+        spark,
+        "page_id long, headings array<struct<level: int, text: string>>,"
+        " blocks array<struct<text: string, bold: string>>",
+        [(n, headings(html), blocks(html)) for n, html in enumerate(htmls, 1)],
+    )
+    expected = whole.withColumn("text", F.lit("")).withColumns(extraction.profile_columns())
+    compared = ("page_id", "naziv", "prihod", "broj_zaposlenih", "grad")
+    assert rows(extraction.extract_profiles(table), *compared) == rows(expected, *compared)
+
+
 def test_rules_can_describe_another_layout(spark):
     rules = replace(DEFAULT_RULES, block_class="answer", cities=("BERANE",), denied_email_words=())
     table = captures(spark, profile("a", "<div class=answer>Adresa Berane, Bar</div> test@a.invalid"))
@@ -61,10 +102,10 @@ def test_only_the_landing_address_decides_what_is_blocked(spark):
 @pytest.mark.parametrize("max_listed", [0, 500])
 def test_places_match_alike_whether_listed_or_joined(spark, max_listed):
     texts = ["Adresa: Barska 1, Donji Podgorica", "ADRESA Niksic", "Bar", "adresa\nŽabljak"]
-    blocks = frame(spark, "page_id long, pos int, text string", [(1, *t) for t in enumerate(texts)])
+    found = frame(spark, "page_id long, pos int, text string", [(1, *t) for t in enumerate(texts)])
     names = ["DONJI PODGORICA", "BAR", "PODGORICA", "BAR", "NIKŠIĆ", "GORNJI PODGORICA", "\nŽAB"]
     cities = frame(spark, "cities", list(enumerate(names, 1)))
-    assert rows(places.match_city(blocks, cities, max_listed=max_listed)) == [
+    assert rows(places.match_city(found, cities, max_listed=max_listed)) == [
         (1, 0, "DONJI PODGORICA", 1, 4),
         (1, 1, None, None, 0),
         (1, 3, "\nŽAB", 7, 1),

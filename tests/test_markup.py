@@ -13,7 +13,12 @@ from tests.support import frame, rows
 
 
 def blocks(html):
-    return markup.blocks(Page(html), "qanda-body", "text-bold")
+    return list(markup.blocks(Page(html), "qanda-body", "text-bold"))
+
+
+def headings(html):
+    page = Page(html)
+    return [(int(page.tags[at][1]), page.text(at)) for at in page.find("h1", "h2", "h3")]
 
 
 @pytest.mark.parametrize(
@@ -44,7 +49,7 @@ def test_links_come_only_from_the_first_href_of_real_anchors():
 
 def test_an_element_ends_with_its_own_tag_an_enclosing_one_or_the_page():
     html = "<h3>a<b>b</b></h2>c</h3><main><h1>d<p>e</main>f<h2>g<br></br>h"
-    assert markup.headings(Page(html)) == [(3, "abc"), (1, "de"), (2, "gh")]
+    assert headings(html) == [(3, "abc"), (1, "de"), (2, "gh")]
 
 
 def test_blocks_match_class_tokens_and_may_nest():
@@ -107,7 +112,7 @@ def test_outline_agrees_with_a_naive_tree(html):
         return [element for element in parent["inside"] if element["class"] == name]
 
     assert markup.whole_text(Page(html)) == root["text"]
-    assert markup.headings(Page(html)) == [
+    assert headings(html) == [
         (int(e["tag"][1]), e["text"]) for e in root["inside"] if e["tag"] in ("h1", "h3")
     ]
     assert blocks(html) == [
@@ -121,15 +126,15 @@ def test_outline_agrees_with_a_naive_tree(html):
 def test_no_text_is_an_error(html):
     page = Page(html)
     assert len(markup.whole_text(page)) <= len(html)
-    assert all(text in markup.whole_text(page) for _, text in markup.headings(page))
+    assert all(text in markup.whole_text(page) for _, text in markup.headings(page, "a"))
     assert all(text in markup.whole_text(page) for *_, text in markup.snippets(page))
     assert len(markup.hrefs(page)) + len(blocks(html)) <= html.count("<")
 
 
-@pytest.mark.parametrize("unit", ["<p></i>", "<a b='", "<!--", "<script>", "<a ", "&a", "<b><i></b>"])
+@pytest.mark.parametrize("unit", ["<p></i>", "<a b='", "<!--", "<script>", "<a ", "&a", "<b><i></b>", "<h2>a"])
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
-    markup.headings(Page("<h1>" + unit * 100_000))
+    markup.headings(Page("<h1>" + unit * 100_000), "a")
     assert time.process_time() - started < 5
 
 

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from firmframe.operators import joins, pages
+from firmframe.operators import joins, lookup, pages
 from firmframe.operators.extraction import with_profile_fields
+from firmframe.operators.keys import clean_keys
 from firmframe.plans.catalog import named_queries
 from firmframe.sources.tables import read_table
 from tests.support import rows
@@ -53,20 +54,28 @@ def test_top_companies_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     assert any("Partial" in limit for limit in steps(plan, "WindowGroupLimit"))
 
 
-def test_all_ways_to_pick_current_captures_agree(spark, data_dir, plan_of, monkeypatch):
+def test_full_and_divided_bitmaps_pick_the_same_captures(spark, data_dir, plan_of, monkeypatch):
     captures = read_table(spark, data_dir, "page_captures")
     urls = captures.select("url").where("url LIKE '%a'").distinct()
-
-    def picked():
-        return pages.read_current(captures, with_profile_fields, urls).join(urls, "url")
-
-    assert steps(plan_of(picked()), "BroadcastExchange")
-    expected = rows(picked())
+    expected = rows(with_profile_fields(pages.current_captures(captures, urls)))
     assert len(expected) == urls.count() > 0
+    assert rows(pages.read_current(captures, with_profile_fields, urls)) == expected
 
     monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
-    assert rows(picked()) == expected
-
-    monkeypatch.setattr(joins, "_BITMAP_INPUT_BYTES", 0)
-    assert not steps(plan_of(picked()), "BroadcastExchange")
-    assert rows(picked()) == expected
+    assert rows(pages.read_current(captures, with_profile_fields, urls)) == expected
+
+    monkeypatch.setattr(joins, "_BITMAP_INPUT_BYTES", 1)
+    divided = pages.read_current(captures, with_profile_fields, urls)
+    assert len(steps(plan_of(divided), "BroadcastExchange")) == 16
+    assert "GreaterThanOrEqual(page_id" in plan_of(divided)
+    assert rows(divided) == expected
+
+
+def test_no_stage_of_a_large_look_up_sorts_or_shuffles_html(spark, data_dir, plan_of, monkeypatch):
+    materialize, plans = lookup.materialize, []
+    monkeypatch.setattr(lookup, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    monkeypatch.setattr(joins, "_BITMAP_INPUT_BYTES", 1)
+    keys = lookup.distinct_keys(clean_keys(read_table(spark, data_dir, "key_lines")))
+    plans.append(plan_of(lookup.look_up_fields(keys, read_table(spark, data_dir, "page_captures"))))
+    assert [len(steps(plan, "MapInArrow")) for plan in plans] == [1, 1]
+    assert not any("html#" in step for plan in plans for step in steps(plan, "(?:Sort|Exchange)"))

@@ -18,8 +18,9 @@ from firmframe.functions.text import (
 
 COUNTRY_CODE = "382"
 
-# A word boundary where letters and digits of any script, and '_', make up words.
-_WORD = r"[\p{L}\p{N}_]"
+# A word boundary where letters and digits of any script, and '_', make up words. Java looks behind by
+# whole code points only if the pattern itself holds one above U+FFFF, hence the one letter spelled out.
+_WORD = "[\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}]"
 _BOUNDARY = rf"(?:(?<!{_WORD})(?={_WORD})|(?<={_WORD})(?!{_WORD}))"
 
 # The shape of an email address.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmframe.functions.cleaning import padded_activity_code, parse_employees, parse_revenue
@@ -106,8 +106,8 @@ def top_companies(typed: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Each group's ``median``. Unlike the built-in aggregate, no task holds a group's values."""
+def middle_values(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's ``lower`` and ``upper`` middle value. Unlike in ``median``, no task holds them all."""
     ascending = GroupOrder(group, [value])
     counts = ascending.slice(rows.groupBy(group, value).agg(F.count("*").alias("n")))
     half = materialize(rows.groupBy(group).agg((F.count("*") / 2).alias("half")))
@@ -117,25 +117,46 @@ def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
         .join(broadcast_if_fits(half), group)
         .where(F.col("half").between(F.col("up_to") - F.col("n"), F.col("up_to")))
         .groupBy(group)
-        .agg(F.avg(value).alias("median"))
+        .agg(F.min(value).alias("lower"), F.max(value).alias("upper"))
     )
 
 
-def revenue_outliers(typed: DataFrame, factor: float = 20) -> DataFrame:
-    """Companies whose revenue per employee is off their sector's median by more than ``factor``."""
+def revenue_outliers(typed: DataFrame, factor: int = 20) -> DataFrame:
+    """Companies whose revenue per employee is off their sector's median by more than ``factor``.
+
+    Rates are sorted and compared as exact fractions, so a company right on the limit is no outlier.
+    """
     rated = materialize(
         typed.where(typed.sector.isNotNull() & (typed.revenue > 0) & (typed.employees > 0))
         .select("pib", "sector", "revenue", "employees")
-        .withColumn("per_employee", typed.revenue.cast("double") / typed.employees)
-    )
-    medians = materialize(exact_medians(rated, "sector", "per_employee"))
-    rate, median = F.col("per_employee"), F.col("median")
-    direction = F.when(rate > median * factor, "high").when(rate < median / factor, "low")
-    return (
-        rated.join(broadcast_if_fits(medians), "sector")
-        .select(*rated.columns, median.alias("sector_median"), direction.alias("direction"))
-        .dropna(subset="direction")
+        .withColumn("rate", _fraction((typed.revenue * 100).cast("long"), typed.employees))
     )
+    middles = materialize(middle_values(rated, "sector", "rate"))
+    rate, lower, upper = map(F.col, ("rate", "lower", "upper"))
+    # The rate and the median, over their common denominator.
+    own = 2 * rate.cents * lower.heads * upper.heads
+    typical = rate.heads * (lower.cents * upper.heads + upper.cents * lower.heads)
+    direction = F.when(own > typical * factor, "high").when(own * factor < typical, "low")
+    shown = {
+        "per_employee": _in_euros(rate),
+        "sector_median": (_in_euros(lower) + _in_euros(upper)) / 2,
+        "direction": direction,
+    }
+    judged = rated.join(broadcast_if_fits(middles), "sector").withColumns(shown)
+    return judged.select("pib", "sector", "revenue", "employees", *shown).dropna(subset="direction")
+
+
+def _fraction(cents: Column, heads: Column) -> Column:
+    """A struct that sorts by cents per head; 62 binary places tell any two such fractions apart."""
+    digits, rest = [], cents
+    for place in range(3):
+        digits.append(F.call_function("div", rest, heads).alias(f"digits_{place}"))
+        rest = F.shiftleft(rest % heads, 31)
+    return F.struct(*digits, cents.cast("decimal(18,0)").alias("cents"), heads.alias("heads"))
+
+
+def _in_euros(fraction: Column) -> Column:
+    return (fraction.cents / 100).cast("double") / fraction.heads
 
 
 def revenue_quantiles(

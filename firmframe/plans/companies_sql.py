@@ -115,11 +115,20 @@ FROM ({PUBLISH_TYPED_COMPANIES})
 WHERE grad IS NOT NULL AND sector IS NOT NULL AND revenue > 0 QUALIFY place <= 10"""
 
 REVENUE_OUTLIERS = f"""
-SELECT *, CASE WHEN per_employee > 20 * sector_median THEN 'high'
-               WHEN per_employee < sector_median / 20 THEN 'low' END AS direction
-FROM (SELECT pib, sector, revenue, employees, revenue::DOUBLE / employees AS per_employee,
-             median(revenue::DOUBLE / employees) OVER (PARTITION BY sector) AS sector_median
-      FROM ({PUBLISH_TYPED_COMPANIES}) WHERE sector IS NOT NULL AND revenue > 0 AND employees > 0)
+WITH rated AS (
+    SELECT pib, sector, revenue, employees, revenue::DOUBLE / employees AS per_employee,
+           {{cents: (revenue::DECIMAL(38, 2) * 100)::HUGEINT, heads: employees::HUGEINT}} AS rate
+    FROM ({PUBLISH_TYPED_COMPANIES}) WHERE sector IS NOT NULL AND revenue > 0 AND employees > 0),
+sectors AS (
+    SELECT sector, median(per_employee) AS sector_median,
+           list(rate ORDER BY rate.cents * 10000000000000000000 // rate.heads) AS rates,
+           rates[(count(*) + 1) // 2] AS a, rates[count(*) // 2 + 1] AS b
+    FROM rated GROUP BY sector)
+SELECT pib, sector, revenue, employees, per_employee, sector_median,
+       CASE WHEN own > 20 * typical THEN 'high' WHEN 20 * own < typical THEN 'low' END AS direction
+FROM (SELECT *, 2 * rate.cents * a.heads * b.heads AS own,
+             rate.heads * (a.cents * b.heads + b.cents * a.heads) AS typical
+      FROM rated JOIN sectors USING (sector))
 WHERE direction IS NOT NULL"""
 
 # The exact figures that the two estimating queries must come close to.

@@ -11,10 +11,11 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
@@ -27,14 +28,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_data_dir():
+def data_dir(tables_root, request):
+    return os.path.join(tables_root, request.config.getoption("--tables"))
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(tables_root):
     """Tables with enough rows to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(tables_root, "sf0.1")
 
 
 @pytest.fixture

@@ -68,6 +68,9 @@ CASES = {
             "atest@firma.invalid": None,
             "a@firma.invalid|Tel": "a@firma.invalid|Tel",
             "šef@firma.invalid": None,
+            "\U0001d401abc@firma.invalid": None,
+            "abc@firma.invalid\U0001d401": None,
+            "\U0001f600abc@firma.invalid": "abc@firma.invalid",
             "đuro.b@firma.invalid": ".b@firma.invalid",
             None: None,
         },

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from firmframe.learning import company_models, linkage, page_kind
+from firmframe.learning.word_model import WordModel
 from firmframe.sources.folders import Location, replace_table
 from firmframe.sources.workspace import materialize
 
@@ -27,7 +28,7 @@ def classify_page_kind(captures: DataFrame, labels: DataFrame, output_dir: str)
     """``WordModel.load`` reads the saved model for ``page_kind.classify``."""
     model = page_kind.train(captures, labels)
     predictions = page_kind.classify(captures, model)
-    return _store(output_dir, model.model, predictions, lambda rows: page_kind.agreement(rows, labels))
+    return _store(output_dir, model, predictions, lambda rows: page_kind.agreement(rows, labels))
 
 
 def predict_sector(typed: DataFrame, output_dir: str) -> TrainingResult:
@@ -35,7 +36,7 @@ def predict_sector(typed: DataFrame, output_dir: str) -> TrainingResult:
     typed = materialize(typed.select("pib", "naziv", "sector"))
     model = company_models.train_sector(typed)
     predictions = company_models.predict_sector(typed, model)
-    return _store(output_dir, model.model, predictions, company_models.sector_accuracy)
+    return _store(output_dir, model, predictions, company_models.sector_accuracy)
 
 
 def estimate_revenue(typed: DataFrame, output_dir: str) -> TrainingResult:
@@ -61,7 +62,7 @@ def segment_companies(companies: DataFrame, output_dir: str) -> DataFrame:
 
 def _store(
     output_dir: str,
-    model: PipelineModel | None,
+    model: PipelineModel | WordModel | None,
     predictions: DataFrame,
     evaluate: Callable[[DataFrame], DataFrame],
 ) -> TrainingResult:

@@ -1,8 +1,10 @@
 """Models on typed companies: sector from name, revenue from size, and size segments."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +14,13 @@ from firmframe.functions.cleaning import fold_letters
 from firmframe.learning.word_model import WordModel, words_of
 from firmframe.sources.workspace import materialize, materialize_measured
 
-# Sectors and cities are hashed into this many weights, so dirty city names cannot grow the model.
-_REVENUE_FEATURES = 512
+log = logging.getLogger(__name__)
+
+_CATEGORIES = ["size_class", "sector", "grad"]
+_MAX_ITERATIONS = 300
 
-# Natural logarithms of the least and the greatest revenue that a record can hold, roughly.
+# Natural logarithms of the least and the greatest revenue that a record can hold, roughly. Estimates are
+# kept between them, so that they are positive and finite for any input.
 _LOG_REVENUE_RANGE = (-5.0, 37.0)
 
 _POINT = ("log_revenue", "log_employees")
@@ -55,14 +60,16 @@ def sector_accuracy(predicted: DataFrame) -> DataFrame:
 
 
 def train_revenue(typed: DataFrame) -> PipelineModel | None:
-    """Fit log revenue to log head count, sector and city, in one pass; ``None`` without examples."""
+    """Fit log revenue to log head count, with a weight for each sector and city; ``None`` without examples."""
     known = _with_revenue_inputs(typed.where(~is_held_out() & (typed.revenue > 0)))
     if known.isEmpty():
         return None
-    inputs = ["log_employees", "size_class", "sector", "grad"]
+    numbers, indicators = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("number", "indicators"))
     stages = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_REVENUE_FEATURES),
-        LinearRegression(solver="normal", regParam=1e-3, standardization=False),
+        StringIndexer(inputCols=_CATEGORIES, outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=indicators),
+        VectorAssembler(inputCols=["log_employees", *indicators], outputCol="features"),
+        LinearRegression(regParam=1e-3, standardization=False),
     ]
     return Pipeline(stages=stages).fit(known.withColumn("label", F.log("revenue")))
 
@@ -110,8 +117,11 @@ def segment_companies(companies: DataFrame, segments: int = 6) -> tuple[DataFram
     )
     if n_points:
         vectors = points.withColumn("features", array_to_vector(F.array(*_POINT)))
-        learner = KMeans(k=segments, seed=1, maxIter=50, tol=0.01, predictionCol="cluster")
-        clustered = learner.fit(vectors).transform(vectors)
+        learner = KMeans(k=segments, seed=1, maxIter=_MAX_ITERATIONS, tol=0.01, predictionCol="cluster")
+        model = learner.fit(vectors)
+        if model.summary.numIter == _MAX_ITERATIONS:
+            log.warning("The segments had not settled after %d iterations", _MAX_ITERATIONS)
+        clustered = model.transform(vectors)
     else:
         clustered = points.withColumn("cluster", F.lit(0))
     means = [f"mean_{name}" for name in _POINT]
@@ -134,4 +144,5 @@ def _with_revenue_inputs(typed: DataFrame) -> DataFrame:
     """The size class lets the fit bend, and gives an unknown head count a weight of its own."""
     log_employees = F.log1p("employees")
     size_class = F.coalesce(F.ceil(log_employees).cast("string"), F.lit("unknown"))
-    return typed.withColumns({"log_employees": log_employees, "size_class": size_class})
+    inputs = typed.withColumns({"log_employees": log_employees, "size_class": size_class})
+    return inputs.fillna({"log_employees": 0.0, "sector": "unknown", "grad": "unknown"})

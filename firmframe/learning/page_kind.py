@@ -29,7 +29,7 @@ def train(captures: DataFrame, labels: DataFrame) -> WordModel:
 
 def classify(captures: DataFrame, model: WordModel) -> DataFrame:
     """The ``predicted_kind`` of every capture."""
-    predicted = model.predict(_with_words(captures), "predicted_kind").distinct()
+    predicted = model.predict(_with_words(captures), "predicted_kind")
     return predicted.select("page_id", is_held_out().alias("held_out"), "predicted_kind")
 
 

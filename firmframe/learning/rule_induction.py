@@ -65,6 +65,9 @@ def learn_extraction_rules(
     matched = F.isnotnull("is_known")
     per_company = materialize(
         _readings(_company_snippets(captures, rules))
+        # However often a page was captured, each of its values then comes once per place.
+        .groupBy("pib", "value", "extracted", *_PLACE)
+        .agg(*_days_in_use())
         .join(known, ["pib", "field", "value"], "left")
         .groupBy(F.struct("pib", "field").alias("subject"), *_PLACE)
         .agg(

@@ -2,65 +2,86 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmframe.functions.text import all_matches, null_to_empty
-from firmframe.sources.workspace import materialize_measured
+from firmframe.operators.sizing import broadcast_if_fits
+from firmframe.sources.workspace import materialize, materialize_measured, release
 
-_VOCABULARY_SIZE = 20_000
-_FEWEST_OCCURRENCES = 3
+# Every word is hashed into one of this many slots, so the model stays bounded without dropping any.
+_SLOTS = 1 << 22
 
-# With the usual smoothing of 1, the thousands of absent words would outvote a rare answer's own.
-_SMOOTHING = 0.1
+# The slot that every text has. It counts the examples, and holds an answer's score before any word.
+_EVERY_TEXT = -1
+
+# Imaginary occurrences of each word, shared among the answers by their size. Equal shares would let
+# the many absent words outvote a rare answer's own.
+_SMOOTHING = 5.0
+
+# Shuffling every word of every text costs far more than a large broadcast.
+_BROADCAST_BYTES = 64 << 20
 
 
 def words_of(text: Column) -> Column:
-    """The distinct lower-cased words, after an empty one that keeps any vocabulary non-empty."""
-    return F.array_distinct(F.array_prepend(all_matches(F.lower(null_to_empty(text)), r"\p{L}+"), ""))
+    """The lower-cased words; none if the text is null."""
+    return all_matches(F.lower(null_to_empty(text)), r"\p{L}+")
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """Bernoulli naive Bayes over a ``words`` column.
+    """Bernoulli naive Bayes over a ``words`` column, as a table of ``slot``, ``answer`` and ``gain``.
 
-    Training only counts words per answer, in two passes whatever the number of examples, and a few
-    wrong answers barely move the counts. Without examples there is no model and it predicts null.
+    Training only counts words per answer, in one pass whatever the number of examples, and a few
+    wrong answers barely move the counts. Without examples the table is empty and it predicts null.
     """
 
-    model: PipelineModel | None
+    gains: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "WordModel":
         """Learn from rows of ``words`` and the right ``answer``."""
-        summary = F.struct(F.count("*"), F.sort_array(F.collect_set("answer")))
-        examples, (n_examples, answers) = materialize_measured(examples.select("words", "answer"), summary)
-        if not n_examples:
-            return cls(None)
-        stages = [
-            CountVectorizer(
-                inputCol="words",
-                outputCol="features",
-                binary=True,
-                vocabSize=_VOCABULARY_SIZE,
-                minDF=min(_FEWEST_OCCURRENCES, n_examples),
-            ),
-            NaiveBayes(modelType="bernoulli", smoothing=_SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=answers),
-        ]
-        label = F.array_position(F.lit(answers), examples.answer) - 1
-        return cls(Pipeline(stages=stages).fit(examples.withColumn("label", label)))
+        count, size, is_word = F.col("count"), F.col("size"), F.col("slot") != _EVERY_TEXT
+        counts = examples.select("answer", _slots()).groupBy("slot", "answer").count()
+        counts, n_examples = materialize_measured(counts, F.sum(F.when(~is_word, count)))
+        sizes = materialize(counts.where(~is_word).select("answer", count.alias("size")))
+
+        imagined = _SMOOTHING * size / (n_examples or 1)
+        # Both are relative to a word never seen with the answer, which is the same for all answers.
+        if_present, if_absent = F.log1p(count / imagined), F.log1p(-count / (size + imagined))
+        seen = counts.join(broadcast_if_fits(sizes), "answer")
+        of_words = seen.where(is_word).select("slot", "answer", if_present - if_absent)
+        at_start = seen.groupBy(F.lit(_EVERY_TEXT).alias("slot"), "answer").agg(
+            F.sum(F.when(is_word, if_absent).otherwise(F.log(size)))
+        )
+        gains = of_words.union(at_start).toDF("slot", "answer", "gain")
+        # Whole numbers add up alike in any order, so equal texts get equal answers.
+        model = cls(materialize(gains.withColumn("gain", F.round(gains.gain * 1e6).cast("long"))))
+        release(counts, sizes)
+        return model
 
     @classmethod
     def load(cls, path: str) -> "WordModel":
-        return cls(PipelineModel.load(path))
+        return cls(SparkSession.active().read.parquet(path))
+
+    def save(self, path: str) -> None:
+        self.gains.write.parquet(path)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Replace ``words`` with the likeliest answer, in a column of the given name."""
-        if self.model is None:
-            return rows.drop("words").withColumn(name, F.lit(None).cast("string"))
-        predicted = F.col("predicted").alias(name)
-        return self.model.transform(rows).select(*rows.columns, predicted).drop("words")
+        """Replace ``words`` with the likeliest answer. Rows equal in all other columns become one."""
+        others = [column for column in rows.columns if column != "words"]
+        if self.gains.isEmpty():
+            return rows.select(*others, F.lit(None).cast("string").alias(name)).distinct()
+        return (
+            rows.select(*others, _slots())
+            .join(broadcast_if_fits(self.gains, _BROADCAST_BYTES), "slot")
+            .groupBy(*others, "answer")
+            .agg(F.sum("gain").alias("score"))
+            .groupBy(*others)
+            .agg(F.max(F.struct("score", "answer")).answer.alias(name))
+        )
+
+
+def _slots() -> Column:
+    slots = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(_SLOTS)))
+    return F.explode(F.array_distinct(F.array_append(slots, _EVERY_TEXT))).alias("slot")

@@ -53,8 +53,8 @@ def similar_company_names(results: DataFrame, threshold: float = 0.75) -> DataFr
 def _with_both(pairs: DataFrame, named_sets: DataFrame) -> DataFrame:
     """Add ``of_a`` and ``of_b``, the name and trigrams behind each id of a pair."""
     details = named_sets.select("id", F.struct("name", "grams"))
-    with_a = salted_join(pairs, details.toDF("a", "of_a"), "a", spread_by=["b"])
-    return with_a.join(details.toDF("b", "of_b"), "b")
+    with_a = materialize(salted_join(pairs, details.toDF("a", "of_a"), "a", spread_by=["b"]))
+    return salted_join(with_a, details.toDF("b", "of_b"), "b", spread_by=["a"])
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ def is_small(rows: DataFrame, limit: int = _SMALL_BYTES) -> bool:
     return estimated_bytes(rows) <= min(limit, threshold)
 
 
-def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+def broadcast_if_fits(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """The rows, marked for broadcast if they are few enough and otherwise left to be shuffled."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= limit else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -46,6 +46,24 @@ def test_page_kinds_agree_with_held_out_labels(spark, large_data_dir, tmp_path):
     assert rows(later, "predicted_kind") == [("error",)]
 
 
+def test_a_rare_word_decides_among_very_many_common_ones(spark):
+    common = [f"w{n}" for n in range(25_000)]
+    examples = [(common, answer) for answer in "abc" for _ in range(3)]
+    examples[3] = ([*common, "telling"], "b")
+    model = WordModel.fit(frame(spark, "words array<string>, answer string", examples))
+    asked = frame(spark, "id int, words array<string>", [(1, ["w1", "telling"]), (2, ["w1"])])
+    assert rows(model.predict(asked, "answer")) == [(1, "b"), (2, "c")]
+
+
+def test_every_city_has_a_weight_of_its_own(spark):
+    revenues = [100 * (1 + n % 7) for n in range(600)]
+    companies = [{"pib": f"{n:03}1", "grad": str(n), "revenue": Decimal(r)} for n, r in enumerate(revenues)]
+    table = frame(spark, TYPED, companies)
+    estimated = company_models.estimate_revenue(table, company_models.train_revenue(table))
+    estimates = [estimate for _, estimate in rows(estimated.select("revenue", "estimated_revenue").distinct())]
+    assert len(estimates) == 7 and estimates == sorted(set(estimates))
+
+
 @pytest.mark.parametrize(("labelled", "expected"), [([], None), ([(1, "profile")], "profile")])
 def test_held_out_and_uncaptured_labels_teach_nothing(spark, labelled, expected):
     pages = captures(spark, profile("a", None), profile("b", "<form>", page_id=5))

@@ -21,9 +21,14 @@ def without_byte_order_mark(content: Column) -> Column:
 
 
 def split_records(content: Column) -> Column:
+    """The records of a whole file, which may start with a byte-order mark."""
+    return find_records(without_byte_order_mark(content))
+
+
+def find_records(text: Column) -> Column:
     """The text of each comma-separated record; LF, CRLF and CR end one, empty lines are skipped."""
     cell = rf'(?:"{QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-    return all_matches(without_byte_order_mark(content), rf"(?=[^\r\n]){cell}(?:,{cell})*+")
+    return all_matches(text, rf"(?=[^\r\n]){cell}(?:,{cell})*+")
 
 
 def ends_inside_quotes(record: Column, delimiter: Column | str = ",") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from firmframe.operators import cleaning, result_files
 from firmframe.sources import result_csv
 from firmframe.sources.folders import Location, replace_table
-from firmframe.sources.workspace import cached
+from firmframe.sources.workspace import cached, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -29,30 +29,23 @@ class CleaningReport:
 
 
 def clean_results(spark: SparkSession, path: str) -> CleaningReport | None:
-    """Audit the result CSV and replace it with its cleaned rows, in one pass over it.
+    """Audit the result CSV and replace it with its cleaned rows, in the same order.
 
     Repairs are not safe to repeat ('1.0.0' would lose one '.0' each time), so a CSV to which nothing
     was appended since it was cleaned is left alone, and ``None`` is returned. That makes it safe to
     run the job again after a stop at any point.
     """
     Location(spark, path).finish_replacement()
-    runs = result_csv.run_names(spark, path)
-    if not runs:
-        result_csv.require_utf8(spark, path)
-    elif runs[-1] == _CLEANED:
+    if result_csv.run_names(spark, path)[-1:] == [_CLEANED]:
         log.info("%s is already clean", path)
         return None
-    stored = result_csv.read_results_csv(spark, path)
-    cleaning.require_columns(stored)
-    preview = result_csv.first_records(
-        spark,
-        path,
-        cleaning.PREVIEW_ROWS,
-        lambda records: cleaning.clean_results(records).select(*cleaning.PREVIEW_COLUMNS),
-    )
     audit = Observation()
-    cleaned = cleaning.clean_results(stored.observe(audit, *cleaning.audit_counts()))
-    result_csv.overwrite_results_csv(cleaned, path, _CLEANED)
+    with scratch_tables():
+        stored = result_csv.read_in_order(spark, path)
+        cleaning.require_columns(stored)
+        cleaned = cleaning.clean_results(stored.observe(audit, *cleaning.audit_counts()))
+        result_csv.overwrite_results_csv(cleaned, path, _CLEANED)
+    preview = result_csv.first_records(spark, path, cleaning.PREVIEW_ROWS, cleaning.PREVIEW_COLUMNS)
     report = CleaningReport(**audit.get, preview=preview)
     log.info("Cleaned %s: %s", path, report)
     return report

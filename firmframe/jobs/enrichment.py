@@ -1,7 +1,8 @@
 """Look-up runs: from keys and captured pages to records in a result CSV."""
 
 import logging
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +10,26 @@ from pyspark.sql import functions as F
 from firmframe.functions.cleaning import repair_pib
 from firmframe.jobs.cleaning import CleaningReport, clean_results
 from firmframe.operators import lookup
-from firmframe.operators.keys import clean_keys, decode_uploads, rejected_uploads, upload_keys
+from firmframe.operators.keys import as_uploads, clean_keys, decode_uploads, rejected_uploads, upload_keys
+from firmframe.operators.ordered import in_order
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import PROFILE_FIELDS
 from firmframe.sources import result_csv
 from firmframe.sources.folders import Location, replace_table
-from firmframe.sources.key_files import read_key_lines
+from firmframe.sources.key_files import LINE_ORDER, read_key_lines
 from firmframe.sources.tables import read_pages
-from firmframe.sources.workspace import materialize
+from firmframe.sources.workspace import materialize, materialize_measured, scratch_tables
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
+    """Counts of key lines, and where the table of those that were not saved is."""
+
     n_saved: int
     n_keys: int
+    skipped_path: str = field(default="", compare=False)
 
 
 @dataclass(frozen=True)
@@ -47,21 +52,27 @@ def enrich_companies(
 ) -> RunReport | None:
     """Look up every key in the key files and append the records found to the result CSV.
 
-    If the keys cannot be read or a write fails, the error is raised and the CSV is unchanged. A run
-    with a ``run_name`` is appended once: repeating it does nothing and returns ``None``.
+    Records are in the order of their keys. The other keys go, with their ``status``, to a table named
+    after the run in ``OUTPUT.skipped``. If the keys cannot be read or a write fails, the error is raised
+    and the CSV is unchanged. A run with a ``run_name`` is appended once: repeating it does nothing and
+    returns ``None``.
     """
     if run_name in result_csv.run_names(spark, output_path):
         log.info("Run %s is already in %s", run_name, output_path)
         return None
-    keys = materialize(clean_keys(read_key_lines(spark, keys_path).select("line_id", "value")))
-    counts = Observation()
-    answered = lookup.enrich_keys(keys, read_pages(spark, captures_path), rules)
-    answered = answered.sortWithinPartitions("line_id").observe(
-        counts, F.count_if(lookup.is_saved()).alias("n_saved"), F.count("*").alias("n_keys")
-    )
-    result_csv.append_results_csv(lookup.to_result_record(answered), output_path, run_name)
-    report = RunReport(**counts.get)
-    log.info("Saved %d of %d keys to %s", report.n_saved, report.n_keys, output_path)
+    run_name = result_csv.checked_run_name(run_name or uuid.uuid4().hex)
+    order, skipped_path = ("key_file", *LINE_ORDER), f"{output_path.rstrip('/')}.skipped/{run_name}"
+    with scratch_tables():
+        keys = materialize(clean_keys(read_key_lines(spark, keys_path)))
+        answered, (n_saved, n_keys) = materialize_measured(
+            lookup.enrich_keys(keys, read_pages(spark, captures_path), rules),
+            F.struct(F.count_if(lookup.is_saved()), F.count("*")),
+        )
+        Location(spark, skipped_path).replace(lookup.skipped_keys(answered, *order).write.parquet)
+        records = in_order(lookup.to_result_record(answered, *order), *order).drop(*order)
+        result_csv.append_results_csv(records, output_path, run_name)
+    report = RunReport(n_saved, n_keys, skipped_path)
+    log.info("Saved %d of %d keys to %s; the others are in %s", n_saved, n_keys, output_path, skipped_path)
     return report
 
 
@@ -112,23 +123,25 @@ def resume_enrichment(
 def enrich_key_files(
     uploads: DataFrame, captures: DataFrame, output_dir: str, rules: SiteRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Run the look-up for many uploaded key files at once; returns saved and total keys per upload.
+    """Look up many uploaded key files at once; returns saved, skipped and total keys per upload.
 
-    ``output_dir`` gets ``results``, a CSV whose ``upload_id`` and ``seq`` columns give each upload's
-    records and their order, and the tables ``rejected`` and ``summary``.
+    ``output_dir`` gets ``results``, a CSV whose ``upload_id`` and ``seq`` columns give each
+    upload's records and their order, and four tables: the ``skipped`` keys with their status, the same
+    keys as uploads to ``retry``, the ``rejected`` uploads and the ``summary``.
     """
-    spark = uploads.sparkSession
-    decoded = decode_uploads(uploads)
+    decoded, names = decode_uploads(uploads), uploads.select("upload_id", "file_name")
     replace_table(rejected_uploads(decoded), f"{output_dir}/rejected")
-    answered = materialize(lookup.enrich_keys(materialize(upload_keys(decoded)), captures, rules))
-    records = lookup.to_result_record(answered, "upload_id", "seq")
-    Location(spark, f"{output_dir}/results").replace(result_csv.csv_writer(records).save)
-
-    counts = answered.groupBy("upload_id").agg(
-        F.count_if(lookup.is_saved()).alias("n_saved"), F.count("*").alias("n_keys")
-    )
-    summary = uploads.select("upload_id", "file_name").join(counts, "upload_id", "left").fillna(0)
-    return replace_table(summary, f"{output_dir}/summary")
+    with scratch_tables():
+        answered = materialize(lookup.enrich_keys(materialize(upload_keys(decoded)), captures, rules))
+        records = lookup.to_result_record(answered, "upload_id", "seq")
+        Location(uploads.sparkSession, f"{output_dir}/results").replace(result_csv.csv_writer(records).save)
+        skipped = replace_table(lookup.skipped_keys(answered, "upload_id", "seq"), f"{output_dir}/skipped")
+        replace_table(names.join(as_uploads(skipped), "upload_id"), f"{output_dir}/retry")
+
+        saved = lookup.is_saved()
+        counts = answered.groupBy("upload_id").agg(F.count_if(saved), F.count_if(~saved), F.count("*"))
+        summary = names.join(counts.toDF("upload_id", "n_saved", "n_skipped", "n_keys"), "upload_id", "left")
+        return replace_table(summary.fillna(0), f"{output_dir}/summary")
 
 
 def enrich_without_walls(

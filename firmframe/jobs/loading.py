@@ -57,5 +57,4 @@ def page_store(spark: SparkSession, path: str) -> MergeTable:
         landed = captures.withColumn("final_url", landing_url())
         return current_captures(landed).select(*captures.columns)
 
-    # Look-ups read the store far more often than it is loaded, so no changes are left waiting.
-    return MergeTable(spark, path, TABLES["page_captures"], current, max_changes=0)
+    return MergeTable(spark, path, TABLES["page_captures"], current, key="url")

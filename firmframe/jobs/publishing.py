@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmframe.functions.cleaning import is_valid_pib, repair_pib
-from firmframe.operators import companies, market
+from firmframe.operators import companies, market, register
 from firmframe.operators.contact_book import contact_list
+from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import TABLES
 from firmframe.sources.folders import Location, replace_table
 from firmframe.sources.merge_table import MergeTable
 from firmframe.sources.result_csv import csv_writer
-from firmframe.sources.workspace import materialize
+from firmframe.sources.workspace import materialize, scratch_tables
 
 
 class CompanyMaster:
@@ -20,11 +21,7 @@ class CompanyMaster:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.companies = MergeTable(
-            spark,
-            f"{folder}/companies",
-            companies.MASTER_SCHEMA,
-            companies.combine_master_rows,
-            max_changes=0,
+            spark, f"{folder}/companies", companies.MASTER_SCHEMA, companies.combine_master_rows, key="pib"
         )
         self.quarantine = MergeTable(
             spark, f"{folder}/quarantine", TABLES["result_rows"], lambda rows: rows.distinct()
@@ -48,6 +45,16 @@ def publish_typed_companies(records: DataFrame, codes: DataFrame, output_dir: st
     return replace_table(typed.select(*market.TYPED_COLUMNS), f"{output_dir}/companies")
 
 
+def publish_profile_register(
+    captures: DataFrame, keys: DataFrame, output_dir: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Replace the tables ``register``, which is returned, and ``without_pib`` in ``output_dir``."""
+    with scratch_tables():
+        profiles = materialize(register.stated_profiles(captures, rules))
+        replace_table(register.pages_without_pib(profiles), f"{output_dir}/without_pib")
+        return replace_table(register.profile_register(profiles, keys), f"{output_dir}/register")
+
+
 def export_contact_list(records: DataFrame, path: str) -> None:
     """Replace the CSV at ``path`` with the companies that can be reached."""
     listed = contact_list(companies.latest_records(records, "naziv", "grad", "email", "telefon"))

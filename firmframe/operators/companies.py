@@ -45,6 +45,15 @@ def latest_records(records: DataFrame, *fields: str) -> DataFrame:
     return latest_per(narrow, "pib", _SAVING_ORDER).drop(*_SAVING_ORDER)
 
 
+def mark_newest(numbered: DataFrame) -> DataFrame:
+    """Add ``is_newest``, which is true for the highest ``position`` of each non-null ``pib``."""
+    numbered = materialize(numbered)
+    newest = numbered.dropna(subset="pib").groupBy("pib").agg(F.max("position").alias("position"))
+    # Joining on the position rather than the tax ID leaves no hot key.
+    marked = numbered.join(newest.select("position", F.lit(True).alias("is_newest")), "position", "left")
+    return marked.fillna({"is_newest": False})
+
+
 def best_known_record(records: DataFrame) -> DataFrame:
     """Per company, the latest known value of every field; an emptier record erases nothing."""
 

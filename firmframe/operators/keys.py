@@ -70,6 +70,12 @@ def upload_keys(decoded: DataFrame) -> DataFrame:
     )
 
 
+def as_uploads(keys: DataFrame) -> DataFrame:
+    """Each upload's keys in ``seq`` order as the ``content`` of a key file, no larger than the upload."""
+    lines = F.array_append(F.sort_array(F.collect_list(F.struct("seq", "pib"))).pib, "")
+    return keys.groupBy("upload_id").agg(F.array_join(lines, "\n").cast("binary").alias("content"))
+
+
 def key_list_quality(lines: DataFrame) -> DataFrame:
     """Per key file: blank, distinct, malformed and repairable keys, and those asked for before."""
     per_key = (

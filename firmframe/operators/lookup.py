@@ -112,10 +112,15 @@ def to_result_record(answered: DataFrame, *identity: str) -> DataFrame:
     return answered.where(is_saved()).select(*identity, "pib", *fields)
 
 
+def skipped_keys(answered: DataFrame, *identity: str) -> DataFrame:
+    """The rows that were not saved, with the reason and the link that was followed, if any."""
+    return answered.where(~is_saved()).select(*identity, "pib", "status", "profile_url")
+
+
 def enrich_keys(keys: DataFrame, captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Every key line with its ``status`` and, if it is saved, its company's seven fields."""
+    """Every key line with its ``status``, its ``profile_url`` and, if it is saved, its company's seven fields."""
     answers = look_up_fields(distinct_keys(keys), captures, rules)
-    return answer_lines(keys, answers.select("pib", "status", *PROFILE_FIELDS))
+    return answer_lines(keys, answers.select("pib", "status", "profile_url", *PROFILE_FIELDS))
 
 
 def searched_keys(captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:

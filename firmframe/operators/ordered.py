@@ -17,6 +17,22 @@ from firmframe.sources.workspace import materialize
 
 _SLICE = "_slice"
 
+# Part files are numbered with five digits, so the names of more would not sort in order.
+_MAX_ORDERED_PARTS = 100_000
+
+
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows sorted across many partitions, so that files written from them are in order by name."""
+    n_parts = min(fitting_partitions(rows), _MAX_ORDERED_PARTS)
+    return rows.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+
+
+def with_overall_totals(rows: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
+    """Add each amount's sum over all rows up to and including this one."""
+    everything = GroupOrder("_everything", order)
+    sliced = everything.slice(rows.withColumn(everything.group, F.lit(0)))
+    return everything.with_running_totals(sliced, **amounts).drop(everything.group, _SLICE)
+
 
 @dataclass(frozen=True)
 class GroupOrder:

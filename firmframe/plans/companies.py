@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmframe.jobs import publishing
 from firmframe.operators import companies, contact_book, market, monitoring, similarity
 from firmframe.operators.frames import split_by_range
-from firmframe.sources.result_csv import read_results_csv
+from firmframe.sources.result_csv import read_part_files
 from firmframe.sources.tables import read_table
 from firmframe.sources.workspace import new_folder
 
@@ -44,7 +44,7 @@ def export_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported CSV of companies that can be reached."""
     path = new_folder(spark, "contacts")
     publishing.export_contact_list(_records(spark, data_dir), path)
-    return read_results_csv(spark, path)
+    return read_part_files(spark, path)
 
 
 def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

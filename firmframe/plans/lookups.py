@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmframe.functions.cleaning import is_valid_pib
-from firmframe.jobs import enrichment, loading
+from firmframe.jobs import enrichment, loading, publishing
 from firmframe.operators import cleaning, companies, keys, links, lookup, run_reports
 from firmframe.schemas import PROFILE_FIELDS, RESULT_COLUMNS, STORED_COLUMNS
 from firmframe.sources import key_files
-from firmframe.sources.result_csv import append_results_csv, read_results_csv
+from firmframe.sources.result_csv import append_results_csv, read_part_files, read_results_csv
 from firmframe.sources.tables import read_table, table_path
 from firmframe.sources.workspace import new_folder
 
@@ -97,7 +97,15 @@ def enrich_key_files(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = read_table(spark, data_dir, "key_uploads")
     enrichment.enrich_key_files(uploads, _captures(spark, data_dir), output)
     numbers = {name: F.col(name).cast("long") for name in ("upload_id", "seq")}
-    return read_results_csv(spark, f"{output}/results").withColumns(numbers).fillna("")
+    return read_part_files(spark, f"{output}/results").withColumns(numbers).fillna("")
+
+
+def report_skipped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a run over the uploaded key files did not save, and why."""
+    output = new_folder(spark, "upload-results")
+    uploads = read_table(spark, data_dir, "key_uploads")
+    enrichment.enrich_key_files(uploads, _captures(spark, data_dir), output)
+    return spark.read.parquet(f"{output}/skipped")
 
 
 def enrich_without_walls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +149,12 @@ def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.reconcile(stored, cleaning.clean_results(fresh))
 
 
+def build_profile_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored register of every company whose profile was captured, asked for or not."""
+    asked, captures = clean_keys(spark, data_dir), _captures(spark, data_dir)
+    return publishing.publish_profile_register(captures, asked, new_folder(spark, "register"))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "key_lines")
 

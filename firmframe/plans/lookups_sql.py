@@ -8,6 +8,8 @@ from firmframe.plans.pages_sql import (
     FLAG_BLOCKED,
     PAGE_TEXT,
     PROFILE_LINKS,
+    SPACE,
+    USABLE_PROFILE_RECORDS,
     stripped,
 )
 from firmframe.plans.results_sql import cleaned, cleaned_columns
@@ -37,7 +39,7 @@ def _looked_up(keys: str, eligible: str = "true") -> str:
     LEFT JOIN newest AS profile ON profile.url = profile_url"""
 
 
-READ_KEY_LINES = r"SELECT regexp_replace(value, '^\x{feff}', ' \0') AS value FROM key_lines"
+READ_KEY_LINES = "SELECT value FROM key_lines"
 
 _KEYS = f"SELECT line_id, file_id, queued_at, {stripped('value')} AS pib FROM key_lines WHERE pib <> ''"
 _DISTINCT_KEYS = f"SELECT pib, count(*) AS n_lines FROM ({_KEYS}) GROUP BY pib"
@@ -102,6 +104,9 @@ ENRICH_KEY_FILES = f"""
 SELECT upload_id, seq, pib, {_FILLED_FIELDS}
 FROM ({_looked_up(LOAD_KEY_FILES)}) JOIN {_PROFILES} USING (profile_page_id)"""
 
+REPORT_SKIPPED_KEYS = f"""
+SELECT upload_id, seq, pib, status, profile_url FROM ({_looked_up(LOAD_KEY_FILES)}) WHERE status <> 'saved'"""
+
 ENRICH_WITHOUT_WALLS = f"""
 WITH last_ids AS (SELECT max(page_id) FROM page_captures GROUP BY url)
 SELECT pib, profile_page_id AS page_id, captured_at, {FIELDS},
@@ -161,3 +166,11 @@ SELECT pib, CASE WHEN fresh.pib IS NULL THEN 'only_stored' WHEN kept.pib IS NULL
                  WHEN concat({_DIFFERING}) = '' THEN 'same' ELSE 'changed' END AS status,
        CASE WHEN status = 'changed' THEN concat_ws(',', {_DIFFERING}) END AS changed_fields
 FROM ({UPSERT_COMPANY_MASTER}) AS kept FULL JOIN fresh USING (pib)"""
+
+BUILD_PROFILE_REGISTER = f"""
+SELECT *, pib IN (SELECT pib FROM ({_KEYS})) AS requested
+FROM (SELECT regexp_extract(text, 'PIB[:{SPACE}]*([0-9]{{8}})(?:[^0-9]|$)', 1) AS pib,
+             page_id, url, captured_at, {FIELDS}
+      FROM ({USABLE_PROFILE_RECORDS}) JOIN ({PAGE_TEXT}) USING (page_id))
+WHERE pib <> ''
+QUALIFY row_number() OVER (PARTITION BY pib ORDER BY captured_at DESC, page_id DESC) = 1"""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from firmframe.jobs import cleaning as cleaning_jobs
 from firmframe.jobs import loading
-from firmframe.operators import cleaning, keys, result_files
-from firmframe.operators.frames import split_by_range
+from firmframe.operators import cleaning, companies, keys, result_files
+from firmframe.operators.frames import ranges_between, split_by_range
+from firmframe.operators.ordered import in_order
 from firmframe.schemas import RESULT_COLUMNS, STORED_COLUMNS
 from firmframe.sources import result_csv
 from firmframe.sources.tables import read_table
@@ -114,6 +115,17 @@ def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_csv.read_results_csv(spark, path).select(*typed)
 
 
+def keep_record_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records by position after three ever larger appends and a cleaning, with each company's newest."""
+    rows, path = _rows(spark, data_dir), new_folder(spark, "results")
+    borders = rows.agg(F.percentile_approx("row_id", [0.2, 0.5])).first()[0] or []
+    for inside in ranges_between("row_id", borders):
+        result_csv.append_results_csv(in_order(rows.where(inside), "row_id").select(*RESULT_COLUMNS), path)
+    cleaning_jobs.clean_results(spark, path)
+    marked = companies.mark_newest(result_csv.read_numbered(spark, path))
+    return marked.select("position", *RESULT_COLUMNS, "is_newest")
+
+
 def validate_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw result file has the structure and columns that cleaning needs."""
     return result_files.validate_result_files(result_files.parse_result_files(_files(spark, data_dir)))

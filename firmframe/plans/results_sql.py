@@ -90,6 +90,11 @@ SELECT row_id, {cleaned_columns("naziv", "email", "grad", "web")} FROM result_ro
 CLEAN_RESULTS = f"""
 SELECT row_id, run_id, saved_at, {cleaned_columns(*STORED_COLUMNS)} FROM result_rows"""
 
+KEEP_RECORD_ORDER = f"""
+SELECT row_number() OVER (ORDER BY row_id) AS position, {", ".join(RESULT_COLUMNS)},
+       pib IS NOT NULL AND row_id = max(row_id) OVER (PARTITION BY pib) AS is_newest
+FROM ({CLEAN_RESULTS})"""
+
 PREVIEW_RESULTS = f"""
 SELECT (row_number() OVER (ORDER BY row_id))::INT AS position, row_id, naziv, pib, telefon, kd
 FROM ({CLEAN_RESULTS}) ORDER BY row_id LIMIT 5"""

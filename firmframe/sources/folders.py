@@ -7,7 +7,7 @@ takes one writer at a time.
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from datetime import UTC, datetime
 
@@ -41,9 +41,14 @@ class Location:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def first_bytes(self, size: int) -> bytes:
+    def lines(self) -> Iterator[str]:
+        """The lines of this UTF-8 file with their line feeds, read no further than they are asked for."""
         with closing(self._files.open(self._hadoop_path)) as stream:
-            return bytes(stream.readNBytes(size))
+            rest = b""
+            while block := bytes(stream.readNBytes(4096)):
+                *whole, rest = (rest + block).split(b"\n")
+                yield from (line.decode() + "\n" for line in whole)
+            yield rest.decode()
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)

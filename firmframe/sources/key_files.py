@@ -1,4 +1,7 @@
-"""Key files: UTF-8 text with one tax ID per line and no header."""
+"""Key files: UTF-8 text with one tax ID per line and no header.
+
+A byte-order mark is no white space, so it stays part of its line, as it does in an uploaded file.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,30 +14,46 @@ ORIGIN = "key_file string, block_start bigint"
 # The columns that order the lines of one file.
 LINE_ORDER = ("block_start", "line_id")
 
+_MARK = "﻿"
+
 
 def read_key_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a key file, or of a folder of them: their origin, ``value`` and ``line_id``.
 
-    A byte-order mark at the start of a file is dropped. Bytes that are not UTF-8 fail the job rather
-    than turn into a wrong key.
+    Bytes that are not UTF-8 fail the job rather than turn into a wrong key.
     """
-    return _located(spark.read.text(path)).withColumn("line_id", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("key_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.validate_utf8("value").alias("value"),
+        F.monotonically_increasing_id().alias("line_id"),
+    )
+    marked = _files_with_mark(spark, path)
+    if marked.isEmpty():
+        return lines
+    first_blocks = lines.where(lines.block_start == 0)
+    firsts = first_blocks.groupBy("key_file").agg(F.min("line_id").alias("line_id")).join(marked, "key_file")
+    joined = lines.join(firsts.select("line_id", F.lit(_MARK).alias("mark")), "line_id", "left")
+    return joined.withColumn("value", F.concat_ws("", "mark", "value")).select(*lines.columns)
 
 
 def stream_key_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the key files in a folder, and of those added later: origin and ``value``."""
-    return _located(file_stream(spark).text(folder))
+    """The lines of the key files in a folder and of those added later, each file read as one block."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = file_stream(spark).format("binaryFile").schema(schema).load(folder)
+    lines = F.explode(F.split(F.validate_utf8(files.content.cast("string")), r"\r\n|\r|\n"))
+    return files.select("path", F.lit(0).cast("long"), lines).toDF("key_file", "block_start", "value")
 
 
 def write_key_lines(lines: DataFrame, path: str) -> None:
     """Write the ``value`` column as a new folder of key files."""
-    # U+FEFF would be read as a byte-order mark if its line came first; a space before it is not.
-    lines.select(F.regexp_replace("value", r"\A\ufeff", " $0")).write.text(path)
+    lines.select("value").write.text(path)
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("key_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.validate_utf8("value").alias("value"),
-    )
+def _files_with_mark(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's reader drops a leading mark. It shows as three bytes, less a last line feed, gone missing."""
+    pieces = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_size", "value")
+    n_missing = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    counted = pieces.groupBy(pieces.file_path.alias("key_file")).agg(n_missing.alias("n_missing"))
+    is_compressed = counted.key_file.rlike(r"\.(gz|bz2|deflate|lz4|snappy|zstd?)\z")
+    return counted.where(F.when(counted.n_missing > 0, ~is_compressed)).select("key_file")

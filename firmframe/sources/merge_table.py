@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmframe.operators.joins import prefilter, ruled_out
 from firmframe.sources.folders import Location
 
 _FULL, _CHANGES = "full", "changes"
@@ -16,7 +17,8 @@ class MergeTable:
     however the rows are grouped into loads. A load is stored as its own changes, which readers
     combine with the last full copy; once ``max_changes`` of them wait, the next load writes a new
     full copy. So a small load costs its own size and not the table's. A load becomes visible only
-    when it is complete, and earlier folders are never touched.
+    when it is complete, and earlier folders are never touched. If ``key`` is named, the rows of the full
+    copy that no change concerns are passed through without a shuffle.
     """
 
     def __init__(
@@ -25,19 +27,21 @@ class MergeTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
+        key: str | None = None,
         max_changes: int = 16,
     ):
         self._spark = spark
         self._folder = Location(spark, path)
         self._schema = schema
         self._combine = combine
+        self._key = key
         self._max_changes = max_changes
 
     def read(self) -> DataFrame:
         """The table after the last complete load; empty before the first."""
         live = _live(self._folder.names())
-        rows = self._scan(live)
-        return self._combine(rows) if len(live) > 1 else rows
+        full = self._scan(live[:1])
+        return self._changed(full, self._scan(live[1:])) if len(live) > 1 else full
 
     def merge(self, rows: DataFrame, load: int | None = None) -> bool:
         """Merge the rows as the next load, or as load number ``load`` unless that one is done."""
@@ -48,14 +52,22 @@ class MergeTable:
             return False
         kind = _CHANGES if 0 < len(live) <= self._max_changes else _FULL
         if live and kind == _FULL:
-            rows = rows.unionByName(self._scan(live))
-        return (self._folder / f"{load:010d}-{kind}").create(self._combine(rows).write.parquet)
+            stored = self._changed(self._scan(live[:1]), rows.unionByName(self._scan(live[1:])))
+        else:
+            stored = self._combine(rows)
+        return (self._folder / f"{load:010d}-{kind}").create(stored.write.parquet)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to act on."""
         names = self._folder.names()
         return [f"{self._folder.path}/{name}" for name in names[: len(names) - len(_live(names))]]
 
+    def _changed(self, full: DataFrame, changes: DataFrame) -> DataFrame:
+        if self._key is None:
+            return self._combine(full.unionByName(changes))
+        touched = self._combine(prefilter(full, changes, self._key).unionByName(changes))
+        return ruled_out(full, changes, self._key).unionByName(touched)
+
     def _scan(self, names: list[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{name}" for name in names]
         return self._spark.read.schema(self._schema).parquet(*paths)

@@ -1,23 +1,24 @@
 """The result CSV that runs append to and that cleaning replaces.
 
-It is a folder with one numbered subfolder of part files per run, each file with its own header. CSV
-from other tools is accepted too, and becomes such a folder when it is first written to. Every cell is
-text: inferring types is what strips the zeros and plus signs that cleaning has to put back.
+It is a folder with one numbered subfolder of part files per run, each file with its own header. The
+records are in the order of saving: by file name, and then within each file. CSV from other tools is
+accepted too, and becomes such a folder when it is first written to. Every cell is text: inferring types
+is what strips the zeros and plus signs that cleaning has to put back.
 """
 
 import csv
-import io
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from firmframe.functions.csv_text import ends_inside_quotes, raw_cells
 from firmframe.functions.text import empty_to_null
+from firmframe.operators.ordered import in_order, with_overall_totals
 from firmframe.sources.folders import Location
+from firmframe.sources.foreign_csv import read_foreign_csv
 
 # Quotes are doubled rather than escaped, and no cell is trimmed. A file with quoted line breaks is
 # read by one task, so the size of each is limited.
@@ -35,10 +36,14 @@ _READ_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
+    "lineSep": "\n",
     "recursiveFileLookup": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
 }
-_HEADER_BYTES = 16_384
-_UNEVEN = "_uneven_record"
+
+# A column by which records sort as they are stored.
+_PLACE = "_place_in_csv"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -47,66 +52,57 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All records under their header's names, as text; empty and absent cells are null.
+    """All records under their header's names, as text and in no order; empty and absent cells are null.
 
-    A record with more cells than the header or with a quote that swallows the following ones, and a
-    file with another header than the first, fail the job: going on would drop or misplace values.
+    A record with more cells than the header, a quote that is never closed, files with different headers
+    and a legacy encoding fail the job: going on would drop or misplace values.
     """
-    source = Location(spark, path).current()
-    header, line_ending = _layout(source)
-    names = _distinct_names(header)
-    records = spark.read.options(**_READ_OPTIONS).csv(
-        source.path,
-        schema=StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)]),
-        lineSep=line_ending,
-        enforceSchema=names != header,
-        columnNameOfCorruptRecord=_UNEVEN,
-    )
-    uneven = F.col(_UNEVEN)
-    merely_short = (F.size(raw_cells(uneven)) <= len(names)) & ~ends_inside_quotes(uneven)
-    complaint = "Record %s has more cells than the header or an open quote: %.200s"
-    problem = F.format_string(complaint, _cell(names[0]), uneven)
-    checked = records.where(F.assert_true(uneven.isNull() | merely_short, problem).isNull()).drop(_UNEVEN)
-    return _without_stray_returns(checked) if line_ending == "\n" and source.is_file() else checked
-
-
-def require_utf8(spark: SparkSession, path: str) -> None:
-    """Check CSV from another tool before rewriting it, as the reader would garble a legacy encoding."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    if not lines.where(~F.is_valid_utf8("value")).isEmpty():
-        raise ValueError(f"{path} is not UTF-8")
-
-
-def first_records(
-    spark: SparkSession, path: str, count: int, show: Callable[[DataFrame], DataFrame]
-) -> list[Row]:
-    """The first records as ``show`` presents them, reading no more files than that takes."""
+    return _read_placed(spark, path).drop(_PLACE)
+
+
+def read_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """The records sorted as they are stored, so that a CSV written from them keeps that order."""
+    return in_order(_read_placed(spark, path), _PLACE).drop(_PLACE)
+
+
+def read_numbered(spark: SparkSession, path: str) -> DataFrame:
+    """The records with their ``position`` as stored, from 1."""
+    return with_overall_totals(_read_placed(spark, path), [_PLACE], position=F.lit(1)).drop(_PLACE)
+
+
+def read_part_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files from :func:`csv_writer`, which are regular enough for Spark's own reader."""
+    schema = StructType([StructField(name, StringType()) for name in _header(Location(spark, path))])
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema)
+
+
+def first_records(spark: SparkSession, path: str, count: int, columns: Sequence[str]) -> list[Row]:
+    """The first records of a CSV that this module wrote, reading no more files than that takes."""
     found: list[Row] = []
     for file in _data_files(Location(spark, path).current()):
-        found += show(read_results_csv(spark, file.path)).take(count - len(found))
+        found += read_part_files(spark, file.path).select(*columns).take(count - len(found))
         if len(found) == count:
             break
     return found
 
 
 def append_results_csv(records: DataFrame, path: str, run_name: str | None = None) -> bool:
-    """Add all records or none, under the header that is there; rows are never deduplicated.
+    """Add all records or none, behind those there and under their header; nothing is deduplicated.
 
     A ``run_name`` makes the append safe to repeat: if that run is in, nothing is added and the
     result is false, even after the CSV has been replaced.
     """
     spark = records.sparkSession
-    run_name = _checked(run_name or uuid.uuid4().hex)
+    run_name = checked_run_name(run_name or uuid.uuid4().hex)
     target = Location(spark, path)
     target.finish_replacement()
     if not run_names(spark, path) and any(_data_files(target)):
-        require_utf8(spark, path)
-        overwrite_results_csv(read_results_csv(spark, path), path, "imported")
+        overwrite_results_csv(read_in_order(spark, path), path, "imported")
     runs = run_names(spark, path)
     if run_name in runs:
         return False
     if runs:
-        records = _under_header(records, _distinct_names(_layout(target)[0]))
+        records = _under_header(records, _header(target))
     return (target / _run_folder(len(runs), run_name)).create(csv_writer(records).save)
 
 
@@ -116,7 +112,7 @@ def overwrite_results_csv(records: DataFrame, path: str, run_name: str = "rewrit
     earlier = run_names(spark, path)
 
     def write(folder: str) -> None:
-        csv_writer(records).save(f"{folder}/{_run_folder(len(earlier), _checked(run_name))}")
+        csv_writer(records).save(f"{folder}/{_run_folder(len(earlier), checked_run_name(run_name))}")
         # The emptied folders of earlier runs remember that those runs are in.
         for number, name in enumerate(earlier):
             Location(spark, f"{folder}/{_run_folder(number, name)}").make_folder()
@@ -130,16 +126,16 @@ def run_names(spark: SparkSession, path: str) -> list[str]:
     return [match[1] for match in matches if match]
 
 
-def _run_folder(number: int, run_name: str) -> str:
-    return f"{number:08d}-{run_name}"
-
-
-def _checked(run_name: str) -> str:
+def checked_run_name(run_name: str) -> str:
     if not re.fullmatch(r"[\w.-]+", run_name):
         raise ValueError(f"A run name takes letters, digits, '_', '.' and '-' only: {run_name!r}")
     return run_name
 
 
+def _run_folder(number: int, run_name: str) -> str:
+    return f"{number:08d}-{run_name}"
+
+
 def _data_files(source: Location) -> Iterator[Location]:
     if source.is_file():
         yield source
@@ -148,13 +144,21 @@ def _data_files(source: Location) -> Iterator[Location]:
             yield from _data_files(source / name)
 
 
-def _layout(source: Location) -> tuple[list[str], str]:
-    """The header and the line ending of the first file that has any content."""
+def _read_placed(spark: SparkSession, path: str) -> DataFrame:
+    source = Location(spark, path).current()
+    if run_names(spark, path):
+        # One task reads a part file from start to end, so the ids rise within it.
+        place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("record"))
+        return read_part_files(spark, source.path).withColumn(_PLACE, place)
+    header, records = read_foreign_csv(spark, source.path)
+    cells = (empty_to_null(F.get("cells", at)).alias(name) for at, name in enumerate(_distinct_names(header)))
+    return records.select(*cells, records.place.alias(_PLACE))
+
+
+def _header(source: Location) -> list[str]:
     for file in _data_files(source):
-        start = file.first_bytes(_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-        for header in filter(None, csv.reader(io.StringIO(start, newline=""))):
-            ending = re.search(r"\r\n|\n|\r", start)
-            return header, ending[0] if ending else "\n"
+        for header in filter(None, csv.reader(file.lines())):
+            return header
     raise FileNotFoundError(f"No CSV with a header at {source.path}")
 
 
@@ -163,15 +167,6 @@ def _cell(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _without_stray_returns(records: DataFrame) -> DataFrame:
-    """Drop the CR that is left where another tool appended CRLF records to a file with LF."""
-    cells = (
-        empty_to_null(F.regexp_replace(_cell(name), r"\r\z", "")).alias(name)
-        for name in records.columns
-    )
-    return records.select(*cells)
-
-
 def _distinct_names(header: list[str]) -> list[str]:
     """The header with a position added to empty and repeated names, which Spark cannot hold."""
     names: list[str] = []

@@ -19,7 +19,15 @@ def test_keys_survive_being_written_as_key_files(spark, tmp_path):
     lines = key_lines(spark, "\ufeff01", " 02\x85", "", '"0,3"', "a\u2028b")
     write_key_lines(lines, f"{tmp_path}/keys")
     again = read_key_lines(spark, f"{tmp_path}/keys")
-    assert rows(keys.clean_keys(again), "pib") == rows(keys.clean_keys(lines), "pib")
+    assert rows(again, "value") == rows(lines, "value")
+
+
+def test_a_byte_order_mark_stays_in_the_first_key(spark, tmp_path):
+    for name, text in {"a": "\ufeff01\r\n02\r\n", "b": "\ufeff03\r04", "c": "05\n06", "d": "\ufeff\n07"}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "6"}):
+        found = rows(read_key_lines(spark, str(tmp_path)), "key_file", *LINE_ORDER, "value")
+    assert [row[-1] for row in found] == ["\ufeff01", "02", "\ufeff03", "04", "05", "06", "\ufeff", "07"]
 
 
 def test_uploads_are_split_into_keys_or_rejected_whole(spark, tmp_path):

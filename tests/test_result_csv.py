@@ -1,15 +1,23 @@
 """The result CSV, and the cleaning job that replaces it."""
 
 import csv
+import io
+import random
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from firmframe.jobs.cleaning import clean_results
+from firmframe.operators.ordered import in_order
 from firmframe.sources.folders import Location
-from firmframe.sources.result_csv import append_results_csv, overwrite_results_csv, read_results_csv
-from tests.support import frame, rows
+from firmframe.sources.result_csv import (
+    append_results_csv,
+    overwrite_results_csv,
+    read_numbered,
+    read_results_csv,
+)
+from tests.support import frame, rows, settings
 
 # Made-up records, damaged on purpose.
 DIRTY = 'kd,pib,web,naziv,telefon,a.b\r\n1.0.0,7.0,č.invalid,"Đ\r\n""x""",67.0,š.0\r\n\r\n,8\r\n'
@@ -116,6 +124,7 @@ def test_cleaning_audits_previews_replaces_and_keeps_the_original(spark, path, t
         (b"pib,naziv,kd\n1,a,2\n", "lack these columns: telefon"),
         (b"pib,naziv,telefon,kd\n" + b"1,a,2,3\n" * 9 + b"1,a,2,3,4\n", "more cells than the header"),
         (b'pib,naziv,telefon,kd\n1,"a\n2,b,3,4\n', "open quote"),
+        (b'pib,naziv,telefon,kd\n1,a,2,"3\n2,b,3,4\n3,c,4,5\n', "open quote"),
         ("pib,naziv,telefon,kd\n1,Čelik,2,3\n".encode("cp1250"), "not UTF-8"),
     ],
 )
@@ -123,6 +132,9 @@ def test_cleaning_stops_rather_than_lose_values(spark, path, tmp_path, content,
     (tmp_path / "results.csv").write_bytes(content)
     with pytest.raises(Exception, match=complaint):
         clean_results(spark, path)
+    if "lack" not in complaint:
+        with pytest.raises(ValueError, match=complaint):
+            append_results_csv(frame(spark, "pib string", [("9",)]), path)
     assert (tmp_path / "results.csv").read_bytes() == content
 
 
@@ -145,3 +157,57 @@ def test_a_stopped_cleaning_loses_no_row_and_cleans_none_twice(
     clean_results(spark, path)
     assert clean_results(spark, path) is None
     assert rows(read_results_csv(spark, path)) == CLEANED
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        pytest.param('\n1,"A\r"\n', ["A\r"], id="quoted return"),
+        pytest.param("\r\n2,B\n3,C,,\r4,D", ["B", "C", "D"], id="mixed endings"),
+        pytest.param("\n\r\n1,A\n\n", ["A"], id="blank lines"),
+        pytest.param("," + "long " * 3600 + "\n1,A\n", ["A"], id="long header"),
+    ],
+)
+def test_records_of_other_tools_survive_cleaning_and_appending(spark, tmp_path, text, names):
+    cleaned, extended = str(tmp_path / "cleaned.csv"), str(tmp_path / "extended.csv")
+    for path in (cleaned, extended):
+        write(path, "pib,naziv,telefon,kd" + text)
+    assert clean_results(spark, cleaned).n_rows == len(names)
+    append_results_csv(frame(spark, "naziv string", [("new",)]), extended)
+    assert rows(read_numbered(spark, cleaned), "position", "naziv") == list(enumerate(names, 1))
+    assert rows(read_numbered(spark, extended), "position", "naziv") == list(enumerate([*names, "new"], 1))
+
+
+def test_one_file_is_read_by_many_tasks_even_where_quotes_span_their_borders(spark, at_scale, path):
+    chance = random.Random(1)
+    # Made-up cells with stray quotes, and with quoted lines that look like records.
+    cells = ["a", "", 'b"', "\ufeffc", '"\n"', '"x,""\r\n,"', '"\n\n1,2\n,"', '"\r"d"', '"' + "e,f\n" * 99 + '"']
+    records = (",".join(chance.choices(cells, k=2)) + chance.choice(["\n", "\r\n", "\r"]) for _ in range(200))
+    text = "pib,naziv\n" + "".join(records)
+    write(path, text)
+    expected = [(n, a or None, b or None) for n, (a, b) in enumerate(csv.reader(io.StringIO(text, newline="")))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert rows(read_numbered(spark, path), "position", "pib", "naziv") == expected[1:]
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    write(tmp_path / "a.csv", "pib,kd\n1,2\n")
+    write(tmp_path / "b.csv", "kd,pib\n2,1\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_results_csv(spark, str(tmp_path))
+
+
+def test_runs_of_unequal_size_keep_their_order_through_cleaning(spark, path, tmp_path):
+    def append(start, stop):
+        numbers = in_order(spark.range(start, stop), "id")
+        append_results_csv(numbers.select(*["id"] * 4).toDF("naziv", "pib", "telefon", "kd"), path)
+
+    for start, stop in ((0, 3), (3, 200), (200, 3000)):
+        append(start, stop)
+    report = clean_results(spark, path)
+    append(3000, 3010)
+    files = sorted(tmp_path.glob("results.csv/*/*.csv"))
+    stored = [record for file in files for record in csv.DictReader(file.read_text().splitlines())]
+    assert [int(record["naziv"]) for record in stored] == list(range(3010))
+    assert [row.asDict() for row in report.preview] == stored[:5]
+    assert sum("cleaned" in file.parent.name for file in files) > 1

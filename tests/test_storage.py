@@ -4,11 +4,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from firmframe.jobs.loading import page_store
 from firmframe.sources import raw_files
+from firmframe.sources.folders import Location
 from firmframe.sources.merge_table import MergeTable
 from firmframe.sources.tables import read_pages
-from firmframe.sources.workspace import materialize, shared_folder
-from tests.support import frame, rows
+from firmframe.sources.workspace import materialize, release, scratch_tables, shared_folder
+from tests.support import captures, frame, profile, rows
 
 COUNTS = "key string, n long"
 
@@ -30,6 +32,29 @@ def test_a_merge_table_folds_its_changes_and_takes_each_load_once(spark, tmp_pat
     assert superseded == ["0-full", "1-changes", "2-changes"]
 
 
+def test_a_small_load_stores_only_its_own_rows(spark, tmp_path):
+    store = page_store(spark, str(tmp_path))
+    pages = captures(spark, *(profile(n % 100, f"version {n}") for n in range(102)))
+    store.merge(pages.where("page_id <= 100"))
+    store.merge(pages.where("page_id > 100"))
+    assert [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.iterdir())] == [100, 2]
+    assert rows(store.read(), "page_id") == [(n,) for n in range(3, 103)]
+
+
+def test_only_tables_that_the_library_made_are_released(spark, tmp_path):
+    def exists(table):
+        return Location(spark, table.inputFiles()[0]).exists()
+
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    with scratch_tables() as keep:
+        passing, lasting = materialize(given), keep(materialize(given))
+    release(given, lasting.limit(1))
+    assert list(map(exists, (given, passing, lasting))) == [True, False, True]
+    release(lasting)
+    assert not exists(lasting)
+
+
 def test_pages_without_a_landing_column_landed_where_they_were_asked_for(spark, tmp_path):
     frame(spark, "pages", [(1, "u", "<p>")]).write.parquet(f"{tmp_path}/pages")
     assert rows(read_pages(spark, f"{tmp_path}/pages"), "url", "final_url") == [("u", "u")]
@@ -51,9 +76,10 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(conf={})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

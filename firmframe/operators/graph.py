@@ -1,25 +1,29 @@
 """Graph algorithms as loops of joins and aggregates.
 
 Every step is materialized in the shared folder, which keeps plans short and means that a lost
-executor costs one step at most. Loops run until they are done, not for a set number of steps.
+executor costs one step at most. A step is freed once the next is stored. Loops run until they are done,
+not for a set number of steps.
 """
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import cycle
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.operators.joins import salted_join
-from firmframe.operators.sizing import BROADCAST_BYTES, is_small, shuffle_partitions
-from firmframe.sources.workspace import cached, materialize, materialize_measured
+from firmframe.operators.joins import prefilter, salted_join
+from firmframe.operators.sizing import BROADCAST_BYTES, broadcast_if_fits, is_small, shuffle_partitions
+from firmframe.sources.workspace import cached, materialize, materialize_measured, release
 
 # How many links are followed in one plan, between two materializations.
-_SEARCH_HOPS = 4
 _RANK_HOPS = 12
 
+# How many tables the nodes that a search has visited may be spread over.
+_MAX_LAYERS = 12
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``node`` -> ``target``, one pointer per node, to a target that points nowhere.
@@ -40,8 +44,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce(onward.hops, F.lit(0))).alias("hops"),
             F.coalesce(onward.ended, F.lit(True)).alias("ended"),
         )
-        n_open_before = n_open
+        before, n_open_before = state, n_open
         state, n_open = materialize_measured(state.where(ended).unionByName(advanced), F.count_if(~ended))
+        release(before)
     outcome = (F.when(ended, F.col(name)).alias(name) for name in ("target", "hops"))
     return state.select("node", *outcome, (~ended).alias("looped"))
 
@@ -58,9 +63,10 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     links = materialize(proper.select(F.greatest(*ends), F.least(*ends)).toDF("high", "low"))
     steps, quiet_steps = cycle([_large_star, _small_star]), 0
     while quiet_steps < 2:
-        rewired = next(steps)(links).toDF("high", "low", "moved")
+        before, rewired = links, next(steps)(links).toDF("high", "low", "moved")
         distinct = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         links, n_moved = materialize_measured(distinct, F.count_if("moved"))
+        release(before)
         quiet_steps = 0 if n_moved else quiet_steps + 1
     return links.select("high", "low").toDF("node", "root")
 
@@ -84,23 +90,34 @@ def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every ``node`` that ``source`` -> ``target`` edges lead to from the starts, with ``hops``."""
-    hops, depth = F.col("hops"), 0
-    reached = starts.distinct().withColumn("hops", F.lit(depth))
-    reached, n_frontier = materialize_measured(reached, F.count("*"))
-    edges = materialize(edges)
-    # An edge of length zero to itself keeps a node in the frontier for the rest of a step.
-    stays = edges.select("target").distinct().select("target", "target", F.lit(0))
-    with _kept_for_joins(edges.withColumn("length", F.lit(1)).union(stays)) as links:
-        while n_frontier:
-            frontier = reached.where(hops == depth)
-            for _ in range(_SEARCH_HOPS):
-                followed = frontier.toDF("source", "hops").join(links, "source")
-                frontier = followed.groupBy("target").agg(F.min(hops + F.col("length")))
-            depth += _SEARCH_HOPS
-            nearest = reached.union(frontier).groupBy("node").agg(F.min(hops).alias("hops"))
-            reached, n_frontier = materialize_measured(nearest, F.count_if(hops == depth))
-    return reached
+    """Every ``node`` that ``source`` -> ``target`` edges lead to from the starts, with ``hops``.
+
+    A step shuffles and stores only what its frontier leads to; edges and visited nodes stay in place.
+    """
+    frontier, n_new = materialize_measured(starts.distinct().withColumn("hops", F.lit(0)), F.count("*"))
+    layers = [(frontier, n_new)]
+    with _partitioned_by_source(edges) as links:
+        for hops in count(1):
+            visited = reduce(DataFrame.union, (table for table, _ in layers))
+            if not n_new:
+                return visited
+            followed = links.join(broadcast_if_fits(frontier.select("node").toDF("source")), "source", "semi")
+            met = followed.select(F.col("target").alias("node")).distinct()
+            known = F.broadcast(visited) if is_small(visited) else prefilter(visited, met, "node")
+            new = met.join(known, "node", "left_anti").withColumn("hops", F.lit(hops))
+            frontier, n_new = materialize_measured(new, F.count("*"))
+            layers = [*_with_smallest_merged(layers), (frontier, n_new)]
+
+
+def _with_smallest_merged(layers: list[tuple[DataFrame, int]]) -> list[tuple[DataFrame, int]]:
+    """Tables and their sizes, kept few enough for a short plan however deep the graph is."""
+    if len(layers) < _MAX_LAYERS:
+        return layers
+    by_size = sorted(layers, key=lambda layer: layer[1])
+    tables, sizes = zip(*by_size[: _MAX_LAYERS // 2])
+    merged = materialize(reduce(DataFrame.union, tables).hint("rebalance"))
+    release(*tables)
+    return [*by_size[_MAX_LAYERS // 2 :], (merged, sum(sizes))]
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -123,6 +140,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     if n_nodes:
         with _kept_for_joins(_shares(edges, nodes, damping)) as links:
             weights, total = _settle(weights, links, damping, tolerance)
+    release(edges)
     return nodes.join(weights, "id").select(*degrees.columns, (F.col("weight") / total).alias("score"))
 
 
@@ -149,7 +167,7 @@ def _settle(
     # Each step changes the weights by at most this fraction of what the step before changed.
     decay = damping**_RANK_HOPS
     still_to_come = decay / (1 - decay)
-    last_change = math.inf
+    last_change, stored = math.inf, weights
     while True:
         before = weights.toDF("id", "before")
         for _ in range(_RANK_HOPS):
@@ -157,7 +175,8 @@ def _settle(
             weights = sent.groupBy("target").agg(new_weight)
         compared = weights.toDF("id", "weight").join(before, "id")
         compared, (total, change) = materialize_measured(compared, measures)
-        weights = compared.select("id", "weight")
+        release(stored)
+        weights, stored = compared.select("id", "weight"), compared
         if 2 * change * still_to_come <= tolerance * total:
             return weights, total
         if change > 0.9 * decay * last_change:
@@ -170,15 +189,20 @@ def _settle(
 
 @contextmanager
 def _kept_for_joins(edges: DataFrame) -> Iterator[DataFrame]:
-    """Keep edges so that no join on ``source`` has to shuffle or sort them again.
-
-    A node's outgoing edges come from one page, so no source is hot. Hot targets are only ever
-    aggregated.
-    """
+    """Edges for joins on ``source`` with a table of all nodes."""
     edges = materialize(edges)
     if is_small(edges, BROADCAST_BYTES):
         yield F.broadcast(edges)
     else:
-        partitioned = edges.repartition(shuffle_partitions(edges), "source")
-        with cached(partitioned.sortWithinPartitions("source")) as links:
+        with _partitioned_by_source(edges) as links:
             yield links.hint("merge")
+    release(edges)
+
+
+def _partitioned_by_source(edges: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep edges so that no join on ``source`` has to shuffle or sort them again.
+
+    A node's outgoing edges come from one page, so no source is hot. Hot targets are only ever
+    aggregated.
+    """
+    return cached(edges.repartition(shuffle_partitions(edges), "source").sortWithinPartitions("source"))

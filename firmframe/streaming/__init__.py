@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 Keys, captures and records can arrive months late and must still count, so no job here uses a
-watermark. Each can be stopped at any point and restarted on the same output folder.
+watermark. What a job remembers is in its tables, not in the memory of executors. Each can be stopped at
+any point and restarted on the same output folder.
 """

@@ -1,15 +1,14 @@
 """What the streaming jobs share: how they start, how they store a batch, and first arrivals."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firmframe.operators.joins import prefilter
 from firmframe.sources.folders import Location
-from firmframe.sources.workspace import cached
+from firmframe.sources.workspace import scratch_tables
 
 
 class StreamJob(ABC):
@@ -19,8 +18,6 @@ class StreamJob(ABC):
     each batch takes effect exactly once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -42,10 +39,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .start()
         )
 
@@ -54,6 +50,10 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables():
+            self.store(batch, batch_id)
+
 
 class BatchLog:
     """An append-only Parquet table with one ``batch=N`` folder per micro-batch."""
@@ -73,21 +73,14 @@ class BatchLog:
         reader = self._folder.spark.read.schema(self._schema)
         return reader.parquet(f"{self._folder.path}/batch={batch_id}")
 
-
-def aggregate_arrivals(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """A running aggregate for update mode, with ``is_new`` true in a key's first batch only.
-
-    Streaming ``dropDuplicates`` would send every copy of a key to one task. An aggregate shrinks
-    them before the shuffle, and a key is new as long as all its rows carry one batch's time.
-    """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(*aggregates, is_new.alias("is_new"))
-
-
-@contextmanager
-def state_advanced(batch: DataFrame) -> Iterator[DataFrame]:
-    """Run a stateful batch once and keep its rows; the state must move on even if no table takes them."""
-    with cached(batch) as rows:
-        rows.count()
-        yield rows
+    def unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
+        """The rows, which should be materialized, whose key no batch before this one has.
+
+        The log is not shuffled, and where keys rise with time, most of it is not even read.
+        """
+        if not self._folder.names():
+            return rows
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        logged = self._folder.spark.read.schema(f"{self._schema}, batch long").parquet(self._folder.path)
+        earlier = logged.where((logged.batch < batch_id) & logged[key].between(low, high)).select(key)
+        return rows.join(prefilter(earlier, rows, key), key, "left_anti")

@@ -10,7 +10,8 @@ from firmframe.operators.pages import is_blocked
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import PROFILE_FIELDS, text_columns
 from firmframe.sources.merge_table import MergeTable
-from firmframe.streaming.batches import StreamJob, aggregate_arrivals, state_advanced
+from firmframe.sources.workspace import materialize
+from firmframe.streaming.batches import BatchLog, StreamJob
 
 _HEALTH_COUNTS = ("n_captures", "n_blocked", "n_failed")
 
@@ -26,6 +27,7 @@ class CurrentProfiles(StreamJob):
             f"{folder}/profiles",
             f"url string, page_id bigint, captured_at timestamp, {text_columns(PROFILE_FIELDS)}",
             lambda records: latest_per(records, "url", ["captured_at", "page_id"]),
+            key="url",
         )
 
     def prepare(self, captures: DataFrame) -> DataFrame:
@@ -41,31 +43,29 @@ class CurrentProfiles(StreamJob):
 class CaptureHealth(StreamJob):
     """Counts, per UTC hour, the captures that hit the sign-up wall or failed to load.
 
-    The state remembers every capture, so a copy is recognised however late it comes.
+    A table remembers the id of every capture, so a copy is recognised however late it comes.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, rules: SiteRules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self._rules = rules
+        self.counted = BatchLog(spark, f"{folder}/counted", "page_id bigint")
         counts = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
         self.hours = MergeTable(spark, f"{folder}/hours", f"hour_start timestamp, {counts}", _by_hour)
 
     def prepare(self, captures: DataFrame) -> DataFrame:
         blocked = is_blocked(self._rules)
-        outcomes = captures.select(
+        return captures.select(
             "page_id",
             utc_hour(captures.captured_at).alias("hour_start"),
             blocked.cast("long").alias("n_blocked"),
             (~blocked & F.isnull("html")).cast("long").alias("n_failed"),
         )
-        return aggregate_arrivals(outcomes, outcomes.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = _by_hour(batch.where("is_new").withColumn("n_captures", F.lit(1)))
-        with state_advanced(added) as counts:
-            self.hours.merge(counts, batch_id)
+        new = self.counted.unseen(materialize(batch.distinct()), "page_id", batch_id)
+        self.hours.merge(_by_hour(new.withColumn("n_captures", F.lit(1))), batch_id)
+        self.counted.append(new.select("page_id"), batch_id)
 
     def read(self) -> DataFrame:
         unusable = F.col("n_blocked") + F.col("n_failed")

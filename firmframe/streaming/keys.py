@@ -1,28 +1,35 @@
 """Jobs on the stream of key lines."""
 
+import hashlib
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmframe.functions.times import period_number
 from firmframe.operators import lookup
-from firmframe.operators.frames import latest_per
 from firmframe.operators.joins import prefilter
 from firmframe.operators.keys import clean_keys
 from firmframe.operators.timeline import LONGEST_WAIT, first_capture_after
 from firmframe.rules import DEFAULT_RULES, SiteRules
 from firmframe.schemas import RESULT_COLUMNS, text_columns
+from firmframe.sources.folders import Location
 from firmframe.sources.merge_table import MergeTable
 from firmframe.sources.workspace import materialize
-from firmframe.streaming.batches import BatchLog, StreamJob, aggregate_arrivals, state_advanced
+from firmframe.streaming.batches import BatchLog, StreamJob
+
+# Stored answers are divided by key hash, so that a small batch reads only a few parts of them.
+_CAPTURES_PER_PART = 5_000_000
+_MAX_PARTS = 4096
 
 
 class IncrementalEnrichment(StreamJob):
     """Looks up key lines as they arrive, in a fixed table of captures, and saves each batch.
 
     ``origin`` declares the columns of the stream that say where a line came from; records keep them.
+    The answers to all searches are worked out once and stored with the job, so that neither a batch nor
+    a restart reads any HTML. They are worked out anew only if the captures or the rules have changed.
     """
 
     def __init__(
@@ -40,19 +47,30 @@ class IncrementalEnrichment(StreamJob):
         self.records = BatchLog(self.spark, f"{folder}/records", schema)
 
     @cached_property
-    def _answers(self) -> DataFrame:
-        """The record of every key that has a search page, so that no batch has to read any HTML."""
-        keys = lookup.distinct_keys(lookup.searched_keys(self._captures, self._rules))
-        answers = lookup.look_up_fields(keys, self._captures, self._rules)
-        return materialize(lookup.to_result_record(answers))
+    def _answers(self) -> tuple[DataFrame, Column]:
+        """The record of every key that has a search page, and the expression for a key's ``part``."""
+        # Captures with equal ids are equal, so the ids stand for the whole table.
+        n_captures, checksum = self._captures.agg(F.count("*"), F.sum(F.hash("page_id"))).first()
+        version = hashlib.sha256(repr((n_captures, checksum, self._rules)).encode()).hexdigest()[:16]
+        part = F.pmod(F.hash("pib"), F.lit(min(_MAX_PARTS, 1 + n_captures // _CAPTURES_PER_PART)))
+
+        def write(path: str) -> None:
+            keys = lookup.distinct_keys(lookup.searched_keys(self._captures, self._rules))
+            records = lookup.to_result_record(lookup.look_up_fields(keys, self._captures, self._rules))
+            records.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+
+        stored = Location(self.spark, f"{self.folder}/answers/{version}")
+        stored.create(write)
+        return self.spark.read.schema(f"{text_columns(RESULT_COLUMNS)}, part int").parquet(stored.path), part
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return clean_keys(lines.select(*self._origin, "value"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        answers = prefilter(self._answers, batch, "pib")
-        records = lookup.answer_lines(batch, answers).select(*self._origin, *RESULT_COLUMNS)
-        self.records.append(records, batch_id)
+        answers, part = self._answers
+        parts = batch.agg(F.collect_set(part)).first()[0]
+        wanted = prefilter(answers.where(answers.part.isin(parts)), batch, "pib")
+        self.records.append(lookup.answer_lines(batch, wanted).select(*self._origin, *RESULT_COLUMNS), batch_id)
 
     def read(self) -> DataFrame:
         return self.records.read()
@@ -61,8 +79,6 @@ class IncrementalEnrichment(StreamJob):
 class KeyRegister(StreamJob):
     """Counts the lines of every key ever requested, and puts each key on a work list once."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.work_list = BatchLog(spark, f"{folder}/work_list", "pib string")
@@ -70,22 +86,18 @@ class KeyRegister(StreamJob):
             spark,
             f"{folder}/register",
             "pib string, n_lines bigint, first_queued_at timestamp, last_queued_at timestamp",
-            lambda totals: latest_per(totals, "pib", ["n_lines"]),
+            _by_key,
+            key="pib",
         )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return aggregate_arrivals(
-            clean_keys(lines),
-            ["pib"],
-            F.count("*").alias("n_lines"),
-            F.min("queued_at").alias("first_queued_at"),
-            F.max("queued_at").alias("last_queued_at"),
-        )
+        keys = clean_keys(lines).select("pib", F.lit(1), "queued_at", "queued_at")
+        return keys.toDF("pib", "n_lines", "first_queued_at", "last_queued_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with state_advanced(batch) as totals:
-            self.work_list.append(totals.where("is_new").select("pib"), batch_id)
-            self.register.merge(totals.drop("is_new"), batch_id)
+        totals = materialize(_by_key(batch))
+        self.work_list.append(self.work_list.unseen(totals.select("pib"), "pib", batch_id), batch_id)
+        self.register.merge(totals, batch_id)
 
     def read(self) -> DataFrame:
         return self.register.read()
@@ -109,6 +121,7 @@ class KeyCaptureDelay(StreamJob):
             f"{folder}/matches",
             "line_id bigint, pib string, queued_at timestamp, page_id bigint, captured_at timestamp",
             _earliest_matches,
+            key="line_id",
         )
 
     def prepare(self, lines: DataFrame, captures: DataFrame) -> DataFrame:
@@ -130,6 +143,11 @@ class KeyCaptureDelay(StreamJob):
         return self.matches.read().withColumn("delay_ms", F.floor(waited / 1000)).drop("captured_at")
 
 
+def _by_key(totals: DataFrame) -> DataFrame:
+    summed = totals.groupBy("pib").agg(F.sum("n_lines"), F.min("first_queued_at"), F.max("last_queued_at"))
+    return summed.toDF(*totals.columns)
+
+
 def _near(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     """At least the events that lie within the longest wait of an arrival with the same key."""
     seconds = int(LONGEST_WAIT.total_seconds())

@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from firmframe import cli
-from firmframe.jobs import enrichment
+from firmframe.jobs import enrichment, loading, publishing
 from firmframe.jobs.enrichment import RunReport
 from firmframe.operators import lookup, run_reports
 from firmframe.operators.keys import clean_keys
 from firmframe.sources import key_files
-from firmframe.sources.result_csv import read_results_csv
+from firmframe.sources.result_csv import read_numbered, read_results_csv
 from firmframe.streaming.keys import IncrementalEnrichment
-from tests.support import SITE, captures, frame, key_lines, profile, rows, search
+from tests.support import SITE, at, captures, frame, key_lines, profile, rows, search
 
 WALL = {"html": "<h1>Registracija</h1>", "final_url": f"{SITE}/registracija"}
 KEYS = ("1", " 1\t", "", "2", "3", "4", "5", "6", "7", "8", "9")
@@ -98,6 +98,17 @@ def test_a_run_appends_to_a_plain_csv_file_and_reports(spark, keys_path, capture
     ]
 
 
+def test_a_run_keeps_the_order_of_its_keys_and_stores_the_skipped_ones(spark, captures_path, tmp_path):
+    (tmp_path / "keys.txt").write_text("\ufeff1\n7\n4\n2\n3\n6\n1\n", encoding="utf-8")
+    report = enrichment.enrich_companies(spark, f"{tmp_path}/keys.txt", captures_path, f"{tmp_path}/results")
+    assert rows(read_numbered(spark, f"{tmp_path}/results"), "position", "pib") == list(enumerate("7261", 1))
+    assert rows(spark.read.parquet(report.skipped_path), "pib", "status", "profile_url") == [
+        ("3", "no_profile", None),
+        ("4", "extract_failed", f"{SITE}/firma/never-captured"),
+        ("\ufeff1", "no_profile", None),
+    ]
+
+
 def test_unreadable_keys_stop_the_run_without_output(spark, captures_path, tmp_path):
     keys, output = tmp_path / "keys.txt", tmp_path / "results"
     with pytest.raises(AnalysisException):
@@ -143,6 +154,43 @@ def test_each_upload_is_a_run_of_its_own(spark, directory, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/rejected"), "upload_id") == [(1,)]
 
 
+def test_skipped_keys_come_back_as_uploads_to_retry(spark, directory, tmp_path):
+    uploads = frame(spark, "key_uploads", [(1, "a.txt", "4\n1\n\ufeff1\r\n4".encode()), (2, "b.txt", b"1")])
+    summary = enrichment.enrich_key_files(uploads, directory, str(tmp_path))
+    assert rows(summary, "upload_id", "n_saved", "n_skipped", "n_keys") == [(1, 1, 3, 4), (2, 1, 0, 1)]
+    again = loading.load_key_files(spark.read.parquet(f"{tmp_path}/retry"), f"{tmp_path}/again")
+    assert rows(again, "upload_id", "seq", "pib") == [(1, 1, "4"), (1, 2, "\ufeff1"), (1, 3, "4")]
+
+
+def test_the_register_goes_by_the_tax_id_that_a_page_states(spark, tmp_path):
+    table = captures(
+        spark,
+        profile("new", "<h1>Newest</h1>PIB 020000019, xPIB:\xa0:02000001", captured_at=at(days=1)),
+        profile("old", "<h1>Older</h1>PIB02000001"),
+        profile("b", "<h1>Beta</h1>PIB: 02000002"),
+        profile("none", "pib 02000003"),
+        profile("wall", "PIB 02000004", final_url=WALL["final_url"]),
+        search("5", html="PIB 02000005"),
+    )
+    keys = clean_keys(key_lines(spark, " 02000001", "02000001", "2000002"))
+    register = publishing.publish_profile_register(table.union(table), keys, str(tmp_path))
+    assert rows(register, "pib", "naziv", "requested") == [("02000001", "Newest", True), ("02000002", "Beta", False)]
+    assert rows(spark.read.parquet(f"{tmp_path}/without_pib"), "page_id") == [(4,)]
+
+
+def test_a_restart_parses_pages_only_if_the_captures_changed(spark, directory, tmp_path, monkeypatch):
+    look_up, calls = lookup.look_up_fields, []
+    monkeypatch.setattr(lookup, "look_up_fields", lambda *given: calls.append(1) or look_up(*given))
+    renamed = directory.union(captures(spark, profile("alfa", "<h1>Renamed</h1>", page_id=99)))
+    (tmp_path / "inbox").mkdir()
+    for number, (table, n_calls) in enumerate([(directory, 1), (directory, 1), (renamed, 2)]):
+        (tmp_path / "inbox" / f"{number}.txt").write_text("1\n" if number else "\ufeff2\n1", encoding="utf-8")
+        job = IncrementalEnrichment(table, f"{tmp_path}/job", key_files.ORIGIN)
+        saved = job.catch_up(key_files.stream_key_lines(spark, f"{tmp_path}/inbox"))
+        assert len(calls) == n_calls
+    assert rows(saved, "pib", "naziv") == [("1", "Renamed"), ("1", "Žito"), ("1", "Žito")]
+
+
 def test_key_files_are_looked_up_as_they_are_dropped_into_a_folder(spark, directory, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

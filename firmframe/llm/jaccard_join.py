@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Documents with equal sets are one *node*, named by the set's 128-bit digest. Nodes that share a
-PartEnum signature are candidates. Signatures whose smallest node is the same form one *cell*, so a
-set travels once however many of them it has. Cells are verified in *tiles* of bounded size, and
+PartEnum signature are candidates. The signatures of a group of similar nodes are gathered in
+one *cell*, so a set travels about once however many of them it has. Cells are verified in *tiles* of bounded size, and
 candidate pairs never become rows.
 """
 
@@ -52,6 +52,7 @@ class JaccardJoin:
         described = texts.mapInArrow(partial(_describe, n_words=n_words), schema)
         described, n_shingles = materialize_measured(described, F.sum("size"))
         self._documents = described.drop("frequent")
+        self._classes = described.where(described.size > 0).groupBy("node").agg(F.min(_by_id()).alias("first"))
 
         cells = _cells(self._shared_signatures(texts, described, n_words, n_shingles or 0))
         self._sets = self._candidate_sets(texts, cells, n_words)
@@ -70,7 +71,7 @@ class JaccardJoin:
         further, n_further = materialize_measured(self._links_across_blocks(split_cells, roots), F.count("*"))
         if n_further:
             roots = smallest_connected(further.union(roots))
-        classes = _with_root(self._classes(), roots)
+        classes = _with_root(self._classes, roots)
         leaders = materialize(classes.groupBy("root").agg(F.min("first").alias("leader")))
         labels = materialize(classes.join(leaders, "root").drop("root"))
         release(links, split_cells, further, leaders)
@@ -90,7 +91,7 @@ class JaccardJoin:
         """Every link between different sets: ``class_a`` < ``class_b``, ``n_common`` and ``n_union``."""
         tiles = self._block_pairs(self._cells.withColumn("settled", F.lit(False)))
         found = self._verified(tiles, _all_links, ", n_common long, n_union long").distinct()
-        ids = self._classes().select("node", "first.key.doc_id")
+        ids = self._classes.select("node", "first.key.doc_id")
         named = found.join(ids.toDF("source", "a"), "source").join(ids.toDF("target", "b"), "target")
         ends = F.sort_array(F.array("a", "b"))
         return named.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "n_common", "n_union")
@@ -116,17 +117,14 @@ class JaccardJoin:
 
     def _candidate_sets(self, texts: DataFrame, cells: DataFrame, n_words: int) -> DataFrame:
         """``node``, ``size`` and ``shingles``, made again from one document of each candidate."""
-        candidates = self._documents.join(cells.select("node").distinct(), "node", "left_semi")
-        wanted = materialize(candidates.groupBy("node").agg(F.min("key").alias("key")))
+        candidates = self._classes.join(cells.select("node").distinct(), "node")
+        wanted = materialize(candidates.select("node", "first.key"))
         sources = prefilter(texts, wanted, "key").dropDuplicates(["key"]).join(wanted, "key").drop("key")
         shingled = sources.mapInArrow(partial(_shingle, n_words=n_words), f"node {_NODE}, size long, shingles binary")
         sets = materialize(shingled)
         release(wanted)
         return sets
 
-    def _classes(self) -> DataFrame:
-        return self._documents.where(F.col("size") > 0).groupBy("node").agg(F.min(_by_id()).alias("first"))
-
     def _n_blocks(self, counted: Column) -> Column:
         """An aggregate: how many blocks the members that meet the condition fill."""
         load = F.least(F.greatest(F.col("size") / self._block_shingles, F.lit(1 / _BLOCK_MEMBERS)), F.lit(0.5))
@@ -213,12 +211,18 @@ def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _cells(shared: DataFrame) -> DataFrame:
-    members = materialize(shared.select("signature", F.struct("high", "low").alias("node")))
-    pivots = materialize(members.groupBy("signature").agg(F.min("node.high").alias("cell")))
-    # With a table on both sides of the join, Spark can split a hot signature over many tasks.
-    cells = materialize(members.join(pivots, "signature").select("cell", "node").distinct())
-    release(members, pivots)
-    return cells
+    """Rows of ``cell`` and ``node``, such that all nodes with one signature have a cell in common.
+
+    A signature goes to the cell of its smallest node, and from there to the smallest cell of that node.
+    """
+    members = materialize(shared.select(shared.signature.alias("cell"), F.struct("high", "low").alias("node")))
+    for old, new in (("cell", "node.high"), ("node.high", "cell")):
+        # With a table on both sides of the join, Spark can split a hot cell over many tasks.
+        moves = materialize(members.groupBy(old).agg(F.min(new)).toDF("cell", "target"))
+        moved = materialize(members.join(moves, "cell").select(moves.target.alias("cell"), "node").distinct())
+        release(members, moves)
+        members = moved
+    return members
 
 
 def _describe(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:

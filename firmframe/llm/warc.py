@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmframe.llm.arrays import BATCH_BYTES
+from firmframe.operators.frames import with_columns_once
+from firmframe.operators.joins import sparse_left_join
 from firmframe.sources.workspace import materialize, materialize_measured, release
 
 # The profile of revisit records that the WARC 1.1 standard defines for equal payloads.
@@ -55,8 +57,7 @@ def write_archives(
     captures = _described(captures)
     stored, mean_bytes = materialize_measured(captures.drop("payload"), F.avg("payload_bytes"))
     revisits = _revisits(stored.where(F.col("payload_bytes") >= min_revisit_bytes))
-    # A hash join spares the payloads a sort.
-    records = captures.join(revisits.hint("shuffle_hash"), "record_id", "left")
+    records = sparse_left_join(captures, revisits, "record_id")
     options = {
         "lineSep": _BLANK_LINE,
         "compression": "gzip",
@@ -115,7 +116,7 @@ def _described(captures: DataFrame) -> DataFrame:
     # A name-based UUID has version 3 and variant 8 in place of two digits.
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     described = plain.toDF("page_id", "url", "date", "payload").withColumns(_payload_facts())
-    return described.withColumn("record_id", record_id)
+    return with_columns_once(described, record_id=record_id)
 
 
 def _revisits(headers: DataFrame) -> DataFrame:

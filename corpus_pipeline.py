@@ -4,9 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 last return documents with the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmframe.llm import jaccard_join, language_id, mixing, queries, repeated_text
+from firmframe.session import build_session
+from firmframe.sources.folders import replace_table
 from firmframe.sources.tables import table_path
 from firmframe.sources.workspace import materialize, release, scratch_tables
 
@@ -72,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="Parquet table to write the layout of the sequences to")
+    options = parser.parse_args()
+    replace_table(run(build_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -26,6 +26,11 @@ def text_slices(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[slice]:
     return balanced_slices(pc.binary_length(texts).to_numpy(), budget)
 
 
+def text_batches(batches: Iterator[pa.RecordBatch], budget: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Spark's batches, cut again to about ``budget`` bytes of their column ``text``."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], budget))
+
+
 def offsets_and_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each text starts, followed by where the last one ends, and the bytes of them all."""
     _, offsets, data = texts.cast(pa.large_binary()).take(np.arange(len(texts))).buffers()
@@ -82,9 +87,19 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def starts_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive ranges begins."""
+    return np.cumsum(lengths) - lengths
+
+
 def count_up(lengths: np.ndarray) -> np.ndarray:
     """0 to n - 1 for each length n, one range after the other."""
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.arange(lengths.sum()) - np.repeat(starts_of(lengths), lengths)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices in each of some ranges, one range after the other."""
+    return np.repeat(starts, lengths) + count_up(lengths)
 
 
 def as_lists(starts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:

@@ -78,7 +78,8 @@ def search_graph(
     """Best-first search: about the ``width`` nearest centroids of each query and their distances."""
     n, width = len(queries), min(width, len(centroids))
     seen, everyone = np.zeros((n, len(centroids)), bool), np.arange(n)[:, None]
-    found, distances, waiting = np.zeros((n, width), np.int64), np.full((n, width), np.inf), np.zeros((n, width), bool)
+    found, distances = np.zeros((n, width), np.int64), np.full((n, width), np.inf)
+    waiting = np.zeros((n, width), bool)
     waiting[:, 0] = True
     queries = np.pad(queries, ((0, 0), (0, centroids.shape[1] - queries.shape[1])))
     while waiting.any():

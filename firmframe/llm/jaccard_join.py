@@ -1,84 +1,70 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Documents with equal sets are one *node*, named by the set's 128-bit digest. Nodes that share a
-PartEnum signature are candidates. The signatures of a group of similar nodes are gathered in
-one *cell*, so a set travels about once however many of them it has. Cells are verified in *tiles* of bounded size, and
-candidate pairs never become rows.
+Documents with equal sets are one *node*, and nodes that share a PartEnum signature are candidates. The
+signatures of a group of similar nodes are gathered in one *cell*, so that a set travels to be verified
+about once, however many of them it has.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.llm.arrays import digest_columns, offsets_and_bytes, runs, text_slices
+from firmframe.llm.arrays import as_lists, digest_columns, runs, starts_of, text_batches
+from firmframe.llm.cell_verifier import NODE, CellVerifier, with_root
 from firmframe.llm.columns import document_key
-from firmframe.llm.partenum import SLOT_BITS, ShingleSets, intersection_sizes, shingle_sets, signatures
+from firmframe.llm.partenum import SLOT_BITS, shingle_sets, signatures
 from firmframe.llm.shared_keys import records_with_shared_keys
-from firmframe.operators.graph import smallest_connected
-from firmframe.operators.joins import prefilter, sparse_left_join
-from firmframe.operators.sizing import broadcast_if_fits
-from firmframe.sources.workspace import materialize, materialize_measured, release
-
-_NODE = "struct<high: long, low: long>"
+from firmframe.operators.joins import prefilter, salted_join, sparse_left_join
+from firmframe.sources.workspace import materialize, materialize_measured, release, scratch_tables
 
 # Boilerplate is what this many documents of one batch have; the most frequent slots are broadcast.
 # It only decides which signatures a set prefers, and so affects speed but never the result.
 _BOILERPLATE_DOCUMENTS = 5
 _BOILERPLATE_SLOTS = 1 << 19
 
-# Small sets count as larger ones, so that a block has at most about this many members.
-_BLOCK_MEMBERS = 1024
+_DESCRIBED = f"key struct<doc_id: long, content: long>, node {NODE}, size long, frequent array<int>"
+_SIGNED = "cell long, high long, low long"
+_SHINGLED = f"node {NODE}, shingles array<long>"
 
 
+@dataclass(frozen=True)
 class JaccardJoin:
-    """Links documents for which 100 * intersection size >= ``percent`` * union size.
+    """Links those of ``docs`` for which 100 * intersection size >= ``percent`` * union size.
 
     A document's set is its distinct shingles of ``n_words`` words, with A-Z lowered and words split at
     ASCII white space; with fewer words, they make one shingle. A null or blank text has the empty set
-    and no link. Repeated rows are linked like any copies, ``doc_id`` may be null, and other columns
-    are ignored. Shingles are compared by 64-bit hashes. Making the join finds the candidates.
+    and no link. Repeated rows are linked like any copies, ``doc_id`` may be null, other columns are
+    ignored, and an empty table gives no rows. Shingles are compared by 64-bit hashes.
     """
 
-    def __init__(self, docs: DataFrame, n_words: int = 5, percent: int = 80, block_shingles: int = 1 << 18):
-        if n_words < 1 or not 0 < percent <= 100:
-            raise ValueError("A shingle needs a word, and the threshold is a percentage above 0")
-        self._percent, self._block_shingles = percent, block_shingles
-        texts = docs.select(document_key("text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-        schema = f"key struct<doc_id: long, content: long>, node {_NODE}, size long, frequent array<int>"
-        described = texts.mapInArrow(partial(_describe, n_words=n_words), schema)
-        described, n_shingles = materialize_measured(described, F.sum("size"))
-        self._documents = described.drop("frequent")
-        self._classes = described.where(described.size > 0).groupBy("node").agg(F.min(_by_id()).alias("first"))
+    docs: DataFrame
+    n_words: int = 5
+    percent: int = 80
+    block_shingles: int = 1 << 18
 
-        cells = _cells(self._shared_signatures(texts, described, n_words, n_shingles or 0))
-        self._sets = self._candidate_sets(texts, cells, n_words)
-        self._cells = materialize(cells.join(self._sets.select("node", "size"), "node"))
-        release(cells)
+    def __post_init__(self) -> None:
+        if self.n_words < 1 or not 0 < self.percent <= 100:
+            raise ValueError("A shingle needs a word, and the threshold is a percentage above 0")
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        ``class_id`` is the smallest id with an equal set, and ``leads`` marks the component's first
-        document. Only the links that join components are looked for, so a large group of near copies
-        costs about its size.
+        ``class_id`` is the smallest id with an equal set, and ``leads`` marks the component's first row.
         """
-        links, split_cells = self._links_within_blocks()
-        roots = smallest_connected(links)
-        further, n_further = materialize_measured(self._links_across_blocks(split_cells, roots), F.count("*"))
-        if n_further:
-            roots = smallest_connected(further.union(roots))
-        classes = _with_root(self._classes, roots)
-        leaders = materialize(classes.groupBy("root").agg(F.min("first").alias("leader")))
-        labels = materialize(classes.join(leaders, "root").drop("root"))
-        release(links, split_cells, further, leaders)
-
-        is_empty = F.col("size") == 0
-        alone = self._documents.where(is_empty).withColumns({"first": _by_id(), "leader": _by_id()})
-        return alone.unionByName(self._documents.where(~is_empty).join(labels, "node")).select(
+        with scratch_tables() as keep:
+            documents, classes, verifier = self._candidates()
+            classes = materialize(with_root(classes, verifier.roots()))
+            leaders = materialize(classes.groupBy("root").agg(F.min("first").alias("leader")))
+            labels = keep(materialize(salted_join(classes, leaders, "root", ["node"]).drop("root")))
+            is_empty = keep(documents)["size"] == 0
+        alone = documents.where(is_empty).withColumns({"first": _by_id(), "leader": _by_id()})
+        return alone.unionByName(salted_join(documents.where(~is_empty), labels, "node", ["key"])).select(
             "key.doc_id",
             F.col("size").alias("n_shingles"),
             F.col("leader.key.doc_id").alias("component_id"),
@@ -89,114 +75,50 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between different sets: ``class_a`` < ``class_b``, ``n_common`` and ``n_union``."""
-        tiles = self._block_pairs(self._cells.withColumn("settled", F.lit(False)))
-        found = self._verified(tiles, _all_links, ", n_common long, n_union long").distinct()
-        ids = self._classes.select("node", "first.key.doc_id")
-        named = found.join(ids.toDF("source", "a"), "source").join(ids.toDF("target", "b"), "target")
-        ends = F.sort_array(F.array("a", "b"))
-        return named.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "n_common", "n_union")
-
-    def release_candidates(self) -> None:
-        """Free the candidates' sets. What :meth:`components` returned stays readable."""
-        release(self._sets, self._cells)
-
-    def _shared_signatures(self, texts: DataFrame, described: DataFrame, n_words: int, n_shingles: int) -> DataFrame:
-        counts = described.select(F.explode("frequent").alias("slot")).groupBy("slot").count()
-        slots = counts.orderBy(F.desc("count"), "slot").limit(_BOILERPLATE_SLOTS).toArrow()["slot"]
-        boilerplate, percent = texts.sparkSession.sparkContext.broadcast(slots.to_numpy()), self._percent
-
-        def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-            is_boilerplate = np.zeros(1 << SLOT_BITS, bool)
-            is_boilerplate[boilerplate.value] = True
-            sets = shingle_sets(batch["text"], n_words)
-            found, owners = signatures(sets, percent, is_boilerplate)
-            return pa.record_batch(digest_columns(sets.each())).take(owners).add_column(0, "signature", pa.array(found))
-
-        n_signatures = 2 * n_shingles * (100 - percent) // percent + 2 * described.count()
-        return records_with_shared_keys(texts.drop("key"), sign, "signature long, high long, low long", n_signatures, True)
-
-    def _candidate_sets(self, texts: DataFrame, cells: DataFrame, n_words: int) -> DataFrame:
-        """``node``, ``size`` and ``shingles``, made again from one document of each candidate."""
-        candidates = self._classes.join(cells.select("node").distinct(), "node")
-        wanted = materialize(candidates.select("node", "first.key"))
-        sources = prefilter(texts, wanted, "key").dropDuplicates(["key"]).join(wanted, "key").drop("key")
-        shingled = sources.mapInArrow(partial(_shingle, n_words=n_words), f"node {_NODE}, size long, shingles binary")
-        sets = materialize(shingled)
-        release(wanted)
-        return sets
-
-    def _n_blocks(self, counted: Column) -> Column:
-        """An aggregate: how many blocks the members that meet the condition fill."""
-        load = F.least(F.greatest(F.col("size") / self._block_shingles, F.lit(1 / _BLOCK_MEMBERS)), F.lit(0.5))
-        return F.ceil(F.sum(F.when(counted, load).otherwise(0)))
-
-    def _links_within_blocks(self) -> tuple[DataFrame, DataFrame]:
-        """Links that settle every cell of one block, and the members of the larger cells.
-
-        A larger cell is dealt into blocks twice, independently, which all but surely connects a group
-        of near copies.
-        """
-        blocks = self._cells.groupBy("cell").agg(self._n_blocks(F.lit(True)).alias("n_blocks"))
-        large = materialize(blocks.where(blocks.n_blocks > 1))
-        members = self._cells.join(broadcast_if_fits(large), "cell", "left")
-        is_split = F.isnotnull("n_blocks")
-        deals = members.withColumn("deal", F.explode(F.sequence(F.lit(0), is_split.cast("int"))))
-        block = F.pmod(F.xxhash64("node", "cell", "deal"), "n_blocks")
-        tiles = deals.select("node", F.xxhash64("cell", "deal", block).alias("tile"))
-        links = materialize(self._verified(tiles, _spanning_links).distinct())
-        split_cells = materialize(members.where(is_split).drop("n_blocks"))
-        release(large)
-        return links, split_cells
-
-    def _links_across_blocks(self, split_cells: DataFrame, roots: DataFrame) -> DataFrame:
-        """New links between roots, from the members outside their cell's largest component."""
-        if split_cells.isEmpty():
-            return roots.toDF("source", "target").limit(0)
-        members = _with_root(split_cells, roots)
-        sizes = members.groupBy("cell", "root").count()
-        largest = materialize(sizes.groupBy("cell").agg(F.max(F.struct("count", "root")).root.alias("largest")))
-        marked = members.join(broadcast_if_fits(largest), "cell")
-        tiles = self._block_pairs(marked.withColumn("settled", F.col("root") == F.col("largest")))
-        links = self._verified(tiles, _spanning_links, name="root")
-        return links.where(links.source != links.target).distinct()
-
-    def _block_pairs(self, members: DataFrame) -> DataFrame:
-        """Tiles in which any two members of a cell meet, unless both are ``settled``."""
-        settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-        blocks = members.groupBy("cell").agg(self._n_blocks(~settled), self._n_blocks(settled))
-        blocks = materialize(blocks.toDF("cell", "n_open", "n_settled").where(n_open > 0))
-        luck = F.xxhash64("node")
-        own = F.when(settled, n_open + F.pmod(luck, n_settled)).otherwise(F.pmod(luck, n_open))
-        partners = F.sequence(F.lit(0), n_open + F.when(settled, 0).otherwise(n_settled) - 1)
-        paired = members.join(broadcast_if_fits(blocks), "cell").withColumn("partner", F.explode(partners))
-        return paired.withColumn("tile", F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner")))
-
-    def _verified(self, tiles: DataFrame, report: Callable, more_columns: str = "", name: str = "node") -> DataFrame:
-        """What ``report`` makes of each tile, whose members it knows by the column ``name``."""
-        percent = self._percent
-
-        def verify(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("name")
-            offsets, data = offsets_and_bytes(tile["shingles"].combine_chunks())
-            sets = ShingleSets(data.view(np.uint64), np.diff(offsets) // 8)
-            common = intersection_sizes(sets)
-            needed = -(-percent * np.add.outer(sets.sizes, sets.sizes) // (100 + percent))
-            return report(tile["name"].combine_chunks(), common >= needed, common, sets.sizes)
-
-        filled = tiles.join(self._sets.drop("size"), "node").select("tile", F.col(name).alias("name"), "shingles")
-        return filled.groupBy("tile").applyInArrow(verify, f"source {_NODE}, target {_NODE}{more_columns}")
+        with scratch_tables() as keep:
+            _, classes, verifier = self._candidates()
+            links, ids = verifier.all_links(), classes.select("node", "first.key.doc_id")
+            for end, other in (("source", "target"), ("target", "source")):
+                links = salted_join(materialize(links), ids.toDF(end, f"{end}_id"), end, [other])
+            ends = F.sort_array(F.array("source_id", "target_id"))
+            named = links.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "n_common", "n_union")
+            return keep(materialize(named))
+
+    def _candidates(self) -> tuple[DataFrame, DataFrame, CellVerifier]:
+        """Each row's node, each node's ``first`` row, and the candidates with their sets."""
+        texts = self.docs.select(document_key("text"), F.coalesce("text", F.lit(""))).toDF("key", "text")
+        # A set needs about two signatures for each shingle in which a partner may differ, and two more.
+        n_signatures = F.sum(2 + F.ceil(2 * F.col("size") * (100 - self.percent) / self.percent))
+        described = texts.mapInArrow(partial(_describe, n_words=self.n_words), _DESCRIBED)
+        documents, n_signatures = materialize_measured(described, n_signatures)
+        by_node = documents.where(documents["size"] > 0).groupBy("node", "size")
+        classes = materialize(by_node.agg(F.min(_by_id()).alias("first")))
+
+        sign = partial(_sign, n_words=self.n_words, percent=self.percent, boilerplate=_boilerplate(documents))
+        shared = records_with_shared_keys(texts.drop("key"), sign, _SIGNED, n_signatures or 0, distinct=True)
+        cells = _merged_cells(shared.select("cell", F.struct("high", "low").alias("node")))
+        members = materialize(cells.join(classes, "node").select("cell", "node", "size", "first.key"))
+
+        # Storing every set would take twice the corpus, so the candidates' sets are made again.
+        wanted = members.select("key", "node").distinct()
+        sources = prefilter(texts, members, "key").dropDuplicates(["key"]).join(wanted, "key").drop("key")
+        sets = materialize(sources.mapInArrow(partial(_shingle, n_words=self.n_words), _SHINGLED))
+        verifier = CellVerifier(members.drop("key"), sets, self.percent, self.block_shingles)
+        return documents, classes.drop("size"), verifier
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each component, that with the smallest ``doc_id``. Rows without words all stay."""
-    join = JaccardJoin(docs, n_words, percent)
-    rows = join.components().where(F.col("n_shingles") > 0).groupBy("key", "leads").count()
-    surplus = materialize(rows.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
-    join.release_candidates()
+    with scratch_tables() as keep:
+        components = JaccardJoin(docs, n_words, percent).components()
+        rows = components.where(components.n_shingles > 0).groupBy("key", "leads").count()
+        surplus = rows.where(~rows.leads | (rows["count"] > 1)).drop("count")
+        surplus, n_repeated_leaders = materialize_measured(surplus, F.count_if("leads"))
+        keep(surplus)
     keyed = docs.select(document_key("text").alias("key"), F.struct("*").alias("document"))
     marked = sparse_left_join(keyed, surplus, "key")
     kept = marked.where(F.isnull("leads"))
-    if not surplus.where("leads").isEmpty():
+    if n_repeated_leaders:
         kept = kept.unionByName(marked.where("leads").dropDuplicates(["key"]))
     return kept.select("document.*")
 
@@ -206,28 +128,26 @@ def _by_id() -> Column:
     return F.struct(F.isnull("key.doc_id").alias("anonymous"), "key")
 
 
-def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
+def _boilerplate(documents: DataFrame) -> Broadcast:
+    counts = documents.select(F.explode("frequent").alias("slot")).groupBy("slot").count()
+    slots = counts.orderBy(F.desc("count"), "slot").limit(_BOILERPLATE_SLOTS).toArrow()["slot"]
+    return documents.sparkSession.sparkContext.broadcast(slots.to_numpy())
 
-def _cells(shared: DataFrame) -> DataFrame:
-    """Rows of ``cell`` and ``node``, such that all nodes with one signature have a cell in common.
 
-    A signature goes to the cell of its smallest node, and from there to the smallest cell of that node.
-    """
-    members = materialize(shared.select(shared.signature.alias("cell"), F.struct("high", "low").alias("node")))
+def _merged_cells(members: DataFrame) -> DataFrame:
+    """Rows of ``cell`` and ``node``, with cells merged by their smallest node and then by its smallest."""
+    members = materialize(members)
     for old, new in (("cell", "node.high"), ("node.high", "cell")):
-        # With a table on both sides of the join, Spark can split a hot cell over many tasks.
         moves = materialize(members.groupBy(old).agg(F.min(new)).toDF("cell", "target"))
-        moved = materialize(members.join(moves, "cell").select(moves.target.alias("cell"), "node").distinct())
-        release(members, moves)
-        members = moved
+        moved = salted_join(members, moves, "cell", ["node"]).select("target", "node").distinct()
+        before, members = members, materialize(moved.toDF("cell", "node"))
+        release(before, moves)
     return members
 
 
 def _describe(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     """Each document's node and size. The last row of a batch also has the batch's frequent slots."""
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for docs in text_batches(batches):
         sets = shingle_sets(docs["text"], n_words)
         slots = np.sort(sets.slots())
         starts, counts = runs(slots)
@@ -237,32 +157,23 @@ def _describe(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Re
                 "key": docs["key"],
                 "node": pa.record_batch(digest_columns(sets.each())).to_struct_array(),
                 "size": sets.sizes,
-                "frequent": pa.array([*[None] * (len(docs) - 1), frequent], pa.list_(pa.int32())),
+                "frequent": as_lists(np.zeros(len(docs)), frequent),
             }
         )
 
 
-def _shingle(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        sets = shingle_sets(docs["text"], n_words)
-        shingles = [hashes.tobytes() for hashes in sets.each()]
-        yield pa.record_batch({"node": docs["node"], "size": sets.sizes, "shingles": shingles})
-
+def _sign(docs: pa.RecordBatch, n_words: int, percent: int, boilerplate: Broadcast) -> pa.RecordBatch:
+    """Records in which each signature is a cell of its own."""
+    is_boilerplate = np.zeros(1 << SLOT_BITS, bool)
+    is_boilerplate[boilerplate.value] = True
+    sets = shingle_sets(docs["text"], n_words)
+    found, owners = signatures(sets, percent, is_boilerplate)
+    nodes = {name: half[owners] for name, half in digest_columns(sets.each()).items()}
+    return pa.record_batch({"cell": found, **nodes})
 
-def _spanning_links(names: pa.Array, linked: np.ndarray, *_: np.ndarray) -> pa.Table:
-    """One link from each member to the first that it is connected with inside the tile."""
-    firsts = np.full(len(names), -1)
-    for first in np.flatnonzero(linked.any(axis=1)):
-        frontier = [first] if firsts[first] < 0 else []
-        while len(frontier):
-            firsts[frontier] = first
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (firsts < 0))
-    later = np.flatnonzero((firsts >= 0) & (firsts != np.arange(len(names))))
-    return pa.table({"source": names.take(later), "target": names.take(firsts[later])})
 
-
-def _all_links(names: pa.Array, linked: np.ndarray, common: np.ndarray, sizes: np.ndarray) -> pa.Table:
-    a, b = np.nonzero(np.triu(linked, 1))
-    n_common = common[a, b].astype(np.int64)
-    ends = {"source": names.take(a), "target": names.take(b)}
-    return pa.table(ends | {"n_common": n_common, "n_union": sizes[a] + sizes[b] - n_common})
+def _shingle(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    for docs in text_batches(batches):
+        sets = shingle_sets(docs["text"], n_words)
+        shingles = as_lists(starts_of(sets.sizes), sets.hashes.view(np.int64))
+        yield pa.record_batch({"node": docs["node"], "shingles": shingles})

@@ -14,7 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.llm.arrays import count_up, hash_strings, nonempty_parts, runs, scramble, split_words, text_slices
+from firmframe.llm.arrays import (
+    hash_strings,
+    nonempty_parts,
+    ranges,
+    runs,
+    scramble,
+    split_words,
+    starts_of,
+    text_batches,
+    text_slices,
+)
 from firmframe.llm.columns import readable_text
 from firmframe.llm.sampling import bounded_sample
 from firmframe.operators.frames import with_columns_once
@@ -45,10 +55,11 @@ def fit_languages(docs: DataFrame, sample_bytes: int = 16 << 20, longest_gram: i
     """
     labelled = docs.where(F.isnotnull("lang") & (F.col("text") != ""))
     sample = bounded_sample(labelled, F.xxhash64("text"), F.octet_length("text"), sample_bytes, F.col("lang"))
+    count_features = partial(_count_features, longest_gram=longest_gram)
     counts = (
         sample.select("lang", readable_text().alias("text"))
         .distinct()
-        .mapInArrow(partial(_count_features, longest_gram=longest_gram), "lang string, n int, key long, count double")
+        .mapInArrow(count_features, "lang string, n int, key long, count double")
         .groupBy("lang", "n", "key")
         .agg(F.sum("count").alias("count"))
         .toArrow()
@@ -56,7 +67,8 @@ def fit_languages(docs: DataFrame, sample_bytes: int = 16 << 20, longest_gram: i
     languages = sorted(counts["lang"].unique().to_pylist())
     numbers = pc.index_in(counts["lang"], pa.array(languages, pa.string()))
     counts = counts.set_column(0, "lang", numbers).sort_by([("key", "ascending"), ("lang", "ascending")])
-    return LanguageModel(languages, [_table(counts.filter(pc.field("n") == n)) for n in range(longest_gram + 1)])
+    tables = [_table(counts.filter(pc.field("n") == n)) for n in range(longest_gram + 1)]
+    return LanguageModel(languages, tables)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -72,7 +84,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(_identify(texts[part], languages, tables.value) for part in text_slices(texts))
+        parts = (texts[part] for part in text_slices(texts))
+        return pa.concat_arrays(_identify(part, languages, tables.value) for part in parts)
 
     found = identify(readable_text())
     return docs.withColumns({"lang_pred": found.lang_pred, "score": found.score})
@@ -93,7 +106,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words, per_token = words.dictionary_encode(), np.bincount(parents, minlength=len(tokens.dictionary))
     used = tokens.indices.to_numpy()
     n_words = per_token[used]
-    occurrences = np.repeat((np.cumsum(per_token) - per_token)[used], n_words) + count_up(n_words)
+    occurrences = ranges(starts_of(per_token)[used], n_words)
     return words.dictionary, words.indices.to_numpy()[occurrences], np.repeat(owners, n_words)
 
 
@@ -106,7 +119,7 @@ def _features(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     letters = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(words).to_numpy().astype(np.int64) + 2 * len(edge)
     n_grams = np.maximum(lengths - n + 1, 0)
-    starts = np.repeat(np.cumsum(lengths) - lengths, n_grams) + count_up(n_grams)
+    starts = ranges(starts_of(lengths), n_grams)
     keys = np.zeros(len(starts), np.uint64)
     for ahead in range(n):
         keys = scramble(keys + letters[starts + ahead])
@@ -114,7 +127,7 @@ def _features(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for docs in text_batches(batches):
         for language in docs["lang"].unique():
             words, used, _ = _words(docs["text"].filter(pc.equal(docs["lang"], language)))
             frequencies = np.bincount(used, minlength=len(words))
@@ -147,8 +160,9 @@ def _word_gains(words: pa.Array, n_languages: int, tables: list[_Table]) -> np.n
         places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         hit = known[places] == keys
         places, parents = places[hit], parents[hit]
-        n_hits, n_entries = np.bincount(parents, minlength=len(unknown)), borders[places + 1] - borders[places]
-        entries, parents = np.repeat(borders[places], n_entries) + count_up(n_entries), np.repeat(parents, n_entries)
+        n_hits = np.bincount(parents, minlength=len(unknown))
+        n_entries = borders[places + 1] - borders[places]
+        entries, parents = ranges(borders[places], n_entries), np.repeat(parents, n_entries)
         shares = (entry_gains[entries] / n_hits[parents]).astype(np.float32)
         np.add.at(gains, (languages[entries], unknown[parents]), shares)
         unknown = unknown[n_hits == 0]
@@ -167,5 +181,5 @@ def _identify(texts: pa.Array, languages: list[str], tables: list[_Table]) -> pa
     evidence = np.stack([per_text(row) for row in gains]) / np.sqrt(n_words)
     scores = n_known / n_words / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
     decided = pc.match_substring_regex(texts, r"\pL").to_numpy(False) & bool(languages)
-    names = pa.array([*languages, UNDETERMINED]).take(np.where(decided, evidence.argmax(axis=0), len(languages)))
+    names = pa.array([UNDETERMINED, *languages]).take((evidence.argmax(axis=0) + 1) * decided)
     return pa.StructArray.from_arrays([names, scores * decided], ["lang_pred", "score"])

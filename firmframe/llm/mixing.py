@@ -9,12 +9,12 @@ No step needs a source, or the list of sources, to fit into one task.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.llm.columns import document_key, with_text
-from firmframe.operators.ordered import GroupOrder
-from firmframe.operators.sizing import broadcast_if_fits
+from firmframe.operators.joins import salted_join
+from firmframe.operators.ordered import GroupOrder, with_overall_totals
 from firmframe.sources.workspace import materialize, materialize_measured
 
 _SPACE = r"\x20\x09-\x0D"
@@ -45,8 +45,8 @@ def mix_sources(
     A null or empty text has size 0 and is not taken. Every row counts, even if repeated or without an
     id. The plan depends only on the rows and ``seed``; an empty table gives an empty plan.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SPACE}]+")), F.lit(0)).cast("long")
-    sized = docs.select(_key(docs), "source", size, F.monotonically_increasing_id())
+    size = F.coalesce(F.regexp_count("document.text", F.lit(f"[^{_SPACE}]+")), F.lit(0)).cast("long")
+    sized = _keyed(docs).select("key", "document.source", size, F.monotonically_increasing_id())
     sized = materialize(sized.toDF("key", "source", "size", "row"))
     sources = _with_targets(_weighted_sources(sized, weights), max_epochs)
     sources = materialize(sources.withColumn("quota", F.round("target").cast("long")))
@@ -69,22 +69,18 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     part = F.when(F.col("words") < size, F.col("words").cast("int"))
     copies = mix.documents.where(taken > 0).withColumn("words", copy).select("key", part.alias("part"))
     # Equal rows share a key, so that ``copies`` already has the copies of them all.
-    distinct = docs.select(_key(docs), F.struct("*").alias("document")).dropDuplicates(["key"])
+    distinct = _keyed(docs).dropDuplicates(["key"])
     text = F.col("document.text")
     words = F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
     shortened = F.when(F.isnull("part"), text).otherwise(F.array_join(F.slice(words, 1, "part"), ""))
     return with_text(distinct.join(copies, "key"), shortened)
 
 
-def _key(docs: DataFrame) -> Column:
-    others = F.struct(*(docs[at] for at, name in enumerate(docs.columns) if name != "text"))
-    return document_key("text", F.to_json(others)).alias("key")
-
-
-def _running_total(sources: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
-    everything = GroupOrder("everything", order)
-    sliced = everything.slice(sources.withColumn("everything", F.lit(0)))
-    return everything.with_running_totals(sliced, **amounts).select(*sources.columns, *amounts)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``document``, with a ``key`` that only equal rows share."""
+    packed = docs.select("doc_id", F.struct("*").alias("document"))
+    others = F.to_json(packed.document.dropFields("text"))
+    return packed.select(document_key("document.text", others).alias("key"), "document")
 
 
 def _weighted_sources(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -93,7 +89,7 @@ def _weighted_sources(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
         raise ValueError("Weights must be positive")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     order = {"unnamed": F.isnull("source"), "name": F.coalesce("source", F.lit(""))}
-    ranked = _running_total(materialize(sources.withColumns(order)), list(order), source_number=F.lit(1))
+    ranked = with_overall_totals(materialize(sources.withColumns(order)), list(order), source_number=F.lit(1))
     turn = ((F.col("source_number") - 1) % len(weights)).cast("int")
     return ranked.drop(*order).withColumn("weight", F.get(F.lit(list(map(float, weights))), turn))
 
@@ -114,9 +110,10 @@ def _with_targets(sources: DataFrame, max_epochs: int) -> DataFrame:
 
 def _streams(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """The documents with their source's columns and ``end``, their last word's place in its stream."""
-    same_source = F.col("own_source").eqNullSafe(F.col("source"))
-    joined = sized.withColumnRenamed("source", "own_source").join(broadcast_if_fits(sources), same_source)
-    shuffled = joined.drop("own_source").withColumn("luck", F.xxhash64(F.lit(seed), "key"))
+    # Inside a struct, null is a join key like any other.
+    sized, sources = (rows.withColumn("origin", F.struct("source")) for rows in (sized, sources))
+    joined = salted_join(sized, sources.drop("source"), "origin", ["row"])
+    shuffled = joined.drop("origin").withColumn("luck", F.xxhash64(F.lit(seed), "key"))
     in_stream = GroupOrder("source_number", ["luck", "row"])
     return in_stream.with_running_totals(in_stream.slice(shuffled), end=F.col("size"))
 
@@ -148,7 +145,7 @@ def _ranked_slots(sources: DataFrame, block_words: int) -> DataFrame:
     number of blocks. Points beyond the last source's share are skipped.
     """
     shares = sources.select("source_number", F.ceil(F.col("quota") / block_words).alias("n_blocks"))
-    shares = _running_total(shares.where(shares.n_blocks > 0), ["source_number"], high=F.col("n_blocks"))
+    shares = with_overall_totals(shares.where(shares.n_blocks > 0), ["source_number"], high=F.col("n_blocks"))
     totals = F.struct(F.coalesce(F.max("high"), F.lit(0)), F.count("*"))
     shares, (n_blocks, n_sources) = materialize_measured(shares, totals)
 

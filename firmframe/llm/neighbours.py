@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from firmframe.llm.arrays import as_lists, count_up, runs
@@ -21,9 +21,10 @@ Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows with an id and with only finite components."""
+    """The distinct ``vec_id`` and ``embedding`` of the rows with an id and only finite components."""
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    return rows.where(F.isnotnull("vec_id") & is_finite).select(F.col("vec_id").cast("long"), "embedding")
+    usable = rows.where(F.isnotnull("vec_id") & is_finite)
+    return usable.select(F.col("vec_id").cast("long"), "embedding").distinct()
 
 
 def as_vectors(rows: pa.Table | pa.RecordBatch, n_dimensions: int) -> Vectors:
@@ -56,11 +57,12 @@ def search_in_tiles(
     )
     grid = F.broadcast(n_row_blocks.join(n_query_blocks, "list_id"))
 
-    def tiled(side: DataFrame, own: str, other: str):
-        dealt = side.join(grid, "list_id").withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), f"n_{own}"))
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        luck = F.xxhash64("vec_id", "embedding")
+        dealt = side.join(grid, "list_id").withColumn(own, F.pmod(luck, f"n_{own}"))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
         tile = F.xxhash64("list_id", "row_block", "query_block")
-        return copied.select(tile, "vec_id", "embedding").toDF("tile", "vec_id", "embedding").groupBy("tile")
+        return copied.select(tile.alias("tile"), "vec_id", "embedding").groupBy("tile")
 
     def search_tile(row_block: pa.Table, query_block: pa.Table) -> pa.Table:
         blocks = (row_block, query_block)
@@ -101,7 +103,8 @@ def merge_hits(partial: DataFrame, k: int) -> DataFrame:
             yield best[:-1]
         yield from unfinished
 
-    merged = partial.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, partial.schema)
+    by_query = partial.repartition("query_id").sortWithinPartitions("query_id")
+    merged = by_query.mapInArrow(merge, partial.schema)
     ranked = merged.select("query_id", F.posexplode(F.arrays_zip("vec_id", "score")).alias("place", "hit"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.*")
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmframe.llm.arrays import count_up, text_slices
-from firmframe.llm.bin_completion import complete_bins
+from firmframe.llm.arrays import count_up, starts_of, text_batches
+from firmframe.llm.bin_completion import Bin, complete_bins
 from firmframe.llm.columns import readable_text
 from firmframe.llm.tokenizing import LOOKUP_BYTES, ship_encoder
 from firmframe.sources.workspace import materialize_measured
@@ -44,9 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
         )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], LOOKUP_BYTES):
-                yield pieces_of(batch[part])
+        return map(pieces_of, text_batches(batches, LOOKUP_BYTES))
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
@@ -72,15 +70,11 @@ def pack_pieces(
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         rows = shard["row"].combine_chunks()
-        lengths, doc_ids, numbers = (rows.field(name).to_numpy(False) for name in ("length", "doc_id", "piece"))
-        bins = complete_bins(lengths.tolist(), capacity, steps_per_piece * shard_pieces)
-        n_slots = np.fromiter(map(len, bins), np.int64)
-        sizes = np.fromiter(chain.from_iterable(bins), np.int64)
-        before = np.cumsum(sizes) - sizes
-        offsets = before - before[np.arange(len(sizes)) - count_up(n_slots)]
-        sequences = np.repeat(np.arange(len(bins)), n_slots) * n_shards + key[0].as_py()
-        slots, in_order = np.argsort(sizes, kind="stable"), np.lexsort((numbers, doc_ids, lengths))
-        return pa.table({"row": rows.take(in_order), "sequence_id": sequences[slots], "offset": offsets[slots]})
+        by_length = [rows.field(name).to_numpy(False) for name in ("piece", "doc_id", "length")]
+        rows = rows.take(np.lexsort(by_length))
+        bins = complete_bins(rows.field("length").to_pylist(), capacity, steps_per_piece * shard_pieces)
+        numbers, offsets = _places_by_size(bins)
+        return pa.table({"row": rows, "sequence_id": numbers * n_shards + key[0].as_py(), "offset": offsets})
 
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     shards = stored.select("row", F.pmod("turn", F.lit(n_shards)).alias("shard")).groupBy("shard")
@@ -97,3 +91,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select("sequence_id", joined, "members.doc_id", "members.offset")
         .toDF("sequence_id", "token_ids", "doc_ids", "offsets")
     )
+
+
+def _places_by_size(bins: list[Bin]) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and the offset of every item, smallest item first."""
+    n_items = np.fromiter(map(len, bins), np.int64)
+    sizes = np.fromiter(chain.from_iterable(bins), np.int64)
+    numbers, starts = np.repeat(np.arange(len(bins)), n_items), starts_of(sizes)
+    offsets = starts - starts[starts_of(n_items)][numbers]
+    order = np.argsort(sizes, kind="stable")
+    return numbers[order], offsets[order]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from firmframe.llm.arrays import count_up, hash_strings, run_heads, scramble, split_words
+from firmframe.llm.arrays import hash_strings, ranges, run_heads, runs, scramble, split_words, starts_of
 
 # The largest set size of each band.
 _BAND_TOPS = np.unique(np.ceil(1.5 ** np.arange(56))).astype(np.int64)
@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> ShingleSets:
         rolled *= np.uint64(0x9E3779B97F4A7C15)
         rolled += spaced[ahead : ahead + len(rolled)]
     rolled = scramble(rolled)
-    starts = np.cumsum(counts + n_words) - counts - n_words
+    starts = starts_of(counts + n_words)
     n_shingles = np.maximum(counts - n_words + 1, counts > 0)
     hashes = np.concatenate([np.sort(rolled[at : at + n]) for at, n in zip(starts, n_shingles)])
     owners = np.repeat(np.arange(len(texts)), n_shingles)
@@ -66,40 +66,49 @@ def signatures(sets: ShingleSets, percent: int, is_boilerplate: np.ndarray) -> t
 
     ``is_boilerplate`` marks slots. Any table gives that guarantee, if all sets use the same one.
     """
-    # A pair meets in the band of its smaller set, so a set signs for all its partners' bands.
-    lowest = np.searchsorted(_BAND_TOPS, -(-sets.sizes * percent // 100))
-    n_bands = (np.searchsorted(_BAND_TOPS, sets.sizes) - lowest + 1) * (sets.sizes > 0)
-    owners = np.repeat(np.arange(len(n_bands)), n_bands)
-    sizes, tops = sets.sizes[owners], _BAND_TOPS[lowest[owners] + count_up(n_bands)]
-    largest_partner = np.where(sizes <= tops, sizes * 100 // percent, tops)
-    differences = (100 - percent) * (sizes + largest_partner) // (100 + percent)
+    owners, tops, differences = _bands(sets.sizes, percent)
     n_cells = _CELLS * ((100 - percent) * tops // percent + 1)
-    first_cell, total = np.cumsum(n_cells) - n_cells, int(n_cells.sum())
+    sizes, first_cell, total = sets.sizes[owners], starts_of(n_cells), n_cells.sum()
 
-    members = np.repeat((np.cumsum(sets.sizes) - sets.sizes)[owners], sizes) + count_up(sizes)
-    hashes, telling = sets.hashes[members], ~is_boilerplate[sets.slots()][members]
-    leading = (hashes >> np.uint64(40)).astype(np.int64)
-    cells = np.repeat(first_cell, sizes) + (leading * np.repeat(n_cells, sizes) >> 24)
+    members = ranges(starts_of(sets.sizes)[owners], sizes)
+    slots = sets.slots()
+    cells = np.repeat(first_cell, sizes) + (slots[members] * np.repeat(n_cells, sizes) >> SLOT_BITS)
     contents = np.zeros(total, np.uint64)
-    np.add.at(contents, cells, hashes)
+    np.add.at(contents, cells, sets.hashes[members])
     n_telling, n_all = (
         np.minimum(_ENOUGH, _without_each_cell(np.bincount(counted, minlength=total)))
-        for counted in (cells[telling], cells)
+        for counted in (cells[~is_boilerplate[slots][members]], cells)
     )
 
-    signers = np.repeat(np.arange(len(owners)), n_cells)
-    grades = (signers * (_ENOUGH + 1) + _ENOUGH - n_telling) * (_ENOUGH + 1) + _ENOUGH - n_all
-    ranks = grades << total.bit_length() | np.arange(total)
-    order = np.sort(ranks) & ((1 << total.bit_length()) - 1)
-    spoil_cost = _is_first_or_last_of_partition(ranks)[order]
-    cost_before = np.cumsum(spoil_cost) - spoil_cost
-    chosen = order[cost_before <= np.repeat(cost_before[first_cell] + differences, n_cells)]
-
-    signers = signers[chosen]
+    chosen, signers = _unspoilable_prefixes(n_telling * (_ENOUGH + 1) + n_all, n_cells, differences)
     places = scramble(tops[signers] << 32 | chosen - first_cell[signers])
     return (_without_each_cell(contents)[chosen] + places).view(np.int64), owners[signers]
 
 
+def _bands(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per set and band that it signs for: the set, the band's top, and how much a partner may differ.
+
+    A pair meets in the band of its smaller set.
+    """
+    lowest = np.searchsorted(_BAND_TOPS, -(-sizes * percent // 100))
+    n_bands = (np.searchsorted(_BAND_TOPS, sizes) - lowest + 1) * (sizes > 0)
+    owners, tops = np.repeat(np.arange(len(sizes)), n_bands), _BAND_TOPS[ranges(lowest, n_bands)]
+    largest_partner = np.where(sizes[owners] <= tops, sizes[owners] * 100 // percent, tops)
+    return owners, tops, (100 - percent) * (sizes[owners] + largest_partner) // (100 + percent)
+
+
+def _unspoilable_prefixes(
+    merits: np.ndarray, n_signatures: np.ndarray, differences: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each signer's best signatures, until its ``differences`` could not spoil them; and their signers."""
+    signers, bits = np.repeat(np.arange(len(n_signatures)), n_signatures), len(merits).bit_length()
+    ranks = ((signers + 1) * (_ENOUGH + 1) ** 2 - merits) << bits | np.arange(len(merits))
+    order = np.sort(ranks) & ((1 << bits) - 1)
+    cost_before = starts_of(_is_first_or_last_of_partition(ranks)[order])
+    chosen = order[cost_before <= (cost_before[starts_of(n_signatures)] + differences)[signers]]
+    return chosen, signers[chosen]
+
+
 def _without_each_cell(per_cell: np.ndarray) -> np.ndarray:
     """For each cell, the sum over the other cells of its partition: the subsets that are enumerated."""
     return np.repeat(sum(per_cell[cell::_CELLS] for cell in range(_CELLS)), _CELLS) - per_cell
@@ -115,8 +124,7 @@ def intersection_sizes(sets: ShingleSets, columns_at_once: int = 2048) -> np.nda
     n_sets = len(sets.sizes)
     order = np.argsort(sets.hashes, kind="stable")
     owners = np.repeat(np.arange(n_sets), sets.sizes)[order]
-    starts = np.flatnonzero(run_heads(sets.hashes[order]))
-    counts = np.diff(starts, append=len(order))
+    starts, counts = runs(sets.hashes[order])
     # Only shingles in several sets count. Taken by their first set, a batch of them touches few sets.
     shared = np.flatnonzero(counts > 1)
     shared = shared[np.argsort(owners[starts[shared]], kind="stable")]
@@ -124,7 +132,7 @@ def intersection_sizes(sets: ShingleSets, columns_at_once: int = 2048) -> np.nda
     for at in range(0, len(shared), columns_at_once):
         batch = shared[at : at + columns_at_once]
         columns = np.repeat(np.arange(len(batch)), counts[batch])
-        touched, rows = np.unique(owners[starts[batch][columns] + count_up(counts[batch])], return_inverse=True)
+        touched, rows = np.unique(owners[ranges(starts[batch], counts[batch])], return_inverse=True)
         incidence = np.zeros((len(touched), len(batch)), np.float32)
         incidence[rows, columns] = 1
         common[np.ix_(touched, touched)] += (incidence @ incidence.T).astype(np.int32)

@@ -28,7 +28,7 @@ from firmframe.llm.neighbours import (
     search_in_tiles,
 )
 from firmframe.llm.sampling import bounded_sample
-from firmframe.sources.workspace import materialize
+from firmframe.sources.workspace import materialize, materialize_measured, release
 
 _log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ _TILE_ROWS, _TILE_QUERIES = 4096, 512
 
 @dataclass(frozen=True)
 class Reach:
-    """A query looks at ``width`` centroids and reads the lists within ``ratio`` times the nearest one's distance."""
+    """A query finds ``width`` centroids and reads those at most ``ratio`` times as far as the nearest."""
 
     width: int
     ratio: float
@@ -45,9 +45,9 @@ class Reach:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """``postings`` has ``list_id``, ``vec_id`` and ``embedding``; ``head`` is the in-memory part.
+    """``postings`` has ``list_id``, ``vec_id``, ``embedding`` and ``is_home``; ``head`` is kept in memory.
 
-    That part is the centroids, their graph and how many vectors have each one as their nearest.
+    The head is the centroids, their graph, and how many vectors have each one as their nearest, or home.
     """
 
     postings: DataFrame
@@ -57,10 +57,10 @@ class PostingIndex:
     def tune(self, queries: DataFrame, k: int = 20, recall: float = 0.97, n_trials: int = 256) -> Reach:
         """The smallest reach with this recall, measured by brute force on up to ``n_trials`` queries."""
         centroids, graph, _ = self.head.value
-        trials = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(n_trials).toArrow().sort_by("vec_id")
-        ids, vectors = as_vectors(trials, self.n_dimensions)
+        trials = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(n_trials)
+        ids, vectors = as_vectors(trials.toArrow().sort_by("vec_id"), self.n_dimensions)
         truth = F.broadcast(self.brute_force((ids, vectors), k).select("query_id", "vec_id"))
-        posted = self.postings.join(truth, "vec_id").select("query_id", "vec_id", "list_id").distinct().toArrow()
+        posted = self.postings.join(truth, "vec_id").select("query_id", "vec_id", "list_id").toArrow()
         if not len(posted):
             return Reach(len(centroids), np.inf)
         query_ids, vec_ids, lists = (column.to_numpy() for column in posted.columns)
@@ -129,9 +129,9 @@ def build_index(
     that, lists grow and are searched in tiles. A vector is posted to its nearest centroid and to
     those at most ``border_ratio`` times as far, ``max_copies`` in all.
     """
-    rows = usable_vectors(rows)
     squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    n_rows, n_dimensions, longest = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(squared_length)).first()
+    extent = F.struct(F.count("*"), F.max(F.size("embedding")), F.max(squared_length))
+    rows, (n_rows, n_dimensions, longest) = materialize_measured(usable_vectors(rows), extent)
     n_dimensions, longest = n_dimensions or 1, longest or 1.0
 
     def on_sphere(block: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -140,7 +140,7 @@ def build_index(
         return np.column_stack([scaled, rest])
 
     luck = F.xxhash64("vec_id", "embedding")
-    sample = bounded_sample(rows, luck, F.lit(n_dimensions), sample_components).distinct().withColumn("luck", luck)
+    sample = bounded_sample(rows, luck, F.lit(n_dimensions), sample_components).withColumn("luck", luck)
     points = on_sphere(sample.toArrow().sort_by("luck")) if n_rows else np.zeros((1, n_dimensions + 1))
     centroids = balanced_centroids(points, max(1, min(n_rows // list_rows, len(points) // 16)))
     context = rows.sparkSession.sparkContext
@@ -154,6 +154,7 @@ def build_index(
             yield copies.append_column("is_home", pa.array(choice == 0))
 
     postings = materialize(rows.mapInArrow(post, f"{rows.schema.toDDL()}, list_id long, is_home boolean"))
+    release(rows)
     homes = postings.where("is_home").groupBy("list_id").count().toArrow()
     sizes = np.bincount(homes["list_id"].to_numpy(), homes["count"].to_numpy(), len(centroids))
     head = context.broadcast((centroids, neighbour_graph(centroids), sizes))
@@ -182,7 +183,8 @@ def _scan(rows: Vectors, queries: Vectors, k: int) -> Hits:
     # Rows that share an id may take several places.
     k = min(len(row_ids), k + len(row_ids) - len(np.unique(row_ids)))
     rounding = 1e-12 * np.linalg.norm(weights, axis=1) * np.linalg.norm(matrix, axis=1).max()
-    at_query, at_row = np.nonzero(others & (rough >= (np.partition(rough, -k, axis=1)[:, -k] - rounding)[:, None]))
+    least = np.partition(rough, -k, axis=1)[:, -k] - rounding
+    at_query, at_row = np.nonzero(others & (rough >= least[:, None]))
     # A matrix product adds in an order that varies with the position; equal vectors must tie exactly.
     scores = np.zeros(len(at_query))
     for of_queries, of_rows in zip(weights.T.copy(), matrix.T.copy()):

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.llm.arrays import as_lists, hash_strings, run_heads, scramble, split_words, text_slices
+from firmframe.llm.arrays import (
+    as_lists,
+    hash_strings,
+    run_heads,
+    scramble,
+    split_words,
+    text_batches,
+    text_slices,
+)
 from firmframe.llm.columns import readable_text
 from firmframe.llm.sampling import bounded_sample
 from firmframe.llm.weak_labels import ABSTAIN, BAD, GOOD, fit_label_model, fit_logistic, sigmoid
@@ -83,10 +91,10 @@ def fit_quality(
     labels = fit_label_model(_matrix(patterns["votes"], len(labellers)), patterns["count"].to_numpy())
 
     sample = bounded_sample(texts, F.xxhash64("text"), F.octet_length("text") + 1, sample_bytes).distinct()
-    examples = sample.mapInArrow(describe, "votes array<byte>, features array<int>, values array<float>").toArrow()
-    targets = labels.posterior(_matrix(examples["votes"], len(labellers)))
-    features, values = (examples[name].combine_chunks() for name in ("features", "values"))
-    sparse = (part.to_numpy() for part in (features.value_parent_indices(), features.flatten(), values.flatten()))
+    described = sample.mapInArrow(describe, "votes array<byte>, features array<int>, values array<float>")
+    votes, features, values = (column.combine_chunks() for column in described.toArrow().columns)
+    targets = labels.posterior(_matrix(votes, len(labellers)))
+    sparse = map(np.asarray, (features.value_parent_indices(), features.flatten(), values.flatten()))
     accuracies = {labeller.measure: float(share) for labeller, share in zip(labellers, labels.accuracies())}
     return QualityModel(accuracies, fit_logistic(*sparse, targets, _N_FEATURES))
 
@@ -100,11 +108,11 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_Words(texts[part]).score(weights.value) for part in text_slices(texts)]))
+        scores = [_Words(texts[part]).score(weights.value) for part in text_slices(texts)]
+        return pa.array(np.concatenate(scores))
 
-    return docs.withColumn("quality_score", score(readable_text())).withColumn(
-        "keep", F.col("quality_score") >= threshold
-    )
+    scored = docs.withColumn("quality_score", score(readable_text()))
+    return scored.withColumn("keep", scored.quality_score >= threshold)
 
 
 class _Has(IntFlag):
@@ -144,7 +152,9 @@ class _Words:
         self._hashes = hash_strings(pc.utf8_lower(distinct))[used]
 
         last = self._previous(self._hashes)
-        phrases = scramble(scramble(self._previous(last) + self._owners.astype(np.uint64)) + last) + self._hashes
+        phrases = self._owners
+        for word in (self._previous(last), last, self._hashes):
+            phrases = scramble(phrases) + word
         order = np.argsort(phrases, kind="stable")
         self._traits[order[~run_heads(phrases[order])]] |= np.uint8(_Has.REPEATED_PHRASE)
         self._traits[last == self._hashes] |= np.uint8(_Has.SAME_AS_LAST)
@@ -179,8 +189,9 @@ class _Words:
         }
 
     def score(self, weights: np.ndarray) -> np.ndarray:
-        n_texts = len(self._counts)
-        margins = sum(np.bincount(owners, weights[at] * values, n_texts) for owners, at, values in self._features())
+        margins = np.zeros(len(self._counts))
+        for owners, features, values in self._features():
+            margins += np.bincount(owners, weights[features] * values, len(margins))
         return sigmoid(margins) * (self._counts > 0)
 
     def _features(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -207,8 +218,8 @@ class _Words:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
-    return (_Words(batch["text"][part]) for batch in batches for part in text_slices(batch["text"]))
+    return (_Words(docs["text"]) for docs in text_batches(batches))
 
 
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)

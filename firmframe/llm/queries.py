@@ -34,15 +34,13 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 90% of their three-word shingles."""
     join = jaccard_join.JaccardJoin(_table(spark, data_dir, "documents"), n_words=3, percent=90)
-    components = join.components()
-    join.release_candidates()
-    return components.select("doc_id", "n_shingles", "component_id")
+    return join.components().select("doc_id", "n_shingles", "component_id")
 
 
 def measure_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing every 400-byte string that occurs twice takes from each document, and leaves."""
     found = repeated_text.find_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), 400)
-    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
     return found.select(
         "document.doc_id",
         F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long").alias("n_bytes"),

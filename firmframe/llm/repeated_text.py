@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmframe.functions.text import is_true
 from firmframe.llm.arrays import (
     balanced_slices,
     count_up,
@@ -35,9 +36,9 @@ from firmframe.llm.arrays import (
 from firmframe.llm.columns import document_key, with_text
 from firmframe.llm.shared_keys import records_with_shared_keys
 from firmframe.llm.suffix_array import common_prefixes, merge_runs, suffix_array
-from firmframe.operators.joins import prefilter, sparse_left_join
+from firmframe.operators.joins import prefilter, salted_join, sparse_left_join
 from firmframe.operators.sizing import broadcast_if_fits, shuffle_partitions
-from firmframe.sources.workspace import materialize, materialize_measured, release
+from firmframe.sources.workspace import materialize, materialize_measured, scratch_tables
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _BLOCK_WINDOWS = 1 << 16
@@ -46,6 +47,7 @@ _BUCKET_BYTES = 16 << 20
 # A passage is known by the two halves of its digest.
 _PASSAGE = ["high", "low"]
 _OCCURRENCE = "anchor long, high long, low long, doc_id long, content long, start int, length int"
+_EXTRACTED = "group long, split boolean, high long, low long, copies long, text binary"
 
 # A row is either a passage's first and last repeated window, or a sorted run for a bucket to merge.
 _FINDING = "bucket long, high long, low long, first long, last long, run binary"
@@ -69,16 +71,17 @@ def find_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 256 << 1
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     cut = partial(_cut_passages, window=window)
     shared = records_with_shared_keys(texts, cut, _OCCURRENCE, 4 * n_bytes // window)
-    key = F.struct("doc_id", "content").alias("key")
-    occurrences = materialize(shared.select("anchor", *_PASSAGE, key, "start", "length"))
-
-    repeated = _repeated_windows(occurrences, texts, window, shard_bytes)
-    start = F.col("start")
-    cover = F.struct((start + F.col("first")).alias("start"), (start + F.col("last") + window).alias("stop"))
-    covers = occurrences.join(repeated, _PASSAGE).groupBy("key").agg(F.sort_array(F.collect_set(cover)))
-    spans = materialize(covers.toDF("key", "spans").withColumn("spans", _united(F.col("spans"))))
-    release(occurrences, repeated)
-    return sparse_left_join(keyed, spans, "key").select("document", F.coalesce("spans", F.array()).alias("spans"))
+    passage, key = F.struct(*_PASSAGE).alias("passage"), F.struct("doc_id", "content").alias("key")
+    with scratch_tables() as keep:
+        occurrences = materialize(shared.select("anchor", passage, key, "start", "length"))
+        repeated = materialize(_repeated_windows(occurrences, texts, window, shard_bytes))
+        hits = salted_join(occurrences, repeated, "passage", ["key", "start"])
+        start, stop = hits.start + hits["first"], hits.start + hits["last"] + window
+        covers = F.sort_array(F.collect_set(F.struct(start.alias("start"), stop.alias("stop"))))
+        covered = hits.groupBy("key").agg(covers.alias("covers"))
+        spans = keep(materialize(covered.select("key", _united(covered.covers).alias("spans"))))
+    found = sparse_left_join(keyed, spans, "key")
+    return found.select("document", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def kept_bytes(whole_characters: bool = False) -> Column:
@@ -94,8 +97,8 @@ def kept_bytes(whole_characters: bool = False) -> Column:
 
     @F.arrow_udf("binary")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts, spans.to_pylist())
-        return pa.array([outside(text.as_py(), found) if found else None for text, found in rows], pa.binary())
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([text and outside(text, found) for text, found in rows], pa.binary())
 
     text = F.col("document.text").cast("binary")
     return F.coalesce(cut_out(F.when(F.size("spans") > 0, text), "spans"), text, F.lit(b""))
@@ -112,7 +115,7 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
 def _repeated_windows(occurrences: DataFrame, texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Per passage, where its ``first`` and ``last`` repeated window start; those two always overlap."""
     passages = materialize(
-        occurrences.groupBy("anchor", *_PASSAGE, "length")
+        occurrences.groupBy("anchor", "passage.high", "passage.low", "length")
         .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("origin"))
         .select("anchor", *_PASSAGE, "length", "copies", "origin.*")
     )
@@ -129,7 +132,7 @@ def _repeated_windows(occurrences: DataFrame, texts: DataFrame, window: int, sha
     sources = prefilter(texts, passages, "key").dropDuplicates(["key"])
     wanted = sources.join(requests.agg(F.collect_list(request).alias("requests")), "key").drop("key")
     findings = (
-        wanted.mapInArrow(_extract, "group long, split boolean, high long, low long, copies long, text binary")
+        wanted.mapInArrow(_extract, _EXTRACTED)
         .repartition(shuffle_partitions(texts), "group")
         .sortWithinPartitions("group", *_PASSAGE)
         .mapInArrow(partial(_search, window=window, shard_bytes=shard_bytes, n_buckets=n_buckets), _FINDING)
@@ -137,16 +140,14 @@ def _repeated_windows(occurrences: DataFrame, texts: DataFrame, window: int, sha
         .sortWithinPartitions(F.isnotnull("run"), "bucket")
         .mapInArrow(partial(_merge, window=window), _FINDING)
     )
-    extremes = findings.groupBy(*_PASSAGE).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    repeated = materialize(extremes)
-    release(passages, heavy)
-    return repeated
+    extremes = findings.groupBy(F.struct(*_PASSAGE)).agg(F.min("first"), F.max("last"))
+    return extremes.toDF("passage", "first", "last")
 
 
 def _united(covers: Column) -> Column:
     """Ranges whose starts and stops both rise, with those that touch made one."""
-    opening = F.filter(covers, lambda cover, at: F.coalesce(cover.start > F.get(covers, at - 1).stop, F.lit(True)))
-    closing = F.filter(covers, lambda cover, at: F.coalesce(cover.stop < F.get(covers, at + 1).start, F.lit(True)))
+    opening = F.filter(covers, lambda cover, at: ~is_true(cover.start <= F.get(covers, at - 1).stop))
+    closing = F.filter(covers, lambda cover, at: ~is_true(cover.stop >= F.get(covers, at + 1).start))
     return F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.stop.alias("stop")))
 
 
@@ -180,7 +181,8 @@ def _cut_passages(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     found = []
     for begin, end in zip(offsets.tolist(), offsets[1:].tolist()):
         for at in range(begin, end - window + 1, _BLOCK_WINDOWS):
-            anchors, starts, lengths = _anchored_runs(data[at : min(end, at + _BLOCK_WINDOWS + window - 1)], window)
+            block = data[at : min(end, at + _BLOCK_WINDOWS + window - 1)]
+            anchors, starts, lengths = _anchored_runs(block, window)
             found.append((anchors, at + starts, lengths))
     anchors, starts, n_windows = map(np.concatenate, zip(*found))
     # Periodic text keeps one anchor for long. Cut there too, so that a passage's windows all overlap.

@@ -15,12 +15,14 @@ def bounded_sample(
 ) -> DataFrame:
     """The rows with the lowest hash ``luck`` whose ``cost`` adds up to at most ``budget``.
 
-    The non-null values of ``stratum`` share the budget equally, and each gets its first row even if
-    that is too costly. One aggregate finds the cut-offs, so the sample is a filter and needs no shuffle.
+    Rows of equal luck and cost are copies and count once, so the caller should make the sample distinct.
+    The non-null values of ``stratum`` share the budget equally, and each gets its first row even if that
+    is too costly. An aggregate finds the cut-offs, so the sample itself is a filter.
     """
     stratum = F.lit("all") if stratum is None else stratum
     step = F.floor(_STEPS_PER_OCTAVE * F.log2(F.shiftrightunsigned(luck, 1) + 1.0))
-    histogram = rows.groupBy(stratum.alias("stratum"), step.alias("step")).agg(F.sum(cost))
+    distinct = rows.select(stratum, step, luck, cost).toDF("stratum", "step", "luck", "cost").distinct()
+    histogram = distinct.groupBy("stratum", "step").sum("cost")
     steps = sorted(histogram.take(_MAX_STRATA * 64 * _STEPS_PER_OCTAVE))
     n_strata = len({name for name, _, _ in steps})
     if n_strata > _MAX_STRATA:

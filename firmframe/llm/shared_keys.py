@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmframe.llm.arrays import as_lists, runs, scramble, text_slices
+from firmframe.llm.arrays import as_lists, runs, scramble, text_batches
 from firmframe.operators.sizing import shuffle_partitions
 
 # How many records a task handles at a time, on either side of the shuffle.
@@ -45,11 +46,10 @@ def records_with_shared_keys(
         return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **lists})
 
     def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = (make_records(batch[part]) for batch in batches for part in text_slices(batch["text"]))
-        return map(deal, _blocks(made))
+        return map(deal, _blocks(map(make_records, text_batches(batches))))
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        records = pa.table({name: bucket[name].combine_chunks().flatten() for name in bucket.column_names[1:]})
+        records = pa.table({name: pc.list_flatten(bucket[name]) for name in (*fields.names, "shared")})
         if distinct:
             merged = records.group_by(fields.names, use_threads=False).aggregate([("shared", "any")])
             records = merged.rename_columns({"shared_any": "shared"})

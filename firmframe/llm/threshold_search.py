@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.llm.neighbours import Hits, Vectors, finite_vectors, search_in_tiles
+from firmframe.sources.workspace import materialize
 
 # Below any score, which the squared lengths that ``quantize`` lets through keep within 2**62.
 _NO_SCORE = np.iinfo(np.int64).min + 1
@@ -30,7 +31,7 @@ def top_k(
     Both tables come from :func:`quantize`. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``,
     with ties going to the smaller id; no rows if either table is empty.
     """
-    rows, queries = (side.withColumn("list_id", F.pmod("vec_id", F.lit(1))) for side in (rows, queries))
+    rows, queries = (materialize(side.withColumn("list_id", F.lit(0))) for side in (rows, queries))
     return search_in_tiles(rows, queries, threshold_algorithm, k, "long", tile_rows, tile_queries)
 
 

@@ -17,7 +17,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from firmframe.llm.arrays import as_lists, offsets_and_bytes, text_slices
+from firmframe.llm.arrays import as_lists, offsets_and_bytes, starts_of, text_slices
 
 # Text looked up at a time, text handed to the tokenizer in one call, and the size of the memo.
 LOOKUP_BYTES = 4 << 20
@@ -133,7 +133,7 @@ class _JsonTokenizer:
             starts += [before + start for start, _ in tokens.offsets]
             before += len(text)
         n_chars = pc.utf8_length(segments).to_numpy()
-        return as_lists(np.searchsorted(starts, np.cumsum(n_chars) - n_chars), np.array(ids, np.uint32))
+        return as_lists(np.searchsorted(starts, starts_of(n_chars)), np.array(ids, np.uint32))
 
     def keeps_words_apart(self) -> bool:
         splitter, added = self._model.pre_tokenizer, self._model.get_added_tokens_decoder().values()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firmframe.llm.arrays import BATCH_BYTES
 from firmframe.operators.frames import with_columns_once
-from firmframe.operators.joins import sparse_left_join
+from firmframe.operators.joins import salted_join, sparse_left_join
 from firmframe.sources.workspace import materialize, materialize_measured, release
 
 # The profile of revisit records that the WARC 1.1 standard defines for equal payloads.
@@ -92,10 +92,11 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFra
     stored = materialize(measured if with_payloads else measured.drop("payload"))
     responses, revisits = (stored.where(stored.record_type == kind) for kind in ("response", "revisit"))
     first = F.min(F.struct(F.isnull("page_id").alias("anonymous"), "page_id", *facts))
-    wanted = responses.join(materialize(revisits.select("stated_digest").distinct()), "stated_digest", "semi")
-    originals = materialize(wanted.groupBy("stated_digest").agg(first.alias("original")))
+    firsts = responses.groupBy("stated_digest").agg(first.alias("original"))
+    originals = materialize(firsts.join(revisits.select("stated_digest").distinct(), "stated_digest"))
     inherited = {name: F.col("original")[name] for name in facts} | {"refers_to": F.col("original.page_id")}
-    resolved = revisits.join(originals, "stated_digest", "left").withColumns(inherited).drop("original")
+    joined = salted_join(revisits, originals, "stated_digest", ["record_id"], "left")
+    resolved = joined.withColumns(inherited).drop("original")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
@@ -123,9 +124,9 @@ def _revisits(headers: DataFrame) -> DataFrame:
     """The ``record_id`` of each revisit with its ``original``."""
     first = F.min(F.struct(F.isnull("page_id").alias("anonymous"), "page_id", "url", "date", "record_id"))
     per_digest = headers.groupBy("payload_digest").agg(first.alias("original"), F.count("*").alias("copies"))
-    # With a table on both sides of the join, Spark can split a hot digest over many tasks.
     originals = materialize(per_digest.where(F.col("copies") > 1))
-    later = headers.join(originals, "payload_digest").where(F.col("record_id") != F.col("original.record_id"))
+    copies = salted_join(headers, originals, "payload_digest", ["record_id"])
+    later = copies.where(copies.record_id != copies.original.record_id)
     revisits = materialize(later.select("record_id", "original").distinct())
     release(originals)
     return revisits

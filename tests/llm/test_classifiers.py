@@ -18,8 +18,8 @@ LANGUAGES = ("de", "en", "sr")
 def junk(seed):
     """Text corrupted on purpose for these tests, in four ways."""
     base = words(seed, 120)
-    ways = (" ".join(f"{word.upper()}!!" for word in base), " | ".join(base), f"{base[0]} " * 120, "### ".join(base))
-    return ways[seed % 4]
+    shouted = " ".join(f"{word.upper()}!!" for word in base)
+    return (shouted, " | ".join(base), f"{base[0]} " * 120, "### ".join(base))[seed % 4]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,12 @@ def test_a_sample_stays_within_its_budget_and_keeps_small_strata(spark):
     assert sizes["rare"] == 5 and 900 < sizes["hot"] <= 1000
 
 
+def test_copies_do_not_use_up_the_budget_of_a_sample(spark):
+    numbers = spark.range(3000).select(F.greatest(F.col("id") - 1000, F.lit(0)).alias("n"))
+    sample = bounded_sample(numbers, F.col("n") * 2**50, F.lit(1), 100)
+    assert 90 < sample.distinct().count() <= 100
+
+
 def test_unseen_words_fall_back_to_ever_shorter_grams(spark, language_model):
     cases = [
         (prose(99, lang="sr").upper(), "sr"),
@@ -46,7 +52,7 @@ def test_unseen_words_fall_back_to_ever_shorter_grams(spark, language_model):
         ("字", "de"),
         (None, "und"),
         ("", "und"),
-        ("12 + 3 ́", "und"),
+        ("12 + 3 \u0301", "und"),
     ]
     docs = with_clashing_columns(documents(spark, *(text for text, _ in cases)))
     found = rows(with_language(docs, language_model), "doc_id", "lang_pred", "score")
@@ -80,7 +86,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 def test_accuracies_are_recovered_from_votes_alone():
     chance, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.65, 0.55])
     truth = chance.random((50_000, 1)) < 0.7
-    votes = np.where(chance.random((50_000, 5)) < 0.3, ABSTAIN, truth == (chance.random((50_000, 5)) < accuracies))
+    is_right, abstains = chance.random((50_000, 5)) < accuracies, chance.random((50_000, 5)) < 0.3
+    votes = np.where(abstains, ABSTAIN, truth == is_right)
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
     assert model.class_shares == pytest.approx([0.3, 0.7], abs=0.02)
@@ -88,8 +95,10 @@ def test_accuracies_are_recovered_from_votes_alone():
 
 def test_quality_of_unseen_and_odd_texts(spark):
     model = fit_quality(documents(spark, None, "", *map(prose, range(200)), *map(junk, range(40))))
-    good, bad = [prose(900), prose(900), prose(901, 3000)], [None, "", " \n", "x " * 500_000, *map(junk, range(90, 94))]
-    found = rows(with_quality(with_clashing_columns(documents(spark, *good, *bad)), model), "doc_id", "keep", "quality_score")
+    good = [prose(900), prose(900), prose(901, 3000)]
+    bad = [None, "", " \n", "x " * 500_000, *map(junk, range(90, 94))]
+    docs = with_clashing_columns(documents(spark, *good, *bad))
+    found = rows(with_quality(docs, model), "doc_id", "keep", "quality_score")
     assert [keep for _, keep, _ in found] == [True] * len(good) + [False] * len(bad)
     assert found[0][2] == found[1][2] and found[3][2] == 0
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmframe.llm import queries, queries_sql
+from firmframe.llm.cell_verifier import CellVerifier
 from firmframe.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from firmframe.llm.partenum import SLOT_BITS, ShingleSets, signatures
 from tests.llm.corpora import documents, prose, with_clashing_columns, words
@@ -19,7 +20,7 @@ def naive_sets(texts, n_words):
 
 
 def naive_links(sets, percent):
-    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
+    pairs = ((a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
     return [pair for pair in pairs if pair[2] and 100 * pair[2] >= percent * pair[3]]
 
 
@@ -33,7 +34,7 @@ def naive_components(sets, percent):
 
 def families():
     """Groups of edited copies around the threshold, a drifting chain, boilerplate and odd texts."""
-    chance, texts = random.Random(0), [None, "", " \n", "one", "ONE", "one two", "É", "é", "a b", "a b"]
+    chance, texts = random.Random(0), [None, "", " \n", "one", "ONE", "one two", "É", "é", "a\xa0b", "a b"]
     for seed, length in enumerate((8, 30, 100, 100, 400)):
         for _ in range(25):
             edited = words(seed, length)
@@ -72,9 +73,29 @@ def test_components_and_links_match_comparing_all_pairs(spark, n_words, percent,
 
 
 def test_the_threshold_is_inclusive(spark):
-    texts = [" ".join(map(str, range(start, stop))) for start, stop in ((0, 92), (0, 102), (200, 291), (200, 302))]
-    found = JaccardJoin(documents(spark, *texts), 3, 90).components()
-    assert rows(found, "doc_id", "n_shingles", "component_id") == [(0, 90, 0), (1, 100, 0), (2, 89, 2), (3, 100, 3)]
+    stretches = (range(92), range(102), range(200, 291), range(200, 302))
+    docs = documents(spark, *(" ".join(map(str, stretch)) for stretch in stretches))
+    found = rows(JaccardJoin(docs, 3, 90).components(), "doc_id", "n_shingles", "component_id")
+    assert found == [(0, 90, 0), (1, 100, 0), (2, 89, 2), (3, 100, 3)]
+
+
+def test_copies_that_resemble_only_their_original_need_no_comparison_across_blocks(spark, monkeypatch):
+    chance, texts, n_open = random.Random(0), [" ".join(words(1, 160))], []
+    for number in range(300):
+        edited = words(1, 160)
+        for at in chance.sample(range(3, 157, 3), 2 + number % 2):
+            edited[at] = str(chance.random())
+        texts.append(" ".join(edited))
+    block_pairs = CellVerifier._block_pairs
+
+    def counted(verifier, members):
+        n_open.append(members.where("NOT settled").count())
+        return block_pairs(verifier, members)
+
+    monkeypatch.setattr(CellVerifier, "_block_pairs", counted)
+    found = JaccardJoin(documents(spark, *texts), 3, 90, block_shingles=3000).components()
+    assert rows(found, "doc_id", "n_shingles", "component_id") == naive_components(naive_sets(texts, 3), 90)
+    assert n_open == [0]
 
 
 def test_one_row_of_each_group_stays(spark, at_scale):

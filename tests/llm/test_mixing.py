@@ -38,9 +38,10 @@ def assert_meets_targets(report, docs):
 
 def uneven_sources():
     """One source has most words, several reach their limit one after the other, and one has none."""
-    counts = {"B": 2, "a": 150, "": 9, "\U00010000": 20, "￿": 30, None: 12}
+    counts = {"B": 2, "a": 150, "": 9, "\U00010000": 20, "\uffff": 30, None: 12}
     docs = [{"source": name, "text": prose(at, at % 50)} for name, n in counts.items() for at in range(n)]
-    odd = [{"text": None}, {"text": "a b\vc"}, {"text": prose(1, 3000)}, *[{"doc_id": None, "text": "x y"}] * 3]
+    odd = [{"text": text} for text in (None, "a\xa0b\vc", prose(1, 3000))]
+    odd += [{"doc_id": None, "text": "x y"}] * 3
     return [*docs, *({"source": "a"} | doc for doc in odd), {"source": "silent", "text": " "}]
 
 

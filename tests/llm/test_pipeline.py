@@ -32,8 +32,10 @@ def empty_dir(spark, tmp_path_factory):
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     passage = prose(100, 51)
-    planted = [None, "", "1 2 3", prose(0), prose(1) + " edited", f"{prose(101)}\n{passage}", f"{passage}\t{prose(102)}"]
-    clean = [{"text": prose(n), "source": [None, "a", "b"][n % 3], "lang": [None, "en"][n % 2]} for n in range(12)]
+    sharing = [f"{prose(101)}\n{passage}", f"{passage}\t{prose(102)}"]
+    planted = [None, "", "1 2 3", prose(0), prose(1) + " edited", *sharing]
+    sources, labels = [None, "a", "b"], [None, "en"]
+    clean = [{"text": prose(n), "source": sources[n % 3], "lang": labels[n % 2]} for n in range(12)]
     original = with_clashing_columns(documents(spark, *clean, *planted, {"doc_id": 2} | clean[2]))
     results = [original]
     for _, stage in corpus_pipeline.STAGES:

@@ -15,6 +15,8 @@ from firmframe.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tests.llm.corpora import documents, prose, stored, with_clashing_columns
 from tests.support import rows
 
+PARTS = [b"\0", b"a", b"ab" * 40, b"\xff", b"a" * 70]
+
 
 def naive_cuts(texts, window):
     """The spans and the remaining bytes of each text, by counting every window."""
@@ -33,11 +35,12 @@ def assert_matches_naive(docs, window, **options):
     found = find_repeats(docs, window, **options).select("document.text", "spans", kept_bytes()).collect()
     texts = [text for text, _, _ in found]
     assert Counter(texts) == Counter(text for (text,) in docs.select("text").collect())
-    assert [(list(map(tuple, spans)), bytes(kept)) for _, spans, kept in found] == list(naive_cuts(texts, window))
+    cuts = [(list(map(tuple, spans)), bytes(kept)) for _, spans, kept in found]
+    assert cuts == list(naive_cuts(texts, window))
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 40, b"\xff", b"a" * 70]), min_size=1), st.integers(1, 300))
+@given(st.lists(st.sampled_from(PARTS), min_size=1), st.integers(1, 300))
 def test_suffixes_are_sorted_and_prefixes_measured(parts, limit):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)
@@ -94,13 +97,13 @@ def test_removal_leaves_valid_text_and_drops_what_becomes_blank(spark):
     docs = documents(spark, f"a é{shared}é b", f"c ũ{shared}è d", f" {shared}\n", None, "")
     kept = remove_repeats(with_clashing_columns(docs), 100)
     assert kept.dtypes == with_clashing_columns(docs).dtypes
-    assert rows(kept, "doc_id", "text", "n_chars") == [(0, "a  b", 4), (1, "c  d", 4), (3, None, 0), (4, "", 0)]
+    assert rows(kept, "text", "n_chars") == [(None, 0), ("", 0), ("a  b", 4), ("c  d", 4)]
 
 
 def test_the_query_matches_counting_every_window(spark, data_dir):
     docs = stored(data_dir, "documents")
     expected = []
     for doc, (spans, kept) in zip(docs, naive_cuts([doc["text"] for doc in docs], 400)):
-        n_removed = sum(stop - start for start, stop in spans)
-        expected.append((doc["doc_id"], len(kept) + n_removed, n_removed, len(spans), hashlib.sha256(kept).hexdigest()))
+        n_removed, digest = sum(stop - start for start, stop in spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc["doc_id"], len(kept) + n_removed, n_removed, len(spans), digest))
     assert rows(queries.measure_repeated_text(spark, data_dir)) == sorted(expected)

@@ -17,7 +17,10 @@ from tests.support import rows
 PIECES = "piece_bpe_32k.model"
 
 # Made-up fragments that tokenizers treat specially.
-FRAGMENTS = [*" \t\n\r\x1f\x00\x85  　​﻿▁́İΣé字😀'.7", "  ", " ", "the", "s", "<s>", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \t\n\r\x1f\x00\x85\xa0\u2003\u3000\u200b\ufeff\u2581\u0301İΣé字😀'.7",
+    *("  ", " ", "the", "s", "<s>", "<|endoftext|>"),
+]
 
 
 @cache

@@ -5,15 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmframe.llm import queries, queries_sql
+from firmframe.llm import queries, queries_sql, threshold_search
 from firmframe.llm.centroids import balanced_centroids, nearest_centroids, neighbour_graph, search_graph
 from firmframe.llm.neighbours import best_hits
 from firmframe.llm.posting_index import Reach, build_index
-from firmframe.llm import threshold_search
 from tests.llm.corpora import VECTORS, stored, with_clashing_columns
 from tests.support import assert_matches_sql, frame, rows
 
-UNUSABLE = [(900, None), (920, [1.0, None]), (940, [math.nan, 1.0]), (960, [-math.inf, 1.0]), (None, [9.0, 9.0])]
+UNUSABLE = [(900, None), (920, [1.0, None]), (940, [math.nan]), (960, [-math.inf]), (None, [9.0, 9.0])]
 
 
 def brute_force(vectors, k=20):
@@ -46,7 +45,8 @@ def test_stopping_early_loses_no_hit(n_rows, n_dimensions, largest, seed):
     ids = np.arange(n_rows)
     best = best_hits(threshold_search.threshold_algorithm((ids, matrix), (ids[::20], matrix[::20]), 3), 3)
     found = [(row["query_id"], *hit) for row in best.to_pylist() for hit in zip(row["vec_id"], row["score"])]
-    assert found == [(query, vec_id, score) for query, _, vec_id, score in brute_force(dict(enumerate(matrix)), 3)]
+    expected = brute_force(dict(enumerate(matrix)), 3)
+    assert found == [(query, vec_id, score) for query, _, vec_id, score in expected]
 
 
 def test_the_bound_spares_most_rows_in_few_dimensions(monkeypatch):
@@ -59,7 +59,8 @@ def test_the_bound_spares_most_rows_in_few_dimensions(monkeypatch):
 def test_exact_search_over_many_tiles_with_ties_and_odd_rows(spark, at_scale):
     points = np.round(clustered(300)[:, :2])
     odd = [*UNUSABLE, (980, [1e30, 1.0]), (300, []), (301, [-0.001]), (7, points[7].tolist())]
-    table = threshold_search.quantize(with_clashing_columns(frame(spark, VECTORS, [*enumerate(points.tolist()), *odd])))
+    vectors = with_clashing_columns(frame(spark, VECTORS, [*enumerate(points.tolist()), *odd]))
+    table = threshold_search.quantize(vectors)
     found = threshold_search.top_k(table, table.where("vec_id % 20 = 0"), tile_rows=50, tile_queries=4)
     assert rows(found) == list(brute_force(dict(enumerate(64 * points)) | {300: [0, 0], 301: [-1, 0]}))
 

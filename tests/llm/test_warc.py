@@ -3,7 +3,6 @@ import hashlib
 
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from firmframe.llm import queries, queries_sql
 from firmframe.llm.warc import captures_of_pages, read_archives, resolve_revisits, write_archives
@@ -47,10 +46,11 @@ def test_archives_hold_a_payload_once_and_can_be_rewritten(spark, tmp_path):
     captures = [(n, f"https://site.invalid/{n}", at(hours=n), payload) for n in range(30)]
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         write_archives(frame(spark, CAPTURES, captures), str(tmp_path / "old"))
-        later = resolve_revisits(read_archives(spark, str(tmp_path / "old")), True).where(F.col("page_id") >= 10)
-        write_archives(later, str(tmp_path / "new"), archive_bytes=1000)
+        resolved = resolve_revisits(read_archives(spark, str(tmp_path / "old")), with_payloads=True)
+        write_archives(resolved.where("page_id >= 10"), str(tmp_path / "new"), archive_bytes=1000)
     files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "new").glob("part-*")]
-    assert len(files) > 3 and all(file.startswith(b"WARC/1.1\r\n") and file.endswith(b"\r\n\r\n") for file in files)
+    assert len(files) > 3
+    assert all(file.startswith(b"WARC/1.1\r\n") and file.endswith(b"\r\n\r\n") for file in files)
     assert b"".join(files).count(payload) == 1
     assert b"".join(files).count(b"\r\nWARC-Refers-To-Date: 2025-03-01T10:00:00.000000Z\r\n") == 19
     again = resolve_revisits(read_archives(spark, str(tmp_path / "new")), True)

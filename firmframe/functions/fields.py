@@ -61,7 +61,7 @@ def first_head_count(text: Column) -> Column:
 
 
 def block_cues(rules: SiteRules) -> list[Cue]:
-    """When :func:`block_revenue` and :func:`block_employees` find a value, for choosing among nested blocks."""
+    """When a block states a revenue and when a head count, for choosing among nested blocks."""
     return [
         (rules.revenue_keyword, r"[\d,]|\.(?![\d.,])", r"[\d,]"),
         (rules.employees_keyword, r"\d", r"\d{1,5}+(?!\d)"),

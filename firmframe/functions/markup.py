@@ -138,7 +138,7 @@ class _TextIndex:
         """Whether ``accept`` matches inside the element, at the first place where ``locate`` does."""
         text, ends = self._text_and_ends
         if locate not in self._places:
-            self._places[locate] = [*(match.start() for match in re.finditer(f"(?={locate})", text)), len(text)]
+            self._places[locate] = [match.start() for match in re.finditer(rf"(?={locate})|\Z", text)]
         place = self._places[locate][bisect_left(self._places[locate], ends[at])]
         return bool(re.compile(accept).match(text, place, ends[self._page.end(at)]))
 

@@ -60,7 +60,7 @@ def sector_accuracy(predicted: DataFrame) -> DataFrame:
 
 
 def train_revenue(typed: DataFrame) -> PipelineModel | None:
-    """Fit log revenue to log head count, with a weight for each sector and city; ``None`` without examples."""
+    """Fit log revenue to log head count, each sector and each city; ``None`` without examples."""
     known = _with_revenue_inputs(typed.where(~is_held_out() & (typed.revenue > 0)))
     if known.isEmpty():
         return None

@@ -118,7 +118,7 @@ def skipped_keys(answered: DataFrame, *identity: str) -> DataFrame:
 
 
 def enrich_keys(keys: DataFrame, captures: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Every key line with its ``status``, its ``profile_url`` and, if it is saved, its company's seven fields."""
+    """Every key line with its ``status``, its ``profile_url`` and, if it is saved, the seven fields."""
     answers = look_up_fields(distinct_keys(keys), captures, rules)
     return answer_lines(keys, answers.select("pib", "status", "profile_url", *PROFILE_FIELDS))
 

@@ -14,7 +14,7 @@ ORIGIN = "key_file string, block_start bigint"
 # The columns that order the lines of one file.
 LINE_ORDER = ("block_start", "line_id")
 
-_MARK = "﻿"
+_MARK = "\ufeff"
 
 
 def read_key_lines(spark: SparkSession, path: str) -> DataFrame:

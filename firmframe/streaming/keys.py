@@ -70,7 +70,8 @@ class IncrementalEnrichment(StreamJob):
         answers, part = self._answers
         parts = batch.agg(F.collect_set(part)).first()[0]
         wanted = prefilter(answers.where(answers.part.isin(parts)), batch, "pib")
-        self.records.append(lookup.answer_lines(batch, wanted).select(*self._origin, *RESULT_COLUMNS), batch_id)
+        records = lookup.answer_lines(batch, wanted).select(*self._origin, *RESULT_COLUMNS)
+        self.records.append(records, batch_id)
 
     def read(self) -> DataFrame:
         return self.records.read()

@@ -112,9 +112,8 @@ def test_exact_medians_of_groups_that_span_slices(spark, at_scale):
     generator = random.Random(1)
     groups = {size: [float(generator.randrange(90)) for _ in range(size)] for size in (1, 2, 7, 300)}
     table = frame(spark, "size int, value double", [(k, v) for k in groups for v in groups[k]])
-    assert rows(market.middle_values(table, "size", "value")) == [
-        (size, statistics.median_low(values), statistics.median_high(values)) for size, values in groups.items()
-    ]
+    expected = [(size, statistics.median_low(v), statistics.median_high(v)) for size, v in groups.items()]
+    assert rows(market.middle_values(table, "size", "value")) == expected
 
 
 def assert_near_ranks(quantiles, revenues_by_sector):

@@ -174,7 +174,10 @@ def test_the_register_goes_by_the_tax_id_that_a_page_states(spark, tmp_path):
     )
     keys = clean_keys(key_lines(spark, " 02000001", "02000001", "2000002"))
     register = publishing.publish_profile_register(table.union(table), keys, str(tmp_path))
-    assert rows(register, "pib", "naziv", "requested") == [("02000001", "Newest", True), ("02000002", "Beta", False)]
+    assert rows(register, "pib", "naziv", "requested") == [
+        ("02000001", "Newest", True),
+        ("02000002", "Beta", False),
+    ]
     assert rows(spark.read.parquet(f"{tmp_path}/without_pib"), "page_id") == [(4,)]
 
 

@@ -13,6 +13,7 @@ from tests.support import SITE, at, captures, frame, profile, rows, settings
 from tests.test_markup import blocks, headings
 
 BLOCK, BOLD = "<div class=qanda-body>", "<span class=text-bold>"
+FROM_ELEMENTS = ("page_id", "naziv", "prihod", "broj_zaposlenih", "grad")
 
 # A made-up company.
 FULL_PAGE = """<h2>REZULTATI pretrage</h2><h3> DOO </h3><h1>\n Đuro "Čelik" </h1><h1>Other</h1>
@@ -41,7 +42,7 @@ def test_a_megabyte_of_unclosed_elements_takes_seconds(spark):
         profile("d", f"{BLOCK}{BOLD}cca.</span>" * 18_000 + f"{BLOCK}Prihod {BOLD}1.234,5"),
     )
     started = time.monotonic()
-    assert rows(extraction.extract_profiles(table), "page_id", "naziv", "prihod", "broj_zaposlenih", "grad")[1:] == [
+    assert rows(extraction.extract_profiles(table), *FROM_ELEMENTS)[1:] == [
         (2, "Alfa", None, None, None),
         (3, None, None, "11111", "KOTOR"),
         (4, None, "1234.5", None, None),
@@ -52,7 +53,7 @@ def test_a_megabyte_of_unclosed_elements_takes_seconds(spark):
 def test_nested_elements_give_the_fields_that_cutting_out_all_of_them_gives(spark):
     chance = random.Random(1)
     tags = [BLOCK, BLOCK, BOLD, BOLD, "</span>", "</div>", "<h1>", "<h2>", "</h2>"]
-    texts = ["pri", "PRIHOD", "hod", "zaposlenih", "adresa Bar", "Rezultati", "İ", ".", ".", ",", "123", "４５６", " "]
+    texts = ["pri", "PRIHOD", "hod", "zaposlenih", "adresa Bar", "Rezultati", "123", "４５６", *"İ.., "]
     htmls = ["".join(chance.choices(tags + texts, k=40)) for _ in range(3000)]
     table = captures(spark, *(profile("a", html) for html in htmls))
     whole = frame(
@@ -62,8 +63,7 @@ def test_nested_elements_give_the_fields_that_cutting_out_all_of_them_gives(spar
         [(n, headings(html), blocks(html)) for n, html in enumerate(htmls, 1)],
     )
     expected = whole.withColumn("text", F.lit("")).withColumns(extraction.profile_columns())
-    compared = ("page_id", "naziv", "prihod", "broj_zaposlenih", "grad")
-    assert rows(extraction.extract_profiles(table), *compared) == rows(expected, *compared)
+    assert rows(extraction.extract_profiles(table), *FROM_ELEMENTS) == rows(expected, *FROM_ELEMENTS)
 
 
 def test_rules_can_describe_another_layout(spark):

@@ -23,7 +23,7 @@ def test_keys_survive_being_written_as_key_files(spark, tmp_path):
 
 
 def test_a_byte_order_mark_stays_in_the_first_key(spark, tmp_path):
-    for name, text in {"a": "\ufeff01\r\n02\r\n", "b": "\ufeff03\r04", "c": "05\n06", "d": "\ufeff\n07"}.items():
+    for name, text in zip("abcd", ["\ufeff01\r\n02\r\n", "\ufeff03\r04", "05\n06", "\ufeff\n07"]):
         (tmp_path / name).write_bytes(text.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "6"}):
         found = rows(read_key_lines(spark, str(tmp_path)), "key_file", *LINE_ORDER, "value")

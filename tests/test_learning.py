@@ -60,7 +60,7 @@ def test_every_city_has_a_weight_of_its_own(spark):
     companies = [{"pib": f"{n:03}1", "grad": str(n), "revenue": Decimal(r)} for n, r in enumerate(revenues)]
     table = frame(spark, TYPED, companies)
     estimated = company_models.estimate_revenue(table, company_models.train_revenue(table))
-    estimates = [estimate for _, estimate in rows(estimated.select("revenue", "estimated_revenue").distinct())]
+    estimates = [estimate for _, estimate in sorted(set(rows(estimated, "revenue", "estimated_revenue")))]
     assert len(estimates) == 7 and estimates == sorted(set(estimates))
 
 

@@ -131,7 +131,9 @@ def test_no_text_is_an_error(html):
     assert len(markup.hrefs(page)) + len(blocks(html)) <= html.count("<")
 
 
-@pytest.mark.parametrize("unit", ["<p></i>", "<a b='", "<!--", "<script>", "<a ", "&a", "<b><i></b>", "<h2>a"])
+@pytest.mark.parametrize(
+    "unit", ["<p></i>", "<a b='", "<!--", "<script>", "<a ", "&a", "<b><i></b>", "<h2>a"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     markup.headings(Page("<h1>" + unit * 100_000), "a")

@@ -17,8 +17,9 @@ ALFA, BETA, GAMA, DELTA, LOST, UNASKED = (f"0200000{n}" for n in range(1, 7))
 def report(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("reports")
     typed_in = [(1, ALFA), (1, " "), (1, BETA), (2, GAMA), (1, f"{ALFA} "), (1, DELTA), (2, LOST), (3, "")]
+    lines = [(n, file, at(hours=-n), value) for n, (file, value) in enumerate(typed_in, 1)]
     tables = {
-        "key_lines": frame(spark, "key_lines", [(n, f, at(hours=-n), v) for n, (f, v) in enumerate(typed_in, 1)]),
+        "key_lines": frame(spark, "key_lines", lines),
         "page_captures": captures(
             spark,
             search(ALFA, "alfa"),
@@ -177,7 +178,8 @@ def test_the_eleventh_company_loses_the_tie_but_counts_in_the_market(spark):
 
 def test_exactly_twenty_times_or_a_twentieth_of_the_median_is_no_outlier(spark):
     cent, companies, expected = Decimal("0.01"), [], []
-    for median, heads in [*((Decimal(1000 + n), n) for n in range(1, 40)), (Decimal(4 * 10**14), 999_999_999)]:
+    for heads in [*range(1, 40), 999_999_999]:
+        median = Decimal(1000 + heads if heads < 40 else 4 * 10**14)
         high, low = median * 20, median / 20
         revenues = [low - cent, low, median - cent, median + cent, high, high + cent]
         companies += [(str(n), None, str(heads), None, revenue, heads) for n, revenue in enumerate(revenues)]

@@ -181,11 +181,13 @@ def test_records_of_other_tools_survive_cleaning_and_appending(spark, tmp_path,
 def test_one_file_is_read_by_many_tasks_even_where_quotes_span_their_borders(spark, at_scale, path):
     chance = random.Random(1)
     # Made-up cells with stray quotes, and with quoted lines that look like records.
-    cells = ["a", "", 'b"', "\ufeffc", '"\n"', '"x,""\r\n,"', '"\n\n1,2\n,"', '"\r"d"', '"' + "e,f\n" * 99 + '"']
+    cells = ["a", "", 'b"', "\ufeffc", '"\n"', '"x,""\r\n,"', '"\n\n1,2\n,"', '"\r"d"']
+    cells.append('"' + "e,f\n" * 99 + '"')
     records = (",".join(chance.choices(cells, k=2)) + chance.choice(["\n", "\r\n", "\r"]) for _ in range(200))
     text = "pib,naziv\n" + "".join(records)
     write(path, text)
-    expected = [(n, a or None, b or None) for n, (a, b) in enumerate(csv.reader(io.StringIO(text, newline="")))]
+    parsed = csv.reader(io.StringIO(text, newline=""))
+    expected = [(n, a or None, b or None) for n, (a, b) in enumerate(parsed)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         assert rows(read_numbered(spark, path), "position", "pib", "naziv") == expected[1:]
 

@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
-from itertools import count, cycle
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,18 +95,19 @@ def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     A step shuffles and stores only what its frontier leads to; edges and visited nodes stay in place.
     """
     frontier, n_new = materialize_measured(starts.distinct().withColumn("hops", F.lit(0)), F.count("*"))
-    layers = [(frontier, n_new)]
+    layers, visited, hops, edges = [(frontier, n_new)], frontier, 0, materialize(edges)
     with _partitioned_by_source(edges) as links:
-        for hops in count(1):
-            visited = reduce(DataFrame.union, (table for table, _ in layers))
-            if not n_new:
-                return visited
+        while n_new:
+            hops += 1
             followed = links.join(broadcast_if_fits(frontier.select("node").toDF("source")), "source", "semi")
             met = followed.select(F.col("target").alias("node")).distinct()
             known = F.broadcast(visited) if is_small(visited) else prefilter(visited, met, "node")
             new = met.join(known, "node", "left_anti").withColumn("hops", F.lit(hops))
             frontier, n_new = materialize_measured(new, F.count("*"))
             layers = [*_with_smallest_merged(layers), (frontier, n_new)]
+            visited = reduce(DataFrame.union, (table for table, _ in layers))
+    release(edges)
+    return visited
 
 
 def _with_smallest_merged(layers: list[tuple[DataFrame, int]]) -> list[tuple[DataFrame, int]]:

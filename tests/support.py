@@ -1,5 +1,6 @@
 """Builders for small tables, and comparisons that ignore row order. All content is made up."""
 
+import threading
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -83,6 +84,26 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffles(spark):
+    """Forget all shuffle output three times, one fewer than Spark puts up with for one stage."""
+    environment = spark._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose():
+        for _ in range(3):
+            if not finished.wait(timeout=1):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
 def run_sql(data_dir, sql):
     return _database(str(data_dir)).sql(sql).to_arrow_table()
 

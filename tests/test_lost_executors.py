@@ -1,29 +1,9 @@
 """Results stay right when shuffle output vanishes midway, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from firmframe.plans import lookups, lookups_sql, pages, pages_sql
-from tests.support import assert_matches_sql
-
-
-@pytest.fixture
-def losing_shuffles(spark):
-    """Forget all shuffle output three times, one fewer than Spark puts up with for one stage."""
-    environment = spark._jsc.sc().env()
-    finished = threading.Event()
-
-    def lose():
-        for _ in range(3):
-            if not finished.wait(timeout=1):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
+from tests.support import assert_matches_sql, losing_shuffles
 
 
 @pytest.mark.parametrize(
@@ -33,5 +13,6 @@ def losing_shuffles(spark):
         pytest.param(pages.resolve_moved_profiles, pages_sql.RESOLVE_MOVED_PROFILES, id="loop"),
     ],
 )
-def test_results_survive(spark, at_scale, data_dir, losing_shuffles, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_results_survive(spark, at_scale, data_dir, query, sql):
+    with losing_shuffles(spark):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)

@@ -7,8 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from firmframe.llm.memory import return_free_memory
+
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def balanced_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -27,8 +29,9 @@ def text_slices(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], budget: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Spark's batches, cut again to about ``budget`` bytes of their column ``text``."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], budget))
+    """A task's batches, cut again to about ``budget`` bytes of their column ``text``."""
+    yield from (batch[part] for batch in batches for part in text_slices(batch["text"], budget))
+    return_free_memory()
 
 
 def offsets_and_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from firmframe.llm.arrays import as_lists, digest_columns, runs, starts_of, text_batches
 from firmframe.llm.cell_verifier import NODE, CellVerifier, with_root
 from firmframe.llm.columns import document_key
+from firmframe.llm.memory import limit_arrow_batches
 from firmframe.llm.partenum import SLOT_BITS, shingle_sets, signatures
 from firmframe.llm.shared_keys import records_with_shared_keys
 from firmframe.operators.joins import prefilter, salted_join, sparse_left_join
@@ -86,6 +87,7 @@ class JaccardJoin:
 
     def _candidates(self) -> tuple[DataFrame, DataFrame, CellVerifier]:
         """Each row's node, each node's ``first`` row, and the candidates with their sets."""
+        limit_arrow_batches(self.docs.sparkSession)
         texts = self.docs.select(document_key("text"), F.coalesce("text", F.lit(""))).toDF("key", "text")
         # A set needs about two signatures for each shingle in which a partner may differ, and two more.
         n_signatures = F.sum(2 + F.ceil(2 * F.col("size") * (100 - self.percent) / self.percent))

@@ -26,6 +26,7 @@ from firmframe.llm.arrays import (
     text_slices,
 )
 from firmframe.llm.columns import readable_text
+from firmframe.llm.memory import limit_arrow_batches
 from firmframe.llm.sampling import bounded_sample
 from firmframe.operators.frames import with_columns_once
 
@@ -79,6 +80,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model learned nothing. Ties go to the first language by code point, so a text in an unknown
     script gets that one with score 0. Columns of the two names are replaced.
     """
+    limit_arrow_batches(docs.sparkSession)
     tables = docs.sparkSession.sparkContext.broadcast(model.tables)
     languages = model.languages
 

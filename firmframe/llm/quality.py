@@ -27,6 +27,7 @@ from firmframe.llm.arrays import (
     text_slices,
 )
 from firmframe.llm.columns import readable_text
+from firmframe.llm.memory import limit_arrow_batches
 from firmframe.llm.sampling import bounded_sample
 from firmframe.llm.weak_labels import ABSTAIN, BAD, GOOD, fit_label_model, fit_logistic, sigmoid
 
@@ -77,6 +78,7 @@ def fit_quality(
     Only the count of each pattern of votes is collected, of which there are at most 3 to the power of
     the number of labellers. The scorer learns from at most ``sample_bytes`` of whole texts.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(readable_text().alias("text"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +106,7 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
 
     A null or blank text scores 0. A score equal to ``threshold`` is kept, and equal texts score alike.
     """
+    limit_arrow_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")

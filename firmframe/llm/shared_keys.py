@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmframe.llm.arrays import as_lists, runs, scramble, text_batches
+from firmframe.llm.memory import limit_arrow_batches
 from firmframe.operators.sizing import shuffle_partitions
 
 # How many records a task handles at a time, on either side of the shuffle.
@@ -30,6 +31,7 @@ def records_with_shared_keys(
     A block sends each key to that key's bucket once. Its further records are known to be shared and
     go to any bucket, so even the most frequent key overloads none.
     """
+    limit_arrow_batches(docs.sparkSession)
     n_buckets = max(shuffle_partitions(docs), n_records // _BLOCK_RECORDS + 1)
     fields = StructType.fromDDL(schema)
 

@@ -18,9 +18,10 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from firmframe.llm.arrays import as_lists, offsets_and_bytes, starts_of, text_slices
+from firmframe.llm.memory import limit_arrow_batches
 
 # Text looked up at a time, text handed to the tokenizer in one call, and the size of the memo.
-LOOKUP_BYTES = 4 << 20
+LOOKUP_BYTES = 5 << 20
 _CALL_BYTES = 16 << 10
 _MEMO_BYTES = 24 << 20
 
@@ -38,6 +39,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def ship_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], "Encoder"]:
     """Broadcast a vocabulary file. In a task, the function returned gives its worker's encoder."""
+    limit_arrow_batches(spark)
     file = Path(tokenizer_file)
     shipped = spark.sparkContext.broadcast({"file": (file.suffix, file.read_bytes())})
 

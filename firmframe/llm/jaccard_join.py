@@ -30,7 +30,7 @@ _BOILERPLATE_DOCUMENTS = 5
 _BOILERPLATE_SLOTS = 1 << 19
 
 _DESCRIBED = f"key struct<doc_id: long, content: long>, node {NODE}, size long, frequent array<int>"
-_SIGNED = "cell long, high long, low long"
+_SIGNED = "cell long, tag long"
 _SHINGLED = f"node {NODE}, shingles array<long>"
 
 
@@ -98,8 +98,8 @@ class JaccardJoin:
 
         sign = partial(_sign, n_words=self.n_words, percent=self.percent, boilerplate=_boilerplate(documents))
         shared = records_with_shared_keys(texts.drop("key"), sign, _SIGNED, n_signatures or 0, distinct=True)
-        cells = _merged_cells(shared.select("cell", F.struct("high", "low").alias("node")))
-        members = materialize(cells.join(classes, "node").select("cell", "node", "size", "first.key"))
+        cells = _merged_cells(shared).join(classes.withColumn("tag", classes.node.high), "tag")
+        members = materialize(cells.select("cell", "node", "size", "first.key"))
 
         # Storing every set would take twice the corpus, so the candidates' sets are made again.
         wanted = members.select("key", "node").distinct()
@@ -137,12 +137,12 @@ def _boilerplate(documents: DataFrame) -> Broadcast:
 
 
 def _merged_cells(members: DataFrame) -> DataFrame:
-    """Rows of ``cell`` and ``node``, with cells merged by their smallest node and then by its smallest."""
+    """Rows of ``cell`` and ``tag``, merged by a cell's smallest tag and then by that tag's smallest cell."""
     members = materialize(members)
-    for old, new in (("cell", "node.high"), ("node.high", "cell")):
+    for old, new in (("cell", "tag"), ("tag", "cell")):
         moves = materialize(members.groupBy(old).agg(F.min(new)).toDF("cell", "target"))
-        moved = salted_join(members, moves, "cell", ["node"]).select("target", "node").distinct()
-        before, members = members, materialize(moved.toDF("cell", "node"))
+        moved = salted_join(members, moves, "cell", ["tag"]).select("target", "tag").distinct()
+        before, members = members, materialize(moved.toDF("cell", "tag"))
         release(before, moves)
     return members
 
@@ -165,13 +165,12 @@ def _describe(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Re
 
 
 def _sign(docs: pa.RecordBatch, n_words: int, percent: int, boilerplate: Broadcast) -> pa.RecordBatch:
-    """Records in which each signature is a cell of its own."""
+    """Each signature as a cell of its own. Until verification, half of a node's name is tag enough."""
     is_boilerplate = np.zeros(1 << SLOT_BITS, bool)
     is_boilerplate[boilerplate.value] = True
     sets = shingle_sets(docs["text"], n_words)
     found, owners = signatures(sets, percent, is_boilerplate)
-    nodes = {name: half[owners] for name, half in digest_columns(sets.each()).items()}
-    return pa.record_batch({"cell": found, **nodes})
+    return pa.record_batch({"cell": found, "tag": digest_columns(sets.each())["high"][owners]})
 
 
 def _shingle(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:

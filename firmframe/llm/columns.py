@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOCUMENT_KEY = "struct<doc_id: long, content: long>"
+
 
 def readable_text() -> Column:
     """``text``, empty if null, and with U+FFFD in place of any bytes that are not UTF-8."""
@@ -11,7 +13,8 @@ def readable_text() -> Column:
 
 def document_key(*content: Column | str) -> Column:
     """A join key that tells rows apart even where ``doc_id`` is null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("content"))
+    # With the type that it has once stored, a join needs no cast and can use an existing partitioning.
+    return F.struct("doc_id", F.xxhash64(*content)).cast(DOCUMENT_KEY)
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

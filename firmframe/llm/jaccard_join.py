@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from firmframe.llm.arrays import as_lists, digest_columns, runs, starts_of, text_batches
 from firmframe.llm.cell_verifier import NODE, CellVerifier, with_root
-from firmframe.llm.columns import document_key
+from firmframe.llm.columns import DOCUMENT_KEY, document_key
 from firmframe.llm.memory import limit_arrow_batches
 from firmframe.llm.partenum import SLOT_BITS, shingle_sets, signatures
 from firmframe.llm.shared_keys import records_with_shared_keys
@@ -29,7 +29,7 @@ from firmframe.sources.workspace import materialize, materialize_measured, relea
 _BOILERPLATE_DOCUMENTS = 5
 _BOILERPLATE_SLOTS = 1 << 19
 
-_DESCRIBED = f"key struct<doc_id: long, content: long>, node {NODE}, size long, frequent array<int>"
+_DESCRIBED = f"key {DOCUMENT_KEY}, node {NODE}, size long, frequent array<int>"
 _SIGNED = "cell long, tag long"
 _SHINGLED = f"node {NODE}, shingles array<long>"
 

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmframe.llm.arrays import BATCH_BYTES
+from firmframe.llm.memory import limit_arrow_batches
 from firmframe.operators.frames import with_columns_once
-from firmframe.operators.joins import salted_join, sparse_left_join
-from firmframe.sources.workspace import materialize, materialize_measured, release
+from firmframe.operators.joins import prefilter, salted_join, sparse_left_join
+from firmframe.sources.folders import Location
+from firmframe.sources.workspace import materialize, materialize_measured, scratch_tables
 
 # The profile of revisit records that the WARC 1.1 standard defines for equal payloads.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,26 +48,32 @@ def captures_of_pages(pages: DataFrame, captured_at: Column | None = None) -> Da
 def write_archives(
     captures: DataFrame, path: str, min_revisit_bytes: int = 100, archive_bytes: int = 16 << 20
 ) -> None:
-    """Write one record per capture into a new folder of gzipped archives, with fresh headers.
+    """Write one record per capture into a new folder of ``.warc.gz`` files, with fresh headers.
 
     Among equal payloads of at least ``min_revisit_bytes``, the capture with the smallest ``page_id``
     is the response and the others revisit it; a null id comes last, and ties go by address and time.
     A null payload or address is written as empty, a null time as 1970-01-01, and a repeated row as
     the same record again. Line breaks in an address are percent-encoded. An archive holds
-    ``archive_bytes`` of payloads on average. No captures give a folder without records.
+    ``archive_bytes`` of payloads on average. The folder appears whole or not at all, and has no
+    records if there are no captures.
     """
-    captures = _described(captures)
-    stored, mean_bytes = materialize_measured(captures.drop("payload"), F.avg("payload_bytes"))
-    revisits = _revisits(stored.where(F.col("payload_bytes") >= min_revisit_bytes))
-    records = sparse_left_join(captures, revisits, "record_id")
-    options = {
-        "lineSep": _BLANK_LINE,
-        "compression": "gzip",
-        "zlib.compress.level": "BEST_SPEED",
-        "maxRecordsPerFile": 1 + int(archive_bytes / max(mean_bytes or 0, min_revisit_bytes, 1)),
-    }
-    records.select(_record().cast("string")).write.options(**options).text(path)
-    release(stored, revisits)
+    spark, captures = captures.sparkSession, _described(captures)
+    limit_arrow_batches(spark)
+
+    def write(folder: str) -> None:
+        headers, mean_bytes = materialize_measured(captures.drop("payload"), F.avg("payload_bytes"))
+        revisits = _revisits(headers.where(headers.payload_bytes >= min_revisit_bytes))
+        records = sparse_left_join(captures, revisits, "record_id").select(_record().alias("value"))
+        n_records = 1 + int(archive_bytes / max(mean_bytes or 0, min_revisit_bytes, 1))
+        members = records.mapInArrow(_compress, records.schema).select(F.col("value").cast("string"))
+        members.write.options(lineSep="\0", maxRecordsPerFile=n_records).text(folder)
+        written = Location(spark, folder)
+        for name in written.names():
+            (written / name).rename_to(written / f"{name.removesuffix('.txt')}.warc.gz")
+
+    with scratch_tables():
+        if not Location(spark, path).create(write):
+            raise FileExistsError(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -92,8 +100,8 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFra
     stored = materialize(measured if with_payloads else measured.drop("payload"))
     responses, revisits = (stored.where(stored.record_type == kind) for kind in ("response", "revisit"))
     first = F.min(F.struct(F.isnull("page_id").alias("anonymous"), "page_id", *facts))
-    firsts = responses.groupBy("stated_digest").agg(first.alias("original"))
-    originals = materialize(firsts.join(revisits.select("stated_digest").distinct(), "stated_digest"))
+    wanted = prefilter(responses, revisits, "stated_digest")
+    originals = materialize(wanted.groupBy("stated_digest").agg(first.alias("original")))
     inherited = {name: F.col("original")[name] for name in facts} | {"refers_to": F.col("original.page_id")}
     joined = salted_join(revisits, originals, "stated_digest", ["record_id"], "left")
     resolved = joined.withColumns(inherited).drop("original")
@@ -127,13 +135,10 @@ def _revisits(headers: DataFrame) -> DataFrame:
     originals = materialize(per_digest.where(F.col("copies") > 1))
     copies = salted_join(headers, originals, "payload_digest", ["record_id"])
     later = copies.where(copies.record_id != copies.original.record_id)
-    revisits = materialize(later.select("record_id", "original").distinct())
-    release(originals)
-    return revisits
+    return materialize(later.select("record_id", "original").distinct())
 
 
 def _record() -> Column:
-    """A record's bytes, without the blank line that ends it."""
     original = F.col("original")
     http_head = F.concat(F.lit(_HTTP_HEAD), "payload_bytes", F.lit(_BLANK_LINE))
     body = F.when(original.isNull(), F.col("payload")).otherwise(F.lit(b""))
@@ -153,7 +158,19 @@ def _record() -> Column:
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in headers.items())
     head = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(_BLANK_LINE), http_head)
-    return F.concat(head.cast("binary"), body)
+    return F.concat(head.cast("binary"), body, F.lit(_BLANK_LINE.encode()))
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One gzip member per record, so that readers can seek, each without its last byte.
+
+    That byte is the top of the member's length and so zero, which the text writer adds as its line
+    separator. A record of 16 MB or more, where it may not be, is followed by an empty member.
+    """
+    for batch in batches:
+        members = (gzip.compress(record.as_py(), compresslevel=6, mtime=0) for record in batch["value"])
+        ending_in_zero = (data + gzip.compress(b"", mtime=0) if data[-1] else data for data in members)
+        yield pa.record_batch({"value": pa.array([data[:-1] for data in ending_in_zero], pa.binary())})
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import zlib
 
 import pytest
 from pyspark.errors import PythonException
@@ -16,7 +17,7 @@ LOOKALIKE = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 4
 
 
 def test_odd_pages_read_back_with_their_originals(spark, at_scale, tmp_path):
-    long = prose(1, 200_000)
+    long = prose(1, 2000) * 1500
     pages = [
         (9, "u9", "é" * 50, 3),
         (3, None, "é" * 50, None),
@@ -48,7 +49,7 @@ def test_archives_hold_a_payload_once_and_can_be_rewritten(spark, tmp_path):
         write_archives(frame(spark, CAPTURES, captures), str(tmp_path / "old"))
         resolved = resolve_revisits(read_archives(spark, str(tmp_path / "old")), with_payloads=True)
         write_archives(resolved.where("page_id >= 10"), str(tmp_path / "new"), archive_bytes=1000)
-    files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "new").glob("part-*")]
+    files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "new").glob("*.warc.gz")]
     assert len(files) > 3
     assert all(file.startswith(b"WARC/1.1\r\n") and file.endswith(b"\r\n\r\n") for file in files)
     assert b"".join(files).count(payload) == 1
@@ -57,6 +58,20 @@ def test_archives_hold_a_payload_once_and_can_be_rewritten(spark, tmp_path):
     assert rows(again, "page_id", "url", "captured_at", "payload") == captures[10:]
 
 
+def test_every_record_is_a_gzip_member_of_its_own_and_no_folder_is_overwritten(spark, tmp_path):
+    captures = frame(spark, CAPTURES, [(n, "u", None, bytes([n])) for n in range(20)])
+    write_archives(captures, str(tmp_path / "archives"))
+    members = []
+    for rest in (file.read_bytes() for file in tmp_path.glob("archives/*.warc.gz")):
+        while rest:
+            reader = zlib.decompressobj(wbits=31)
+            members.append(reader.decompress(rest))
+            rest = reader.unused_data
+    assert [member.count(b"WARC/1.1\r\n") for member in members] == [1] * 20
+    with pytest.raises(FileExistsError):
+        write_archives(captures, str(tmp_path / "archives"))
+
+
 def test_a_revisit_without_its_original_has_no_payload(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(
         b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Payload-Digest: sha1:X\r\nContent-Length: 0\r\n\r\n\r\n\r\n"

@@ -8,7 +8,8 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmframe.llm import jaccard_join, language_id, mixing, queries, repeated_text
+from firmframe.llm import jaccard_join, language_id, mixing, packing, queries, repeated_text
+from firmframe.llm.tokenizing import tokenizer_path
 from firmframe.session import build_session
 from firmframe.sources.folders import replace_table
 from firmframe.sources.tables import table_path
@@ -17,6 +18,9 @@ from firmframe.sources.workspace import materialize, release, scratch_tables
 # Short enough for any passage of fifty ordinary words, and too long for a common phrase.
 _REPEAT_BYTES = 200
 
+# With their token ids, this many pieces take at most 32 MB.
+_SHARD_PIECES = 4096
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none of them.
@@ -51,8 +55,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out the pieces of every row, repeated or not, in sequences; a null text counts as empty."""
-    return queries.sequence_layout(docs)
+    """The pieces of every row, repeated or not, with their token ids and their places in sequences.
+
+    A null text counts as empty. ``packing.assemble_sequences`` joins the pieces up.
+    """
+    pieces = packing.cut_pieces(docs, tokenizer_path(queries.PACKING_TOKENIZER))
+    return packing.pack_pieces(pieces, shard_pieces=_SHARD_PIECES)
 
 
 STAGES = [
@@ -81,7 +89,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus")
     parser.add_argument("tables", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="Parquet table to write the layout of the sequences to")
+    parser.add_argument("output", help="Parquet table to write the packed pieces to")
     options = parser.parse_args()
     replace_table(run(build_session(), options.tables), options.output)
 

@@ -22,6 +22,8 @@ from firmframe.sources.workspace import new_folder
 # Sources in code point order get these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
 _CONTEXT_TOKENS = 4096
 
 
@@ -81,7 +83,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
-    return sequence_layout(_table(spark, data_dir, "documents"))
+    pieces = packing.cut_pieces(_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +100,6 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of their token ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json"))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
-
-
 def _query_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % 20 == 0)
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from firmframe.llm.partenum import ShingleSets, intersection_sizes
 from firmframe.operators.graph import smallest_connected
 from firmframe.operators.joins import salted_join
-from firmframe.operators.sizing import broadcast_if_fits
 from firmframe.sources.workspace import materialize, materialize_measured
 
 # A set is named by the two halves of its 128-bit digest.
@@ -49,14 +48,17 @@ class CellVerifier:
         members that cannot link, and is searched within blocks that all hold its most typical member.
         Whoever is then still outside its largest component is compared with all of it.
         """
-        blocks = self.members.groupBy("cell").agg(self._n_blocks(F.lit(True)).alias("n_blocks"))
+        blocks = self.members.groupBy("cell").agg(self._n_blocks(F.lit(True)), F.count("*"))
+        blocks = blocks.toDF("cell", "n_blocks", "n_members")
         large, n_large = materialize_measured(blocks.where(blocks.n_blocks > 1), F.count("*"))
-        small = self.members.join(broadcast_if_fits(large), "cell", "left_anti")
-        tiles = small.select(small.cell.alias("tile"), "node")
+        members = salted_join(self.members, large, "cell", ["node"], "left")
+        tiles = members.where(F.isnull("n_blocks")).select(F.col("cell").alias("tile"), "node")
         if not n_large:
             return smallest_connected(self._verify(tiles, "node", _spanning_links))
 
-        crowd, hubs = self._hopefuls_and_hubs(self.members.join(broadcast_if_fits(large), "cell"))
+        filled = materialize(members.dropna(subset="n_blocks").join(self.sets, "node"))
+        holders = materialize(_holders(filled))
+        crowd, hubs = self._hopefuls(filled.drop("shingles"), holders), _hubs(filled, holders)
         roots = smallest_connected(self._verify(tiles.union(_dealt(crowd, hubs)), "node", _spanning_links))
         links = self._verify(self._block_pairs(_with_settled(crowd, roots)), "root", _spanning_links)
         links, n_links = materialize_measured(links.where(links.source != links.target), F.count("*"))
@@ -67,39 +69,21 @@ class CellVerifier:
         share = F.greatest(F.col("size") / self.block_shingles, F.lit(1 / _BLOCK_MEMBERS))
         return F.ceil(F.sum(F.when(counted, F.least(share, F.lit(0.5))).otherwise(0)))
 
-    def _hopefuls_and_hubs(self, crowd: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members that share enough shingles with others to link, and each cell's most typical one."""
-        filled = materialize(crowd.join(self.sets, "node"))
-        counts = materialize(
-            filled.select("cell", "node.*", F.explode("shingles").alias("shingle"))
-            .groupBy("cell", "shingle")
-            .agg(F.count("*").alias("n_holders"), F.min("high").alias("high"), F.min("low").alias("low"))
-        )
-        own = counts.where(counts.n_holders == 1).groupBy("cell", F.struct("high", "low").alias("node"))
-        n_shared = (F.col("size") - F.coalesce("count", F.lit(0))).alias("n_shared")
-        sized = filled.join(own.count(), ["cell", "node"], "left").select(*crowd.columns, n_shared)
-        sized = materialize(sized)
-
-        # Both lists are no longer than twice the cell's largest set.
-        partners = (
-            sized.groupBy("cell", "size")
-            .agg(F.max("n_shared").alias("n_shared"), F.count("*").alias("n"))
-            .groupBy("cell")
-            .agg(F.collect_list(F.struct("size", "n_shared")).alias("partners"), F.sum("n").alias("n"))
-        )
-        partners = materialize(partners)
-        usual = salted_join(counts, partners.drop("partners"), "cell", ["shingle"]).where("2 * n_holders > n")
-        usual = materialize(usual.groupBy("cell").agg(F.collect_list("shingle").alias("usual")))
+    def _hopefuls(self, crowd: DataFrame, holders: DataFrame) -> DataFrame:
+        """The members that share enough of their shingles with others to link with anyone."""
+        own = holders.where(holders.n_holders == 1).groupBy("cell", "node").count()
+        n_shared = F.col("size") - F.coalesce("count", F.lit(0))
+        counted = materialize(crowd.join(own, ["cell", "node"], "left").withColumn("n_shared", n_shared))
+        # One entry per set size, so the list is no longer than the cell's largest set.
+        best = counted.groupBy("cell", "size").agg(F.max("n_shared").alias("n_shared"))
+        partners = best.groupBy("cell").agg(F.collect_list(F.struct("size", "n_shared")).alias("partners"))
 
         def could_link(partner: Column) -> Column:
             most_common = F.least("n_shared", partner.n_shared)
             return (100 + self.percent) * most_common >= self.percent * (F.col("size") + partner["size"])
 
-        hopefuls = salted_join(sized, partners, "cell", ["node"]).where(F.exists("partners", could_link))
-        n_usual = F.size(F.array_intersect("shingles", "usual"))
-        typical = F.min_by("node", F.struct(F.col("size") - 2 * n_usual, "node")).alias("node")
-        hubs = salted_join(filled, usual, "cell", ["node"]).groupBy("cell", "n_blocks").agg(typical)
-        return materialize(hopefuls.select(*crowd.columns)), hubs
+        joined = salted_join(counted, materialize(partners), "cell", ["node"])
+        return materialize(joined.where(F.exists("partners", could_link)).select(*crowd.columns))
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Tiles in which any two members of a cell meet, unless both are ``settled``."""
@@ -132,6 +116,24 @@ def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _holders(filled: DataFrame) -> DataFrame:
+    """Per cell and shingle, how many members have it, and which ``node`` if that is only one."""
+    return (
+        filled.select("cell", "n_members", "node.*", F.explode("shingles").alias("shingle"))
+        .groupBy("cell", "n_members", "shingle")
+        .agg(F.count("*").alias("n_holders"), F.struct(F.min("high"), F.min("low")).cast(NODE).alias("node"))
+    )
+
+
+def _hubs(filled: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each cell's member closest to the shingles that most have, of which there are few."""
+    usual = holders.where(2 * holders.n_holders > holders.n_members)
+    usual = materialize(usual.groupBy("cell").agg(F.collect_list("shingle").alias("usual")))
+    distance = F.col("size") - 2 * F.size(F.array_intersect("shingles", "usual"))
+    closest = F.min_by("node", F.struct(distance, "node")).alias("node")
+    return salted_join(filled, usual, "cell", ["node"]).groupBy("cell", "n_blocks").agg(closest)
+
+
 def _dealt(crowd: DataFrame, hubs: DataFrame) -> DataFrame:
     """One tile per block. Dealing twice, independently, also connects copies unlike the hub."""
     deal = F.explode(F.lit([0, 1]))

@@ -12,66 +12,43 @@ others, so shards are formed by content instead:
    suffix order, are dealt into buckets and merged there by binary search.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmframe.functions.text import is_true
-from firmframe.llm.arrays import (
-    balanced_slices,
-    count_up,
-    digest_columns,
-    offsets_and_bytes,
-    run_heads,
-    runs,
-    scramble,
-    whole_groups,
-)
 from firmframe.llm.columns import document_key, with_text
+from firmframe.llm.passages import EXTRACTED, OCCURRENCE, PASSAGE, cut_passages, extract_passages
+from firmframe.llm.shard_search import FINDING, merge_buckets, search_shards
 from firmframe.llm.shared_keys import records_with_shared_keys
-from firmframe.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from firmframe.operators.joins import prefilter, salted_join, sparse_left_join
-from firmframe.operators.sizing import broadcast_if_fits, shuffle_partitions
+from firmframe.operators.sizing import shuffle_partitions
 from firmframe.sources.workspace import materialize, materialize_measured, scratch_tables
 
-_HASH_BASE = 0x9E3779B97F4A7C15
-_BLOCK_WINDOWS = 1 << 16
+# How many bytes of windows are merged at a time.
 _BUCKET_BYTES = 16 << 20
 
-# A passage is known by the two halves of its digest.
-_PASSAGE = ["high", "low"]
-_OCCURRENCE = "anchor long, high long, low long, doc_id long, content long, start int, length int"
-_EXTRACTED = "group long, split boolean, high long, low long, copies long, text binary"
-
-# A row is either a passage's first and last repeated window, or a sorted run for a bucket to merge.
-_FINDING = "bucket long, high long, low long, first long, last long, run binary"
-_FINDING_ARROW = pa.schema(
-    [*((name, pa.int64()) for name in ("bucket", "high", "low", "first", "last")), ("run", pa.binary())]
-)
-
 
 def find_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 256 << 10) -> DataFrame:
     """Per row, its columns as the struct ``document`` and the ``spans`` that repeated windows cover.
 
-    A window of ``window`` UTF-8 bytes, at least 2, is repeated if the same bytes start anywhere else in
-    any one text, its own included. Spans are maximal, in order, and have a ``start`` and a ``stop``.
-    Null, empty and short texts have none. A repeated row is a copy like any other, and ``doc_id`` may
-    be null. Whole passages are taken to be equal if their 128-bit digests are.
+    A window of ``window`` UTF-8 bytes is repeated if the same bytes start anywhere else in any one text,
+    its own included. Spans are maximal, in order, and have a ``start`` and a ``stop``. Null, empty and
+    short texts have none. A repeated row is a copy like any other, ``doc_id`` may be null, and an empty
+    table gives no rows. Whole passages are taken to be equal if their 128-bit digests are.
     """
+    if window < 2:
+        raise ValueError("A window needs at least two bytes")
     keyed = docs.select(document_key("text").alias("key"), F.struct("*").alias("document"))
     texts = keyed.select("key", F.col("document.text").cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= window)
 
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    cut = partial(_cut_passages, window=window)
-    shared = records_with_shared_keys(texts, cut, _OCCURRENCE, 4 * n_bytes // window)
-    passage, key = F.struct(*_PASSAGE).alias("passage"), F.struct("doc_id", "content").alias("key")
+    cut = partial(cut_passages, window=window)
+    shared = records_with_shared_keys(texts, cut, OCCURRENCE, 4 * n_bytes // window)
+    passage, key = F.struct(*PASSAGE).alias("passage"), F.struct("doc_id", "content").alias("key")
     with scratch_tables() as keep:
         occurrences = materialize(shared.select("anchor", passage, key, "start", "length"))
         repeated = materialize(_repeated_windows(occurrences, texts, window, shard_bytes))
@@ -117,7 +94,7 @@ def _repeated_windows(occurrences: DataFrame, texts: DataFrame, window: int, sha
     passages = materialize(
         occurrences.groupBy("anchor", "passage.high", "passage.low", "length")
         .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("origin"))
-        .select("anchor", *_PASSAGE, "length", "copies", "origin.*")
+        .select("anchor", *PASSAGE, "length", "copies", "origin.*")
     )
     loads = passages.groupBy("anchor").agg(
         F.ceil(F.sum("length") / shard_bytes).alias("n_shards"),
@@ -127,20 +104,21 @@ def _repeated_windows(occurrences: DataFrame, texts: DataFrame, window: int, sha
     n_buckets = max(shuffle_partitions(texts), (n_to_merge or 0) * window // _BUCKET_BYTES)
 
     group = F.xxhash64("anchor", F.pmod("high", "n_shards")).alias("group")
-    request = F.struct(group, F.isnotnull("n_shards").alias("split"), *_PASSAGE, "copies", "start", "length")
-    requests = passages.join(broadcast_if_fits(heavy), "anchor", "left").groupBy("key")
+    request = F.struct(group, F.isnotnull("n_shards").alias("split"), *PASSAGE, "copies", "start", "length")
+    requests = salted_join(passages, heavy, "anchor", PASSAGE, "left").groupBy("key")
     sources = prefilter(texts, passages, "key").dropDuplicates(["key"])
     wanted = sources.join(requests.agg(F.collect_list(request).alias("requests")), "key").drop("key")
+    search = partial(search_shards, window=window, shard_bytes=shard_bytes, n_buckets=n_buckets)
     findings = (
-        wanted.mapInArrow(_extract, _EXTRACTED)
+        wanted.mapInArrow(extract_passages, EXTRACTED)
         .repartition(shuffle_partitions(texts), "group")
-        .sortWithinPartitions("group", *_PASSAGE)
-        .mapInArrow(partial(_search, window=window, shard_bytes=shard_bytes, n_buckets=n_buckets), _FINDING)
+        .sortWithinPartitions("group", *PASSAGE)
+        .mapInArrow(search, FINDING)
         .repartition(shuffle_partitions(texts), "bucket")
         .sortWithinPartitions(F.isnotnull("run"), "bucket")
-        .mapInArrow(partial(_merge, window=window), _FINDING)
+        .mapInArrow(partial(merge_buckets, window=window), FINDING)
     )
-    extremes = findings.groupBy(F.struct(*_PASSAGE)).agg(F.min("first"), F.max("last"))
+    extremes = findings.groupBy(F.struct(*PASSAGE)).agg(F.min("first"), F.max("last"))
     return extremes.toDF("passage", "first", "last")
 
 
@@ -149,134 +127,3 @@ def _united(covers: Column) -> Column:
     opening = F.filter(covers, lambda cover, at: ~is_true(cover.start <= F.get(covers, at - 1).stop))
     closing = F.filter(covers, lambda cover, at: ~is_true(cover.stop >= F.get(covers, at + 1).start))
     return F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.stop.alias("stop")))
-
-
-def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive bytes. It only routes them, so a collision does no harm."""
-    powers, inverses = (
-        np.cumprod(np.full(len(data), base, np.uint64)) for base in (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 64))
-    )
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * powers, out=sums[1:])
-    return (sums[width:] - sums[:-width]) * inverses[: len(data) - width + 1]
-
-
-def _anchored_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor, first window and number of windows of each passage of a text."""
-    hashes = least = _rolling_hashes(data, window // 2)
-    span, n_choices = 1, window - window // 2 + 1
-    while step := min(span, n_choices - span):
-        least, span = np.minimum(least[:-step], least[step:]), span + step
-    heads = run_heads(least)
-    # A run that outlasts an occurrence of its anchor may repeat itself, so it must become two passages.
-    outlasting = np.flatnonzero((hashes[: len(least) - 1] == least[1:]) & ~heads[1:]) + 1
-    if len(outlasting):
-        heads[outlasting[run_heads(least[outlasting])]] = True
-    borders = np.append(np.flatnonzero(heads), len(least))
-    return least[borders[:-1]], borders[:-1], borders[1:] - borders[:-1]
-
-
-def _cut_passages(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    offsets, data = offsets_and_bytes(docs["text"])
-    found = []
-    for begin, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        for at in range(begin, end - window + 1, _BLOCK_WINDOWS):
-            block = data[at : min(end, at + _BLOCK_WINDOWS + window - 1)]
-            anchors, starts, lengths = _anchored_runs(block, window)
-            found.append((anchors, at + starts, lengths))
-    anchors, starts, n_windows = map(np.concatenate, zip(*found))
-    # Periodic text keeps one anchor for long. Cut there too, so that a passage's windows all overlap.
-    n_parts = -(-n_windows // window)
-    whole, skipped = np.repeat(np.arange(len(starts)), n_parts), count_up(n_parts) * window
-    anchors, starts = anchors[whole], starts[whole] + skipped
-    lengths = np.minimum(window, n_windows[whole] - skipped) + window - 1
-    owners = np.searchsorted(offsets, starts, "right") - 1
-    keys, view = docs["key"].take(owners), memoryview(data)
-    return pa.record_batch(
-        {
-            "anchor": anchors.view(np.int64),
-            **digest_columns(view[at : at + n] for at, n in zip(starts.tolist(), lengths.tolist())),
-            "doc_id": keys.field("doc_id"),
-            "content": keys.field("content"),
-            "start": (starts - offsets[owners]).astype(np.int32),
-            "length": lengths.astype(np.int32),
-        }
-    )
-
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The requests of each text as rows, with the passage's bytes in place of its start and length."""
-    for batch in batches:
-        offsets, data = offsets_and_bytes(batch["text"])
-        requests = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
-        starts = offsets[batch["requests"].value_parent_indices()] + requests["start"].to_numpy()
-        lengths = requests["length"].to_numpy()
-        for part in balanced_slices(lengths, _BUCKET_BYTES):
-            passages = [data[at : at + n].tobytes() for at, n in zip(starts[part], lengths[part])]
-            yield requests[part].drop_columns(["start", "length"]).append_column("text", pa.array(passages))
-
-
-def _run_type(window: int) -> np.dtype:
-    return np.dtype([("prefix", f"S{window}"), ("high", "<i8"), ("low", "<i8"), ("at", "<i4")])
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Fill shards with whole groups of passages, and search each."""
-    for batch in whole_groups(batches, "group"):
-        offsets, _ = offsets_and_bytes(batch["text"])
-        borders = np.append(runs(batch["group"].to_numpy())[0], len(batch))
-        for groups in balanced_slices(np.diff(offsets[borders]), shard_bytes):
-            yield from _search_shard(batch[borders[groups.start] : borders[groups.stop]], window, n_buckets)
-
-
-def _search_shard(shard: pa.RecordBatch, window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    offsets, data = offsets_and_bytes(shard["text"])
-    high, low, copies, split = (shard[name].to_numpy(False) for name in (*_PASSAGE, "copies", "split"))
-    order = suffix_array(data)
-    # Equal windows are neighbours in the order and get the same number.
-    numbers = np.cumsum(common_prefixes(data, order, window) < window)
-    owners = np.repeat(np.arange(len(shard)), np.diff(offsets))[order]
-    inside = order + window <= offsets[owners + 1]
-    order, numbers, owners = order[inside], numbers[inside], owners[inside]
-    places = order - offsets[owners]
-
-    repeated = np.bincount(numbers, copies[owners])[numbers] > 1
-    yield _extremes(high[owners[repeated]], low[owners[repeated]], places[repeated])
-
-    to_merge = np.flatnonzero(run_heads(numbers) & split[owners])
-    if len(to_merge):
-        buckets = (scramble(_rolling_hashes(data, window)[order[to_merge]]) % n_buckets).astype(np.int64)
-        to_merge, buckets = to_merge[np.argsort(buckets, kind="stable")], np.sort(buckets)
-        prefixes = np.ndarray(len(data) - window + 1, f"S{window}", data, strides=(1,))[order[to_merge]]
-        fields = [prefixes, high[owners[to_merge]], low[owners[to_merge]], places[to_merge]]
-        starts, _ = runs(buckets)
-        pieces = np.split(np.asarray(np.rec.fromarrays(fields, dtype=_run_type(window))), starts[1:])
-        yield _findings(bucket=buckets[starts], run=[piece.tobytes() for piece in pieces])
-
-
-def _merge(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Pass on what the shards found by themselves, which comes first, and merge each bucket's runs."""
-    for batch in batches:
-        yield batch.filter(batch["run"].is_null())
-        if batch["run"].null_count < len(batch):
-            rows = (row for rest in chain([batch], batches) for row in zip(rest["bucket"], rest["run"]))
-            for _, bucket in groupby((row for row in rows if row[1].is_valid), key=itemgetter(0)):
-                sorted_runs = (np.frombuffer(run.as_py(), _run_type(window)) for _, run in bucket)
-                for met in filter(len, merge_runs(sorted_runs)):
-                    yield _extremes(met["high"], met["low"], met["at"])
-
-
-def _extremes(high: np.ndarray, low: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Findings from the places of repeated windows in their passages."""
-    windows = pa.table({"high": high, "low": low, "at": places.astype(np.int64)})
-    found = windows.group_by(_PASSAGE, use_threads=False).aggregate([("at", "min"), ("at", "max")])
-    high, low, first, last = (found[name].to_numpy() for name in (*_PASSAGE, "at_min", "at_max"))
-    return _findings(bucket=high, high=high, low=low, first=first, last=last)
-
-
-def _findings(**columns: np.ndarray | list) -> pa.RecordBatch:
-    n_rows = len(columns["bucket"])
-    filled = [columns.get(field.name, pa.nulls(n_rows, field.type)) for field in _FINDING_ARROW]
-    return pa.record_batch(filled, _FINDING_ARROW)

@@ -11,7 +11,7 @@ from firmframe.llm.cell_verifier import CellVerifier
 from firmframe.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from firmframe.llm.partenum import SLOT_BITS, ShingleSets, signatures
 from tests.llm.corpora import documents, prose, with_clashing_columns, words
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, losing_shuffles, rows
 
 
 def naive_sets(texts, n_words):
@@ -120,3 +120,9 @@ def test_one_row_of_each_group_stays(spark, at_scale):
 def test_the_query_matches_its_sql(spark, data_dir):
     result = queries.group_similar_documents(spark, data_dir)
     assert_matches_sql(result, data_dir, queries_sql.GROUP_SIMILAR_DOCUMENTS)
+
+
+def test_the_result_survives_lost_shuffle_output(spark, at_scale, data_dir):
+    with losing_shuffles(spark):
+        result = queries.group_similar_documents(spark, data_dir)
+    assert_matches_sql(result, data_dir, queries_sql.GROUP_SIMILAR_DOCUMENTS)

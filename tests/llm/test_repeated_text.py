@@ -13,7 +13,7 @@ from firmframe.llm import queries
 from firmframe.llm.repeated_text import find_repeats, kept_bytes, remove_repeats
 from firmframe.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tests.llm.corpora import documents, prose, stored, with_clashing_columns
-from tests.support import rows
+from tests.support import losing_shuffles, rows
 
 PARTS = [b"\0", b"a", b"ab" * 40, b"\xff", b"a" * 70]
 
@@ -100,10 +100,12 @@ def test_removal_leaves_valid_text_and_drops_what_becomes_blank(spark):
     assert rows(kept, "text", "n_chars") == [(None, 0), ("", 0), ("a  b", 4), ("c  d", 4)]
 
 
-def test_the_query_matches_counting_every_window(spark, data_dir):
+def test_the_query_matches_counting_every_window_even_if_shuffle_output_is_lost(spark, data_dir):
     docs = stored(data_dir, "documents")
     expected = []
     for doc, (spans, kept) in zip(docs, naive_cuts([doc["text"] for doc in docs], 400)):
         n_removed, digest = sum(stop - start for start, stop in spans), hashlib.sha256(kept).hexdigest()
         expected.append((doc["doc_id"], len(kept) + n_removed, n_removed, len(spans), digest))
     assert rows(queries.measure_repeated_text(spark, data_dir)) == sorted(expected)
+    with losing_shuffles(spark):
+        assert rows(queries.measure_repeated_text(spark, data_dir)) == sorted(expected)

@@ -5,7 +5,7 @@ one *tile*, which is one block or two.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firmframe.llm.partenum import ShingleSets, intersection_sizes
 from firmframe.operators.graph import smallest_connected
-from firmframe.operators.joins import salted_join
+from firmframe.operators.joins import prefilter, salted_join
 from firmframe.sources.workspace import materialize, materialize_measured
 
 # A set is named by the two halves of its 128-bit digest.
@@ -56,11 +56,13 @@ class CellVerifier:
         if not n_large:
             return smallest_connected(self._verify(tiles, "node", _spanning_links))
 
-        filled = materialize(members.dropna(subset="n_blocks").join(self.sets, "node"))
+        crowd = materialize(members.dropna(subset="n_blocks"))
+        of_crowd = replace(self, sets=prefilter(self.sets, crowd, "node"))
+        filled = materialize(crowd.join(of_crowd.sets, "node"))
         holders = materialize(_holders(filled))
         crowd, hubs = self._hopefuls(filled.drop("shingles"), holders), _hubs(filled, holders)
         roots = smallest_connected(self._verify(tiles.union(_dealt(crowd, hubs)), "node", _spanning_links))
-        links = self._verify(self._block_pairs(_with_settled(crowd, roots)), "root", _spanning_links)
+        links = of_crowd._verify(self._block_pairs(_with_settled(crowd, roots)), "root", _spanning_links)
         links, n_links = materialize_measured(links.where(links.source != links.target), F.count("*"))
         return smallest_connected(links.union(roots)) if n_links else roots
 

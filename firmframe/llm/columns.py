@@ -23,4 +23,4 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     if "n_chars" in docs.schema["document"].dataType.names:
         n_chars = F.when(text != F.col("document.text"), F.length(text)).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
-    return docs.select(F.inline(F.array(document)))
+    return docs.select(document.alias("document")).select("document.*")

@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from firmframe.llm import queries
@@ -6,6 +9,7 @@ from firmframe.sources.folders import Location
 from firmframe.sources.workspace import materialize, shared_folder
 from tests.llm.corpora import DOCUMENTS, VECTORS, documents, prose, with_clashing_columns
 from tests.support import frame, rows
+from tests.test_plans import steps
 
 QUERIES = [
     queries.score_quality,
@@ -30,6 +34,24 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def hostile_dir(spark, tmp_path_factory):
+    """Tables damaged on purpose: all-null rows, repeated rows, huge texts and bytes that are not UTF-8."""
+    folder = tmp_path_factory.mktemp("hostile")
+    texts = [prose(1, 300_000), "x" * 1_000_000, "\0 " * 300, "\n" * 500, prose(2), prose(2)]
+    raw = [*enumerate(map(str.encode, texts)), *[(20, b"a\xff\xc3 " * 200), (None, None)] * 2]
+    given = frame(spark, "id long, raw binary", raw).withColumn("text", F.col("raw").cast("string"))
+    label = F.when(F.col("id") < 5, "en")
+    tables = {
+        "documents": given.select("id", "text", label, label).toDF("doc_id", "text", "lang", "source"),
+        "pages": given.select("id", label, "text").toDF("page_id", "url", "html"),
+        "embeddings": given.select("id", F.array(F.length("raw").cast("float"))).toDF("vec_id", "embedding"),
+    }
+    for name, table in tables.items():
+        with_clashing_columns(table).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     passage = prose(100, 51)
     sharing = [f"{prose(101)}\n{passage}", f"{passage}\t{prose(102)}"]
@@ -57,6 +79,29 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert len(Location(spark, shared_folder(spark)).names()) == n_tables + 1
 
 
+def test_no_stage_shuffles_its_texts_twice_or_sends_them_to_python_twice(spark, at_scale, data_dir, capsys):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for (_, stage), n_shuffles, n_calls in zip(corpus_pipeline.STAGES, (0, 1, 1, 1), (1, 0, 1, 0)):
+        stage(spark, docs, data_dir).explain("formatted")
+        plan = capsys.readouterr().out
+        # Where repeated rows are dropped, documents travel as the aggregate ``first``.
+        with_texts = [step for step in steps(plan, "Exchange") if re.search("(document|text|first)#", step)]
+        assert len(with_texts) == n_shuffles
+        assert len(steps(plan, "ArrowEvalPython")) == n_calls
+        assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop", plan)
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_hostile_tables_stop_no_query(spark, hostile_dir, query):
+    found = query(spark, hostile_dir).toArrow()
+    if "rank" in found.column_names:
+        assert len(found) == 2 * 6
+    elif "piece" in found.column_names:
+        assert len(found) > 100
+    else:
+        assert len(found) == 10

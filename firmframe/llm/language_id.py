@@ -26,7 +26,7 @@ from firmframe.llm.arrays import (
     text_slices,
 )
 from firmframe.llm.columns import readable_text
-from firmframe.llm.memory import limit_arrow_batches
+from firmframe.llm.memory import limit_arrow_batches, return_free_memory
 from firmframe.llm.sampling import bounded_sample
 from firmframe.operators.frames import with_columns_once
 
@@ -69,6 +69,8 @@ def fit_languages(docs: DataFrame, sample_bytes: int = 16 << 20, longest_gram: i
     numbers = pc.index_in(counts["lang"], pa.array(languages, pa.string()))
     counts = counts.set_column(0, "lang", numbers).sort_by([("key", "ascending"), ("lang", "ascending")])
     tables = [_table(counts.filter(pc.field("n") == n)) for n in range(longest_gram + 1)]
+    del counts, numbers
+    return_free_memory()
     return LanguageModel(languages, tables)
 
 

@@ -1,4 +1,4 @@
-"""Keeping the memory that Python work takes on executors small, as it comes on top of the JVM's heap."""
+"""Keeping the memory that Python work takes small, as it comes on top of the JVM's heap."""
 
 import gc
 
@@ -15,7 +15,7 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 
 
 def return_free_memory() -> None:
-    """A worker outlives its tasks, and would otherwise stay as large as the largest of them made it."""
+    """Shrink a long-lived process, which would otherwise stay as large as its largest task made it."""
     gc.collect()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from firmframe.llm.columns import document_key, with_text
 from firmframe.operators.joins import salted_join
 from firmframe.operators.ordered import GroupOrder, with_overall_totals
+from firmframe.operators.sizing import shuffle_partitions
 from firmframe.sources.workspace import materialize, materialize_measured
 
 _SPACE = r"\x20\x09-\x0D"
@@ -62,18 +63,35 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, each as often as their mix takes it; one taken in part ends early."""
+def mixed_documents(docs: DataFrame, mix: Mix, copies_at_once: int = 1000) -> DataFrame:
+    """The rows of ``docs``, each as often as their mix takes it; one taken in part ends early.
+
+    A row that is repeated so often as to need more than ``copies_at_once`` is copied by many tasks.
+    """
     taken, size = F.col("taken"), F.col("size")
     copy = F.explode(F.sequence(taken, F.lit(1), -size))
     part = F.when(F.col("words") < size, F.col("words").cast("int"))
-    copies = mix.documents.where(taken > 0).withColumn("words", copy).select("key", part.alias("part"))
+    copies = mix.documents.where(taken > 0).withColumn("words", copy).groupBy("key", part.alias("part"))
+    copies, most_copies = materialize_measured(copies.count(), F.max("count"))
     # Equal rows share a key, so that ``copies`` already has the copies of them all.
-    distinct = _keyed(docs).dropDuplicates(["key"])
+    chosen = _keyed(docs).dropDuplicates(["key"]).join(copies, "key")
+    if (most_copies or 0) > copies_at_once:
+        chosen = _with_counts_spread(chosen, copies_at_once)
+    repeated = chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     text = F.col("document.text")
     words = F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
     shortened = F.when(F.isnull("part"), text).otherwise(F.array_join(F.slice(words, 1, "part"), ""))
-    return with_text(distinct.join(copies, "key"), shortened)
+    return with_text(repeated, shortened)
+
+
+def _with_counts_spread(rows: DataFrame, limit: int) -> DataFrame:
+    """Rows whose ``count`` is over the limit become several that are not, dealt over all partitions."""
+    count = F.col("count")
+    left = F.explode(F.sequence(count, F.lit(1), F.lit(-limit)))
+    heavy = rows.where(count > limit).withColumn("left", left)
+    dealt = heavy.repartition(shuffle_partitions(rows), "key", "left")
+    shares = dealt.withColumn("count", F.least("left", F.lit(limit))).drop("left")
+    return rows.where(count <= limit).unionByName(shares)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmframe.llm import queries
 from firmframe.llm.mixing import mix_sources, mixed_documents
@@ -65,6 +66,14 @@ def test_mixed_documents_hold_exactly_the_words_taken(spark):
     assert written == planned
 
 
+def test_a_much_repeated_row_is_copied_by_many_tasks(spark):
+    docs = documents(spark, "alone", *[{"doc_id": 7, "text": "again and again"}] * 403)
+    mixed = mixed_documents(docs, mix_sources(docs, (1,)), copies_at_once=5)
+    found = rows(mixed.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows(docs)
+    assert max(Counter(row[-1] for row in found).values()) < 200
+
+
 def test_every_stretch_of_the_schedule_has_the_right_mix(spark):
     docs = documents(spark, *({"source": "abc"[at % 3], "text": prose(at, 80)} for at in range(90)))
     schedule = mix_sources(docs, (5, 2, 1), block_words=10).schedule

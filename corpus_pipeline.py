@@ -25,7 +25,7 @@ _SHARD_PIECES = 4096
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none of them.
 
-    Texts that are null or have no letter go. Without any labelled document, all do.
+    Texts that are null or have no letter go. Without any labelled document, all others stay.
     """
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 

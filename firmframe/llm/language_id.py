@@ -96,7 +96,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least this positive score."""
+    """The rows, unchanged, whose text is in a learned language with at least this positive score.
+
+    A model that learned nothing has no grounds to reject a text, other than that it has no letter.
+    """
+    if not model.languages:
+        return docs.where(readable_text().rlike(r"\p{L}"))
     scored = with_language(docs.select(F.struct("*").alias("document"), "text"), model)
     judged = with_columns_once(scored, accepted=F.col("score") >= min_score)
     return judged.where("accepted").select("document.*")

@@ -69,6 +69,11 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert rows(with_language(docs, fit_languages(docs)), "lang_pred", "score") == [("und", 0.0)]
 
 
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
+    docs = documents(spark, *({"lang": None, "text": text} for text in ("words", "字", None, "", "1 + 2")))
+    assert rows(keep_identified(docs, fit_languages(docs))) == rows(docs)[:2]
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored(data_dir, "documents")}
     found = rows(queries.identify_languages(spark, data_dir))

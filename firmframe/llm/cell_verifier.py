@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmframe.functions.text import is_true
 from firmframe.llm.partenum import ShingleSets, intersection_sizes
 from firmframe.operators.graph import smallest_connected
 from firmframe.operators.joins import prefilter, salted_join
@@ -46,7 +47,7 @@ class CellVerifier:
 
         Only links that join components are needed, so a large cell costs about its size. It loses the
         members that cannot link, and is searched within blocks that all hold its most typical member.
-        Whoever is then still outside its largest component is compared with all of it.
+        Only those that might still join two components are then compared with all of it.
         """
         blocks = self.members.groupBy("cell").agg(self._n_blocks(F.lit(True)), F.count("*"))
         blocks = blocks.toDF("cell", "n_blocks", "n_members")
@@ -62,7 +63,8 @@ class CellVerifier:
         holders = materialize(_holders(filled))
         crowd, hubs = self._hopefuls(filled.drop("shingles"), holders), _hubs(filled, holders)
         roots = smallest_connected(self._verify(tiles.union(_dealt(crowd, hubs)), "node", _spanning_links))
-        links = of_crowd._verify(self._block_pairs(_with_settled(crowd, roots)), "root", _spanning_links)
+        undecided = self._block_pairs(self._with_settled(with_root(crowd, roots), filled))
+        links = of_crowd._verify(undecided, "root", _spanning_links)
         links, n_links = materialize_measured(links.where(links.source != links.target), F.count("*"))
         return smallest_connected(links.union(roots)) if n_links else roots
 
@@ -72,10 +74,15 @@ class CellVerifier:
         return F.ceil(F.sum(F.when(counted, F.least(share, F.lit(0.5))).otherwise(0)))
 
     def _hopefuls(self, crowd: DataFrame, holders: DataFrame) -> DataFrame:
-        """The members that share enough of their shingles with others to link with anyone."""
+        """The members that share enough of their shingles, ``n_shared``, with others to link with anyone."""
         own = holders.where(holders.n_holders == 1).groupBy("cell", "node").count()
         n_shared = F.col("size") - F.coalesce("count", F.lit(0))
-        counted = materialize(crowd.join(own, ["cell", "node"], "left").withColumn("n_shared", n_shared))
+        counted = crowd.join(own, ["cell", "node"], "left").withColumn("n_shared", n_shared)
+        return materialize(self._with_hope(counted).where("hopeful").select(*crowd.columns, "n_shared"))
+
+    def _with_hope(self, counted: DataFrame) -> DataFrame:
+        """Add ``hopeful``: whether a link is possible if no member has more than ``n_shared`` in common."""
+        counted = materialize(counted)
         # One entry per set size, so the list is no longer than the cell's largest set.
         best = counted.groupBy("cell", "size").agg(F.max("n_shared").alias("n_shared"))
         partners = best.groupBy("cell").agg(F.collect_list(F.struct("size", "n_shared")).alias("partners"))
@@ -85,7 +92,33 @@ class CellVerifier:
             return (100 + self.percent) * most_common >= self.percent * (F.col("size") + partner["size"])
 
         joined = salted_join(counted, materialize(partners), "cell", ["node"])
-        return materialize(joined.where(F.exists("partners", could_link)).select(*crowd.columns))
+        return joined.withColumn("hopeful", F.exists("partners", could_link))
+
+    def _with_settled(self, members: DataFrame, filled: DataFrame) -> DataFrame:
+        """Mark members of each cell as ``settled`` so that no link between two of them is a new one.
+
+        Those are its largest component and, of the others that fill several blocks, the members with
+        too many of their own component's hallmarks to link with another such component.
+        """
+        members, component = materialize(members), F.struct("cell", "root").alias("component")
+        sizes = members.groupBy("cell", "root").agg(self._n_blocks(F.lit(True)), F.count("*"))
+        sizes, is_big = sizes.toDF("cell", "root", "n_filled", "n_joined"), F.col("n_filled") > 1
+        largest = F.max(F.struct("n_filled", "n_joined", "root")).root.alias("largest")
+        cells = sizes.groupBy("cell").agg(largest, (F.count_if(is_big) > 1).alias("divided"))
+        cells, n_divided = materialize_measured(cells, F.count_if("divided"))
+        marked, in_largest = salted_join(members, cells, "cell", ["node"]), F.col("root") == F.col("largest")
+        if not n_divided:
+            return marked.withColumn("settled", in_largest)
+
+        big = materialize(sizes.where(is_big).select(component, "n_joined"))
+        rivals = marked.where("divided").select(component, "cell", "node", "n_shared")
+        rivals = materialize(salted_join(rivals, big, "component", ["node"]).join(filled, ["cell", "node"]))
+        rivals = salted_join(rivals, materialize(_hallmarks(rivals)), "component", ["node"], "left")
+        n_hallmarks = F.coalesce(F.array_size(F.array_intersect("shingles", "hallmarks")), F.lit(0))
+        counted = rivals.select("cell", "node", "size", (F.col("n_shared") - n_hallmarks).alias("n_shared"))
+        hopes = self._with_hope(counted).select("cell", "node", "hopeful")
+        judged = marked.join(hopes, ["cell", "node"], "left")
+        return materialize(judged.withColumn("settled", in_largest | is_true(~F.col("hopeful"))))
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Tiles in which any two members of a cell meet, unless both are ``settled``."""
@@ -148,13 +181,19 @@ def _dealt(crowd: DataFrame, hubs: DataFrame) -> DataFrame:
     return DataFrame.union(*placed).select(F.xxhash64("cell", "deal", "block"), "node")
 
 
-def _with_settled(crowd: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add ``root``, and ``settled`` for the members of their cell's largest component."""
-    members = materialize(with_root(crowd, roots))
-    sizes = members.groupBy("cell", "root").count()
-    largest = materialize(sizes.groupBy("cell").agg(F.max(F.struct("count", "root")).root.alias("largest")))
-    marked = salted_join(members, largest, "cell", ["node"])
-    return marked.withColumn("settled", marked.root == marked.largest)
+def _hallmarks(rivals: DataFrame) -> DataFrame:
+    """Per component, the few shingles that most of its members have and no rival in its cell has."""
+    held = rivals.select("cell", "component", "n_joined", F.explode("shingles").alias("shingle"))
+    usual_in = F.min(F.when(2 * F.col("count") > F.col("n_joined"), F.col("component")))
+    return (
+        held.groupBy(held.columns)
+        .count()
+        .groupBy("cell", "shingle")
+        .agg(F.count("*").alias("n_components"), usual_in.alias("component"))
+        .where((F.col("n_components") == 1) & F.isnotnull("component"))
+        .groupBy("component")
+        .agg(F.collect_list("shingle").alias("hallmarks"))
+    )
 
 
 def _spanning_links(names: pa.Array, linked: np.ndarray, *_: np.ndarray) -> pa.Table:

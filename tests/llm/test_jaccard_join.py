@@ -7,11 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmframe.llm import queries, queries_sql
-from firmframe.llm.cell_verifier import CellVerifier
+from firmframe.llm.cell_verifier import NODE, CellVerifier, with_root
 from firmframe.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from firmframe.llm.partenum import SLOT_BITS, ShingleSets, signatures
 from tests.llm.corpora import documents, prose, with_clashing_columns, words
-from tests.support import assert_matches_sql, losing_shuffles, rows
+from tests.support import assert_matches_sql, frame, losing_shuffles, rows
 
 
 def naive_sets(texts, n_words):
@@ -47,6 +47,19 @@ def families():
     return texts
 
 
+@pytest.fixture
+def n_open(monkeypatch):
+    """For each verification, how many members had to be compared with all of their cell."""
+    counts, block_pairs = [], CellVerifier._block_pairs
+
+    def counted(verifier, members):
+        counts.append(members.where("NOT settled").count())
+        return block_pairs(verifier, members)
+
+    monkeypatch.setattr(CellVerifier, "_block_pairs", counted)
+    return counts
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 400), st.sampled_from([30, 50, 80, 90, 100]), st.floats(0, 1), st.integers(0, 1 << 30))
 def test_sets_exactly_at_the_threshold_share_a_signature(n_common, percent, balance, seed):
@@ -79,25 +92,35 @@ def test_the_threshold_is_inclusive(spark):
     assert found == [(0, 90, 0), (1, 100, 0), (2, 89, 2), (3, 100, 3)]
 
 
-def test_copies_that_resemble_only_their_original_need_no_comparison_across_blocks(spark, monkeypatch):
-    chance, texts, n_open = random.Random(0), [" ".join(words(1, 160))], []
+def test_copies_that_resemble_only_their_original_need_no_comparison_across_blocks(spark, n_open):
+    chance, texts = random.Random(0), [" ".join(words(1, 160))]
     for number in range(300):
         edited = words(1, 160)
         for at in chance.sample(range(3, 157, 3), 2 + number % 2):
             edited[at] = str(chance.random())
         texts.append(" ".join(edited))
-    block_pairs = CellVerifier._block_pairs
-
-    def counted(verifier, members):
-        n_open.append(members.where("NOT settled").count())
-        return block_pairs(verifier, members)
-
-    monkeypatch.setattr(CellVerifier, "_block_pairs", counted)
     found = JaccardJoin(documents(spark, *texts), 3, 90, block_shingles=3000).components()
     assert rows(found, "doc_id", "n_shingles", "component_id") == naive_components(naive_sets(texts, 3), 90)
     assert n_open == [0]
 
 
+def test_large_groups_just_short_of_each_other_meet_only_at_their_borders(spark, n_open):
+    common, bridge = set(range(146)), set(range(900, 906))
+    own = [list(range(start, start + 12)) for start in (200, 300, 400)]
+    groups = [0] * 70 + [1] * 60 + [2] * 60
+    sets = [common - {at % 146} | {1000 + at, *own[group]} for at, group in enumerate(groups)]
+    # The most typical member is in every block, so it must not be one of the next two.
+    sets[0] = common | set(own[0])
+    # They make the only link between two groups, and are dealt into different blocks.
+    sets += [common | bridge | set(own[group][:6]) for group in (1, 2)]
+    given_rows = [(0, (0, at), len(found), sorted(found)) for at, found in enumerate(sets)]
+    cell = frame(spark, f"cell long, node {NODE}, size long, shingles array<long>", given_rows)
+
+    roots = CellVerifier(cell.drop("shingles"), cell.select("node", "shingles"), 90, 2000).roots()
+    assert rows(with_root(cell, roots), "node.low", "size", "root.low") == naive_components(sets, 90)
+    assert n_open == [2]
+
+
 def test_one_row_of_each_group_stays(spark, at_scale):
     long = prose(1, 60_000)
     docs = documents(

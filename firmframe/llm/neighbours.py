@@ -4,11 +4,12 @@ Vector tables have ``vec_id`` and ``embedding``. Shorter vectors count as padded
 with the same id count as one item that scores as its best vector.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from firmframe.llm.arrays import as_lists, count_up, runs
@@ -19,6 +20,15 @@ Vectors = tuple[np.ndarray, np.ndarray]
 # The query id, vector id and score of each hit.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# Finds, in some rows that it was made for, hits that include the best ``k`` of each query.
+Search = Callable[[Vectors, int], Hits]
+
+# A block grows to about this many components. Narrow vectors count as wider, which bounds their number.
+_BLOCK_COMPONENTS, _LEAST_WIDTH = 1 << 20, 64
+
+# How many scores a task holds at a time.
+_SCORES_AT_ONCE = 1 << 21
+
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """The distinct ``vec_id`` and ``embedding`` of the rows with an id and only finite components."""
@@ -40,7 +50,7 @@ def as_vectors(rows: pa.Table | pa.RecordBatch, n_dimensions: int) -> Vectors:
 def search_in_tiles(
     rows: DataFrame,
     queries: DataFrame,
-    search: Callable[[Vectors, Vectors, int], Hits],
+    prepare: Callable[[Vectors], Search],
     k: int,
     score_type: str,
     tile_rows: int,
@@ -48,11 +58,14 @@ def search_in_tiles(
 ) -> DataFrame:
     """Match queries with the rows of the same ``list_id``, of which there must be a bounded number.
 
-    Both sides of a list are dealt into blocks, and ``search`` sees one block of each at a time, so no
-    list is too large. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+    Both sides of a list are dealt into blocks, and a task sees one block of each at a time, so no list
+    is too large. A vector is shuffled once per block of the other side, so blocks grow beyond
+    ``tile_rows`` and ``tile_queries`` as soon as there are enough tiles for all cores.
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
+    enough = math.ceil(2 * math.sqrt(rows.sparkSession.sparkContext.defaultParallelism))
     n_row_blocks, n_query_blocks = (
-        side.groupBy("list_id").agg(F.ceil(F.count("*") / size).alias(f"n_{name}"))
+        side.groupBy("list_id").agg(_n_blocks(size, enough).alias(f"n_{name}"))
         for side, size, name in ((rows, tile_rows, "row_block"), (queries, tile_queries, "query_block"))
     )
     grid = F.broadcast(n_row_blocks.join(n_query_blocks, "list_id"))
@@ -69,7 +82,10 @@ def search_in_tiles(
         if not all(map(len, blocks)):
             return _hit_schema(score_type).empty_table()
         width = max(block["embedding"].combine_chunks().value_lengths().to_numpy().max() for block in blocks)
-        return pa.table(best_hits(search(*(as_vectors(block, max(1, width)) for block in blocks), k), k))
+        width, at_once = max(1, width), max(1, _SCORES_AT_ONCE // len(row_block))
+        search = prepare(as_vectors(row_block, width))
+        batches = query_block.combine_chunks().to_batches(at_once)
+        return pa.Table.from_batches([best_hits(search(as_vectors(batch, width), k), k) for batch in batches])
 
     tiles = tiled(rows, "row_block", "query_block").cogroup(tiled(queries, "query_block", "row_block"))
     return merge_hits(tiles.applyInArrow(search_tile, hit_columns(score_type)), k)
@@ -109,6 +125,13 @@ def merge_hits(partial: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.*")
 
 
+def _n_blocks(least_vectors: int, enough: int) -> Column:
+    """An aggregate: up to ``enough`` blocks of that many vectors, and more only as memory requires."""
+    n_components = F.sum(F.greatest(F.size("embedding"), F.lit(_LEAST_WIDTH)))
+    for_cores = F.least(F.ceil(F.count("*") / least_vectors), F.lit(enough))
+    return F.greatest(for_cores, F.ceil(n_components / _BLOCK_COMPONENTS))
+
+
 def _hit_schema(score_type: str) -> pa.Schema:
     score = {"long": pa.int64(), "double": pa.float64()}[score_type]
     return pa.schema({"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(score)})

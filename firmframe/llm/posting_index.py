@@ -9,6 +9,7 @@ component gives all vectors the same length, so that the largest inner product i
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from firmframe.llm.centroids import balanced_centroids, nearest_centroids, neighbour_graph, search_graph
 from firmframe.llm.neighbours import (
     Hits,
+    Search,
     Vectors,
     as_vectors,
     best_hits,
@@ -98,7 +100,7 @@ class PostingIndex:
 
         usable = usable_vectors(queries)
         probes = materialize(usable.mapInArrow(choose_lists, f"{usable.schema.toDDL()}, list_id long"))
-        return search_in_tiles(self.postings, probes, _scan, k, "double", _TILE_ROWS, _TILE_QUERIES)
+        return search_in_tiles(self.postings, probes, _scanner, k, "double", _TILE_ROWS, _TILE_QUERIES)
 
     def brute_force(self, queries: Vectors, k: int) -> DataFrame:
         """The true result for a few queries, from one pass over all vectors."""
@@ -175,6 +177,10 @@ def _ratios(distances: np.ndarray) -> np.ndarray:
     return (distances + 1e-6) / (distances[:, :1] + 1e-6)
 
 
+def _scanner(rows: Vectors) -> Search:
+    return partial(_scan, rows)
+
+
 def _scan(rows: Vectors, queries: Vectors, k: int) -> Hits:
     """Hits that include each query's ``k`` best among the rows."""
     (row_ids, matrix), (query_ids, weights) = rows, queries

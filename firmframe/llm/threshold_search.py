@@ -1,10 +1,12 @@
 """Exact top-k search by inner product with the threshold algorithm of Fagin, Lotem and Naor."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmframe.llm.neighbours import Hits, Vectors, finite_vectors, search_in_tiles
+from firmframe.llm.neighbours import Hits, Search, Vectors, finite_vectors, search_in_tiles
 from firmframe.sources.workspace import materialize
 
 # Below any score, which the squared lengths that ``quantize`` lets through keep within 2**62.
@@ -35,7 +37,13 @@ def top_k(
     return search_in_tiles(rows, queries, threshold_algorithm, k, "long", tile_rows, tile_queries)
 
 
-def threshold_algorithm(rows: Vectors, queries: Vectors, k: int) -> Hits:
+def threshold_algorithm(rows: Vectors) -> Search:
+    """Sort the rows by each dimension, once for all the queries that will search them."""
+    lists = np.argsort(-rows[1], axis=0)
+    return partial(_read_lists, rows, lists, np.take_along_axis(rows[1], lists, axis=0).astype(np.float64))
+
+
+def _read_lists(rows: Vectors, lists: np.ndarray, values: np.ndarray, queries: Vectors, k: int) -> Hits:
     """Hits that include each query's ``k`` best, from as few rows as the sorted lists allow.
 
     A query reads each dimension's list from the end that its sign favours, to ever greater depths. A
@@ -46,8 +54,6 @@ def threshold_algorithm(rows: Vectors, queries: Vectors, k: int) -> Hits:
     n_rows = len(row_ids)
     # Rows that share an id may take several places.
     k += n_rows - len(np.unique(row_ids))
-    lists = np.argsort(-matrix, axis=0)
-    values = np.take_along_axis(matrix, lists, axis=0).astype(np.float64)
     best = np.full((len(query_ids), k), _NO_SCORE)
     running, seen = np.arange(len(query_ids)), np.zeros(n_rows, bool)
     found, depth = [], 1

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmframe.llm import queries, queries_sql, threshold_search
+from firmframe.llm import neighbours, queries, queries_sql, threshold_search
 from firmframe.llm.centroids import balanced_centroids, nearest_centroids, neighbour_graph, search_graph
 from firmframe.llm.neighbours import best_hits
 from firmframe.llm.posting_index import Reach, build_index
@@ -43,7 +43,7 @@ def clustered(n_rows, seed=0):
 def test_stopping_early_loses_no_hit(n_rows, n_dimensions, largest, seed):
     matrix = np.random.default_rng(seed).integers(-largest, largest + 1, (n_rows, n_dimensions))
     ids = np.arange(n_rows)
-    best = best_hits(threshold_search.threshold_algorithm((ids, matrix), (ids[::20], matrix[::20]), 3), 3)
+    best = best_hits(threshold_search.threshold_algorithm((ids, matrix))((ids[::20], matrix[::20]), 3), 3)
     found = [(row["query_id"], *hit) for row in best.to_pylist() for hit in zip(row["vec_id"], row["score"])]
     expected = brute_force(dict(enumerate(matrix)), 3)
     assert found == [(query, vec_id, score) for query, _, vec_id, score in expected]
@@ -52,7 +52,7 @@ def test_stopping_early_loses_no_hit(n_rows, n_dimensions, largest, seed):
 def test_the_bound_spares_most_rows_in_few_dimensions(monkeypatch):
     matrix, scored = np.random.default_rng(0).integers(-1000, 1000, (4000, 2)), []
     monkeypatch.setattr(threshold_search, "_inner_products", lambda a, b: scored.append(len(b)) or a @ b.T)
-    threshold_search.threshold_algorithm((np.arange(4000), matrix), (np.array([-1]), np.array([[3, -2]])), 5)
+    threshold_search.threshold_algorithm((np.arange(4000), matrix))((np.array([-1]), np.array([[3, -2]])), 5)
     assert sum(scored) < 600
 
 
@@ -65,6 +65,17 @@ def test_exact_search_over_many_tiles_with_ties_and_odd_rows(spark, at_scale):
     assert rows(found) == list(brute_force(dict(enumerate(64 * points)) | {300: [0, 0], 301: [-1, 0]}))
 
 
+def test_blocks_grow_to_their_bound_and_take_their_queries_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_BLOCK_COMPONENTS", 100 * 64)
+    monkeypatch.setattr(neighbours, "_SCORES_AT_ONCE", 300)
+    points = np.round(clustered(1000))
+    table = threshold_search.quantize(frame(spark, VECTORS, enumerate(points.tolist())))
+    wanted = table.where("vec_id % 20 = 0")
+    assert [side.agg(neighbours._n_blocks(2, 4)).first()[0] for side in (table, wanted)] == [10, 4]
+    found = threshold_search.top_k(table, wanted, tile_rows=2, tile_queries=2)
+    assert rows(found) == list(brute_force(dict(enumerate(64 * points))))
+
+
 def test_exact_search_matches_its_sql(spark, data_dir):
     assert_matches_sql(queries.exact_neighbours(spark, data_dir), data_dir, queries_sql.EXACT_NEIGHBOURS)
 

@@ -1,19 +1,38 @@
 """The graph loops against naive single-machine solutions."""
 
 import random
+import uuid
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
 
 from firmframe.operators import graph
 from firmframe.plans import pages, pages_sql
-from tests.support import frame, rows, run_sql
+from tests.support import frame, rows, run_sql, settings
+
+MANY_PARTITIONS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"}
 
 
 def edge_table(spark, edges):
     return frame(spark, "source long, target long", edges)
 
 
+@contextmanager
+def counting_tasks(spark):
+    """A list that, after the block, holds the number of tasks of each stage that ran in it."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, jobs = context.statusTracker(), context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds})
+    counts.extend(stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks)
+
+
 def distances(starts, edges):
     found, frontier = {}, set(starts)
     for hops in range(len(edges) + 1):
@@ -78,6 +97,26 @@ def test_page_rank_with_a_closed_cycle_and_dead_ends(spark):
     assert_ranked(rows(graph.page_rank(edge_table(spark, edges))), edges)
 
 
+@pytest.mark.parametrize(
+    "edges",
+    [
+        pytest.param([(0, 2), (1, 2), (1, 3)], id="no node both receives and sends"),
+        pytest.param([(0, 1), (1, 1), (1, 2), (1, 3), (1, 4)], id="a link to itself"),
+    ],
+)
+def test_page_rank_without_links_between_inner_nodes(spark, edges):
+    assert_ranked(rows(graph.page_rank(edge_table(spark, edges))), edges)
+
+
+def test_page_rank_fits_its_tasks_to_the_graph_and_stops_once_settled(spark):
+    edges = [*((n, n + 1) for n in range(8)), *((n, 99) for n in range(20)), (15, 3)]
+    with settings(spark, MANY_PARTITIONS), counting_tasks(spark) as tasks:
+        assert_ranked(rows(graph.page_rank(edge_table(spark, edges))), edges)
+    assert max(tasks) < 20
+    # Twelve hops settle this graph, and about two dozen stages come before and after them.
+    assert len(tasks) < 45
+
+
 def test_page_rank_of_the_captured_profiles(spark, at_scale, data_dir):
     links = run_sql(data_dir, pages_sql.PROFILE_LINKS).to_pydict()
     edges = list(zip(links["source_url"], links["target_url"]))

@@ -1,6 +1,7 @@
 """The graph loops against naive single-machine solutions."""
 
 import random
+import re
 import uuid
 from contextlib import contextmanager
 
@@ -92,6 +93,31 @@ def test_fewest_hops_through_cycles_and_short_cuts(spark):
     assert dict(rows(reached)) == distances([0, 99], edges)
 
 
+def test_fewest_hops_sends_no_nodes_through_the_driver(spark, monkeypatch, capsys):
+    store = graph.materialize_measured
+
+    def explain_and_store(step, measure):
+        step.explain("formatted")
+        return store(step, measure)
+
+    monkeypatch.setattr(graph, "materialize_measured", explain_and_store)
+    edges = [(0, 1), (1, 0), (1, 2)]
+    reached = graph.fewest_hops(frame(spark, "node long", [(0,)]), edge_table(spark, edges))
+    assert dict(rows(reached)) == distances([0], edges)
+    plans = capsys.readouterr().out
+    assert "LeftSemi" in plans
+    assert not re.search(r"BroadcastExchange\nInput .*(node|source|target)#", plans)
+
+
+def test_a_hop_takes_no_more_stages_for_the_hops_before_it(spark):
+    edges = [(n, (n + 1) % 6) for n in range(6)]
+    with settings(spark, MANY_PARTITIONS), counting_tasks(spark) as tasks:
+        reached = graph.fewest_hops(frame(spark, "node long", [(0,)]), edge_table(spark, edges))
+    assert dict(rows(reached)) == distances([0], edges)
+    assert len(tasks) <= 7 * len(edges)
+    assert max(tasks) < 20
+
+
 def test_page_rank_with_a_closed_cycle_and_dead_ends(spark):
     edges = [(0, 1), (1, 0), (2, 0), (2, 3), (4, 2), (4, 3), (5, 6), (6, 7), (7, 5), (4, 5)]
     assert_ranked(rows(graph.page_rank(edge_table(spark, edges))), edges)
